@@ -42,6 +42,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return look_up(labels, lowest, "label").drop("label")
 
 
+def cluster_by_shared_value(pairs: DataFrame, member: str, value: str) -> DataFrame:
+    """Cluster the members that share a value, directly or through other members.
+
+    Each member is linked only to the lowest member with the same value. That connects the same members as
+    linking all pairs would, with one link per row however common a value is.
+
+    Returns:
+        ``member`` and ``cluster``, the cluster's lowest member, for all who share a value with another.
+    """
+    lowest = pairs.groupBy(value).agg(F.min(member).alias("_lowest"))
+    links = look_up(pairs, lowest, value, "inner").select(member, "_lowest")
+    return materialize(connected_components(links).toDF(member, "cluster"), "clusters")
+
+
 def _distinct_edges(links: DataFrame) -> DataFrame:
     ends = links.select(F.least(*links.columns).alias("low"), F.greatest(*links.columns).alias("high"))
     return materialize(ends.where("low < high").distinct(), "edges")

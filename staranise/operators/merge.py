@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staranise.functions.keys import hash_bucket
-from staranise.functions.logic import any_of, first_label
+from staranise.functions.logic import all_of, any_of, first_label
 from staranise.operators.history import SOURCE_BATCH, HistorySpec, full_history, history_changes
 from staranise.operators.latest import latest_rows, precedence
 from staranise.storage.scratch import materialize
@@ -97,7 +97,7 @@ def partitions_holding(table: Table, rows: DataFrame, key: str) -> DataFrame:
     """The stored partitions that hold any of the rows' keys. Finding them reads only the key column."""
     stored = table.read()
     matches = stored.join(rows.select(key).distinct(), key, "left_semi")
-    return stored.where(F.col(PARTITION).isin(_partitions_of(matches)))
+    return stored.where(F.col(PARTITION).isin(partitions_of(matches)))
 
 
 def place_by_key(table: Table, rows: DataFrame, key: str) -> DataFrame:
@@ -109,16 +109,20 @@ def place_by_key(table: Table, rows: DataFrame, key: str) -> DataFrame:
 
 
 def apply_changes(table: Table, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put the changed rows in place of the stored rows with the same keys.
+    """Put the changed rows, which name their partition, in place of the stored rows with the same keys.
+
+    The table is created if absent. Null is a key value like any other.
 
     Returns:
         The changes, in a form that no longer depends on the table's earlier files.
     """
-    changes = materialize(changes, "changes")
-    rewritten = _partitions_of(changes)
-    if rewritten:
-        survivors = table.read().where(F.col(PARTITION).isin(rewritten)).join(changes, list(keys), "left_anti")
-        store_partitions(table, changes.drop(ACTION).unionByName(survivors))
+    changes = materialize(changes, "changes", table.spark)
+    if not table.exists():
+        store_partitions(table, changes.drop(ACTION))
+    elif rewritten := partitions_of(changes):
+        stored = table.read().where(F.col(PARTITION).isin(rewritten))
+        same_key = all_of(stored[key].eqNullSafe(changes[key]) for key in keys)
+        store_partitions(table, stored.join(changes, same_key, "left_anti").unionByName(changes.drop(ACTION)))
     return changes
 
 
@@ -135,5 +139,6 @@ def with_actions(table: Table, actions: DataFrame, untouched: str) -> DataFrame:
     return stored.join(actions, keys, "left").select(*stored.columns, action)
 
 
-def _partitions_of(rows: DataFrame) -> list[int]:
+def partitions_of(rows: DataFrame) -> list[int]:
+    """The partitions that the rows name."""
     return [row[PARTITION] for row in rows.select(PARTITION).distinct().collect()]

@@ -35,13 +35,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark, shared_folder(spark))}/{unique_name(purpose)}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, write them to the shared folder and read them back.
 
     The result survives the loss of any executor and has no lineage. Compared with ``checkpoint()`` it
     also keeps column pruning, and tells the optimizer its true size, which decides what is broadcast.
+
+    Args:
+        rows: What to compute.
+        purpose: A word for the folder's name.
+        reader: The session for the result, if it is not that of the rows, such as a stream's private one.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
