@@ -18,10 +18,20 @@ _FIELD = r'((?:[^,"]++|"[^"]*+"|")*+),'
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The fields of a comma-separated line as an array, with their quoting removed."""
+    """The fields of a comma-separated line as an array, still in their quotes; see :func:`unquote`."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    has_quotes = F.contains(line, F.lit('"'))
-    return F.when(has_quotes, F.transform(quoted_fields, _unquote)).otherwise(F.split(line, ","))
+    return F.when(F.contains(line, F.lit('"')), quoted_fields).otherwise(F.split(line, ","))
+
+
+def unquote(field: ColumnOrName) -> Column:
+    """A field without its enclosing quotes, and with doubled inner quotes as single ones.
+
+    Applying this to single fields keeps a query in generated code, which a function over the array would not.
+    """
+    field = as_column(field)
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def parse_field(text: ColumnOrName, data_type: str, date_format: DateFormat) -> Column:
@@ -38,8 +48,3 @@ def parse_field(text: ColumnOrName, data_type: str, date_format: DateFormat) ->
     if data_type == "double":
         return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value)
     return F.when(text.rlike(WHOLE_NUMBER), value)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

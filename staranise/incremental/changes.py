@@ -1,12 +1,13 @@
 """Change feeds derived from successive exports."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staranise.functions.logic import any_of, labels_where
+from staranise.functions.numbers import to_cents, to_dollars
 from staranise.operators.history import compare_batches
-from staranise.operators.latest import latest_rows
-from staranise.operators.snapshots import BATCH, EXPORT_DATE, diff_snapshots
+from staranise.operators.snapshots import BATCH, diff_snapshots, revisions
 from staranise.plans.intermediate import COMPONENT_COLUMNS
 from staranise.plans.model import open_tables
 from staranise.plans.rules import FLAVOUR_BATCHES, FLAVOUR_HISTORY
@@ -14,6 +15,8 @@ from staranise.plans.rules import FLAVOUR_BATCHES, FLAVOUR_HISTORY
 # What a recipe's author decides; the yield only follows from it.
 FORMULATION = (*COMPONENT_COLUMNS, "heat_process")
 
+TERMS_OF_SALE = ("customer_id", "flavour_id", "quantity_liters", "transaction_date", "amount_dollars")
+
 
 def provider_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn consecutive provider snapshots into a feed of added, removed and changed providers.
@@ -29,22 +32,36 @@ def provider_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recipe_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what was reformulated between a recipe's successive batches, and what that did to its yield."""
-    recipes = open_tables(spark, data_dir)("stg_recipes").dropna(subset=["recipe_id"])
-    revisions = latest_rows(recipes, ["recipe_id", BATCH], [EXPORT_DATE])
-    in_time = Window.partitionBy("recipe_id").orderBy(BATCH)
-    previous = F.lag(F.struct(BATCH, "yield_percentage", *FORMULATION)).over(in_time)
-    pairs = revisions.withColumn("previous", previous).where("previous IS NOT NULL")
-
-    differences = {name: F.expr(f"{name} IS DISTINCT FROM previous.{name}") for name in FORMULATION}
-    return pairs.where(any_of(differences.values())).select(
+    recipes = open_tables(spark, data_dir)("stg_recipes")
+    return revisions(recipes, "recipe_id", FORMULATION, carried=["yield_percentage"]).select(
         "recipe_id",
         BATCH,
         F.col(f"previous.{BATCH}").alias("previous_batch"),
-        labels_where(differences).alias("changed_columns"),
+        "changed_columns",
         (F.col("yield_percentage") - F.col("previous.yield_percentage")).alias("yield_change"),
     )
 
 
+def sales_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sales that a later batch corrected, with what changed and what that does to liters and revenue.
+
+    A row that is merely sent again is no correction. Null quantities and amounts count as zero.
+    """
+
+    def change(measure: Callable[[str], Column], name: str) -> Column:
+        return F.zeroifnull(measure(name)).cast("long") - F.zeroifnull(measure(f"previous.{name}"))
+
+    sales = open_tables(spark, data_dir)("stg_sales_transactions")
+    return revisions(sales, "transaction_id", TERMS_OF_SALE).select(
+        "transaction_id",
+        BATCH,
+        F.col(f"previous.{BATCH}").alias("previous_batch"),
+        "changed_columns",
+        change(F.col, "quantity_liters").alias("liters_change"),
+        to_dollars(change(to_cents, "amount_dollars")).alias("revenue_change"),
+    )
+
+
 def flavour_change_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the flavours that changed between the compared batches, and those that only one of them has."""
     snapshots = open_tables(spark, data_dir)("stg_flavours")

@@ -5,13 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staranise.incremental.progress import pending_batches
 from staranise.ingest.loading import rejections_table
 from staranise.ingest.records import ORIGIN, Delivery
 from staranise.operators.frames import stack
-from staranise.operators.merge import PARTITION, key_bucket, read_merged, upsert_latest, with_actions
+from staranise.operators.merge import PARTITION, key_bucket, merge_history, read_merged, upsert_latest, with_actions
 from staranise.operators.snapshots import BATCH, EXPORT_ORDER
 from staranise.parallel import run_together
 from staranise.plans.model import open_tables
+from staranise.plans.rules import CUSTOMER_ATTRIBUTES, CUSTOMER_HISTORY
 from staranise.plans.staging import stage_customers
 from staranise.sources.lines import read_landing_lines
 from staranise.sources.registry import CUSTOMERS
@@ -19,14 +21,13 @@ from staranise.storage.scratch import materialize
 from staranise.storage.table import Table
 from staranise.storage.warehouse import Warehouse
 
-ATTRIBUTES = ("customer_name", "customer_city", "customer_country")
 PLACEHOLDER = "Unknown"
 
 
 def upsert_customers(dimension: Table, staged: DataFrame) -> DataFrame:
     """Merge staged rows into the dimension. Only another name or place counts as an update."""
     identified = staged.dropna(subset=["customer_id", BATCH])
-    return upsert_latest(dimension, identified, "customer_id", EXPORT_ORDER, compared=ATTRIBUTES)
+    return upsert_latest(dimension, identified, "customer_id", EXPORT_ORDER, compared=CUSTOMER_ATTRIBUTES)
 
 
 def add_placeholders(dimension: Table, sales: DataFrame) -> None:
@@ -37,27 +38,32 @@ def add_placeholders(dimension: Table, sales: DataFrame) -> None:
     stored = dimension.read()
     missing = sales.select("customer_id").dropna().distinct().join(stored, "customer_id", "left_anti")
     members = missing.withColumns(
-        {**dict.fromkeys(ATTRIBUTES, F.lit(PLACEHOLDER)), PARTITION: key_bucket(dimension, "customer_id")}
+        {**dict.fromkeys(CUSTOMER_ATTRIBUTES, F.lit(PLACEHOLDER)), PARTITION: key_bucket(dimension, "customer_id")}
     )
     dimension.append(stack([stored.limit(0), members]).hint("rebalance", PARTITION))
 
 
-def landed_customers_upsert(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
-    """Store the customer dimension, upsert the delivered customer files, and tell what happened to each row.
+def landed_customers_upsert(
+    spark: SparkSession, data_dir: str, into: Warehouse | None = None, delivery_dir: str | None = None
+) -> DataFrame:
+    """Upsert the delivered customer files into the stored dimension, and tell what happened to each row.
 
-    Nobody is deleted, and an older row never overwrites a newer one.
+    The first run stores the dimension from the snapshots beforehand. Nobody is deleted, and an older row never
+    overwrites a newer one. The delivery is sought in the data folder unless ``delivery_dir`` names another.
     """
     warehouse = into or Warehouse.fresh(spark, "customer_upsert")
     dimension = _dimension(warehouse)
-    accepted, rejected = Delivery(read_landing_lines(spark, data_dir)).parse(CUSTOMERS)
-    delivered, *_ = run_together(
-        spark,
-        [
-            partial(materialize, stage_customers(accepted.drop(*ORIGIN)), "delivered_customers"),
-            partial(rejections_table(warehouse, "customers").replace, rejected),
-            partial(upsert_customers, dimension, open_tables(spark, data_dir)("stg_customers")),
-        ],
-    )
+
+    def take_delivery() -> DataFrame:
+        accepted, rejected = Delivery(read_landing_lines(spark, delivery_dir or data_dir)).parse(CUSTOMERS)
+        rejections_table(warehouse, "customers").replace(rejected)
+        return stage_customers(accepted.drop(*ORIGIN))
+
+    def first_load() -> None:
+        if not dimension.exists():
+            upsert_customers(dimension, open_tables(spark, data_dir)("stg_customers"))
+
+    delivered, _ = run_together(spark, [take_delivery, first_load])
     return with_actions(dimension, upsert_customers(dimension, delivered), untouched="unchanged")
 
 
@@ -75,9 +81,18 @@ def inferred_customer_members(spark: SparkSession, data_dir: str, into: Warehous
         ],
     )
     add_placeholders(dimension, first_sales)
-    members = read_merged(dimension).select("customer_id", *ATTRIBUTES, F.isnull(BATCH).alias("is_inferred"))
+    members = read_merged(dimension).select("customer_id", *CUSTOMER_ATTRIBUTES, F.isnull(BATCH).alias("is_inferred"))
     return members.join(first_sales, "customer_id", "left")
 
 
+def customer_history(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
+    """Keep a type-2 history of the customers' names and places, which the dimension itself overwrites."""
+    table = (into or Warehouse.fresh(spark, "customer_history")).table("incremental", "customer_history")
+    merge = partial(merge_history, table, spec=CUSTOMER_HISTORY)
+    with pending_batches(table, open_tables(spark, data_dir)("stg_customers"), first_load=merge) as snapshots:
+        merge(snapshots)
+    return read_merged(table)
+
+
 def _dimension(warehouse: Warehouse) -> Table:
     return warehouse.table("incremental", "dim_customers")

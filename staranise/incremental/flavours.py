@@ -1,10 +1,12 @@
 """The type-2 flavour history over any number of snapshots."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from staranise.incremental.progress import pending_batches
 from staranise.operators.history import full_history
 from staranise.operators.merge import merge_history, with_actions
-from staranise.operators.snapshots import split_newest_batch
 from staranise.plans.model import open_tables
 from staranise.plans.rules import FLAVOUR_HISTORY
 from staranise.storage.warehouse import Warehouse
@@ -18,11 +20,12 @@ def flavour_scd2_all_batches(spark: SparkSession, data_dir: str, into: Warehouse
 
 
 def flavour_scd2_merge(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
-    """Store the history of the earlier snapshots, apply the newest, and tell what happened to each version.
+    """Apply the newest snapshot to the stored history, and tell what happened to each version.
 
-    The outcome equals a rebuild, but the merge needs only the stored history and the newest snapshot.
+    The first run stores the history of the earlier snapshots beforehand. The outcome equals a rebuild, but a
+    merge needs only the stored history and the snapshots that came since.
     """
     table = (into or Warehouse.fresh(spark, "flavour_merge")).table("incremental", "flavour_history")
-    earlier, newest = split_newest_batch(open_tables(spark, data_dir)("stg_flavours"))
-    merge_history(table, earlier, FLAVOUR_HISTORY)
-    return with_actions(table, merge_history(table, newest, FLAVOUR_HISTORY), untouched="kept")
+    merge = partial(merge_history, table, spec=FLAVOUR_HISTORY)
+    with pending_batches(table, open_tables(spark, data_dir)("stg_flavours"), first_load=merge) as snapshots:
+        return with_actions(table, merge(snapshots), untouched="kept")

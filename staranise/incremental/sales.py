@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from staranise.functions.logic import any_of
 from staranise.functions.numbers import sum_or_zero, to_cents, to_dollars
+from staranise.incremental.progress import pending_batches
 from staranise.operators.frames import stack
 from staranise.operators.merge import upsert_latest, with_actions
-from staranise.operators.snapshots import BATCH, EXPORT_ORDER, split_newest_batch
+from staranise.operators.snapshots import BATCH, EXPORT_ORDER
 from staranise.parallel import run_together
 from staranise.plans.marts import SALES_PARTITION, sales_fact
 from staranise.plans.model import model_table, open_tables
@@ -29,23 +30,22 @@ def merge_sales(table: Table, staged: DataFrame) -> DataFrame:
 
 
 def sales_fact_merge(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
-    """Store the sales of the earlier batches, merge in the newest, and tell what happened to each row.
+    """Merge the newest batch into the stored sales, and tell what happened to each row.
 
-    Rows without a transaction id cannot be matched and are kept in a quarantine.
+    The first run stores the earlier batches beforehand. Rows without a transaction id cannot be matched, and
+    are kept in a quarantine by batch.
     """
     warehouse = into or Warehouse.fresh(spark, "sales_merge")
-    staged = open_tables(spark, data_dir)("stg_sales_transactions")
-    earlier, newest = split_newest_batch(staged)
     table = warehouse.table("incremental", "sales_transactions")
     quarantine = warehouse.table("quarantine", "sales_without_id")
-    run_together(
-        spark,
-        [
-            partial(merge_sales, table, earlier),
-            partial(quarantine.replace, staged.where("transaction_id IS NULL")),
-        ],
-    )
-    return with_actions(table, merge_sales(table, newest), untouched="kept")
+
+    def merge(staged: DataFrame) -> DataFrame:
+        without_id = staged.where("transaction_id IS NULL").hint("rebalance", BATCH)
+        set_aside = partial(quarantine.replace_partitions, without_id, [BATCH])
+        return run_together(spark, [partial(merge_sales, table, staged), set_aside])[0]
+
+    with pending_batches(table, open_tables(spark, data_dir)("stg_sales_transactions"), first_load=merge) as staged:
+        return with_actions(table, merge(staged), untouched="kept")
 
 
 def refresh_quarters(fact: Table, staged: DataFrame, new_rows: DataFrame) -> None:
@@ -68,17 +68,22 @@ def refresh_quarters(fact: Table, staged: DataFrame, new_rows: DataFrame) -> Non
 
 
 def sales_quarter_refresh(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
-    """Store the sales fact of the earlier batches, add the newest, and report on each quarter."""
+    """Add the newest batch to the stored sales fact, and report on each quarter.
+
+    The first run stores the fact of the earlier batches beforehand.
+    """
     fact = model_table(into or Warehouse.fresh(spark, "quarter_refresh"), "fct_sales_transactions")
     staged = open_tables(spark, data_dir)("stg_sales_transactions")
-    earlier, newest = split_newest_batch(staged)
-    fact.replace(sales_fact(earlier).hint("rebalance", SALES_PARTITION), [SALES_PARTITION])
-    before = materialize(fact.read().groupBy(SALES_PARTITION).count(), "rows_before")
 
-    refresh_quarters(fact, staged, newest)
+    def first_load(earlier: DataFrame) -> None:
+        fact.replace(sales_fact(earlier).hint("rebalance", SALES_PARTITION), [SALES_PARTITION])
+
+    with pending_batches(fact, staged, first_load) as new_rows:
+        before = materialize(fact.read().groupBy(SALES_PARTITION).count(), "rows_before")
+        refresh_quarters(fact, staged, new_rows)
 
     after = fact.read().select(SALES_PARTITION, "amount_dollars", F.lit(True).alias("stored"))
-    added = sales_fact(newest).select(SALES_PARTITION, F.lit(True).alias("added"))
+    added = sales_fact(new_rows).select(SALES_PARTITION, F.lit(True).alias("added"))
     return (
         stack([before, after, added])
         .groupBy(SALES_PARTITION)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staranise.functions.csv_fields import split_fields
+from staranise.functions.csv_fields import split_fields, unquote
 from staranise.operators.frames import constant_rows
 from staranise.operators.lookup import look_up
 from staranise.sources.lines import IS_HEADER, IS_RECORD, read_landing_lines, source_folder
@@ -50,7 +50,7 @@ def inspect_headers(headers: DataFrame) -> DataFrame:
     named = headers.withColumns(
         {
             "source": source_folder(),
-            "names": F.coalesce(split_fields("header"), F.array()),
+            "names": F.coalesce(F.transform(split_fields("header"), unquote), F.array()),
         }
     )
     repeated = F.filter("declared", lambda name: F.size("names") - F.size(F.array_remove("names", name)) > 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staranise.functions.csv_fields import DECIMAL_NUMBER, split_fields
+from staranise.functions.csv_fields import DECIMAL_NUMBER, split_fields, unquote
 from staranise.functions.dates import DAY_FIRST, ISO, MONTH_FIRST, MONTH_FIRST_SHORT
 from staranise.functions.logic import first_label
 from staranise.operators.frames import evaluate_once
@@ -25,8 +25,10 @@ def infer_types(lines: DataFrame) -> DataFrame:
     than the header are ignored: fields are grouped by that number, and only the header's group is kept.
     """
     split = evaluate_once(lines.where("line != ''"), {"fields": split_fields("line")})
-    cells = split.withColumn("field_count", F.size("fields")).select(
-        "file_name", "line_number", "field_count", F.posexplode("fields").alias("index", "text")
+    cells = (
+        split.withColumn("field_count", F.size("fields"))
+        .select("file_name", "line_number", "field_count", F.posexplode("fields").alias("index", "field"))
+        .withColumn("text", unquote("field"))
     )
     is_header = F.col("line_number") == 1
     value = F.when(~is_header & (F.col("text") != ""), F.col("text"))

@@ -1,6 +1,7 @@
 """Jobs that load a delivery and quarantine what cannot be loaded."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from staranise.ingest.records import ORIGIN, Delivery
 from staranise.operators.frames import constant_rows, stack
 from staranise.parallel import run_together
 from staranise.plans.audit import count_cells
-from staranise.plans.model import STAGING, model_table
+from staranise.plans.journal import FINISHED, STARTED, Journal
+from staranise.plans.model import RAW, STAGING, model_table
 from staranise.plans.staging import stage_sales
 from staranise.sources.lines import read_landing_lines
 from staranise.sources.registry import SALES, SOURCES
@@ -29,7 +31,8 @@ def rejections_table(warehouse: Warehouse, subject: str = "lines") -> Table:
 def raw_layer_load(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
     """Load each source's delivered files unchanged into its raw table, and count what was loaded or rejected.
 
-    A source without files is reported as ``missing`` and keeps whatever raw table it had.
+    A source without files is reported as ``missing`` and keeps whatever raw table it had. The later layers
+    count as stale afterwards, so a resumed build brings them up to date.
     """
     warehouse = into or Warehouse.fresh(spark, "raw_layer")
     delivery = Delivery(read_landing_lines(spark, data_dir))
@@ -38,13 +41,43 @@ def raw_layer_load(spark: SparkSession, data_dir: str, into: Warehouse | None =
         if name not in file_counts:
             logger.warning("source %s has no files and is skipped", name)
 
-    parsed = {name: delivery.parse(source) for name, source in SOURCES.items()}
     raw_tables = {name: model_table(warehouse, name) for name in file_counts}
+
+    def load(name: str, run: int) -> DataFrame:
+        accepted, rejected = delivery.parse(SOURCES[name])
+        raw_tables[name].replace(accepted.drop(*ORIGIN), run=run)
+        return rejected
+
+    journal = Journal(warehouse)
+    run = journal.next_run()
+    journal.record(run, RAW, STARTED)
+    rejected = run_together(spark, [partial(load, name, run) for name in raw_tables])
+    journal.record(run, RAW, FINISHED)
     rejections = rejections_table(warehouse)
-    writes = [partial(table.replace, parsed[name].accepted.drop(*ORIGIN)) for name, table in raw_tables.items()]
-    writes.append(partial(rejections.replace, stack(records.rejected for records in parsed.values())))
-    run_together(spark, writes)
+    rejections.replace(stack(rejected) if rejected else delivery.rejections(SALES))
+    return _load_report(spark, file_counts, raw_tables, rejections)
+
+
+def csv_rejected_lines(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
+    """Quarantine every delivered record that cannot be loaded, with its place and the reason."""
+    rejections = rejections_table(into or Warehouse.fresh(spark, "rejected_lines"))
+    delivery = Delivery(read_landing_lines(spark, data_dir))
+    rejections.replace(stack(delivery.rejections(source) for source in SOURCES.values()))
+    return rejections.read()
+
+
+def landed_sales_staging(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
+    """Stage the delivered sales files, with every row traceable to its file and line."""
+    warehouse = into or Warehouse.fresh(spark, "landed_sales")
+    accepted, rejected = Delivery(read_landing_lines(spark, data_dir)).parse(SALES)
+    staged, rejections = warehouse.table(STAGING, "stg_landed_sales"), rejections_table(warehouse, "sales")
+    run_together(spark, [partial(staged.replace, stage_sales(accepted)), partial(rejections.replace, rejected)])
+    return staged.read()
 
+
+def _load_report(
+    spark: SparkSession, file_counts: Mapping[str, int], raw_tables: Mapping[str, Table], rejections: Table
+) -> DataFrame:
     listing = [{"source": name, "file_count": file_counts.get(name, 0)} for name in SOURCES]
     figures = [
         constant_rows(spark, listing, "source string, file_count bigint, row_count bigint, null_cells bigint"),
@@ -64,20 +97,3 @@ def raw_layer_load(spark: SparkSession, data_dir: str, into: Warehouse | None =
             sum_or_zero("null_cells").alias("null_cells"),
         )
     )
-
-
-def csv_rejected_lines(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
-    """Quarantine every delivered record that cannot be loaded, with its place and the reason."""
-    rejections = rejections_table(into or Warehouse.fresh(spark, "rejected_lines"))
-    delivery = Delivery(read_landing_lines(spark, data_dir))
-    rejections.replace(stack(delivery.parse(source).rejected for source in SOURCES.values()))
-    return rejections.read()
-
-
-def landed_sales_staging(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
-    """Stage the delivered sales files, with every row traceable to its file and line."""
-    warehouse = into or Warehouse.fresh(spark, "landed_sales")
-    accepted, rejected = Delivery(read_landing_lines(spark, data_dir)).parse(SALES)
-    staged, rejections = warehouse.table(STAGING, "stg_landed_sales"), rejections_table(warehouse, "sales")
-    run_together(spark, [partial(staged.replace, stage_sales(accepted)), partial(rejections.replace, rejected)])
-    return staged.read()

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staranise.functions.csv_fields import parse_field, split_fields
+from staranise.functions.csv_fields import parse_field, split_fields, unquote
 from staranise.functions.logic import first_label
 from staranise.ingest.headers import inspect_headers
 from staranise.operators.frames import evaluate_once
@@ -50,27 +50,28 @@ class Delivery:
         return dict(folders.where(F.col("source").isin(*SOURCES)).groupBy("source").count().collect())
 
     def parse(self, source: Source) -> ParsedRecords:
-        """Parse a source's records. Fields are found by header name, and empty fields are null."""
+        """Parse a source's records. Parsing costs more than storing, so it is done once for both frames."""
+        judged = materialize(self._judge(source), f"{source.name}_records")
+        return ParsedRecords(judged.where("reason IS NULL").select(*ORIGIN, *source.columns), _rejected(judged))
+
+    def rejections(self, source: Source) -> DataFrame:
+        """Only the rejected records of :meth:`parse`."""
+        return _rejected(self._judge(source))
+
+    def _judge(self, source: Source) -> DataFrame:
+        """Every record with its typed fields and its verdict. Fields are found by header name; empty is null."""
         records = self._lines.where(IS_RECORD).where(F.col("file_name").startswith(f"{source.name}/"))
         split = evaluate_once(look_up(records, self._layouts, "file_name"), {"fields": split_fields("line")})
-        texts = split.selectExpr(
-            "*",
-            *[
-                f"nullif(try_element_at(fields, positions[{index}]), '') AS {name}_text"
-                for index, name in enumerate(source.columns)
-            ],
-        )
-        typed = evaluate_once(
-            texts,
-            {
-                name: parse_field(f"{name}_text", data_type, source.date_format)
-                for name, data_type in source.csv_columns.items()
-            },
+        fields = [f"get(fields, positions[{index}] - 1) AS {name}_text" for index, name in enumerate(source.columns)]
+        texts = split.selectExpr("*", *fields).withColumns(
+            {f"{name}_text": F.nullif(unquote(f"{name}_text"), F.lit("")) for name in source.columns}
         )
+        values = {
+            name: parse_field(f"{name}_text", data_type, source.date_format)
+            for name, data_type in source.csv_columns.items()
+        }
 
-        bad_column = first_label(
-            {name: F.expr(f"{name}_text IS NOT NULL AND `{name}` IS NULL") for name in source.columns}
-        )
+        bad_column = first_label({name: F.expr(f"{name}_text IS NOT NULL AND `{name}` IS NULL") for name in values})
         reason = first_label(
             {
                 "bad_header": F.isnull("positions"),
@@ -78,14 +79,16 @@ class Delivery:
                 "bad_value": F.isnotnull(bad_column),
             }
         )
-        judged = typed.withColumn("reason", reason)
-        return ParsedRecords(
-            accepted=judged.where("reason IS NULL").select(*ORIGIN, *source.columns),
-            rejected=judged.where("reason IS NOT NULL").select(
-                *ORIGIN,
-                F.lit(source.name).alias("source"),
-                "reason",
-                F.when(F.col("reason") == "bad_value", bad_column).alias("column_name"),
-                "line",
-            ),
+        judged = evaluate_once(texts, values).withColumn("reason", reason)
+        return judged.select(
+            *ORIGIN,
+            *values,
+            F.lit(source.name).alias("source"),
+            "reason",
+            F.when(F.col("reason") == "bad_value", bad_column).alias("column_name"),
+            F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
         )
+
+
+def _rejected(judged: DataFrame) -> DataFrame:
+    return judged.where("reason IS NOT NULL").select(*ORIGIN, "source", "reason", "column_name", "line")

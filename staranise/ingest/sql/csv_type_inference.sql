@@ -17,8 +17,8 @@ SELECT file_name, column_position, column_name,
                 THEN 'date_iso'
             WHEN bool_and(text ~ '^\d\d?/\d\d?/\d{4}$') AND count(try_strptime(text, '%d/%m/%Y')) = count(text)
                 THEN 'date_day_first'
-            WHEN bool_and(text ~ '^\d\d?/\d\d?/(\d\d){1,2}$') AND count(try_strptime(text, '%m/%d/%Y')) = count(text)
-                THEN 'date_month_first'
+            WHEN bool_and(text ~ '^\d\d?/\d\d?/(\d\d){1,2}$')
+                AND count(try_strptime(text, '%m/%d/%Y')) = count(text) THEN 'date_month_first'
             ELSE 'string'
        END AS inferred_type,
        count(text) AS filled_values

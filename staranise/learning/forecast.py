@@ -4,6 +4,7 @@ Most flavours sell too rarely to show a trend or season of their own. So the vol
 forecast first, and then divided among the flavours by their recent shares of it.
 """
 
+import math
 from collections.abc import Mapping
 from datetime import date
 
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from staranise.functions.numbers import sum_or_zero
 from staranise.plans.model import open_tables
-from staranise.reports.measures import purchases
+from staranise.reports.measures import liters, purchases
+from staranise.storage.scratch import materialize
 
 # The weight of a month relative to the one after it.
 MONTHLY_DECAY = 0.85
@@ -36,15 +38,16 @@ def forecast_demand(sales: DataFrame, first_month: date, months: int) -> DataFra
 
     Sales from ``first_month`` on are only reported as ``actual_liters``, and influence no forecast.
     """
-    offset = F.months_between(F.trunc("transaction_date", "month"), F.lit(first_month)).cast("int")
-    dated = sales.withColumn("month", offset)
-    month, quantity = F.col("month"), F.col("quantity_liters")
-    market = dict(dated.where(month < 0).groupBy("month").agg(F.sum(quantity)).collect())
-    weighted_market = sum(MONTHLY_DECAY**-past * volume for past, volume in market.items()) or 1.0
-
-    # Whole liters are summed per month first, so that a forecast does not depend on the order of the rows.
-    monthly = dated.groupBy("flavour_id", "month").agg(F.sum(quantity).alias("liters"), F.count("*").alias("orders"))
-    sold = F.col("liters")
+    offset = (F.year("transaction_date") - first_month.year) * 12 + F.month("transaction_date") - first_month.month
+    monthly = sales.groupBy("flavour_id", offset.alias("month")).agg(liters(), F.count("*").alias("orders"))
+    monthly = materialize(monthly, "monthly_liters")
+    month, sold = F.col("month"), F.col("liters")
+
+    # The market is one number per month of the calendar.
+    market = dict(monthly.where(month < 0).groupBy("month").agg(F.sum(sold)).collect())
+    weighted_market = math.fsum(MONTHLY_DECAY**-past * volume for past, volume in market.items()) or 1.0
+
+    # Decimals add up to the same sum in any order, which makes a forecast repeatable.
     weighted_liters = F.sum(F.when(month < 0, sold * F.pow(MONTHLY_DECAY, -month)).cast("decimal(28, 9)"))
     flavours = monthly.groupBy("flavour_id").agg(
         (weighted_liters.cast("double") / weighted_market).alias("share"),

@@ -6,10 +6,11 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staranise.learning.recipe_features import token, with_shares
+from staranise.learning.recipe_features import band, token, with_shares
 from staranise.operators.snapshots import split_newest_batch
 from staranise.plans.model import open_tables
 from staranise.plans.rules import YIELD_IS_PERCENTAGE
+from staranise.storage.scratch import materialize
 
 # Rarer spellings than these are typing errors, and not worth suggesting.
 MAX_PROCESSES = 100
@@ -22,19 +23,21 @@ def suggest_processes(examples: DataFrame, recipes: DataFrame) -> DataFrame:
     A naive Bayes model, which is fitted by counting, weighs two kinds of clue: the processes that are usual
     for the raw material at such a share of flavour, and those that give such a yield at such shares.
     """
-    labelled = examples.dropna(subset=["heat_process"])
-    commonest = labelled.groupBy("heat_process").count().orderBy(F.desc("count"), "heat_process")
-    names = [name for name, _ in commonest.take(MAX_PROCESSES)]
+    clues = _clues(examples.dropna(subset=["heat_process"])).select("heat_process", F.explode("clues").alias("clue"))
+    evidence = materialize(clues.groupBy("heat_process", "clue").agg(F.count("*").alias("rows")), "process_clues")
+    commonest = evidence.groupBy("heat_process").agg(F.sum("rows").alias("rows"))
+    names = [name for name, _ in commonest.orderBy(F.desc("rows"), "heat_process").take(MAX_PROCESSES)]
     if not names:
         return recipes.withColumn("predicted_process", F.lit(None).cast("string"))
 
     processes = F.lit(names)
     label = F.array_position(processes, F.col("heat_process")) - 1.0
+    training = evidence.select(F.array("clue").alias("clues"), label.alias("label"), "rows").where("label >= 0")
     stages = [
         CountVectorizer(inputCol="clues", outputCol="features", vocabSize=MAX_CLUES),
-        NaiveBayes(smoothing=0.5),
+        NaiveBayes(smoothing=0.5, weightCol="rows"),
     ]
-    model = Pipeline(stages=stages).fit(_clues(labelled).withColumn("label", label).where("label >= 0"))
+    model = Pipeline(stages=stages).fit(training)
     predicted = F.get(processes, F.col("prediction").cast("int"))
     return model.transform(_clues(recipes)).select(*recipes.columns, predicted.alias("predicted_process"))
 
@@ -53,15 +56,11 @@ def heat_process_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clues(recipes: DataFrame) -> DataFrame:
-    flavour, ingredient = _band(F.col("flavour_share"), 0.04), _band(F.col("ingredient_share"), 0.1)
-    outcome = _band(F.when(YIELD_IS_PERCENTAGE.kept(), F.col("yield_percentage")), 3)
+    flavour, ingredient = band("flavour_share", 0.04), band("ingredient_share", 0.1)
+    outcome = band(F.when(YIELD_IS_PERCENTAGE.kept(), F.col("yield_percentage")), 3)
     clues = F.array(
         token("material&flavour", "raw_material_id", flavour),
         token("yield&shares", outcome, flavour, ingredient),
         token("material&yield", "raw_material_id", outcome),
     )
     return with_shares(recipes).withColumn("clues", clues)
-
-
-def _band(value: Column, width: float) -> Column:
-    return F.floor(value / width)

@@ -31,6 +31,11 @@ def token(name: str, *values: ColumnOrName) -> Column:
     return F.concat(F.lit(f"{name}="), F.concat_ws("&", *texts))
 
 
+def band(value: ColumnOrName, width: float) -> Column:
+    """The number of the interval of that width in which the value lies."""
+    return F.floor(as_column(value) / width)
+
+
 def process_name() -> Column:
     """The heat process without the stray tabs that staging keeps, which do not make it another process."""
     return F.regexp_replace("heat_process", r"\A[\s\p{Z}]+|[\s\p{Z}]+\z", "")

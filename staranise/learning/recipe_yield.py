@@ -6,32 +6,42 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staranise.learning.recipe_features import SHARES, process_name, token, with_shares
+from staranise.learning.recipe_features import SHARES, band, process_name, token, with_shares
 from staranise.operators.snapshots import split_newest_batch
 from staranise.plans.model import open_tables
 from staranise.plans.rules import YIELD_IS_PERCENTAGE
+from staranise.storage.scratch import materialize
 from staranise.storage.warehouse import Warehouse
 
 # The commonest processes and raw materials get an effect of their own, and all others the average one.
 MAX_EFFECTS = 1024
+# Recipes are similar if process and raw material are the same, and their shares agree to this much.
+SHARE_BAND = 0.1
 
 
 def train_yield_model(recipes: DataFrame) -> PipelineModel | None:
     """Fit a ridge regression on the rows with a valid yield; None if there are none.
 
     The yield is the sum of an effect of the process, an effect of the raw material and a slope for each
-    share. The normal equations are solved directly, which takes one pass over the rows.
+    share. One pass reduces the rows to the means of similar recipes, which stand in for them with their weight.
     """
-    examples = _features(recipes.where(YIELD_IS_PERCENTAGE.kept()))
-    example_count = examples.count()
-    if not example_count:
+    bands = [band(share, SHARE_BAND).alias(f"{share}_band") for share in SHARES]
+    similar = with_shares(recipes.where(YIELD_IS_PERCENTAGE.kept())).groupBy("heat_process", "raw_material_id", *bands)
+    means = [F.avg(name).alias(name) for name in (*SHARES, "yield_percentage")]
+    examples = materialize(_features(similar.agg(*means, F.count("*").alias("rows"))), "yield_examples")
+    row_count = examples.agg(F.sum("rows")).first()[0]
+    if not row_count:
         return None
     stages = [
         CountVectorizer(inputCol="categories", outputCol="effects", vocabSize=MAX_EFFECTS, binary=True),
         VectorAssembler(inputCols=["effects", *SHARES], outputCol="features"),
-        # The penalty weighs as much as a fraction of one example, so it only tames rare categories.
+        # The penalty weighs as much as a fraction of one row, so it only tames rare categories.
         LinearRegression(
-            labelCol="yield_percentage", solver="normal", standardization=False, regParam=1 / example_count
+            labelCol="yield_percentage",
+            weightCol="rows",
+            solver="normal",
+            standardization=False,
+            regParam=1 / row_count,
         ),
     ]
     return Pipeline(stages=stages).fit(examples)
@@ -42,7 +52,8 @@ def predict_yield(model: PipelineModel | None, recipes: DataFrame) -> DataFrame:
     if model is None:
         return recipes.withColumn("predicted_yield", F.lit(None).cast("double"))
     percentage = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(100.0))
-    return model.transform(_features(recipes)).select(*recipes.columns, percentage.alias("predicted_yield"))
+    predicted = model.transform(_features(with_shares(recipes)))
+    return predicted.select(*recipes.columns, percentage.alias("predicted_yield"))
 
 
 def yield_model_path(warehouse: Warehouse) -> str:
@@ -73,4 +84,4 @@ def _features(recipes: DataFrame) -> DataFrame:
         token("material", "raw_material_id"),
         token("has_shares", F.isnotnull(SHARES[0])),
     )
-    return with_shares(recipes).withColumn("categories", categories).fillna(0.0, list(SHARES))
+    return recipes.withColumn("categories", categories).fillna(0.0, list(SHARES))

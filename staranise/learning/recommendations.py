@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staranise.operators.frames import stack
+from staranise.operators.frames import repeat_rows, stack
 from staranise.operators.latest import top_rows
 from staranise.operators.lookup import look_up
 from staranise.operators.running import running_totals
@@ -54,10 +54,9 @@ def recommend(history: DataFrame, top: int) -> DataFrame:
     wishes = look_up(members, lengths, "community").withColumn("depth", F.col("flavours") + top)
     needs_more = (F.col("length") < F.col("depth")) & (F.col("community") != EVERYONE)
     consulted = F.when(needs_more, F.array("community", F.lit(EVERYONE))).otherwise(F.array("community"))
-    places = (
-        wishes.withColumn("community", F.explode(consulted))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
-        .select("customer_id", F.struct("community", "position").alias("place"))
+    requests = wishes.select("customer_id", F.explode(consulted).alias("community"), "depth")
+    places = repeat_rows(requests, "depth", "position").select(
+        "customer_id", F.struct("community", "position").alias("place")
     )
 
     offered = look_up(places, charts.drop("length"), "place", "inner")

@@ -40,7 +40,9 @@ def country_spelling_conformance(spark: SparkSession, data_dir: str) -> DataFram
     )
     spellings = mentions.groupBy("source_table", "spelling").agg(F.count("*").alias("row_count"))
     firms = stack(
-        tables(f"{role}s").selectExpr(f"struct('{role}' AS role, {role}_id AS id) AS firm", "location_country AS spelling")
+        tables(f"{role}s").selectExpr(
+            f"struct('{role}' AS role, {role}_id AS id) AS firm", "location_country AS spelling"
+        )
         for role in ("provider", "customer")
     )
     return conform_countries(spellings, firms).select(

@@ -20,6 +20,18 @@ def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], sch
     return spark.range(0, 1, 1, numPartitions=1).select(F.inline(literal))
 
 
+def repeat_rows(rows: DataFrame, times: str, number: str, block_size: int = 10_000) -> DataFrame:
+    """Repeat each row as often as its column ``times`` says, numbering the copies from 1 in ``number``.
+
+    The copies are made in blocks that are dealt out over the cluster, so one row may ask for any number.
+    """
+    block_starts = F.explode(F.sequence(F.lit(1), F.col(times), F.lit(block_size)))
+    blocks = rows.where(F.col(times) > 0).withColumn("_first", block_starts)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = F.explode(F.sequence("_first", F.least(F.col("_first") + (block_size - 1), F.col(times))))
+    return blocks.repartition(partitions, *blocks.columns).withColumn(number, numbers).drop("_first")
+
+
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns in such a way that later filters use their values.
 

@@ -10,7 +10,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from staranise.operators.frames import constant_rows
+from staranise.operators.frequent import frequent_values
+
+# A key is cut into pieces if it holds more than this part of the rows that a task should get.
+_PIECE_OF_TASK = 0.25
 
 
 def look_up(
@@ -25,14 +30,14 @@ def look_up(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         condition: A further test that matching rows must pass.
     """
-    return _look_up(facts, facts.select(key), dimension, key, how, condition)
+    return _look_up(facts, facts, dimension, key, how, condition)
 
 
 def look_up_all(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join several dimensions, given by key. Hot keys are sought in the facts before any join."""
     joined = facts
     for key, dimension in dimensions.items():
-        joined = _look_up(joined, facts.select(key), dimension, key, "left", None)
+        joined = _look_up(joined, facts, dimension, key, "left", None)
     return joined
 
 
@@ -48,7 +53,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _look_up(
-    facts: DataFrame, fact_keys: DataFrame, dimension: DataFrame, key: str, how: str, condition: Column | None
+    facts: DataFrame, unjoined: DataFrame, dimension: DataFrame, key: str, how: str, condition: Column | None
 ) -> DataFrame:
     dimension = dimension.withColumnRenamed(key, "_dimension_key")
     match = F.col(key) == F.col("_dimension_key")
@@ -57,34 +62,35 @@ def _look_up(
 
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
-    elif (hot_keys := _hot_keys(fact_keys)) is not None:
+    elif (hot_keys := _hot_keys(unjoined, key)) is not None:
         # The salt is the input partition: it also separates identical rows, and a task that is run again
         # after an executor was lost gives every row the same salt as before.
         salt = F.pmod(F.spark_partition_id(), "_pieces")
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-        facts = _with_pieces(facts, key, hot_keys).withColumn("_salt", salt).drop("_pieces")
-        dimension = _with_pieces(dimension, "_dimension_key", hot_keys).withColumn("_copy", every_salt)
+        as_fact_key = F.col("_dimension_key").try_cast(dict(facts.dtypes)[key])
+        facts = _with_pieces(facts, F.col(key), hot_keys).withColumn("_salt", salt).drop("_pieces")
+        dimension = _with_pieces(dimension, as_fact_key, hot_keys).withColumn("_copy", every_salt)
         match &= F.col("_salt") == F.col("_copy")
     return facts.join(dimension, match, how).drop("_dimension_key", "_pieces", "_salt", "_copy")
 
 
-def _hot_keys(fact_keys: DataFrame) -> DataFrame | None:
-    """The keys that would overload a task, with the number of pieces to split each into; None if none do.
+def _hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
+    """The hashes of the keys that would overload a task, and their numbers of pieces; None if there are none.
 
-    A shuffle into n partitions has at most n keys with more than a fair share of the rows, so only the n
-    commonest need to be examined. Their pieces add up to less than 2n.
+    There can be only a few such keys, and a few pieces in all, per shuffle partition. That bounds what is
+    collected and broadcast here, whatever the size of the facts.
     """
-    spark = fact_keys.sparkSession
-    key = fact_keys.schema[0]
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    commonest = fact_keys.groupBy(key.name).count().orderBy(F.desc("count")).take(partitions)
-    fair_share = sum(count for _, count in commonest) / partitions
-    hot = [(value, math.ceil(count / fair_share)) for value, count in commonest if count > fair_share]
-    if not hot:
+    if fits_broadcast(facts):
         return None
-    return spark.createDataFrame(hot, StructType().add("_hot_key", key.dataType).add("_pieces", "integer"))
+    spark = facts.sparkSession
+    piece = _PIECE_OF_TASK / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = [
+        {"_hot_key": value, "_pieces": math.ceil(rows / total / piece)}
+        for value, rows, total in frequent_values(facts, F.xxhash64(key), piece).collect()
+    ]
+    return constant_rows(spark, hot, "_hot_key bigint, _pieces int") if hot else None
 
 
-def _with_pieces(rows: DataFrame, key: str, hot_keys: DataFrame) -> DataFrame:
-    marked = rows.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+def _with_pieces(rows: DataFrame, key: Column, hot_keys: DataFrame) -> DataFrame:
+    marked = rows.join(F.broadcast(hot_keys), F.xxhash64(key) == F.col("_hot_key"), "left")
     return marked.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_hot_key")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staranise.functions.keys import hash_bucket
 from staranise.functions.logic import all_of, any_of, first_label
-from staranise.operators.history import SOURCE_BATCH, HistorySpec, full_history, history_changes
+from staranise.operators.history import SOURCE_BATCH, HistorySpec, full_history, history_changes, one_row_per_batch
 from staranise.operators.latest import latest_rows, precedence
 from staranise.storage.scratch import materialize
 from staranise.storage.table import Table
@@ -63,8 +63,9 @@ def upsert_latest(
         store_partitions(table, newest.withColumn(PARTITION, placement))
         return table.read().select(key, F.lit("inserted").alias(ACTION))
 
+    newest = materialize(newest, "incoming", table.spark)
     rank = precedence(newest, [key], order)
-    stored = partitions_holding(table, incoming, key).select(key, PARTITION, rank.alias("_stored"))
+    stored = stored_rows_of(table, newest, key).select(key, PARTITION, rank.alias("_stored"))
     is_new = F.isnull("_stored")
     compared = compared or [name for name in newest.columns if name != key]
     differs = any_of(~F.equal_null(name, f"_stored.{name}") for name in compared)
@@ -89,15 +90,20 @@ def merge_history(table: Table, snapshots: DataFrame, spec: HistorySpec) -> Data
         store_partitions(table, history.withColumn(PARTITION, key_bucket(table, spec.key)))
         return table.read().select(*version, F.lit("inserted").alias(ACTION))
 
-    changes = history_changes(partitions_holding(table, snapshots, spec.key), snapshots, spec)
+    snapshots = materialize(one_row_per_batch(snapshots, spec), "incoming", table.spark)
+    changes = history_changes(stored_rows_of(table, snapshots, spec.key), snapshots, spec)
     return apply_changes(table, place_by_key(table, changes, spec.key), version).select(*version, ACTION)
 
 
-def partitions_holding(table: Table, rows: DataFrame, key: str) -> DataFrame:
-    """The stored partitions that hold any of the rows' keys. Finding them reads only the key column."""
-    stored = table.read()
-    matches = stored.join(rows.select(key).distinct(), key, "left_semi")
-    return stored.where(F.col(PARTITION).isin(partitions_of(matches)))
+def stored_rows_of(table: Table, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows that have any of the rows' keys.
+
+    The key column alone tells which partitions hold them, and only those are read in full. If Spark knows the
+    rows to be few, the table is not shuffled.
+    """
+    stored, keys = table.read(), rows.select(key)
+    partitions = partitions_of(stored.join(keys, key, "left_semi"))
+    return stored.where(F.col(PARTITION).isin(partitions)).join(keys, key, "left_semi")
 
 
 def place_by_key(table: Table, rows: DataFrame, key: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staranise.functions.logic import any_of, first_label
+from staranise.functions.logic import any_of, first_label, labels_where
 from staranise.operators.frames import constant_rows
 from staranise.operators.latest import latest_rows
 from staranise.operators.lookup import look_up
@@ -22,12 +22,36 @@ def latest_snapshot_rows(snapshots: DataFrame, key: str) -> DataFrame:
     return latest_rows(snapshots, [key], EXPORT_ORDER)
 
 
+def highest_batch(rows: DataFrame) -> int | None:
+    """The number of the newest batch; None if there are no rows."""
+    return rows.agg(F.max(BATCH)).first()[0]
+
+
 def split_newest_batch(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of all earlier batches, and the rows of the highest batch."""
-    newest = F.lit(rows.agg(F.max(BATCH)).first()[0])
+    newest = highest_batch(rows)
     return rows.where(F.col(BATCH) < newest), rows.where(F.col(BATCH) == newest)
 
 
+def revisions(rows: DataFrame, key: str, compared: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """The rows that differ from their key's row in the nearest earlier batch. Rows without a key are ignored.
+
+    Repeats within a batch are settled first, so a window never holds more rows than there are batches.
+
+    Returns:
+        The later row; ``changed_columns``, those of ``compared`` that differ; and the struct ``previous`` with
+        the batch number and the ``compared`` and ``carried`` columns of the earlier row.
+    """
+    batch_rows = latest_rows(rows.dropna(subset=[key]), [key, BATCH], [EXPORT_DATE])
+    previous = F.lag(F.struct(BATCH, *compared, *carried)).over(Window.partitionBy(key).orderBy(BATCH))
+    differences = {name: F.expr(f"{name} IS DISTINCT FROM previous.{name}") for name in compared}
+    return (
+        batch_rows.withColumn("previous", previous)
+        .where(F.isnotnull("previous") & any_of(differences.values()))
+        .withColumn("changed_columns", labels_where(differences))
+    )
+
+
 def diff_snapshots(snapshots: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """Compare each full snapshot with the one before it.
 

@@ -19,7 +19,7 @@ def count_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     listed = constant_rows(spark, [{"table_name": name} for name in tables], "table_name string")
     per_row = [
-        rows.select(F.lit(name).alias("table_name"), F.lit(1).alias("rows"), _nulls_in_row(rows).alias("nulls"))
+        rows.select(F.lit(name).alias("table_name"), F.lit(1).alias("rows"), nulls_in_row(rows).alias("nulls"))
         for name, rows in tables.items()
     ]
     return (
@@ -29,5 +29,6 @@ def count_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _nulls_in_row(rows: DataFrame) -> Column:
+def nulls_in_row(rows: DataFrame) -> Column:
+    """The number of null cells in a row of the frame."""
     return F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in rows.columns))

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staranise.parallel import run_together
@@ -21,15 +20,13 @@ from staranise.plans.model import (
     stored_tables,
     tables_in,
 )
-from staranise.sources.csv_exports import find_export, read_export
-from staranise.sources.registry import SOURCES, Source
+from staranise.sources.exports import ExportFolder
+from staranise.sources.registry import SOURCES
+from staranise.storage.table import MissingTableError
 from staranise.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Gives the content of a source's raw table, or None if the source delivered nothing.
-RawReader = Callable[[Source], DataFrame | None]
-
 
 class BuildError(RuntimeError):
     """A step of the build failed; ``step`` is the layer and table that could not be written."""
@@ -39,25 +36,15 @@ class BuildError(RuntimeError):
         self.step = step
 
 
-def csv_reader(spark: SparkSession, folder: str, multiline: bool = False) -> RawReader:
-    """Reads the raw layer's content from a folder of CSV exports."""
-
-    def read(source: Source) -> DataFrame | None:
-        path = find_export(spark, folder, source)
-        return None if path is None else read_export(spark, path, source, multiline)
-
-    return read
-
-
 def build(
-    warehouse: Warehouse, read_raw: RawReader, layers: Sequence[str] = LAYERS, stop_after: str | None = None
+    warehouse: Warehouse, exports: ExportFolder | None, layers: Sequence[str] = LAYERS, stop_after: str | None = None
 ) -> bool:
     """Replace the tables of the layers, each layer from the stored ones before it.
 
     Args:
         warehouse: Where the tables go.
-        read_raw: The content of the raw layer; used only if that layer is built.
-        layers: The layers to write, in order.
+        exports: The content of the raw layer; needed only if that layer is built.
+        layers: The layers to write.
         stop_after: A table after which to stop, leaving the rest for :func:`resume`.
 
     Returns:
@@ -66,16 +53,18 @@ def build(
     Raises:
         BuildError: For the first step that fails. No later layer is touched.
     """
+    if RAW in layers and exports is None:
+        raise MissingTableError("the raw layer cannot be built without a folder of exports")
     journal = Journal(warehouse)
     run = journal.next_run()
-    planned = [name for layer in layers for name in tables_in(layer)]
+    planned = [name for name, layer in LAYER_OF.items() if layer in layers]
     wanted = planned if stop_after is None else planned[: planned.index(stop_after) + 1]
 
     for layer in dict.fromkeys(LAYER_OF[name] for name in wanted):
         names = [name for name in wanted if LAYER_OF[name] == layer]
         journal.record(run, layer, STARTED)
         if layer == RAW:
-            _run_steps(warehouse, names, partial(_load_raw_table, warehouse, read_raw, run))
+            _run_steps(warehouse, names, partial(_load_raw_table, warehouse, exports, run))
         else:
             write_tables(warehouse, names, stored_tables(warehouse), run)
         if names == tables_in(layer):
@@ -85,9 +74,9 @@ def build(
     return wanted == planned
 
 
-def resume(warehouse: Warehouse, read_raw: RawReader) -> None:
+def resume(warehouse: Warehouse, exports: ExportFolder | None = None) -> None:
     """Continue a build that was stopped or failed, from its first unfinished layer."""
-    build(warehouse, read_raw, Journal(warehouse).unfinished_layers())
+    build(warehouse, exports, Journal(warehouse).unfinished_layers())
 
 
 def write_tables(warehouse: Warehouse, names: Sequence[str], inputs: Tables, run: int | None = None) -> None:
@@ -112,8 +101,8 @@ def _run_steps(warehouse: Warehouse, names: Sequence[str], write: Callable[[str]
     run_together(warehouse.spark, [partial(step, name) for name in names])
 
 
-def _load_raw_table(warehouse: Warehouse, read_raw: RawReader, run: int, name: str) -> None:
-    rows = read_raw(SOURCES[name])
+def _load_raw_table(warehouse: Warehouse, exports: ExportFolder, run: int, name: str) -> None:
+    rows = exports.find(SOURCES[name])
     if rows is None:
         logger.warning("source %s has no files and is skipped", name)
     else:

@@ -1,8 +1,9 @@
 """The durable record of which layers are complete."""
 
+from itertools import takewhile
 from typing import NamedTuple
 
-from staranise.plans.model import LAYERS
+from staranise.plans.model import LAYERS, model_table, tables_in
 from staranise.storage import files
 from staranise.storage.warehouse import Warehouse
 
@@ -18,12 +19,12 @@ class Event(NamedTuple):
 
 
 class Journal:
-    """An append-only list of events. Each is an empty folder whose name says it all, so none can be torn."""
+    """An append-only list of events. Each is an empty file whose name says it all, so none can be torn."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._spark = warehouse.spark
+        self._warehouse = warehouse
         self._folder = warehouse.side_folder("journal")
-        entries = [name.split("-") for name in files.list_names(self._spark, self._folder)]
+        entries = [name.split("-") for name in files.list_names(warehouse.spark, self._folder)]
         self._events = [Event(int(run), layer, kind) for _, run, layer, kind in entries]
 
     def next_run(self) -> int:
@@ -32,11 +33,15 @@ class Journal:
 
     def record(self, run: int, layer: str, kind: str) -> None:
         """Add an event."""
-        files.make_folder(self._spark, f"{self._folder}/{len(self._events):08d}-{run}-{layer}-{kind}")
+        files.create_text(self._warehouse.spark, f"{self._folder}/{len(self._events):08d}-{run}-{layer}-{kind}", "")
         self._events.append(Event(run, layer, kind))
 
     def unfinished_layers(self) -> tuple[str, ...]:
-        """The layers that a resumed build has to write. Starting a layer makes all later ones stale."""
+        """The layers that a resumed build has to write.
+
+        A layer is unfinished if its end was not recorded or one of its tables is not completely there. Starting
+        a layer makes all later ones stale.
+        """
         complete = 0
         for event in self._events:
             position = LAYERS.index(event.layer)
@@ -44,4 +49,8 @@ class Journal:
                 complete = min(complete, position)
             elif position == complete:
                 complete += 1
-        return LAYERS[complete:]
+        intact = takewhile(self._is_stored, LAYERS[:complete])
+        return LAYERS[len(list(intact)) :]
+
+    def _is_stored(self, layer: str) -> bool:
+        return all(model_table(self._warehouse, name).exists() for name in tables_in(layer))

@@ -1,19 +1,18 @@
 """Jobs that write whole layers and return an audit of what they stored."""
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staranise.operators.frames import constant_rows, stack
-from staranise.parallel import run_together
 from staranise.plans.audit import count_cells, count_rows
-from staranise.plans.build import build, csv_reader, log_flavour_changes, resume, write_tables
+from staranise.plans.build import build, log_flavour_changes, resume, write_tables
 from staranise.plans.model import (
     DERIVATIONS,
     INTERMEDIATE,
     LAYER_OF,
+    LAYERS,
     MARTS,
     STAGING,
     model_table,
@@ -22,10 +21,8 @@ from staranise.plans.model import (
     tables_in,
 )
 from staranise.quality.suite import check_warehouse
-from staranise.sources.csv_exports import write_export
-from staranise.sources.registry import SOURCES, Source, read_source
-from staranise.storage.scratch import scratch_path
-from staranise.storage.warehouse import Warehouse
+from staranise.sources.exports import ExportFolder
+from staranise.storage.warehouse import Warehouse, is_warehouse
 
 # The entity id and the row key of each intermediate table.
 _INTERMEDIATE_KEYS = {
@@ -38,24 +35,14 @@ _INTERMEDIATE_KEYS = {
 
 def staging_layer_build(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
     """Replace the seven staging tables, and count the rows and null cells of each."""
-    warehouse = into or Warehouse.fresh(spark, "staging_layer")
-    write_tables(warehouse, tables_in(STAGING), open_tables(spark, data_dir))
-    return count_cells(_read(warehouse, tables_in(STAGING)))
+    return count_cells(_build_layer(into or Warehouse.fresh(spark, "staging_layer"), data_dir, STAGING))
 
 
 def intermediate_layer_build(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
-    """Replace the four intermediate tables, and count the rows, ids, keys and null cells of each.
-
-    The staging tables that they are made from are stored first.
-    """
+    """Replace the four intermediate tables, and count the rows, ids, keys and null cells of each."""
     warehouse = into or Warehouse.fresh(spark, "intermediate_layer")
-    names = tables_in(INTERMEDIATE)
-    staged = [source for name in names for source in DERIVATIONS[name].inputs]
-    write_tables(warehouse, staged, open_tables(spark, data_dir))
-    write_tables(warehouse, names, stored_tables(warehouse))
+    stored = _build_layer(warehouse, data_dir, INTERMEDIATE)
     log_flavour_changes(warehouse)
-
-    stored = _read(warehouse, names)
     distinct = stack(
         stored[name].agg(
             F.lit(name).alias("table_name"),
@@ -69,31 +56,19 @@ def intermediate_layer_build(spark: SparkSession, data_dir: str, into: Warehouse
 
 
 def marts_layer_build(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
-    """Publish the seven dimensions and three facts, and count the rows and null cells of each.
-
-    The staging and intermediate layers are stored first.
-    """
-    warehouse = into or Warehouse.fresh(spark, "marts_layer")
-    write_tables(warehouse, tables_in(STAGING), open_tables(spark, data_dir))
-    for layer in (INTERMEDIATE, MARTS):
-        write_tables(warehouse, tables_in(layer), stored_tables(warehouse))
-    return count_cells(_read(warehouse, tables_in(MARTS)))
+    """Publish the seven dimensions and three facts, and count the rows and null cells of each."""
+    return count_cells(_build_layer(into or Warehouse.fresh(spark, "marts_layer"), data_dir, MARTS))
 
 
-def warehouse_build(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
-    """Take the sources the whole way from CSV files to checked marts, and count the rows of all 28 tables.
+def warehouse_build(
+    spark: SparkSession, data_dir: str, into: Warehouse | None = None, multiline: bool = False
+) -> DataFrame:
+    """Take a folder of exports the whole way to checked marts, and count the rows of all 28 tables.
 
-    The typed exports are first written as the CSV files that the source systems send. The outcome of the
-    checks is kept in ``quality.check_results``; the tables stay even if checks fail.
+    The outcome of the checks is kept in ``quality.check_results``; the tables stay even if checks fail.
     """
     warehouse = into or Warehouse.fresh(spark, "warehouse")
-    exports = scratch_path(spark, "csv_exports")
-
-    def export(source: Source) -> None:
-        write_export(read_source(spark, data_dir, source), f"{exports}/{source.name}", source)
-
-    run_together(spark, [partial(export, source) for source in SOURCES.values()])
-    build(warehouse, csv_reader(spark, exports, multiline=True))
+    build(warehouse, ExportFolder(spark, data_dir, multiline))
     check_warehouse(warehouse)
     return inventory(warehouse).drop("written_in_run")
 
@@ -104,9 +79,8 @@ def warehouse_build_restart(spark: SparkSession, data_dir: str, into: Warehouse
     The second run knows only what the first has stored.
     """
     warehouse = into or Warehouse.fresh(spark, "restart")
-    read_raw = partial(read_source, spark, data_dir)
-    build(warehouse, read_raw, stop_after=tables_in(INTERMEDIATE)[0])
-    resume(warehouse, read_raw)
+    build(warehouse, ExportFolder(spark, data_dir), stop_after=tables_in(INTERMEDIATE)[0])
+    resume(warehouse)
     return inventory(warehouse)
 
 
@@ -123,5 +97,21 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     return counted.select("layer", "table_name", "row_count", "written_in_run")
 
 
+def _build_layer(warehouse: Warehouse, data_dir: str, layer: str) -> dict[str, DataFrame]:
+    """Write a layer from stored tables. If the folder holds only exports, those that it needs are stored first."""
+    needed = set(tables_in(layer))
+    if not is_warehouse(warehouse.spark, data_dir):
+        for name in reversed(DERIVATIONS):
+            if name in needed:
+                needed.update(DERIVATIONS[name].inputs)
+
+    inputs = open_tables(warehouse.spark, data_dir)
+    for step in LAYERS[1:]:
+        if names := [name for name in tables_in(step) if name in needed]:
+            write_tables(warehouse, names, inputs)
+            inputs = stored_tables(warehouse)
+    return _read(warehouse, tables_in(layer))
+
+
 def _read(warehouse: Warehouse, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: model_table(warehouse, name).read() for name in names}

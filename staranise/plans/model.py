@@ -2,15 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staranise.plans import intermediate, marts, staging
-from staranise.sources.registry import SOURCES, Source, read_source
-from staranise.storage import files
+from staranise.sources.exports import ExportFolder
+from staranise.sources.registry import SOURCES
 from staranise.storage.table import Table
-from staranise.storage.warehouse import Warehouse
+from staranise.storage.warehouse import Warehouse, is_warehouse
 
 RAW, STAGING, INTERMEDIATE, MARTS = LAYERS = ("raw", "staging", "intermediate", "marts")
 
@@ -78,25 +77,20 @@ def stored_tables(warehouse: Warehouse) -> Tables:
     return lambda name: model_table(warehouse, name).read()
 
 
-def derived_tables(spark: SparkSession, read_raw: Callable[[Source], DataFrame]) -> Tables:
-    """The tables as views over the sources. Nothing is stored, and only the columns in use are computed."""
+def derived_tables(exports: ExportFolder) -> Tables:
+    """The tables as views over the exports. Nothing is stored, and only the columns in use are computed."""
     views: dict[str, DataFrame] = {}
 
     def view(name: str) -> DataFrame:
         if name not in views:
-            views[name] = read_raw(SOURCES[name]) if name in SOURCES else derive(spark, name, view)
+            views[name] = exports.read(SOURCES[name]) if name in SOURCES else derive(exports.spark, name, view)
         return views[name]
 
     return view
 
 
-def is_warehouse(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder is the root of a warehouse, as opposed to a folder of typed exports."""
-    return files.exists(spark, f"{folder}/{RAW}")
-
-
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The tables behind a folder: stored ones if it is a warehouse, else views over its typed exports."""
+    """The tables behind a folder: stored ones if it is a warehouse, else views over its exports."""
     if is_warehouse(spark, data_dir):
         return stored_tables(Warehouse(spark, data_dir))
-    return derived_tables(spark, partial(read_source, spark, data_dir))
+    return derived_tables(ExportFolder(spark, data_dir))

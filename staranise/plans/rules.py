@@ -17,6 +17,9 @@ FLAVOUR_HISTORY = HistorySpec(
     key="flavour_id", version_key="flavour_scd_key", tracked=("flavour_description",), fixed=("flavour_name",)
 )
 
+CUSTOMER_ATTRIBUTES = ("customer_name", "customer_city", "customer_country")
+CUSTOMER_HISTORY = HistorySpec(key="customer_id", version_key="customer_scd_key", tracked=CUSTOMER_ATTRIBUTES)
+
 # The two snapshots that the published flavour dimension compares.
 FLAVOUR_BATCHES = (1, 2)
 

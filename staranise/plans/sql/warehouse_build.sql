@@ -1,13 +1 @@
--- A CSV file cannot tell empty text from null, and a null description is no change.
-WITH exported AS (
-    SELECT DISTINCT ON (flavour_id, batch_number) flavour_id, trim(nullif(description, '')) AS text
-    FROM flavours
-    WHERE batch_number IN (1, 2)
-    ORDER BY generation_date DESC, text DESC
-), per_flavour AS (
-    SELECT greatest(count(DISTINCT text), 1) AS versions FROM exported GROUP BY flavour_id HAVING count(*) = 2
-)
-SELECT layer, table_name,
-       if(table_name IN ('int_flavours_scd2', 'dim_flavours'),
-          (SELECT coalesce(sum(versions), 0) FROM per_flavour), row_count)::BIGINT AS row_count
-FROM warehouse_build_restart
+SELECT layer, table_name, row_count FROM warehouse_build_restart

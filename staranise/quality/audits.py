@@ -31,6 +31,27 @@ def audit_date_formats(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
+def sales_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sale dates that the date dimension lacks, with the rows and revenue that reports lose there.
+
+    ``postdated_rows`` are dated after their own export, which marks a typing error. Gaps without any suggest
+    that the calendar needs extending. Sales without a date form one row.
+    """
+    tables = open_tables(spark, data_dir)
+    days = (
+        tables("stg_sales_transactions")
+        .groupBy("transaction_date")
+        .agg(
+            F.count("*").alias("sales_rows"),
+            F.count_if(F.col("transaction_date") > F.col("generation_date")).alias("postdated_rows"),
+            to_dollars(sum_or_zero(to_cents("amount_dollars"))).alias("revenue"),
+            F.min("batch_number").alias("first_batch"),
+            F.max("batch_number").alias("last_batch"),
+        )
+    )
+    return days.join(tables("dim_date"), F.col("transaction_date") == F.col("date_key"), "left_anti")
+
+
 def sales_batch_reconciliation(spark: SparkSession, data_dir: str, late_after_days: int = 45) -> DataFrame:
     """Tell for each sales batch how many rows are new, restated, doubled or late, and what they are worth."""
     return reconcile_batches(open_tables(spark, data_dir)("stg_sales_transactions"), late_after_days)

@@ -24,13 +24,13 @@ class Expect:
 
     Attributes:
         low: The least acceptable observation.
-        high: The greatest acceptable observation.
+        high: The greatest acceptable observation; None if there is no limit.
         zeros: If given, exactly this many checked values must be zero.
         min_rows: The least number of rows that must have been checked.
     """
 
     low: int = 0
-    high: int = 0
+    high: int | None = 0
     zeros: int | None = None
     min_rows: int = 0
 
@@ -40,7 +40,9 @@ class Expect:
         return cls(low=observed, high=observed)
 
     def __str__(self) -> str:
-        parts = [str(self.low) if self.low == self.high else f"{self.low} to {self.high}"]
+        parts = [str(self.low)]
+        if self.high != self.low:
+            parts.append("or more" if self.high is None else f"to {self.high}")
         if self.zeros is not None:
             parts.append(f"with {self.zeros} zeros")
         if self.min_rows:
@@ -129,7 +131,10 @@ _LISTING_SCHEMA = (
     "position int, check_group string, check_name string, expected string, "
     "low bigint, high bigint, zeros bigint, min_rows bigint, zero_rows bigint"
 )
-_PASSED = "observed BETWEEN low AND high AND checked_rows >= min_rows AND (zeros IS NULL OR zero_rows <=> zeros)"
+_PASSED = (
+    "observed >= low AND (high IS NULL OR observed <= high) "
+    "AND checked_rows >= min_rows AND (zeros IS NULL OR zero_rows <=> zeros)"
+)
 
 
 def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Tables) -> DataFrame:

@@ -5,14 +5,18 @@ one row per key, whatever the skew, and all relationships share a single shuffle
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staranise.functions.logic import all_of
 from staranise.operators.frames import stack
+from staranise.operators.lookup import look_up
+from staranise.parallel import run_together
 from staranise.plans.model import Tables, open_tables
 from staranise.plans.rules import FLAVOUR_BATCHES
+from staranise.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -95,23 +99,24 @@ def unused_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the source keys with several rows, and tell harmless copies from rows that conflict."""
     tables = open_tables(spark, data_dir)
-    reports = [
-        repeated_keys(tables(name), keys).withColumns(
-            {"table_name": F.lit(name), "key_value": F.col(keys[0]).cast("string")}
-        )
-        for name, keys in SOURCE_KEYS.items()
-    ]
-    return stack(reports).select(
-        "table_name", "key_value", "batch_number", "row_count", "distinct_rows", "conflicting"
-    )
+
+    def report(name: str, keys: tuple[str, ...]) -> DataFrame:
+        labels = {"table_name": F.lit(name), "key_value": F.col(keys[0]).cast("string")}
+        return repeated_keys(tables(name), keys).withColumns(labels)
+
+    reports = run_together(spark, [partial(report, name, keys) for name, keys in SOURCE_KEYS.items()])
+    return stack(reports).select("table_name", "key_value", "batch_number", "row_count", "distinct_rows", "conflicting")
 
 
 def repeated_keys(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The non-null keys with several rows: ``row_count``, ``distinct_rows`` and whether they conflict."""
-    variants = rows.dropna(subset=list(keys)).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    counted = variants.groupBy(*keys).agg(
-        F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows")
-    )
+    """The non-null keys with several rows: ``row_count``, ``distinct_rows`` and whether they conflict.
+
+    Whole rows are compared only where the hash of their key is repeated, which spares most of them the shuffle.
+    """
+    hashed = rows.dropna(subset=list(keys)).withColumn("_key_hash", F.xxhash64(*keys))
+    repeated = materialize(hashed.groupBy("_key_hash").count().where("count > 1").drop("count"), "repeated_keys")
+    variants = look_up(hashed, repeated, "_key_hash", "left_semi").groupBy(*rows.columns).count()
+    counted = variants.groupBy(*keys).agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
     return counted.where("row_count > 1").withColumn("conflicting", F.col("distinct_rows") > 1)
 
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staranise.functions.logic import is_true, labels_where
+from staranise.functions.logic import any_of, is_true, labels_where
 from staranise.operators.lookup import look_up_all, membership
 from staranise.parallel import run_together
 from staranise.plans.marts import current_flavours
@@ -15,53 +15,47 @@ from staranise.storage.scratch import materialize
 from staranise.storage.warehouse import Warehouse
 
 
-def with_reasons(sales: DataFrame, customers: DataFrame, flavours: DataFrame) -> DataFrame:
-    """Add ``reasons`` to every sale: the rules that it breaks, none for a valid one.
+def split_sales(sales: DataFrame, customers: DataFrame, flavours: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid sales, and the others with ``reasons``, the list of the rules that they break.
 
     Zero and null amounts and quantities are allowed. All rows of a repeated id are marked, since nothing
     tells which of them is right.
+
+    The sales meet only the offending keys. Those are far fewer than the members of the dimensions, so the
+    sales usually need not be shuffled.
     """
-    id_counts = sales.groupBy("transaction_id").agg(F.count("*").alias("id_rows"))
-    # Repeated ids are few. Once their size is known, the sales usually need not be shuffled to meet them.
-    repeated_ids = materialize(id_counts.where("id_rows > 1"), "repeated_ids")
-    marked = look_up_all(
-        sales,
-        {
-            "transaction_id": repeated_ids,
-            "customer_id": membership(customers, "customer_id", "known_customer"),
-            "flavour_id": membership(flavours, "flavour_id", "known_flavour"),
-        },
-    )
-    reasons = labels_where(
-        {
-            "null_id": F.isnull("transaction_id"),
-            "repeated_id": F.isnotnull("id_rows"),
-            "unknown_customer": F.isnull("known_customer"),
-            "unknown_flavour": F.isnull("known_flavour"),
-            "date_not_in_calendar": ~is_true(IN_CALENDAR.kept()),
-            "negative_amount": AMOUNT_NOT_NEGATIVE.broken(),
-            "negative_quantity": QUANTITY_NOT_NEGATIVE.broken(),
-        }
-    )
-    return marked.select(*sales.columns, reasons.alias("reasons"))
+    id_counts = sales.groupBy("transaction_id").count()
+    suspects = {
+        "transaction_id": id_counts.where("count > 1").selectExpr("transaction_id", "true AS repeated_id"),
+        "customer_id": membership(sales, "customer_id", "no_customer").join(customers, "customer_id", "left_anti"),
+        "flavour_id": membership(sales, "flavour_id", "no_flavour").join(flavours, "flavour_id", "left_anti"),
+    }
+    stored = run_together(sales.sparkSession, [partial(materialize, keys, "offenders") for keys in suspects.values()])
+    marked = look_up_all(sales, dict(zip(suspects, stored)))
+
+    rules = {
+        "null_id": F.isnull("transaction_id"),
+        "repeated_id": F.col("repeated_id"),
+        "unknown_customer": F.isnull("customer_id") | F.col("no_customer"),
+        "unknown_flavour": F.isnull("flavour_id") | F.col("no_flavour"),
+        "date_not_in_calendar": ~is_true(IN_CALENDAR.kept()),
+        "negative_amount": AMOUNT_NOT_NEGATIVE.broken(),
+        "negative_quantity": QUANTITY_NOT_NEGATIVE.broken(),
+    }
+    is_bad = is_true(any_of(rules.values()))
+    bad = marked.where(is_bad).select(*sales.columns, labels_where(rules).alias("reasons"))
+    return marked.where(~is_bad).select(*sales.columns), bad
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
     """Split the sales into a valid table and a quarantine, and return the latter with the reasons."""
     warehouse = into or Warehouse.fresh(spark, "sales_quarantine")
     tables = open_tables(spark, data_dir)
-    checked = with_reasons(
+    good, bad = split_sales(
         tables("stg_sales_transactions"), tables("dim_customers"), current_flavours(tables("dim_flavours"))
     )
-    is_valid = F.size("reasons") == 0
     valid, quarantine = warehouse.table("validated", "sales"), warehouse.table("quarantine", "sales")
-    run_together(
-        spark,
-        [
-            partial(valid.replace, checked.where(is_valid).drop("reasons")),
-            partial(quarantine.replace, checked.where(~is_valid)),
-        ],
-    )
+    run_together(spark, [partial(valid.replace, good), partial(quarantine.replace, bad)])
     return quarantine.read().select(
         "transaction_id",
         "customer_id",

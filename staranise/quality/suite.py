@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staranise.plans import rules
 from staranise.plans.build import write_tables
-from staranise.plans.model import MARTS, is_warehouse, open_tables, stored_tables, tables_in
+from staranise.plans.model import MARTS, open_tables, stored_tables, tables_in
 from staranise.quality.checks import (
     Check,
     Expect,
@@ -27,7 +27,7 @@ from staranise.quality.checks import (
     run_checks,
 )
 from staranise.storage.table import Table
-from staranise.storage.warehouse import Warehouse
+from staranise.storage.warehouse import Warehouse, is_warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -131,16 +131,30 @@ def check_warehouse(warehouse: Warehouse, expectations: Expectations = None) ->
     Returns:
         Whether every check passed.
     """
-    results = run_checks(warehouse.spark, suite_checks(expectations=expectations), cache(stored_tables(warehouse)))
-    recorded = results_table(warehouse)
-    recorded.replace(results)
+    checks, recorded = suite_checks(expectations=expectations), results_table(warehouse)
+    recorded.replace(run_checks(warehouse.spark, checks, cache(stored_tables(warehouse))))
     failures = recorded.read().where("NOT passed").collect()
     for check in sorted(failures):
         zeros = "" if check.zero_rows is None else f" with {check.zero_rows} zeros"
         logger.warning("%s failed: observed %d%s, expected %s", check.check_name, check.observed, zeros, check.expected)
+    logger.info("%d of %d checks passed", len(checks) - len(failures), len(checks))
     return not failures
 
 
+def baseline(warehouse: Warehouse) -> dict[str, Expect]:
+    """Expectations that accept the sizes and known defects which the latest checks found.
+
+    They replace only figures that differ from export to export. Keys must still be unique, and no other
+    check is waived.
+    """
+    accepted = {}
+    for check in results_table(warehouse).read().where("check_group != 'primary_keys'").collect():
+        if default := DEFAULT_EXPECTATIONS.get(check.check_name):
+            found = Expect.exactly(check.observed) if default.zeros is None else Expect(zeros=check.zero_rows)
+            accepted[check.check_name] = found
+    return accepted
+
+
 def results_table(warehouse: Warehouse) -> Table:
     """Where the outcome of the latest checks is kept."""
     return warehouse.table("quality", "check_results")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staranise.operators.frames import stack
+from staranise.operators.frequent import frequent_values
 from staranise.plans.model import open_tables
 from staranise.reports.measures import country, sales_in_calendar, sales_rows
 from staranise.storage.warehouse import Warehouse
@@ -15,10 +16,6 @@ HLL_PRECISION = 14
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# With this many counters a key's estimate is off by less than 0.1% of the rows.
-TRACKED_KEYS = 3000
-# The tasks' summaries are merged in this many groups first, so that no task has to read them all.
-_MERGE_GROUPS = 256
 SKEW_CANDIDATES = {
     "sales_transactions": ("customer_id", "flavour_id"),
     "recipes": ("raw_material_id", "flavour_id", "ingredient_id"),
@@ -73,21 +70,10 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str, min_share: float =
     With the default share, every key above 1% of its column's non-null rows is reported, and none below 0.5%.
     """
     tables = open_tables(spark, data_dir)
-    keys = stack(
-        tables(table).selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name", f"{column} AS key")
+    return stack(
+        frequent_values(tables(table), column, min_share).selectExpr(
+            f"'{table}' AS table_name", f"'{column}' AS column_name", "value AS key_value", "approx_rows", "total_rows"
+        )
         for table, columns in SKEW_CANDIDATES.items()
         for column in columns
     )
-    partial_summaries = (
-        keys.dropna(subset=["key"])
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("table_name", "column_name", "merge_group")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(key, {TRACKED_KEYS}) AS summary"))
-    )
-    summaries = partial_summaries.groupBy("table_name", "column_name").agg(
-        F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(summary, {TRACKED_KEYS}) AS summary")
-    )
-    frequent = summaries.selectExpr("*", f"inline(approx_top_k_estimate(summary, {TRACKED_KEYS}))")
-    return frequent.where(F.col("count") >= F.col("total_rows") * min_share).selectExpr(
-        "table_name", "column_name", "item AS key_value", "count AS approx_rows", "total_rows"
-    )

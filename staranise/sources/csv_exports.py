@@ -4,11 +4,10 @@ These are expected to be well-formed, and a malformed record fails the load. Del
 have to be sorted out one by one go through :mod:`staranise.ingest` instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staranise.sources.registry import Source, schema_of
-from staranise.storage import files
 
 _DIALECT = {
     "header": True,
@@ -21,17 +20,24 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def find_export(spark: SparkSession, folder: str, source: Source) -> str | None:
-    """The file ``<source>.csv`` or the subfolder ``<source>`` of the folder; None if neither is there."""
-    candidates = (f"{folder}/{source.name}.csv", f"{folder}/{source.name}")
-    return next((path for path in candidates if files.exists(spark, path)), None)
+def reader_options(source: Source) -> dict[str, str | bool]:
+    """Options for Spark's CSV reader that refuse a wrong header or record.
+
+    Dates may be in the source's own format or in ISO format.
+    """
+    return {
+        **_DIALECT,
+        "mode": "FAILFAST",
+        "enforceSchema": False,
+        "dateFormat": source.date_format.pattern,
+        "enableDateTimeParsingFallback": True,
+    }
 
 
 def read_export(spark: SparkSession, path: str, source: Source, multiline: bool = False) -> DataFrame:
     """Read a source's CSV files under its declared types; empty fields are null.
 
     Columns are matched by name and extra ones are ignored, but all files must have the same header.
-    Dates may be in the source's own format or in ISO format.
 
     Args:
         spark: The session.
@@ -39,33 +45,25 @@ def read_export(spark: SparkSession, path: str, source: Source, multiline: bool
         source: The source that wrote them.
         multiline: Whether quoted fields may hold line breaks. Large files can then not be split.
     """
-    options = {**_DIALECT, "multiLine": multiline}
-    header = spark.read.options(**options).csv(path).columns
+    header = spark.read.options(**_DIALECT, multiLine=multiline).csv(path).columns
     missing = [name for name in source.columns if name not in header]
     if missing:
         raise ValueError(f"the header of {path} lacks or repeats {', '.join(missing)}")
 
     schema = schema_of({name: source.csv_columns.get(name, "string") for name in header})
-    reader = spark.read.schema(schema).options(
-        **options,
-        mode="FAILFAST",
-        enforceSchema=False,
-        dateFormat=source.date_format.pattern,
-        enableDateTimeParsingFallback=True,
-    )
+    reader = spark.read.schema(schema).options(**reader_options(source), multiLine=multiline)
     return reader.csv(path).select(*source.columns)
 
 
-def write_export(rows: DataFrame, path: str, source: Source) -> None:
+def write_export(rows: DataFrame, path: str, source: Source, rows_per_file: int = _ROWS_PER_FILE) -> None:
     """Write a source's rows to a new folder as the CSV files that its system would export.
 
     Dates outside this century are written in ISO format, as a two-digit year could not hold them.
     """
-    dates = {
-        name: F.when(F.year(name).between(2000, 2099), F.date_format(name, source.date_format.pattern))
-        .otherwise(F.col(name).cast("string"))
-        for name, data_type in source.columns.items()
-        if data_type == "date"
-    }
-    writer = rows.withColumns(dates).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(path, emptyValue="")
+
+    def as_text(day: str) -> Column:
+        own_format = F.date_format(day, source.date_format.pattern)
+        return F.when(F.year(day).between(2000, 2099), own_format).otherwise(F.col(day).cast("string"))
+
+    dates = {name: as_text(name) for name, data_type in source.columns.items() if data_type == "date"}
+    rows.withColumns(dates).write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path, emptyValue="")

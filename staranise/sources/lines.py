@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staranise.operators.lookup import look_up
+from staranise.storage import files
 from staranise.storage.scratch import materialize
 
 LINES_SCHEMA = "file_name string, line_number bigint, line string"
@@ -21,14 +22,12 @@ def source_folder() -> Column:
     return F.substring_index("file_name", "/", 1)
 
 
-def landing_lines_path(data_dir: str) -> str:
-    """Where a data folder keeps the lines of the pending delivery."""
-    return f"{data_dir}/landing_lines.parquet"
-
-
 def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the pending delivery."""
-    return spark.read.schema(LINES_SCHEMA).parquet(landing_lines_path(data_dir))
+    """The lines of a folder's pending delivery: its table ``landing_lines.parquet``, or its CSV files."""
+    numbered = f"{data_dir}/landing_lines.parquet"
+    if files.exists(spark, numbered):
+        return spark.read.schema(LINES_SCHEMA).parquet(numbered)
+    return number_lines(spark, data_dir)
 
 
 def number_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,6 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-
 from staranise.functions.dates import DAY_FIRST, ISO, MONTH_FIRST_SHORT, DateFormat
 
 
@@ -100,8 +98,3 @@ SOURCES = {
     source.name: source
     for source in (CUSTOMERS, PROVIDERS, RAW_MATERIALS, INGREDIENTS, FLAVOURS, RECIPES, SALES)
 }
-
-
-def read_source(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    """Read a typed export, the Parquet file or folder ``<data_dir>/<source>.parquet``."""
-    return spark.read.schema(source.schema).parquet(f"{data_dir}/{source.name}.parquet")

@@ -19,11 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is absent."""
+    """The sorted names in a folder, without those that start with a dot; none if the folder is absent."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -63,7 +64,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. It gets its name only when it is whole, so nobody reads half of it."""
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, draft)
     stream = file_system.create(location, False)
     try:

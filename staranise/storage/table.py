@@ -14,6 +14,10 @@ class MissingTableError(LookupError):
     """A table that is needed was never written, or its writing did not finish."""
 
 
+class ForeignDataError(ValueError):
+    """A folder or table name that would be written to holds somebody else's data."""
+
+
 @dataclass(frozen=True)
 class TableInfo:
     """What is recorded about a table once it is completely written."""
@@ -52,8 +56,11 @@ class Table:
         return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), run: int | None = None) -> None:
-        """Make the rows the whole content of the table, creating it and its namespace if absent."""
-        self._create_namespace()
+        """Make the rows the whole content of the table, creating it and its namespace if absent.
+
+        The table is out of the catalog while it is written, so that no query sees a part of it.
+        """
+        self._unregister()
         _writer(rows, partition_by, "overwrite").option("partitionOverwriteMode", "static").save(self.path)
         note = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "run": run}
         files.create_text(self.spark, self._note, json.dumps(note))
@@ -69,38 +76,60 @@ class Table:
             self.replace(rows, partition_by)
             return
         _writer(rows, partition_by, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        self.register()
+        self._refresh()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the existing table."""
         _writer(rows, self.info().partition_by, "append").save(self.path)
-        self.register()
+        self._refresh()
 
     def register(self) -> None:
         """Make the stored files queryable under the table's name in this session's catalog."""
         info = self.info()
-        self._create_namespace()
+        self._unregister()
         self._register(info.schema, info.partition_by)
 
     @property
     def _note(self) -> str:
         return f"{self.path}/_table.json"
 
-    def _create_namespace(self) -> None:
-        namespace = self.name.rpartition(".")[0]
-        folder = self.path.rpartition("/")[0]
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_sql_text(folder)}")
+    @property
+    def _comment(self) -> str:
+        return f"Written by staranise to {self.path}"
+
+    def _is_registered(self) -> bool:
+        catalog = self.spark.catalog
+        if not catalog.tableExists(self.name):
+            return False
+        if catalog.getTable(self.name).description != self._comment:
+            raise ForeignDataError(f"the catalog has another table named {self.name}; use a different prefix")
+        return True
+
+    def _unregister(self) -> None:
+        """Take the name out of the catalog. The table is an external one, so its files stay."""
+        if self._is_registered():
+            self.spark.sql(f"DROP TABLE {self.name}")
 
     def _register(self, schema: StructType, partition_by: Sequence[str]) -> None:
+        namespace, folder = self.name.rpartition(".")[0], self.path.rpartition("/")[0]
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_sql_text(folder)}")
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} LOCATION {_sql_text(self.path)}"
+            f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} "
+            f"LOCATION {_sql_text(self.path)} COMMENT {_sql_text(self._comment)}"
         )
         if partition_by:
             self.spark.catalog.recoverPartitions(self.name)
 
+    def _refresh(self) -> None:
+        if not self._is_registered():
+            self.register()
+        elif self.info().partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
+        else:
+            self.spark.catalog.refreshTable(self.name)
+
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], mode: str) -> DataFrameWriter:
     return rows.write.format("parquet").mode(mode).partitionBy(*partition_by)

@@ -4,19 +4,31 @@ from pyspark.sql import SparkSession
 
 from staranise.storage import files
 from staranise.storage.scratch import shared_folder, unique_name
-from staranise.storage.table import Table
+from staranise.storage.table import ForeignDataError, Table
+
+_MARKER = "_warehouse.txt"
+
+
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder is the root of a warehouse."""
+    return files.exists(spark, f"{folder}/{_MARKER}")
 
 
 class Warehouse:
     """Tables stored at ``<root>/<namespace>/<table>`` and named ``<prefix><namespace>.<table>`` in SQL.
 
-    The prefix lets several warehouses share one catalog.
+    The prefix lets several warehouses share one catalog. Tables get replaced, so a new warehouse is set up
+    only in a folder that is absent or empty: a mistyped root can never cost anybody else's files.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
         self.spark = spark
         self.root = files.absolute(spark, root)
         self.prefix = prefix
+        if not is_warehouse(spark, self.root):
+            if files.list_names(spark, self.root):
+                raise ForeignDataError(f"{self.root} is neither a warehouse nor empty")
+            files.create_text(spark, f"{self.root}/{_MARKER}", "Everything in this folder is written by staranise.\n")
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "Warehouse":
@@ -32,9 +44,9 @@ class Warehouse:
         """A place for what is no table: the build journal, stream checkpoints and trained models."""
         return f"{self.root}/_{name}"
 
-    def stored_tables(self) -> list[Table]:
+    def complete_tables(self) -> list[Table]:
         """Every completely written table."""
-        namespaces = [name for name in files.list_names(self.spark, self.root) if name[0] not in "_."]
+        namespaces = [name for name in files.list_names(self.spark, self.root) if not name.startswith("_")]
         candidates = [
             self.table(namespace, name)
             for namespace in namespaces

@@ -13,7 +13,7 @@ from staranise.plans.rules import FLAVOUR_HISTORY
 from staranise.plans.staging import stage_flavours, stage_providers
 from staranise.sources.registry import FLAVOURS, PROVIDERS
 from staranise.storage.warehouse import Warehouse
-from staranise.streaming.feeds import NAMESPACE, append_once, for_each_micro_batch, read_arrivals
+from staranise.streaming.feeds import NAMESPACE, Inbox, append_once, for_each_micro_batch
 from staranise.streaming.replay import replay
 
 PROVIDER_DIMENSION = "dim_providers"
@@ -21,18 +21,18 @@ FLAVOUR_SNAPSHOTS = "flavour_snapshots"
 FLAVOUR_VERSIONS = "flavour_history"
 
 
-def provider_feed(warehouse: Warehouse, inbox: str) -> DataStreamWriter:
+def provider_feed(warehouse: Warehouse, inbox: Inbox) -> DataStreamWriter:
     """Keep each provider's latest row. An older row that arrives later overwrites nothing."""
     table = warehouse.table(NAMESPACE, PROVIDER_DIMENSION)
 
     def store(staged: DataFrame, _micro_batch: int) -> None:
         upsert_latest(table, staged, "provider_id", EXPORT_ORDER)
 
-    staged = stage_providers(read_arrivals(warehouse, inbox, PROVIDERS))
+    staged = stage_providers(inbox.read(warehouse.spark, PROVIDERS))
     return for_each_micro_batch(warehouse, PROVIDER_DIMENSION, staged, store)
 
 
-def flavour_history_feed(warehouse: Warehouse, inbox: str) -> DataStreamWriter:
+def flavour_history_feed(warehouse: Warehouse, inbox: Inbox) -> DataStreamWriter:
     """Keep the type-2 flavour history, repairing it when an older snapshot arrives late.
 
     A late row can split, move or remove a version, which the versions alone cannot tell. So the snapshots
@@ -46,7 +46,7 @@ def flavour_history_feed(warehouse: Warehouse, inbox: str) -> DataStreamWriter:
         affected = snapshots.read().join(staged.select(key).distinct(), key, "left_semi")
         apply_changes(history, place_by_key(history, full_history(affected, FLAVOUR_HISTORY), key), [key])
 
-    staged = stage_flavours(read_arrivals(warehouse, inbox, FLAVOURS))
+    staged = stage_flavours(inbox.read(warehouse.spark, FLAVOURS))
     return for_each_micro_batch(warehouse, FLAVOUR_VERSIONS, staged, store)
 
 

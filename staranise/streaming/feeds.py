@@ -1,12 +1,14 @@
 """What all feeds share: reading an inbox, and writing each micro-batch exactly once."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from staranise.sources.registry import Source
+from staranise.sources.csv_exports import reader_options
+from staranise.sources.registry import Source, schema_of
 from staranise.storage.table import Table
 from staranise.storage.warehouse import Warehouse
 
@@ -14,9 +16,24 @@ NAMESPACE = "live"
 MICRO_BATCH = "micro_batch"
 
 
-def read_arrivals(warehouse: Warehouse, inbox: str, source: Source) -> DataFrame:
-    """The rows of the Parquet files that appear in the inbox or its subfolders, as a stream."""
-    return warehouse.spark.readStream.schema(source.schema).option("recursiveFileLookup", True).parquet(inbox)
+@dataclass(frozen=True)
+class Inbox:
+    """A folder into which, or into whose subfolders, finished files of one source are moved.
+
+    Attributes:
+        path: The folder.
+        file_format: ``parquet``, or ``csv`` with the declared columns in their order as the header.
+    """
+
+    path: str
+    file_format: str = "parquet"
+
+    def read(self, spark: SparkSession, source: Source) -> DataFrame:
+        """The rows of the arriving files as a stream, under the source's declared types."""
+        reader = spark.readStream.option("recursiveFileLookup", True)
+        if self.file_format == "csv":
+            return reader.schema(schema_of(source.csv_columns)).options(**reader_options(source)).csv(self.path)
+        return reader.schema(source.schema).format(self.file_format).load(self.path)
 
 
 def for_each_micro_batch(

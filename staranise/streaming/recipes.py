@@ -14,8 +14,9 @@ from staranise.plans.model import open_tables
 from staranise.plans.rules import RATIOS_ADD_UP, RATIOS_ARE_FRACTIONS, YIELD_IS_PERCENTAGE
 from staranise.plans.staging import stage_recipes
 from staranise.sources.registry import RECIPES
+from staranise.storage.scratch import materialize
 from staranise.storage.warehouse import Warehouse
-from staranise.streaming.feeds import NAMESPACE, append_once, for_each_micro_batch, read_arrivals
+from staranise.streaming.feeds import NAMESPACE, Inbox, append_once, for_each_micro_batch
 from staranise.streaming.replay import replay
 
 ACCEPTED = "accepted_recipes"
@@ -26,12 +27,12 @@ QUARANTINE_RULES = {"bad_total": RATIOS_ADD_UP, "bad_ratio": RATIOS_ARE_FRACTION
 _FINDINGS = (*QUARANTINE_RULES, "quarantined", "unknown_ingredient")
 
 
-def recipe_feed(warehouse: Warehouse, inbox: str, ingredients: DataFrame) -> DataStreamWriter:
+def recipe_feed(warehouse: Warehouse, inbox: Inbox, ingredients: DataFrame) -> DataStreamWriter:
     """Append each arriving recipe row to the accepted table or the quarantine, and count the violations.
 
     An unknown ingredient is a known defect of the source: it is counted, but quarantines nothing.
     """
-    known = membership(ingredients, "ingredient_id", "known_ingredient")
+    known = materialize(membership(ingredients, "ingredient_id", "known_ingredient"), "known_ingredients")
 
     def store(judged: DataFrame, micro_batch: int) -> None:
         counts = (
@@ -54,7 +55,7 @@ def recipe_feed(warehouse: Warehouse, inbox: str, ingredients: DataFrame) -> Dat
         )
 
     judged = (
-        keyed_recipes(stage_recipes(read_arrivals(warehouse, inbox, RECIPES)))
+        keyed_recipes(stage_recipes(inbox.read(warehouse.spark, RECIPES)))
         .withColumns({name: is_true(rule.broken()) for name, rule in QUARANTINE_RULES.items()})
         .withColumn("quarantined", any_of(map(F.col, QUARANTINE_RULES)))
     )

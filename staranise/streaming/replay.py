@@ -8,13 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from staranise.functions.keys import hash_bucket
 from staranise.storage import files
 from staranise.storage.scratch import scratch_path
+from staranise.streaming.feeds import Inbox
 
 # The deliveries that each run of the feed takes: two, then a stop, then a third.
 DEFAULT_RUNS = ((0, 1), (2,))
 
 
 def replay(
-    rows: DataFrame, feed: Callable[[str], DataStreamWriter], runs: Sequence[Sequence[int]] = DEFAULT_RUNS
+    rows: DataFrame, feed: Callable[[Inbox], DataStreamWriter], runs: Sequence[Sequence[int]] = DEFAULT_RUNS
 ) -> None:
     """Deliver all rows to a feed in several parts, stopping it between runs and resuming from its checkpoint.
 
@@ -33,7 +34,7 @@ def replay(
     files.make_folder(spark, inbox)
 
     for deliveries in runs:
-        query = feed(inbox).start()
+        query = feed(Inbox(inbox)).start()
         try:
             for number in deliveries:
                 parcel = f"{outbox}/delivery={number}"

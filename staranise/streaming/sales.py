@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staranise.functions.dates import quarter_index
-from staranise.operators.lookup import look_up, membership
+from staranise.operators.frames import stack
+from staranise.operators.lookup import fits_broadcast, look_up, membership
 from staranise.operators.merge import PARTITION, apply_changes, partitions_of, read_merged
 from staranise.operators.snapshots import EXPORT_ORDER
 from staranise.parallel import run_together
@@ -17,8 +18,9 @@ from staranise.plans.rules import IN_CALENDAR
 from staranise.plans.staging import stage_sales
 from staranise.reports.measures import country, liters, revenue, sales_rows
 from staranise.sources.registry import SALES
+from staranise.storage.scratch import materialize
 from staranise.storage.warehouse import Warehouse
-from staranise.streaming.feeds import MICRO_BATCH, NAMESPACE, append_once, for_each_micro_batch, read_arrivals
+from staranise.streaming.feeds import MICRO_BATCH, NAMESPACE, Inbox, append_once, for_each_micro_batch
 from staranise.streaming.replay import replay
 
 SALES_FACT = "fct_sales_transactions"
@@ -27,20 +29,23 @@ SALES_WITHOUT_ID = "sales_without_id"
 DAILY_TOTALS = "daily_country_revenue"
 
 
-def sales_fact_feed(warehouse: Warehouse, inbox: str, customers: DataFrame) -> DataStreamWriter:
-    """Append every arriving sale to the live sales fact, flagged with whether its customer is known."""
+def sales_fact_feed(warehouse: Warehouse, inbox: Inbox, customers: DataFrame) -> DataStreamWriter:
+    """Append every arriving sale to the live sales fact, flagged with whether its customer is known.
+
+    The customers are those known when the feed starts.
+    """
     table = warehouse.table(NAMESPACE, SALES_FACT)
-    known = membership(customers, "customer_id", "customer_known")
+    known = materialize(membership(customers, "customer_id", "customer_known"), "known_customers")
 
     def store(facts: DataFrame, micro_batch: int) -> None:
         flagged = look_up(facts, known, "customer_id").fillna(False, ["customer_known"])
         append_once(table, flagged, micro_batch)
 
-    facts = sales_fact(stage_sales(read_arrivals(warehouse, inbox, SALES)))
+    facts = sales_fact(stage_sales(inbox.read(warehouse.spark, SALES)))
     return for_each_micro_batch(warehouse, SALES_FACT, facts, store)
 
 
-def distinct_sales_feed(warehouse: Warehouse, inbox: str) -> DataStreamWriter:
+def distinct_sales_feed(warehouse: Warehouse, inbox: Inbox) -> DataStreamWriter:
     """Store each sale once however often it is sent; a correction differs and is a row of its own.
 
     Copies may be years apart, so stream state could never forget a row. The table itself serves as the
@@ -50,11 +55,12 @@ def distinct_sales_feed(warehouse: Warehouse, inbox: str) -> DataStreamWriter:
     table, quarantine = (warehouse.table(NAMESPACE, name) for name in (DISTINCT_SALES, SALES_WITHOUT_ID))
 
     def store_unseen(sales: DataFrame, micro_batch: int) -> None:
-        unseen = sales.withColumn(PARTITION, _quarter_or_other()).distinct()
+        arrived = sales.withColumn(PARTITION, _quarter_or_other())
+        sightings = [arrived.withColumn(MICRO_BATCH, F.lit(micro_batch))]
         if table.exists():
-            touched = F.col(PARTITION).isin(partitions_of(unseen))
-            seen = table.read().where(touched & (F.col(MICRO_BATCH) < micro_batch))
-            unseen = unseen.subtract(seen.drop(MICRO_BATCH))
+            sightings.append(_possible_copies(table.read(), arrived))
+        first_seen = stack(sightings).groupBy(*arrived.columns).agg(F.min(MICRO_BATCH).alias(MICRO_BATCH))
+        unseen = first_seen.where(F.col(MICRO_BATCH) == micro_batch)
         append_once(table, unseen.hint("rebalance", PARTITION), micro_batch, [PARTITION])
 
     def store(sales: DataFrame, micro_batch: int) -> None:
@@ -67,10 +73,10 @@ def distinct_sales_feed(warehouse: Warehouse, inbox: str) -> DataStreamWriter:
             ],
         )
 
-    return for_each_micro_batch(warehouse, DISTINCT_SALES, read_arrivals(warehouse, inbox, SALES), store)
+    return for_each_micro_batch(warehouse, DISTINCT_SALES, inbox.read(warehouse.spark, SALES), store)
 
 
-def daily_totals_feed(warehouse: Warehouse, inbox: str) -> DataStreamWriter:
+def daily_totals_feed(warehouse: Warehouse, inbox: Inbox) -> DataStreamWriter:
     """Keep the sales totals of every day and country current, however late a sale arrives.
 
     The running totals are stream state, one small row per day and country. Those that a delivery changes
@@ -82,7 +88,7 @@ def daily_totals_feed(warehouse: Warehouse, inbox: str) -> DataStreamWriter:
         by_year = changed.withColumn(PARTITION, F.year("transaction_date"))
         apply_changes(table, by_year, ["transaction_date", "country"])
 
-    sales = stage_sales(read_arrivals(warehouse, inbox, SALES)).dropna(subset=["transaction_date"])
+    sales = stage_sales(inbox.read(warehouse.spark, SALES)).dropna(subset=["transaction_date"])
     totals = sales.groupBy("transaction_date", country()).agg(sales_rows(), liters(), revenue())
     return for_each_micro_batch(warehouse, DAILY_TOTALS, totals, store).outputMode("update")
 
@@ -108,6 +114,13 @@ def stream_daily_country_revenue(spark: SparkSession, data_dir: str) -> DataFram
     return read_merged(warehouse.table(NAMESPACE, DAILY_TOTALS))
 
 
+def _possible_copies(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored sales of the quarters that a delivery touches; for a small delivery, only those of its ids."""
+    same_quarter = stored.where(F.col(PARTITION).isin(partitions_of(arrived)))
+    ids = arrived.select("transaction_id")
+    return same_quarter.join(F.broadcast(ids), "transaction_id", "left_semi") if fits_broadcast(ids) else same_quarter
+
+
 def _quarter_or_other() -> Column:
     """A sale's quarter. Missing and mistyped dates share partition 0 rather than getting tiny ones each."""
     return F.when(IN_CALENDAR.kept(), quarter_index("transaction_date")).otherwise(0)

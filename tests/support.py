@@ -1,15 +1,18 @@
 """Writing small inputs and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staranise.operators.frames import constant_rows
 from staranise.sources.registry import SOURCES
 
 EXPORT_COLUMNS = {
@@ -44,9 +47,28 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of a few tuples, made without starting Python workers."""
+    names = constant_rows(spark, [], schema).columns
+    return constant_rows(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the frame's last stage gives out."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def rows_of(rows: DataFrame) -> list[tuple]:
     """The frame's rows as tuples, in a fixed order."""
-    return in_order(frame.collect())
+    return in_order(rows.collect())
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
@@ -68,14 +90,14 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     """Compare a frame's column names, types and rows with what DuckDB makes of the same exports."""
     with connect(data_dir) as connection:
         result = connection.sql(sql)
         types = [str(kind).lower() for kind in result.types]
         columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, types)]
-        assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
-        assert_same_rows(frame.collect(), result.fetchall())
+        assert rows.dtypes == columns, f"{rows.dtypes} != {columns}"
+        assert_same_rows(rows.collect(), result.fetchall())
 
 
 def data_files(path: str) -> set[Path]:
