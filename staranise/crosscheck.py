@@ -18,13 +18,18 @@ def definitions() -> dict[str, str]:
 
 def crosscheck_sql(name: str) -> str:
     """A statement for the definition that needs nothing but the exports."""
+    return with_definitions(f"SELECT * FROM {name}")
+
+
+def with_definitions(query: str) -> str:
+    """The query, preceded by the definitions that it reads directly or through others."""
     steps: dict[str, str] = {}
 
-    def include(step: str) -> None:
-        for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", definitions()[step]):
+    def include_inputs(text: str) -> None:
+        for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
             if table in definitions() and table not in steps:
-                include(table)
-        steps[step] = f"{step} AS (\n{definitions()[step]}\n)"
+                include_inputs(definitions()[table])
+                steps[table] = f"{table} AS (\n{definitions()[table]}\n)"
 
-    include(name)
-    return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"
+    include_inputs(query)
+    return "WITH " + ",\n".join(steps.values()) + f"\n{query}" if steps else query

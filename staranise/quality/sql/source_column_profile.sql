@@ -5,7 +5,8 @@ WITH cells (table_name, column_name, text) AS (
     UNION ALL SELECT 'ingredients', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM ingredients) ON COLUMNS(*))
     UNION ALL SELECT 'flavours', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM flavours) ON COLUMNS(*))
     UNION ALL SELECT 'recipes', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM recipes) ON COLUMNS(*))
-    UNION ALL SELECT 'sales_transactions', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM sales_transactions) ON COLUMNS(*))
+    UNION ALL SELECT 'sales_transactions', *
+    FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM sales_transactions) ON COLUMNS(*))
 ), sizes AS (
     -- The batch number is never null, so it has a cell in every row.
     SELECT table_name AS source, count(*) AS size FROM cells WHERE column_name = 'batch_number' GROUP BY ALL

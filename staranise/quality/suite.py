@@ -6,7 +6,6 @@ defects. Other exports pass their own as ``expectations``, by check name.
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession

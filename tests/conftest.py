@@ -7,10 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from staranise.plans.build import build
 from staranise.session import get_session
+from staranise.sources.exports import ExportFolder
 from staranise.storage.scratch import unique_name
 from staranise.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
+from tests.clean_exports import write_csv_exports
 from tests.support import settings, write_exports
 
 
@@ -52,6 +55,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_exports(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def either_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"{unique_name('test')}_")
@@ -69,3 +77,11 @@ def many_tasks(spark: SparkSession) -> Iterator[None]:
     """Keeps Spark from merging the tiny partitions of a test into one."""
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def built(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Warehouse:
+    """A warehouse built from the clean CSV exports. Tests must leave its 28 tables as they are."""
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("built")), prefix="built_")
+    build(warehouse, ExportFolder(spark, write_csv_exports(tmp_path_factory.mktemp("clean"))))
+    return warehouse

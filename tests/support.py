@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staranise.crosscheck import with_definitions
 from staranise.operators.frames import constant_rows
 from staranise.sources.registry import SOURCES
 
@@ -39,6 +40,14 @@ def write_exports(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
+def write_delivery(folder: Path, delivered: Mapping[str, Sequence[str]]) -> str:
+    """Write the lines of each ``<source>/<file>.csv``."""
+    for name, lines in delivered.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each export."""
     connection = duckdb.connect()
@@ -47,6 +56,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    """The result of a DuckDB query over the exports and the SQL definitions of the tables."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_definitions(sql)).fetchall()
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of a few tuples, made without starting Python workers."""
     names = constant_rows(spark, [], schema).columns
