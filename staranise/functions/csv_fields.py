@@ -34,8 +34,8 @@ def unquote(field: ColumnOrName) -> Column:
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def parse_field(text: ColumnOrName, data_type: str, date_format: DateFormat) -> Column:
-    """The field as a value of the type, or null if it is none.
+def parse_field(text: ColumnOrName, data_type: str, date_format: DateFormat | None = None) -> Column:
+    """The field as a value of the type, or null if it is none. Only dates need a format.
 
     Stricter than a cast: padding, plus signs, exponents and ``NaN`` are no numbers here.
     """

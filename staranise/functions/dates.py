@@ -1,6 +1,6 @@
 """Parsing dates from text and naming calendar periods."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,41 +19,44 @@ class DateFormat:
     """One way of writing a date.
 
     Attributes:
+        name: What the format is called in reports.
         pattern: The Spark datetime pattern.
         shape: A regular expression for the whole text. It keeps other text away from the date parser,
             which is lenient about some of it and slow to refuse the rest.
         last_year: Later years are moved back a century; for two-digit years that may mean 19xx.
     """
 
+    name: str
     pattern: str
     shape: str
     last_year: int | None = None
 
     def parse(self, text: ColumnOrName) -> Column:
         """The date, or null if the text has another format or names a day that does not exist."""
-        day = F.try_to_date(text, self.pattern)
+        # A cast reads ISO dates several times faster than the general parser.
+        day = as_column(text).try_cast("date") if self == ISO else F.try_to_date(text, self.pattern)
         if self.last_year is not None:
             day = F.add_months(day, F.when(F.year(day) > self.last_year, -1200).otherwise(0))
         return F.when(F.rlike(text, F.lit(rf"\A{self.shape}\z")), day)
 
 
-ISO = DateFormat("yyyy-MM-dd", f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}")
-DAY_FIRST = DateFormat("d/M/yyyy", f"{_DAY}/{_MONTH}/{_YEAR}")
-MONTH_FIRST = DateFormat("M/d/yyyy", f"{_MONTH}/{_DAY}/{_YEAR}")
-MONTH_FIRST_SHORT = DateFormat("M/d/yy", f"{_MONTH}/{_DAY}/{_SHORT_YEAR}")
+ISO = DateFormat("iso", "yyyy-MM-dd", f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}")
+DAY_FIRST = DateFormat("day_first", "d/M/yyyy", f"{_DAY}/{_MONTH}/{_YEAR}")
+MONTH_FIRST = DateFormat("slash_year4", "M/d/yyyy", f"{_MONTH}/{_DAY}/{_YEAR}")
+MONTH_FIRST_SHORT = DateFormat("slash_year2", "M/d/yy", f"{_MONTH}/{_DAY}/{_SHORT_YEAR}")
 
 # The formats accepted in free-text dates, where the two-digit years 69 to 99 mean 19xx.
-MIXED_FORMATS = {
-    "slash_year4": MONTH_FIRST,
-    "slash_year2": DateFormat("M/d/yy", MONTH_FIRST_SHORT.shape, last_year=2068),
-    "month_name": DateFormat("d-MMM-yy", f"{_DAY}-[A-Za-z]{{3}}-{_SHORT_YEAR}", last_year=2068),
-}
+MIXED_FORMATS = (
+    MONTH_FIRST,
+    replace(MONTH_FIRST_SHORT, last_year=2068),
+    DateFormat("month_name", "d-MMM-yy", f"{_DAY}-[A-Za-z]{{3}}-{_SHORT_YEAR}", last_year=2068),
+)
 
 
 def mixed_date_readings(text: ColumnOrName) -> dict[str, Column]:
     """The text read in each of the mixed formats, by format name. At most one reading is not null."""
     bare = F.btrim(text, F.lit(_ASCII_WHITE_SPACE))
-    return {name: date_format.parse(bare) for name, date_format in MIXED_FORMATS.items()}
+    return {date_format.name: date_format.parse(bare) for date_format in MIXED_FORMATS}
 
 
 def parse_mixed_date(text: ColumnOrName) -> Column:

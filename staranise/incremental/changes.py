@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staranise.functions.numbers import to_cents, to_dollars
 from staranise.operators.history import compare_batches
+from staranise.operators.latest import possibly_repeated
 from staranise.operators.snapshots import BATCH, diff_snapshots, revisions
 from staranise.plans.intermediate import COMPONENT_COLUMNS
 from staranise.plans.model import open_tables
@@ -51,7 +52,7 @@ def sales_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     def change(measure: Callable[[str], Column], name: str) -> Column:
         return F.zeroifnull(measure(name)).cast("long") - F.zeroifnull(measure(f"previous.{name}"))
 
-    sales = open_tables(spark, data_dir)("stg_sales_transactions")
+    sales = possibly_repeated(open_tables(spark, data_dir)("stg_sales_transactions"), ["transaction_id"])
     return revisions(sales, "transaction_id", TERMS_OF_SALE).select(
         "transaction_id",
         BATCH,

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staranise.incremental.progress import pending_batches
-from staranise.ingest.loading import rejections_table
-from staranise.ingest.records import ORIGIN, Delivery
+from staranise.ingest.loading import take_delivery
+from staranise.ingest.records import ORIGIN
 from staranise.operators.frames import stack
 from staranise.operators.merge import PARTITION, key_bucket, merge_history, read_merged, upsert_latest, with_actions
 from staranise.operators.snapshots import BATCH, EXPORT_ORDER
@@ -15,7 +15,6 @@ from staranise.parallel import run_together
 from staranise.plans.model import open_tables
 from staranise.plans.rules import CUSTOMER_ATTRIBUTES, CUSTOMER_HISTORY
 from staranise.plans.staging import stage_customers
-from staranise.sources.lines import read_landing_lines
 from staranise.sources.registry import CUSTOMERS
 from staranise.storage.scratch import materialize
 from staranise.storage.table import Table
@@ -54,17 +53,14 @@ def landed_customers_upsert(
     warehouse = into or Warehouse.fresh(spark, "customer_upsert")
     dimension = _dimension(warehouse)
 
-    def take_delivery() -> DataFrame:
-        accepted, rejected = Delivery(read_landing_lines(spark, delivery_dir or data_dir)).parse(CUSTOMERS)
-        rejections_table(warehouse, "customers").replace(rejected)
-        return stage_customers(accepted.drop(*ORIGIN))
-
     def first_load() -> None:
         if not dimension.exists():
             upsert_customers(dimension, open_tables(spark, data_dir)("stg_customers"))
 
-    delivered, _ = run_together(spark, [take_delivery, first_load])
-    return with_actions(dimension, upsert_customers(dimension, delivered), untouched="unchanged")
+    parse = partial(take_delivery, warehouse, delivery_dir or data_dir, CUSTOMERS)
+    delivered, _ = run_together(spark, [parse, first_load])
+    actions = upsert_customers(dimension, stage_customers(delivered.drop(*ORIGIN)))
+    return with_actions(dimension, actions, untouched="unchanged")
 
 
 def inferred_customer_members(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:

@@ -51,8 +51,11 @@ def sales_fact_merge(spark: SparkSession, data_dir: str, into: Warehouse | None
 def refresh_quarters(fact: Table, staged: DataFrame, new_rows: DataFrame) -> None:
     """Rewrite the quarters of the stored fact in which the new rows are dated, however late they come.
 
-    The quarters are rebuilt from ``staged``, which must include the new rows; repeating a refresh therefore
-    doubles nothing. They are selected as date ranges, which lets the scan skip files of other dates.
+    The quarters are rebuilt from ``staged``, which must hold the old rows and the new; repeating a refresh
+    therefore doubles nothing. They are selected as date ranges, which lets the scan skip files of other dates.
+
+    Raises:
+        ValueError: If a quarter would shrink, as it does when ``staged`` lacks the earlier batches.
     """
     day = F.col("transaction_date")
     starts = [start for (start,) in new_rows.select(F.unix_date(F.trunc(day, "quarter"))).distinct().collect()]
@@ -64,6 +67,10 @@ def refresh_quarters(fact: Table, staged: DataFrame, new_rows: DataFrame) -> Non
         return (day >= first_day) & (day < F.add_months(first_day, 3))
 
     rebuilt = sales_fact(staged.where(any_of(map(in_quarter, starts))))
+    new, old = (rows.groupBy(SALES_PARTITION).count() for rows in (rebuilt, fact.read()))
+    shrinks = new[SALES_PARTITION].eqNullSafe(old[SALES_PARTITION]) & (new["count"] < old["count"])
+    if not new.join(old, shrinks, "left_semi").isEmpty():
+        raise ValueError(f"refreshing {fact.name} from these sales would lose stored rows")
     fact.replace_partitions(rebuilt.hint("rebalance", SALES_PARTITION), [SALES_PARTITION])
 
 

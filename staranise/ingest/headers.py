@@ -38,9 +38,9 @@ def inspect_headers(headers: DataFrame) -> DataFrame:
     Names are compared exactly. Files in folders that belong to no source are left out.
 
     Returns:
-        The input's columns and ``source``; the sorted lists ``missing_columns``, ``extra_columns`` and
-        ``repeated_columns``; ``reordered``; ``loadable``, true if nothing is missing or repeated;
-        ``field_count``; and ``positions``, the place from 1 of each declared column, 0 if it is missing.
+        The input's columns, ``source`` and its ``declared`` names; the sorted lists ``missing_columns``,
+        ``extra_columns`` and ``repeated_columns``; ``reordered``; ``loadable``, true if nothing is missing or
+        repeated; ``field_count``; and ``positions``, the place from 1 of each declared column, 0 if it is missing.
     """
     declarations = constant_rows(
         headers.sparkSession,
@@ -65,4 +65,4 @@ def inspect_headers(headers: DataFrame) -> DataFrame:
         }
     )
     loadable = F.size("missing_columns") + F.size("repeated_columns") == 0
-    return compared.withColumn("loadable", loadable).drop("names", "declared")
+    return compared.withColumn("loadable", loadable).drop("names")

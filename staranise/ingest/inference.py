@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staranise.functions.csv_fields import DECIMAL_NUMBER, split_fields, unquote
-from staranise.functions.dates import DAY_FIRST, ISO, MONTH_FIRST, MONTH_FIRST_SHORT
+from staranise.functions.dates import DAY_FIRST, ISO, MONTH_FIRST, MONTH_FIRST_SHORT, DateFormat
 from staranise.functions.logic import first_label
 from staranise.operators.frames import evaluate_once
-from staranise.sources.lines import read_landing_lines
+from staranise.sources.lines import IS_HEADER, IS_RECORD, read_landing_lines
+
+# The types in the order in which they are preferred.
+_TYPE_BITS = {"bigint": 1, "double": 2, "date_iso": 4, "date_day_first": 8, "date_month_first": 16}
 
 # Eighteen digits always fit into 64 bits.
 _SAFE_WHOLE_NUMBER = r"\A-?[0-9]{1,18}\z"
@@ -24,36 +27,46 @@ def infer_types(lines: DataFrame) -> DataFrame:
     Nothing is sampled, so a single junk value makes a column text. Records with another number of fields
     than the header are ignored: fields are grouped by that number, and only the header's group is kept.
     """
-    split = evaluate_once(lines.where("line != ''"), {"fields": split_fields("line")})
-    cells = (
-        split.withColumn("field_count", F.size("fields"))
-        .select("file_name", "line_number", "field_count", F.posexplode("fields").alias("index", "field"))
-        .withColumn("text", unquote("field"))
+    place = ["file_name", "field_count", "index"]
+    values = _cells(lines.where(IS_RECORD)).where("text != ''")
+    evidence = values.groupBy(*place).agg(
+        F.count("*").alias("filled_values"), F.bit_and(_fitting_types(F.col("text"))).alias("common_types")
     )
-    is_header = F.col("line_number") == 1
-    value = F.when(~is_header & (F.col("text") != ""), F.col("text"))
-    fits = _type_tests(F.col("text"))
-
-    columns = cells.groupBy("file_name", "field_count", "index").agg(
-        F.max(F.when(is_header, F.col("text"))).alias("column_name"),
-        F.count(value).alias("filled_values"),
-        *[F.bool_and(F.when(value.isNotNull(), test)).alias(f"all_{name}") for name, test in fits.items()],
+    fits_all = {name: F.col("common_types").bitwiseAND(bit) != 0 for name, bit in _TYPE_BITS.items()}
+    return (
+        _cells(lines.where(IS_HEADER))
+        .join(evidence, place, "left")
+        .select(
+            "file_name",
+            (F.col("index") + 1).alias("column_position"),
+            F.col("text").alias("column_name"),
+            first_label(fits_all, default="string").alias("inferred_type"),
+            F.zeroifnull("filled_values").alias("filled_values"),
+        )
     )
-    return columns.where("column_name IS NOT NULL").select(
-        "file_name",
-        (F.col("index") + 1).alias("column_position"),
-        "column_name",
-        first_label({name: F.col(f"all_{name}") for name in fits}, default="string").alias("inferred_type"),
-        "filled_values",
+
+
+def _cells(lines: DataFrame) -> DataFrame:
+    return (
+        evaluate_once(lines, {"fields": split_fields("line")})
+        .withColumn("field_count", F.size("fields"))
+        .select("file_name", "field_count", F.posexplode("fields").alias("index", "field"))
+        .withColumn("text", unquote("field"))
     )
 
 
-def _type_tests(text: Column) -> dict[str, Column]:
-    """Whether the text is a value of each type, in the order in which the types are preferred."""
-    return {
-        "bigint": text.rlike(_SAFE_WHOLE_NUMBER),
-        "double": text.rlike(DECIMAL_NUMBER),
-        "date_iso": F.isnotnull(ISO.parse(text)),
-        "date_day_first": F.isnotnull(DAY_FIRST.parse(text)),
-        "date_month_first": F.isnotnull(F.coalesce(MONTH_FIRST.parse(text), MONTH_FIRST_SHORT.parse(text))),
-    }
+def _fitting_types(text: Column) -> Column:
+    """The bits of all types of which the text is a value. Most text is settled by the first test or two."""
+
+    def bit_if_date(name: str, *formats: DateFormat) -> Column:
+        is_date = F.isnotnull(F.coalesce(*[date_format.parse(text) for date_format in formats]))
+        return F.when(is_date, _TYPE_BITS[name]).otherwise(0)
+
+    month_first = bit_if_date("date_month_first", MONTH_FIRST, MONTH_FIRST_SHORT)
+    return (
+        F.when(~F.ascii(text).between(ord("-"), ord("9")), 0)
+        .when(text.rlike(_SAFE_WHOLE_NUMBER), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+        .when(text.rlike(DECIMAL_NUMBER), _TYPE_BITS["double"])
+        .when(text.contains("/"), bit_if_date("date_day_first", DAY_FIRST) + month_first)
+        .otherwise(bit_if_date("date_iso", ISO))
+    )

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staranise.functions.numbers import sum_or_zero
-from staranise.ingest.records import ORIGIN, Delivery
+from staranise.ingest.records import ORIGIN, accepted, parse_records, rejected
 from staranise.operators.frames import constant_rows, stack
 from staranise.parallel import run_together
 from staranise.plans.audit import count_cells
 from staranise.plans.journal import FINISHED, STARTED, Journal
 from staranise.plans.model import RAW, STAGING, model_table
 from staranise.plans.staging import stage_sales
-from staranise.sources.lines import read_landing_lines
-from staranise.sources.registry import SALES, SOURCES
+from staranise.sources.lines import read_landing_lines, source_folder
+from staranise.sources.registry import SALES, SOURCES, Source
+from staranise.storage.scratch import materialize
 from staranise.storage.table import Table
 from staranise.storage.warehouse import Warehouse
 
@@ -35,46 +36,54 @@ def raw_layer_load(spark: SparkSession, data_dir: str, into: Warehouse | None =
     count as stale afterwards, so a resumed build brings them up to date.
     """
     warehouse = into or Warehouse.fresh(spark, "raw_layer")
-    delivery = Delivery(read_landing_lines(spark, data_dir))
-    file_counts = delivery.file_counts()
+    lines = read_landing_lines(spark, data_dir)
+    parse = partial(materialize, parse_records(lines, SOURCES.values()), "records", partition_by=["source"])
+    parsed, file_counts = run_together(spark, [parse, partial(_count_files, lines)])
     for name in SOURCES:
         if name not in file_counts:
             logger.warning("source %s has no files and is skipped", name)
 
     raw_tables = {name: model_table(warehouse, name) for name in file_counts}
-
-    def load(name: str, run: int) -> DataFrame:
-        accepted, rejected = delivery.parse(SOURCES[name])
-        raw_tables[name].replace(accepted.drop(*ORIGIN), run=run)
-        return rejected
-
-    journal = Journal(warehouse)
+    rejections, journal = rejections_table(warehouse), Journal(warehouse)
     run = journal.next_run()
+    loads = [
+        partial(table.replace, accepted(parsed, SOURCES[name]).drop(*ORIGIN), run=run)
+        for name, table in raw_tables.items()
+    ]
     journal.record(run, RAW, STARTED)
-    rejected = run_together(spark, [partial(load, name, run) for name in raw_tables])
+    run_together(spark, [*loads, partial(rejections.replace, rejected(parsed))])
     journal.record(run, RAW, FINISHED)
-    rejections = rejections_table(warehouse)
-    rejections.replace(stack(rejected) if rejected else delivery.rejections(SALES))
     return _load_report(spark, file_counts, raw_tables, rejections)
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
     """Quarantine every delivered record that cannot be loaded, with its place and the reason."""
     rejections = rejections_table(into or Warehouse.fresh(spark, "rejected_lines"))
-    delivery = Delivery(read_landing_lines(spark, data_dir))
-    rejections.replace(stack(delivery.rejections(source) for source in SOURCES.values()))
+    rejections.replace(rejected(parse_records(read_landing_lines(spark, data_dir), SOURCES.values())))
     return rejections.read()
 
 
 def landed_sales_staging(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
     """Stage the delivered sales files, with every row traceable to its file and line."""
     warehouse = into or Warehouse.fresh(spark, "landed_sales")
-    accepted, rejected = Delivery(read_landing_lines(spark, data_dir)).parse(SALES)
-    staged, rejections = warehouse.table(STAGING, "stg_landed_sales"), rejections_table(warehouse, "sales")
-    run_together(spark, [partial(staged.replace, stage_sales(accepted)), partial(rejections.replace, rejected)])
+    staged = warehouse.table(STAGING, "stg_landed_sales")
+    staged.replace(stage_sales(take_delivery(warehouse, data_dir, SALES)))
     return staged.read()
 
 
+def take_delivery(warehouse: Warehouse, data_dir: str, source: Source) -> DataFrame:
+    """Quarantine the bad records that one source delivered, and return its good ones with file and line."""
+    parsed = materialize(parse_records(read_landing_lines(warehouse.spark, data_dir), [source]), "records")
+    rejections_table(warehouse, source.name).replace(rejected(parsed))
+    return accepted(parsed, source)
+
+
+def _count_files(lines: DataFrame) -> dict[str, int]:
+    """The number of files of each source that has any."""
+    folders = lines.select("file_name").distinct().select(source_folder().alias("source"))
+    return dict(folders.where(F.col("source").isin(*SOURCES)).groupBy("source").count().collect())
+
+
 def _load_report(
     spark: SparkSession, file_counts: Mapping[str, int], raw_tables: Mapping[str, Table], rejections: Table
 ) -> DataFrame:

@@ -1,94 +1,114 @@
-"""Turning delivered lines into typed records, or into rejections that say where and why."""
+"""Turning delivered lines into typed records, or into rejections that say where and why.
 
+Each line meets the layout of its file in a lookup and is then parsed by itself, so a huge file is spread over
+as many tasks as a thousand small ones. All sources are parsed in the same scan: their columns share numbered
+slots, such as ``bigint_0`` for the first 64-bit column of whatever source a line belongs to.
+"""
+
+from collections import Counter
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staranise.functions.csv_fields import parse_field, split_fields, unquote
+from staranise.functions.dates import DateFormat
 from staranise.functions.logic import first_label
 from staranise.ingest.headers import inspect_headers
-from staranise.operators.frames import evaluate_once
+from staranise.operators.frames import constant_rows, evaluate_once
 from staranise.operators.lookup import look_up
 from staranise.sources.lines import IS_HEADER, IS_RECORD, source_folder
-from staranise.sources.registry import SOURCES, Source
+from staranise.sources.registry import Source
 from staranise.storage.scratch import materialize
 
 ORIGIN = ("file_name", "line_number")
 
 
-class ParsedRecords(NamedTuple):
-    """The records of one source, each of which is in exactly one of the two frames.
+class _Slot(NamedTuple):
+    name: str
+    data_type: str
+    date_format: DateFormat | None
 
-    Attributes:
-        accepted: File name, line number and the declared columns, neither trimmed nor deduplicated.
-        rejected: File name, line number, ``source``, ``reason``, ``column_name`` and the original ``line``.
-            The reason is the first that applies of ``bad_header``, ``field_count`` and ``bad_value``; for
-            the last, ``column_name`` is the first declared column whose field is no value of its type.
-    """
 
-    accepted: DataFrame
-    rejected: DataFrame
+def parse_records(lines: DataFrame, sources: Collection[Source]) -> DataFrame:
+    """Type and judge every record of the sources; :func:`accepted` and :func:`rejected` split the result.
+
+    Fields are found by header name, and empty fields are null.
+    """
+    slots = list(dict.fromkeys(slot for source in sources for slot in _slots_of(source)))
+    records = lines.where(IS_RECORD).withColumn("source", source_folder())
+    wanted = records.where(F.col("source").isin([source.name for source in sources]))
+    laid_out = look_up(wanted, _layouts(lines, sources, slots), "file_name")
+
+    texts = (
+        evaluate_once(laid_out, {"fields": split_fields("line")})
+        .selectExpr("*", *[f"get(fields, {slot.name}_field) AS {slot.name}_text" for slot in slots])
+        .withColumns({f"{slot.name}_text": F.nullif(unquote(f"{slot.name}_text"), F.lit("")) for slot in slots})
+    )
+    typed = evaluate_once(texts, {name: parse_field(f"{name}_text", *parser) for name, *parser in slots})
+
+    faults = [f"if({slot.name}_text IS NOT NULL AND {slot.name} IS NULL, {slot.name}_column, NULL)" for slot in slots]
+    bad_column = F.expr(f"get(declared, least({', '.join(faults)}))")
+    reason = first_label(
+        {
+            "bad_header": F.isnull("field_count"),
+            "field_count": F.size("fields") != F.col("field_count"),
+            "bad_value": F.isnotnull(bad_column),
+        }
+    )
+    return typed.withColumn("reason", reason).select(
+        *ORIGIN,
+        "source",
+        "reason",
+        F.when(F.col("reason") == "bad_value", bad_column).alias("column_name"),
+        F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
+        *[slot.name for slot in slots],
+    )
 
 
-class Delivery:
-    """The lines of a set of delivered files.
+def accepted(parsed: DataFrame, source: Source) -> DataFrame:
+    """A source's good records: file name, line number and the declared columns, not trimmed or deduplicated."""
+    columns = [f"{slot.name} AS `{name}`" for slot, name in zip(_slots_of(source), source.columns)]
+    return parsed.where(F.isnull("reason") & (F.col("source") == source.name)).selectExpr(*ORIGIN, *columns)
 
-    Each line meets the layout of its file in a lookup and is then parsed by itself, so a huge file is spread
-    over as many tasks as a thousand small ones.
-    """
 
-    def __init__(self, lines: DataFrame) -> None:
-        self._lines = lines
-        headers = inspect_headers(lines.where(IS_HEADER).selectExpr("file_name", "line AS header"))
-        layouts = headers.where("loadable").select("file_name", "field_count", "positions")
-        self._layouts = materialize(layouts, "file_layouts")
-
-    def file_counts(self) -> dict[str, int]:
-        """The number of files of each source that has any."""
-        folders = self._lines.select("file_name").distinct().select(source_folder().alias("source"))
-        return dict(folders.where(F.col("source").isin(*SOURCES)).groupBy("source").count().collect())
-
-    def parse(self, source: Source) -> ParsedRecords:
-        """Parse a source's records. Parsing costs more than storing, so it is done once for both frames."""
-        judged = materialize(self._judge(source), f"{source.name}_records")
-        return ParsedRecords(judged.where("reason IS NULL").select(*ORIGIN, *source.columns), _rejected(judged))
-
-    def rejections(self, source: Source) -> DataFrame:
-        """Only the rejected records of :meth:`parse`."""
-        return _rejected(self._judge(source))
-
-    def _judge(self, source: Source) -> DataFrame:
-        """Every record with its typed fields and its verdict. Fields are found by header name; empty is null."""
-        records = self._lines.where(IS_RECORD).where(F.col("file_name").startswith(f"{source.name}/"))
-        split = evaluate_once(look_up(records, self._layouts, "file_name"), {"fields": split_fields("line")})
-        fields = [f"get(fields, positions[{index}] - 1) AS {name}_text" for index, name in enumerate(source.columns)]
-        texts = split.selectExpr("*", *fields).withColumns(
-            {f"{name}_text": F.nullif(unquote(f"{name}_text"), F.lit("")) for name in source.columns}
-        )
-        values = {
-            name: parse_field(f"{name}_text", data_type, source.date_format)
-            for name, data_type in source.csv_columns.items()
-        }
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The bad records: file name, line number, ``source``, ``reason``, ``column_name`` and the original ``line``.
 
-        bad_column = first_label({name: F.expr(f"{name}_text IS NOT NULL AND `{name}` IS NULL") for name in values})
-        reason = first_label(
-            {
-                "bad_header": F.isnull("positions"),
-                "field_count": F.size("fields") != F.col("field_count"),
-                "bad_value": F.isnotnull(bad_column),
-            }
-        )
-        judged = evaluate_once(texts, values).withColumn("reason", reason)
-        return judged.select(
-            *ORIGIN,
-            *values,
-            F.lit(source.name).alias("source"),
-            "reason",
-            F.when(F.col("reason") == "bad_value", bad_column).alias("column_name"),
-            F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
-        )
-
-
-def _rejected(judged: DataFrame) -> DataFrame:
-    return judged.where("reason IS NOT NULL").select(*ORIGIN, "source", "reason", "column_name", "line")
+    The reason is the first that applies of ``bad_header``, ``field_count`` and ``bad_value``. For the last,
+    ``column_name`` is the first declared column whose field is no value of its type.
+    """
+    return parsed.where("reason IS NOT NULL").select(*ORIGIN, "source", "reason", "column_name", "line")
+
+
+def _slots_of(source: Source) -> list[_Slot]:
+    """The slot of each declared column. Dates share a slot only with dates of the same format."""
+    slots, used = [], Counter()
+    for data_type in source.csv_columns.values():
+        date_format = source.date_format if data_type == "date" else None
+        kind = date_format.name if date_format else data_type
+        slots.append(_Slot(f"{kind}_{used[kind]}", data_type, date_format))
+        used[kind] += 1
+    return slots
+
+
+def _layouts(lines: DataFrame, sources: Collection[Source], slots: Collection[_Slot]) -> DataFrame:
+    """Per file with a usable header: which declared column each slot holds, and in which field it stands."""
+    assignments = constant_rows(
+        lines.sparkSession,
+        [
+            {"source": source.name, **{f"{slot.name}_column": index for index, slot in enumerate(_slots_of(source))}}
+            for source in sources
+        ],
+        ", ".join(["source string", *[f"{slot.name}_column int" for slot in slots]]),
+    )
+    headers = inspect_headers(lines.where(IS_HEADER).selectExpr("file_name", "line AS header")).where("loadable")
+    layouts = look_up(headers, assignments, "source", "inner").selectExpr(
+        "file_name",
+        "field_count",
+        "declared",
+        *[f"{slot.name}_column" for slot in slots],
+        *[f"get(positions, {slot.name}_column) - 1 AS {slot.name}_field" for slot in slots],
+    )
+    return materialize(layouts, "file_layouts")

@@ -6,37 +6,43 @@ The method follows Bögeholz, Brand and Todor, "In-database connected component
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staranise.operators.frames import constant_rows
 from staranise.operators.lookup import look_up, look_up_all
 from staranise.storage.scratch import materialize
 
+# The last passes would each cost several Spark jobs to remove a handful of links.
+MAX_LOCAL_LINKS = 2000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, max_local_links: int = MAX_LOCAL_LINKS) -> DataFrame:
     """Give every linked node the lowest id of its component.
 
     In each pass every node merges into the first of itself and its neighbours, and the links are rewritten
-    to the merged nodes until none is left. The graph never grows, and the number of passes is logarithmic
-    in the size of the largest component, however long its chains are.
+    to the merged nodes. The graph never grows, and the number of passes is logarithmic in its size, however
+    long its chains are.
 
     Args:
         links: Two columns of integer ids. Direction, repeats and links of a node to itself do not matter.
+        max_local_links: Once a pass leaves no more links than this, they are merged in memory.
 
     Returns:
         ``node`` and ``component`` for every node that is linked to another.
     """
     edges = _distinct_edges(links)
     passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
+    while not passes or edges.count() > max_local_links:
         merges = materialize(_choose_merges(edges, len(passes)), "merges")
         passes.append(merges)
         ends = look_up_all(edges, {end: merges.toDF(end, f"merged_{end}") for end in ("low", "high")})
         edges = _distinct_edges(ends.select("merged_low", "merged_high"))
+    passes.append(_merge_remainder(edges))
 
     # Follow the merges from the last pass, which has the fewest nodes, back to the first.
     labels = passes.pop()
     for merges in reversed(passes):
         followed = look_up(merges, labels.toDF("label", "final_label"), "label")
         labels = followed.select("node", F.coalesce("final_label", "label").alias("label"))
-        labels = materialize(labels, "labels")
+    labels = materialize(labels, "labels")
 
     lowest = labels.groupBy("label").agg(F.min("node").alias("component"))
     return look_up(labels, lowest, "label").drop("label")
@@ -74,3 +80,19 @@ def _choose_merges(edges: DataFrame, pass_number: int) -> DataFrame:
     first_end = F.when(priority("low") <= priority("high"), F.col("low")).otherwise(F.col("high"))
     offers = edges.select(F.explode(F.array("low", "high")).alias("node"), first_end.alias("label"))
     return offers.groupBy("node").agg(F.min_by("label", priority("label")).alias("label"))
+
+
+def _merge_remainder(edges: DataFrame) -> DataFrame:
+    """One ``label`` for all nodes of each component of a small graph."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parents.setdefault(node, node) != node:
+            node = parents[node]
+        return node
+
+    for low, high in edges.collect():
+        first, second = sorted((root(low), root(high)))
+        parents[second] = first
+    merges = [{"node": node, "label": root(node)} for node in parents]
+    return constant_rows(edges.sparkSession, merges, "node bigint, label bigint")

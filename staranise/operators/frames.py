@@ -14,10 +14,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce_balanced(lambda a, b: a.unionByName(b, allowMissingColumns=True), list(frames))
 
 
+def constant_array(rows: Sequence[Mapping[str, object]], schema: str) -> Column:
+    """A few rows as one constant array of structs."""
+    return F.from_json(F.lit(json.dumps(rows, default=str)), f"array<struct<{schema}>>")
+
+
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
     """A few rows that are part of the plan. Unlike ``createDataFrame`` this starts no Python workers."""
-    literal = F.from_json(F.lit(json.dumps(rows, default=str)), f"array<struct<{schema}>>")
-    return spark.range(0, 1, 1, numPartitions=1).select(F.inline(literal))
+    return spark.range(0, 1, 1, numPartitions=1).select(F.inline(constant_array(rows, schema)))
 
 
 def repeat_rows(rows: DataFrame, times: str, number: str, block_size: int = 10_000) -> DataFrame:

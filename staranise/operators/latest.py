@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staranise.operators.lookup import look_up
+from staranise.storage.scratch import materialize
+
 
 def precedence(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     """A struct of all non-key columns that compares greater for the later row.
@@ -25,6 +28,16 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return winners.select(*[name if name in keys else f"_winner.{name}" for name in rows.columns])
 
 
+def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of every key that has several, and those of the rare single keys whose hash another key shares.
+
+    Only hashes are shuffled to find them. Where repeats are few, that spares the wide rows a shuffle.
+    """
+    hashed = rows.dropna(subset=list(keys)).withColumn("_key_hash", F.xxhash64(*keys))
+    repeated = materialize(hashed.groupBy("_key_hash").count().where("count > 1").drop("count"), "repeated_keys")
+    return look_up(hashed, repeated, "_key_hash", "left_semi").drop("_key_hash")
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank: str) -> DataFrame:
     """Keep the first ``n`` rows of each key in the given order, numbered from 1 in the column ``rank``.
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,10 +14,10 @@ Result = TypeVar("Result")
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run the actions at once and return their results in order.
 
-    They inherit the caller's job group and tags. If any fails, the first failure in the given order is
-    raised after all have ended, so nothing is still writing when the caller handles it.
+    They inherit the caller's job group, tags and context variables. If any fails, the first failure in the
+    given order is raised after all have ended, so nothing is still writing when the caller handles it.
     """
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=len(inheriting) or 1) as pool:
-        futures = [pool.submit(action) for action in inheriting]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]

@@ -1,6 +1,6 @@
 """Counting what was stored. Any number of tables is audited in one aggregate."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,25 +10,25 @@ from staranise.operators.frames import constant_rows, stack
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table."""
-    return count_cells(tables).drop("null_cells")
+    """``table_name`` and ``row_count`` of each table. Of Parquet tables, only the footers are read."""
+    return _sum_per_table(tables, lambda _: {"row_count": F.lit(1)})
 
 
 def count_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name``, ``row_count`` and ``null_cells`` of each table; zeros for an empty one."""
-    spark = next(iter(tables.values())).sparkSession
-    listed = constant_rows(spark, [{"table_name": name} for name in tables], "table_name string")
-    per_row = [
-        rows.select(F.lit(name).alias("table_name"), F.lit(1).alias("rows"), nulls_in_row(rows).alias("nulls"))
-        for name, rows in tables.items()
-    ]
-    return (
-        stack([listed, *per_row])
-        .groupBy("table_name")
-        .agg(F.count("rows").alias("row_count"), sum_or_zero("nulls").alias("null_cells"))
-    )
+    return _sum_per_table(tables, lambda rows: {"row_count": F.lit(1), "null_cells": nulls_in_row(rows)})
 
 
 def nulls_in_row(rows: DataFrame) -> Column:
     """The number of null cells in a row of the frame."""
     return F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in rows.columns))
+
+
+def _sum_per_table(tables: Mapping[str, DataFrame], measures: Callable[[DataFrame], dict[str, Column]]) -> DataFrame:
+    measured = stack(
+        rows.select(F.lit(table).alias("table_name"), *[value.alias(name) for name, value in measures(rows).items()])
+        for table, rows in tables.items()
+    )
+    listed = constant_rows(measured.sparkSession, [{"table_name": table} for table in tables], "table_name string")
+    sums = [sum_or_zero(name).alias(name) for name in measured.columns[1:]]
+    return stack([listed, measured]).groupBy("table_name").agg(*sums)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staranise.functions.logic import any_of
 from staranise.functions.ranges import Range
-from staranise.operators.frames import constant_rows, stack
+from staranise.operators.frames import constant_array, constant_rows, stack
 from staranise.plans.model import Tables
 from staranise.quality.timeline import timeline_faults
 
@@ -71,13 +71,14 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class RowCount:
-    """Observes the number of rows."""
+    """Observes the number of rows, or of the distinct non-null values of a column."""
 
     table: str
+    distinct: str | None = None
 
     def measures(self) -> dict[str, Column]:
         """The aggregates that this rule adds to the scan of its table."""
-        return {"observed": F.count("*")}
+        return {"observed": F.count_distinct(self.distinct) if self.distinct else F.count("*")}
 
 
 @dataclass(frozen=True)
@@ -127,9 +128,9 @@ class Check:
 
 
 _MEASURES = ("checked_rows", "null_rows", "zero_rows", "observed")
-_LISTING_SCHEMA = (
-    "position int, check_group string, check_name string, expected string, "
-    "low bigint, high bigint, zeros bigint, min_rows bigint, zero_rows bigint"
+_MEASURES_SCHEMA = ", ".join(["position int", *[f"{name} bigint" for name in _MEASURES]])
+_SETTINGS_SCHEMA = (
+    "check_group string, check_name string, expected string, low bigint, high bigint, zeros bigint, min_rows bigint"
 )
 _PASSED = (
     "observed >= low AND (high IS NULL OR observed <= high) "
@@ -147,28 +148,24 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Tables) ->
     rules = dict(enumerate(check.rule for check in checks))
     measured = [*_measure_keys(rules, tables), *_measure_parents(rules, tables), *_measure_scans(rules, tables)]
 
-    # Every check is also listed in a row of its own, so that it has a result even if its table is empty.
-    listing = constant_rows(spark, [_listing_row(*item) for item in enumerate(checks)], _LISTING_SCHEMA)
-    settings = [name for name in listing.columns if name not in ("position", *_MEASURES)]
-    results = (
-        stack([listing, *measured])
-        .groupBy("position")
-        .agg(*[F.max(name).alias(name) for name in settings], *[F.sum(name).alias(name) for name in _MEASURES])
-        .fillna(0, ["checked_rows", "null_rows", "observed"])
+    # Every check starts from a row of zeros, so that it has a result even if its table is empty.
+    zeros = constant_rows(spark, [_zero_measures(*item) for item in rules.items()], _MEASURES_SCHEMA)
+    totals = stack([zeros, *measured]).groupBy("position").sum(*_MEASURES).toDF("position", *_MEASURES)
+
+    settings = [
+        {"check_group": check.group, "check_name": check.name, "expected": str(check.expect), **asdict(check.expect)}
+        for check in checks
+    ]
+    return (
+        totals.withColumn("settings", F.get(constant_array(settings, _SETTINGS_SCHEMA), "position"))
+        .select("settings.*", *_MEASURES)
+        .selectExpr("check_group", "check_name", *_MEASURES, "expected", f"{_PASSED} AS passed")
     )
-    return results.select("check_group", "check_name", *_MEASURES, "expected", F.expr(_PASSED).alias("passed"))
 
 
-def _listing_row(position: int, check: Check) -> dict[str, object]:
-    counts_zeros = isinstance(check.rule, WithinRange) and check.rule.count_zeros
-    return {
-        "position": position,
-        "check_group": check.group,
-        "check_name": check.name,
-        "expected": str(check.expect),
-        "zero_rows": 0 if counts_zeros else None,
-        **asdict(check.expect),
-    }
+def _zero_measures(position: int, rule: Rule) -> dict[str, int | None]:
+    counts_zeros = isinstance(rule, WithinRange) and rule.count_zeros
+    return {"position": position, **dict.fromkeys(_MEASURES, 0), "zero_rows": 0 if counts_zeros else None}
 
 
 def _measure_keys(rules: Mapping[int, Rule], tables: Tables) -> Iterator[DataFrame]:
@@ -224,9 +221,11 @@ def _measure_scans(rules: Mapping[int, Rule], tables: Tables) -> Iterator[DataFr
 
 
 def _scan(rows: DataFrame, measures: Mapping[int, Mapping[str, Column]]) -> DataFrame:
-    defaults = {**dict.fromkeys(_MEASURES, F.lit(None).cast("bigint")), "checked_rows": F.count("*")}
-    results = [
-        F.struct(F.lit(position).alias("position"), *[{**defaults, **own}[name].alias(name) for name in _MEASURES])
-        for position, own in measures.items()
-    ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    """Compute the aggregates of all positions in one pass, and turn them into a row per position."""
+    aggregates, results = [F.expr("count(*) AS checked_rows")], []
+    for position, own in measures.items():
+        aggregates += [value.alias(f"{name}_{position}") for name, value in own.items()]
+        values = {"checked_rows": "checked_rows", **{name: f"{name}_{position}" for name in own}}
+        fields = [f"bigint({values.get(name, 'NULL')}) AS {name}" for name in _MEASURES]
+        results.append(f"struct({position} AS position, {', '.join(fields)})")
+    return rows.agg(*aggregates).selectExpr(f"inline(array({', '.join(results)}))")

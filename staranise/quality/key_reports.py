@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from staranise.functions.logic import all_of
 from staranise.operators.frames import stack
-from staranise.operators.lookup import look_up
+from staranise.operators.latest import possibly_repeated
 from staranise.parallel import run_together
 from staranise.plans.model import Tables, open_tables
 from staranise.plans.rules import FLAVOUR_BATCHES
-from staranise.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -109,13 +108,8 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The non-null keys with several rows: ``row_count``, ``distinct_rows`` and whether they conflict.
-
-    Whole rows are compared only where the hash of their key is repeated, which spares most of them the shuffle.
-    """
-    hashed = rows.dropna(subset=list(keys)).withColumn("_key_hash", F.xxhash64(*keys))
-    repeated = materialize(hashed.groupBy("_key_hash").count().where("count > 1").drop("count"), "repeated_keys")
-    variants = look_up(hashed, repeated, "_key_hash", "left_semi").groupBy(*rows.columns).count()
+    """The non-null keys with several rows: ``row_count``, ``distinct_rows`` and whether they conflict."""
+    variants = possibly_repeated(rows, keys).groupBy(*rows.columns).count()
     counted = variants.groupBy(*keys).agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
     return counted.where("row_count > 1").withColumn("conflicting", F.col("distinct_rows") > 1)
 

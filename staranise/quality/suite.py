@@ -6,11 +6,13 @@ defects. Other exports pass their own as ``expectations``, by check name.
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staranise.operators.frames import stack
+from staranise.parallel import run_together
 from staranise.plans import rules
 from staranise.plans.build import write_tables
 from staranise.plans.model import MARTS, open_tables, stored_tables, tables_in
@@ -25,6 +27,7 @@ from staranise.quality.checks import (
     WithinRange,
     run_checks,
 )
+from staranise.storage.scratch import materialize
 from staranise.storage.table import Table
 from staranise.storage.warehouse import Warehouse, is_warehouse
 
@@ -84,7 +87,7 @@ RULES: dict[str, dict[str, Rule]] = {
         "dim_providers_count": RowCount("dim_providers"),
         "dim_raw_materials_count": RowCount("dim_raw_materials"),
         "dim_ingredients_count": RowCount("dim_ingredients"),
-        "dim_flavours_count": Timeline("dim_flavours", "flavour_id", "count(flavour_id)"),
+        "dim_flavours_count": RowCount("dim_flavours", distinct="flavour_id"),
         "fct_sales_transactions_count": RowCount(_SALES),
         "fct_provider_inventory_count": RowCount(_INVENTORY),
     },
@@ -130,9 +133,15 @@ def check_warehouse(warehouse: Warehouse, expectations: Expectations = None) ->
     Returns:
         Whether every check passed.
     """
-    checks, recorded = suite_checks(expectations=expectations), results_table(warehouse)
-    recorded.replace(run_checks(warehouse.spark, checks, cache(stored_tables(warehouse))))
-    failures = recorded.read().where("NOT passed").collect()
+    spark, tables = warehouse.spark, cache(stored_tables(warehouse))
+
+    def run_group(group: str) -> DataFrame:
+        return materialize(run_checks(spark, suite_checks([group], expectations), tables), group)
+
+    recorded = results_table(warehouse)
+    recorded.replace(stack(run_together(spark, [partial(run_group, group) for group in RULES])))
+    checks = recorded.read().collect()
+    failures = [check for check in checks if not check.passed]
     for check in sorted(failures):
         zeros = "" if check.zero_rows is None else f" with {check.zero_rows} zeros"
         logger.warning("%s failed: observed %d%s, expected %s", check.check_name, check.observed, zeros, check.expected)

@@ -7,6 +7,7 @@ from staranise.functions.dates import quarter_index, quarter_label, year_quarter
 from staranise.functions.numbers import sum_or_zero, to_cents, to_dollars
 from staranise.operators.frames import stack
 from staranise.operators.history import full_history, join_as_of
+from staranise.operators.latest import possibly_repeated
 from staranise.operators.lookup import look_up
 from staranise.operators.snapshots import latest_snapshot_rows
 from staranise.plans.model import open_tables
@@ -21,25 +22,24 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     that this row names, and all rows without an id.
     """
     sales = open_tables(spark, data_dir)("stg_sales_transactions")
-    has_id = F.isnotnull("transaction_id")
-
-    def entries(rows: DataFrame, gross: Column, net: Column) -> DataFrame:
-        return rows.select("transaction_date", "amount_dollars", gross.alias("gross"), net.alias("net"))
-
-    def cents(side: str) -> Column:
-        return sum_or_zero(F.when(F.col(side), to_cents("amount_dollars")))
-
-    latest = latest_snapshot_rows(sales.where(has_id), "transaction_id")
-    return (
-        stack([entries(sales, F.lit(True), ~has_id), entries(latest, F.lit(False), F.lit(True))])
-        .groupBy(year_quarter("transaction_date").alias("year_quarter"))
-        .agg(
-            F.count_if("gross").alias("gross_rows"),
-            F.count_if("net").alias("net_rows"),
-            to_dollars(cents("gross")).alias("gross_revenue"),
-            to_dollars(cents("net")).alias("net_revenue"),
-            to_dollars(cents("gross") - cents("net")).alias("overstatement"),
-        )
+    repeated = possibly_repeated(sales, ["transaction_id"])
+
+    def booked(rows: DataFrame, gross: int, net: int) -> DataFrame:
+        return rows.selectExpr("transaction_date", "amount_dollars", f"{gross} AS gross", f"{net} AS net")
+
+    def dollars(weight: Column) -> Column:
+        return to_dollars(sum_or_zero(weight * to_cents("amount_dollars")))
+
+    # As in a ledger, the rows of a repeated id are reversed and its latest row is booked again.
+    latest = latest_snapshot_rows(repeated, "transaction_id")
+    ledger = stack([booked(sales, 1, 1), booked(repeated, 0, -1), booked(latest, 0, 1)])
+    gross, net = F.col("gross"), F.col("net")
+    return ledger.groupBy(year_quarter("transaction_date").alias("year_quarter")).agg(
+        F.sum(gross).alias("gross_rows"),
+        F.sum(net).alias("net_rows"),
+        dollars(gross).alias("gross_revenue"),
+        dollars(net).alias("net_revenue"),
+        dollars(gross - net).alias("overstatement"),
     )
 
 

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from staranise.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -32,10 +37,24 @@ def unique_name(purpose: str) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path for files that are needed only until the application ends."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{unique_name(purpose)}"
+    folder = _block_folder.get() or _application_folder(spark, shared_folder(spark))
+    return f"{folder}/{unique_name(purpose)}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the working space that the block uses as soon as it ends; for applications that run for months."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
-def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, reader: SparkSession | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute the rows once, write them to the shared folder and read them back.
 
     The result survives the loss of any executor and has no lineage. Compared with ``checkpoint()`` it
@@ -45,10 +64,11 @@ def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = Non
         rows: What to compute.
         purpose: A word for the folder's name.
         reader: The session for the result, if it is not that of the rows, such as a stream's private one.
+        partition_by: Columns by which the result will be read piece by piece. They become its last columns.
     """
     spark = reader or rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -52,8 +52,9 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are stored now, with the columns in the order in which they were written."""
-        schema = self.info().schema
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        info = self.info()
+        rows = self.spark.read.schema(info.schema).parquet(self.path)
+        return rows.select(*info.schema.names) if info.partition_by else rows
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), run: int | None = None) -> None:
         """Make the rows the whole content of the table, creating it and its namespace if absent.

@@ -1,11 +1,15 @@
 """A folder of tables, grouped into namespaces."""
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from staranise.storage import files
 from staranise.storage.scratch import shared_folder, unique_name
 from staranise.storage.table import ForeignDataError, Table
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_warehouse.txt"
 
 
@@ -34,7 +38,9 @@ class Warehouse:
     def fresh(cls, spark: SparkSession, purpose: str) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared folder, for a job that was not given one."""
         name = unique_name(purpose)
-        return cls(spark, f"{shared_folder(spark)}/{name}", prefix=f"{name}_")
+        warehouse = cls(spark, f"{shared_folder(spark)}/{name}", prefix=f"{name}_")
+        logger.info("writing to the new warehouse %s", warehouse.root)
+        return warehouse
 
     def table(self, namespace: str, name: str) -> Table:
         """The table of that name, whether or not it has been written."""

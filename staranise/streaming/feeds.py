@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from staranise.sources.csv_exports import reader_options
 from staranise.sources.registry import Source, schema_of
+from staranise.storage.scratch import short_lived_scratch
 from staranise.storage.table import Table
 from staranise.storage.warehouse import Warehouse
 
@@ -30,7 +31,8 @@ class Inbox:
 
     def read(self, spark: SparkSession, source: Source) -> DataFrame:
         """The rows of the arriving files as a stream, under the source's declared types."""
-        reader = spark.readStream.option("recursiveFileLookup", True)
+        # By default Spark silently skips a file that was written a week before the newest one that it has seen.
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.file_format == "csv":
             return reader.schema(schema_of(source.csv_columns)).options(**reader_options(source)).csv(self.path)
         return reader.schema(source.schema).format(self.file_format).load(self.path)
@@ -44,8 +46,13 @@ def for_each_micro_batch(
     After a failure Spark passes the last micro-batch again, with the same rows and number, so ``store``
     must leave the same tables behind when it is repeated.
     """
+
+    def store_and_tidy(rows: DataFrame, micro_batch: int) -> None:
+        with short_lived_scratch(warehouse.spark):
+            store(rows, micro_batch)
+
     checkpoint = f"{warehouse.side_folder('streams')}/{name}"
-    return stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    return stream.writeStream.foreachBatch(store_and_tidy).option("checkpointLocation", checkpoint)
 
 
 def append_once(table: Table, rows: DataFrame, micro_batch: int, partition_by: Sequence[str] = ()) -> None:

@@ -88,6 +88,15 @@ def test_a_refresh_leaves_the_files_of_other_quarters_and_equals_a_rebuild(spark
     assert rows_of(fact.read()) == rows_of(open_tables(spark, exports)("fct_sales_transactions"))
 
 
+def test_a_refresh_from_an_export_that_lacks_earlier_batches_is_refused(spark, warehouse, tmp_path):
+    first = [sale(1, JAN, 10.0, 1), sale(2, JAN, 20.0, 2)]
+    sales_quarter_refresh(spark, write_exports(tmp_path / "first", sales_transactions=first), into=warehouse)
+    only_new = write_exports(tmp_path / "new", sales_transactions=[sale(3, JAN, 30.0, 3)])
+    with pytest.raises(ValueError, match="would lose stored rows"):
+        sales_quarter_refresh(spark, only_new, into=warehouse)
+    assert model_table(warehouse, "fct_sales_transactions").read().count() == 2
+
+
 def test_a_history_merge_needs_only_the_new_snapshots(spark, warehouse, tmp_path):
     old = [(1, "Quince", "tart", JAN, 1), (2, "Medlar", "mellow", JAN, 1)]
     new = [(1, "Renamed", None, APR, 2), (1, "Renamed", "tart", JUL, 3), (3, "Sloe", "dry", JUL, 3)]

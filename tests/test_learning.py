@@ -119,9 +119,8 @@ def test_few_distinct_customers_get_few_segments(spark, revenues, expected):
     assert set(assign_segments(customers, 5, seed=1).select("revenue", "segment").collect()) == set(expected.items())
 
 
-def test_recommendations_hit_more_often_than_the_best_sellers(spark, test_data):
-    data_dir = str(test_data / "sf0.1")
-    earlier, later = baskets(data_dir, "< '2025-06-01'"), baskets(data_dir, ">= '2025-06-01'")
+def test_recommendations_hit_more_often_than_the_best_sellers(spark, realistic_dir):
+    earlier, later = baskets(realistic_dir, "< '2025-06-01'"), baskets(realistic_dir, ">= '2025-06-01'")
     buyers = Counter(flavour for flavours in earlier.values() for flavour in flavours)
     chart = sorted(buyers, key=lambda flavour: (-buyers[flavour], flavour))
     best_sellers = {
@@ -132,7 +131,7 @@ def test_recommendations_hit_more_often_than_the_best_sellers(spark, test_data):
     def hits(offers):
         return sum(not later.get(customer, set()).isdisjoint(flavours) for customer, flavours in offers.items())
 
-    assert hits(recommended(spark, data_dir)) >= 1.1 * hits(best_sellers) > 0
+    assert hits(recommended(spark, realistic_dir)) >= 1.1 * hits(best_sellers) > 0
 
 
 @pytest.mark.usefixtures("without_broadcasts")

@@ -97,7 +97,8 @@ def test_medians_are_exact_on_both_sides_of_the_memory_bound(spark, max_in_memor
     assert dict(medians.collect()) == {key: statistics.median(group) for key, group in values.items()}
 
 
-def test_components_equal_those_of_a_flood_fill(spark):
+@pytest.mark.parametrize("max_local_links", [0, 1000])
+def test_components_equal_those_of_a_flood_fill(spark, max_local_links):
     chance = random.Random(2)
     links = [(chance.randrange(-200, 200), chance.randrange(-200, 200)) for _ in range(220)]
     links += [(node, node + 1) for node in range(1000, 1300)]
@@ -108,7 +109,7 @@ def test_components_equal_those_of_a_flood_fill(spark):
         merged = ends.union(*[groups.get(node, ()) for node in ends])
         groups.update(dict.fromkeys(merged, merged))
 
-    components = connected_components(frame(spark, "a bigint, b bigint", [*links, (5000, 5000)]))
+    components = connected_components(frame(spark, "a bigint, b bigint", [*links, (5000, 5000)]), max_local_links)
     assert rows_of(components) == sorted((node, min(group)) for node, group in groups.items())
 
 

@@ -1,5 +1,7 @@
 """Feeds that fail after storing a micro-batch, and so are handed the same one again, must double nothing."""
 
+import os
+from datetime import datetime
 from functools import partial
 
 import pytest
@@ -8,10 +10,13 @@ from pyspark.errors import StreamingQueryException
 from staranise.crosscheck import crosscheck_sql
 from staranise.operators.merge import PARTITION
 from staranise.plans.model import open_tables
+from staranise.storage.scratch import shared_folder
 from staranise.streaming import dimensions, feeds, recipes, sales
 from staranise.streaming.feeds import MICRO_BATCH, NAMESPACE, Inbox
 from staranise.streaming.replay import replay
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, data_files
+
+LONG_AGO = datetime(2001, 1, 1).timestamp()
 
 
 @pytest.fixture
@@ -38,6 +43,8 @@ def deliver_backwards_with_a_crash(rows, feed, inbox):
     rows.where("batch_number > 1").write.parquet(f"{inbox}/newer")
     take_arrivals()
     rows.where("batch_number <= 1").write.parquet(f"{inbox}/older")
+    for delayed in data_files(f"{inbox}/older"):
+        os.utime(delayed, (LONG_AGO, LONG_AGO))
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         take_arrivals()
     take_arrivals()
@@ -53,10 +60,12 @@ def deliver_backwards_with_a_crash(rows, feed, inbox):
         ("sales_transactions", sales.daily_totals_feed, sales.DAILY_TOTALS, "stream_daily_country_revenue"),
     ],
 )
-def test_a_crash_and_late_rows_leave_the_batch_result(
+def test_a_crash_and_late_rows_leave_the_batch_result_and_no_scratch_files(
     spark, awkward_dir, warehouse, tmp_path, source, feed, table, definition
 ):
+    scratch_files = data_files(shared_folder(spark))
     deliver_backwards_with_a_crash(open_tables(spark, awkward_dir)(source), partial(feed, warehouse), tmp_path / "in")
+    assert data_files(shared_folder(spark)) == scratch_files
     stored = warehouse.table(NAMESPACE, table).read().drop(PARTITION, MICRO_BATCH)
     assert_matches_sql(stored, crosscheck_sql(definition), awkward_dir)
 
