@@ -40,6 +40,9 @@ FAMILIES: dict[str, tuple[Job, ...]] = {
         table_jobs.stg_flavours,
         table_jobs.stg_recipes,
         table_jobs.stg_sales_transactions,
+        table_jobs.int_customers,
+        table_jobs.int_providers,
+        table_jobs.int_flavours_scd2,
         table_jobs.int_recipes,
         table_jobs.dim_customers,
         table_jobs.dim_providers,
@@ -47,6 +50,7 @@ FAMILIES: dict[str, tuple[Job, ...]] = {
         table_jobs.dim_ingredients,
         table_jobs.dim_flavours,
         table_jobs.dim_recipes,
+        table_jobs.dim_date,
         table_jobs.fct_sales_transactions,
         table_jobs.fct_provider_inventory,
         table_jobs.fct_recipe_composition,

@@ -101,7 +101,7 @@ def _charts(baskets: DataFrame, popularity: DataFrame, members: DataFrame) -> Da
     """The flavours of each community by falling number of buyers in it, and the same for everyone."""
     in_community = look_up(baskets, members.where(F.col("community") != EVERYONE), "customer_id", "inner")
     local = in_community.groupBy("community", "flavour_id").agg(F.count("*").alias("members"))
-    entries = stack([look_up(local, popularity, "flavour_id"), popularity.withColumn("community", F.lit(EVERYONE))])
+    entries = stack([local.join(popularity, "flavour_id"), popularity.withColumn("community", F.lit(EVERYONE))])
     order = [F.desc("members"), F.desc("buyers"), F.asc("flavour_id")]
     return running_totals(entries, ["community"], order, {"places": F.lit(1)}).selectExpr(
         "struct(community, running_places AS position) AS place", "flavour_id", "total_places AS length"

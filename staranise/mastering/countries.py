@@ -38,7 +38,8 @@ def country_spelling_conformance(spark: SparkSession, data_dir: str) -> DataFram
         tables(table).selectExpr(f"'{table}' AS source_table", f"{column} AS spelling")
         for table, column in COUNTRY_COLUMNS.items()
     )
-    spellings = mentions.groupBy("source_table", "spelling").agg(F.count("*").alias("row_count"))
+    counted = mentions.groupBy("source_table", "spelling").agg(F.count("*").alias("row_count"))
+    spellings = materialize(counted, "country_spellings")
     firms = stack(
         tables(f"{role}s").selectExpr(
             f"struct('{role}' AS role, {role}_id AS id) AS firm", "location_country AS spelling"
@@ -59,7 +60,7 @@ def conform_countries(spellings: DataFrame, firms: DataFrame) -> DataFrame:
     """
     keyed = spellings.withColumns({"key": country_key("spelling"), "tidy": _tidy("spelling")})
     decoded = look_up(keyed, _code_meanings(firms), "key").withColumn("country_key", F.coalesce("meaning", "key"))
-    decoded = materialize(decoded, "country_spellings")
+    decoded = materialize(decoded, "decoded_spellings")
 
     match_rule = first_label(
         {

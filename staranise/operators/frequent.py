@@ -32,7 +32,10 @@ def frequent_values(rows: DataFrame, value: ColumnOrName, min_share: float) -> D
         .groupBy("merge_group")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {counters}) AS summary"))
     )
-    merged = summaries.selectExpr("sum(rows) AS total_rows", f"approx_top_k_combine(summary, {counters}) AS summary")
+    # Without a grouping key, a task that gets no summary would send on an empty one, on which Spark 4.1 fails.
+    merged = summaries.groupBy(F.lit("all")).agg(
+        F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(summary, {counters}) AS summary")
+    )
     estimates = merged.selectExpr(
         f"inline(approx_top_k_estimate(summary, {counters})) AS (value, approx_rows)", "total_rows"
     )

@@ -3,6 +3,9 @@
 A dimension is broadcast only if its estimated size is within the session's broadcast threshold. A larger
 one is joined by shuffle, after the facts' hot keys have been split over several tasks. Adaptive execution
 alone does not guarantee that: it splits no partition of a join whose other side is a fresh aggregate.
+
+Finding the hot keys takes one more pass over the facts' key column. Facts that were aggregated down to a few
+rows per key have none, and are better off with a plain join.
 """
 
 import math

@@ -62,6 +62,7 @@ def build(
 
     for layer in dict.fromkeys(LAYER_OF[name] for name in wanted):
         names = [name for name in wanted if LAYER_OF[name] == layer]
+        logger.info("run %d: writing the %s layer", run, layer)
         journal.record(run, layer, STARTED)
         if layer == RAW:
             _run_steps(warehouse, names, partial(_load_raw_table, warehouse, exports, run))

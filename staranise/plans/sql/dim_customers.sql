@@ -1 +1 @@
-SELECT * EXCLUDE (generation_date, batch_number) FROM latest_customer_rows
+SELECT * FROM int_customers

@@ -1 +1 @@
-SELECT * EXCLUDE (generation_date, batch_number) FROM latest_provider_rows
+SELECT * FROM int_providers

@@ -52,6 +52,21 @@ def stg_sales_transactions(spark: SparkSession, data_dir: str, into: Warehouse |
     return refresh_table(spark, data_dir, "stg_sales_transactions", into)
 
 
+def int_customers(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
+    """Keep each customer's row from its highest batch and, within that, its latest export."""
+    return refresh_table(spark, data_dir, "int_customers", into)
+
+
+def int_providers(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
+    """Keep each provider's row from its highest batch and, within that, its latest export."""
+    return refresh_table(spark, data_dir, "int_providers", into)
+
+
+def int_flavours_scd2(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
+    """Turn flavour batches 1 and 2 into versions, each with the batch that it came from."""
+    return refresh_table(spark, data_dir, "int_flavours_scd2", into)
+
+
 def int_recipes(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
     """Give every recipe row its surrogate key and the total of its ratios."""
     return refresh_table(spark, data_dir, "int_recipes", into)
@@ -87,6 +102,11 @@ def dim_recipes(spark: SparkSession, data_dir: str, into: Warehouse | None = Non
     return refresh_table(spark, data_dir, "dim_recipes", into)
 
 
+def dim_date(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
+    """Build the date dimension, with one row per day of the reporting calendar."""
+    return refresh_table(spark, data_dir, "dim_date", into)
+
+
 def fct_sales_transactions(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
     """Build the sales fact, partitioned by quarter."""
     return refresh_table(spark, data_dir, "fct_sales_transactions", into)

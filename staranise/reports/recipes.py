@@ -70,7 +70,7 @@ def yield_by_heat_process(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Merging the partial means of equal yields can leave a spread in the last digits.
     spread = F.when(F.col("all_equal") & (F.col("recipe_rows") > 1), 0.0).otherwise(F.col("stddev_yield"))
-    return look_up(figures, tables("dim_raw_materials"), "raw_material_id").select(
+    return figures.join(tables("dim_raw_materials"), "raw_material_id", "left").select(
         "raw_material_id",
         "raw_material_name",
         "heat_process",

@@ -8,7 +8,6 @@ from staranise.functions.numbers import sum_or_zero, to_cents, to_dollars
 from staranise.operators.frames import stack
 from staranise.operators.history import full_history, join_as_of
 from staranise.operators.latest import possibly_repeated
-from staranise.operators.lookup import look_up
 from staranise.operators.snapshots import latest_snapshot_rows
 from staranise.plans.model import open_tables
 from staranise.plans.rules import CALENDAR_END, CALENDAR_START, CUSTOMER_HISTORY
@@ -51,14 +50,14 @@ def revenue_by_customer_country(spark: SparkSession, data_dir: str) -> DataFrame
     """
     tables = open_tables(spark, data_dir)
     sales = sales_in_calendar(tables("fct_sales_transactions"))
-    quarter = year_quarter("transaction_date").alias("year_quarter")
+    quarter = F.col("transaction_year_quarter").alias("year_quarter")
 
     history = full_history(tables("stg_customers"), CUSTOMER_HISTORY)
-    daily = sales.groupBy("customer_id", "transaction_date").agg(revenue_cents().alias("cents_then"))
-    as_it_was = join_as_of(daily, history, CUSTOMER_HISTORY, "transaction_date").withColumn("year_quarter", quarter)
-
+    as_it_was = join_as_of(sales, history, CUSTOMER_HISTORY, "transaction_date").select(
+        quarter, "customer_country", to_cents("amount_dollars").alias("cents_then")
+    )
     quarterly = sales.groupBy("customer_id", quarter).agg(revenue_cents().alias("cents_now"))
-    as_it_is = look_up(quarterly, tables("dim_customers").select("customer_id", "customer_country"), "customer_id")
+    as_it_is = quarterly.join(tables("dim_customers"), "customer_id", "left")
     return (
         stack([as_it_was, as_it_is])
         .groupBy("year_quarter", "customer_country")

@@ -99,7 +99,7 @@ def top_flavours_per_country_quarter(spark: SparkSession, data_dir: str, top: in
     )
     best = top_rows(totals, ["country", "quarter"], [F.desc("cents"), F.asc("flavour_id")], top, "flavour_rank")
     names = current_flavours(tables("dim_flavours")).select("flavour_id", "flavour_name")
-    return look_up(best, names, "flavour_id").select(
+    return best.join(names, "flavour_id", "left").select(
         "country",
         quarter_label("quarter").alias("year_quarter"),
         "flavour_rank",

@@ -1,9 +1,8 @@
 """Writing small inputs and comparing results."""
 
-import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -75,10 +74,8 @@ def largest_partition_share(rows: DataFrame) -> float:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """The physical plan as text. ``explain`` would print it, which is of no use to concurrent tests."""
+    return rows._jdf.queryExecution().simpleString()
 
 
 def rows_of(rows: DataFrame) -> list[tuple]:
@@ -99,8 +96,10 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare as bags, allowing doubles to differ in their last digits."""
-    actual, expected = in_order(actual), in_order(expected)
-    for got, wanted in zip(actual, expected):
+    actual, expected = list(map(tuple, actual)), list(map(tuple, expected))
+    if sorted(map(repr, actual)) == sorted(map(repr, expected)):
+        return
+    for got, wanted in zip(in_order(actual), in_order(expected)):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 

@@ -1,35 +1,47 @@
-"""Every job whose result can be stated exactly is compared with its second definition in DuckDB SQL."""
+"""Every job runs on three kinds of exports, and is compared with its second definition in SQL where it has one."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from staranise.crosscheck import crosscheck_sql, definitions
 from staranise.jobs import JOBS
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, settings
 
-EXACT_JOBS = [name for name in JOBS if name in definitions()]
+# The awkward rows are joined without broadcasts, the way that large tables are.
+SETTINGS = {"sample_dir": {}, "awkward_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1"}, "empty_dir": {}}
 
 # Operators that compare all pairs of rows or take rows out of the JVM.
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_the_sample_exports(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
+def crosscheck(spark, data_dir, name):
+    result = JOBS[name](spark, data_dir)
     plan = plan_of(result)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
-    assert_matches_sql(result, crosscheck_sql(name), sample_dir)
+    if name in definitions():
+        assert_matches_sql(result, crosscheck_sql(name), data_dir)
+    return result
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def data(request):
+    return request.param
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_rows_with_the_joins_of_a_large_cluster(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), crosscheck_sql(name), awkward_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data):
+    """The selected jobs, started several at a time: on tiny tables each one mostly waits."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    data_dir = request.getfixturevalue(data)
+    with settings(spark, SETTINGS[data]), ThreadPoolExecutor(max_workers=5) as pool:
+        names = [case["name"] for case in cases if case["data"] == data]
+        yield {name: pool.submit(crosscheck, spark, data_dir, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_exports(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in EXACT_JOBS:
-        assert_matches_sql(result, crosscheck_sql(name), empty_dir)
-    else:
-        assert result.isEmpty()
+def test_job(outcomes, data, name):
+    result = outcomes[name].result()
+    if name not in definitions():
+        assert result.isEmpty() == (data == "empty_dir")

@@ -58,6 +58,12 @@ def test_frequent_values_stand_out_from_many_rare_ones(spark):
     assert approx_rows == pytest.approx(4000, abs=180)
 
 
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize(("size", "expected"), [(0, []), (1, [(0, 1, 1)])])
+def test_frequent_values_cope_with_tasks_that_get_no_rows(spark, size, expected):
+    assert rows_of(frequent_values(spark.range(8).where(F.col("id") < size), "id", 0.5)) == expected
+
+
 def test_the_latest_row_is_taken_whole_and_ties_are_settled(spark):
     rows = [(1, 1, "old"), (1, 2, None), (2, 1, "Z"), (2, 1, "a"), (2, None, "zz"), (None, 1, "x"), (None, 1, "x")]
     for ordering in (rows, rows[::-1]):
