@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from staranise.jobs import FAMILIES, JOBS, Job
@@ -46,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.command(args)
     except UsageError as error:
         parser.error(str(error))
-    except (BuildError, MissingTableError, ForeignDataError) as error:
+    except (AnalysisException, BuildError, MissingTableError, ForeignDataError) as error:
         logger.error("%s", error)
         return FAILURE
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staranise.functions.logic import any_of, is_true, labels_where
-from staranise.operators.lookup import look_up_all, membership
+from staranise.operators.lookup import fits_broadcast, look_up_all, membership
 from staranise.parallel import run_together
 from staranise.plans.marts import current_flavours
 from staranise.plans.model import open_tables
@@ -22,7 +22,7 @@ def split_sales(sales: DataFrame, customers: DataFrame, flavours: DataFrame) ->
     tells which of them is right.
 
     The sales meet only the offending keys. Those are far fewer than the members of the dimensions, so the
-    sales usually need not be shuffled.
+    sales usually need not be shuffled. If they must be, that is done once for both results.
     """
     id_counts = sales.groupBy("transaction_id").count()
     suspects = {
@@ -32,6 +32,8 @@ def split_sales(sales: DataFrame, customers: DataFrame, flavours: DataFrame) ->
     }
     stored = run_together(sales.sparkSession, [partial(materialize, keys, "offenders") for keys in suspects.values()])
     marked = look_up_all(sales, dict(zip(suspects, stored)))
+    if not all(map(fits_broadcast, stored)):
+        marked = materialize(marked, "marked_sales")
 
     rules = {
         "null_id": F.isnull("transaction_id"),

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from staranise.sources.csv_exports import reader_options
 from staranise.sources.registry import Source, schema_of
@@ -24,18 +25,21 @@ class Inbox:
     Attributes:
         path: The folder.
         file_format: ``parquet``, or ``csv`` with the declared columns in their order as the header.
+        schema: The files' types, if they are not the declared ones.
     """
 
     path: str
     file_format: str = "parquet"
+    schema: StructType | None = None
 
     def read(self, spark: SparkSession, source: Source) -> DataFrame:
-        """The rows of the arriving files as a stream, under the source's declared types."""
+        """The rows of the arriving files as a stream. Types are never inferred."""
         # By default Spark silently skips a file that was written a week before the newest one that it has seen.
         reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+        declared = source.schema
         if self.file_format == "csv":
-            return reader.schema(schema_of(source.csv_columns)).options(**reader_options(source)).csv(self.path)
-        return reader.schema(source.schema).format(self.file_format).load(self.path)
+            reader, declared = reader.options(**reader_options(source)), schema_of(source.csv_columns)
+        return reader.schema(self.schema or declared).format(self.file_format).load(self.path)
 
 
 def for_each_micro_batch(

@@ -23,7 +23,7 @@ def replay(
     than some already delivered.
 
     Args:
-        rows: The rows to deliver, in the schema of their source.
+        rows: The rows to deliver, with the columns of their source.
         feed: Gives the feed's writer for an inbox.
         runs: The numbers, from 0, of the deliveries in each run.
     """
@@ -34,7 +34,7 @@ def replay(
     files.make_folder(spark, inbox)
 
     for deliveries in runs:
-        query = feed(Inbox(inbox)).start()
+        query = feed(Inbox(inbox, schema=rows.schema)).start()
         try:
             for number in deliveries:
                 parcel = f"{outbox}/delivery={number}"

@@ -31,7 +31,9 @@ TEXTS = [
     "\U0001f34b zest",
     'say "hi", twice',
     "back\\slash\\",
+    "#\ufeff\x00",
     "two\nlines",
+    "two\rlines\r\n",
 ]
 EXPORT_DATES = [None, date(2023, 2, 1), date(2023, 2, 1), date(2024, 2, 29), date(2025, 5, 16), date(1999, 1, 2)]
 SALE_DATES = [
@@ -176,7 +178,7 @@ def _field(chance: random.Random, source: Source, name: str) -> str | None:
     kind = source.csv_columns.get(name, "string")
     is_junk = chance.random() < 0.08
     if kind == "string":
-        return chance.choice(TEXTS[:-1])
+        return chance.choice(TEXTS[:-2])
     if kind == "date":
         proper = {"customers": "13/1/2026", "providers": "1/13/70", "raw_materials": "2/29/24"}
         return chance.choice(DATE_TEXTS if is_junk else [proper.get(source.name, "2025-12-24"), None])

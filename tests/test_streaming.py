@@ -100,3 +100,8 @@ def test_a_replay_may_be_cut_and_ordered_in_any_way(spark, awkward_dir, warehous
     replay(flavours, partial(dimensions.flavour_history_feed, warehouse), runs=[[3], [0, 4], [2, 1]])
     stored = warehouse.table(NAMESPACE, dimensions.FLAVOUR_VERSIONS).read().drop(PARTITION)
     assert_matches_sql(stored, crosscheck_sql("stream_flavour_scd2"), awkward_dir)
+
+
+def test_sales_that_were_loaded_from_csv_can_be_replayed(spark, built):
+    replayed = sales.stream_sales_fact_append(spark, built.root).drop("customer_known")
+    assert_same_rows(replayed.collect(), open_tables(spark, built.root)("fct_sales_transactions").collect())
