@@ -18,8 +18,9 @@ from staranise.jobs import FAMILIES, JOBS, Job
 from staranise.plans.audit import count_rows
 from staranise.plans.build import BuildError, build, resume
 from staranise.plans.layer_jobs import inventory
-from staranise.plans.model import LAYER_OF, LAYERS, MARTS, RAW
+from staranise.plans.model import LAYER_OF, LAYERS, MARTS, RAW, open_tables
 from staranise.quality.checks import Expect
+from staranise.quality.differences import compare_marts
 from staranise.quality.suite import baseline, check_warehouse, suite_checks
 from staranise.session import get_session
 from staranise.sources.exports import ExportFolder
@@ -100,6 +101,12 @@ def _sql(args: argparse.Namespace) -> int:
     return _deliver(warehouse.spark.sql(args.statement), args)
 
 
+def _diff(args: argparse.Namespace) -> int:
+    """Compare the marts of two warehouses or folders of exports, key by key."""
+    spark = get_session()
+    return _deliver(compare_marts(open_tables(spark, args.old), open_tables(spark, args.new)), args)
+
+
 def _jobs(_args: argparse.Namespace) -> int:
     """List the jobs with their purposes and parameters."""
     for family, jobs in FAMILIES.items():
@@ -165,6 +172,10 @@ def _parser() -> argparse.ArgumentParser:
     add("sql", _sql, located, shown).add_argument("statement")
     add("jobs", _jobs)
 
+    differ = add("diff", _diff, shown)
+    differ.add_argument("old")
+    differ.add_argument("new")
+
     runner = add("run", _run, named, checked, shown)
     runner.add_argument("job", choices=JOBS, metavar="job", help="a name listed by 'jobs'")
     runner.add_argument("data", help="a warehouse, or a folder of exports or of delivered files")

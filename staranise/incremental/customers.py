@@ -36,9 +36,8 @@ def add_placeholders(dimension: Table, sales: DataFrame) -> None:
     """
     stored = dimension.read()
     missing = sales.select("customer_id").dropna().distinct().join(stored, "customer_id", "left_anti")
-    members = missing.withColumns(
-        {**dict.fromkeys(CUSTOMER_ATTRIBUTES, F.lit(PLACEHOLDER)), PARTITION: key_bucket(dimension, "customer_id")}
-    )
+    placement = key_bucket(dimension, missing, "customer_id")
+    members = missing.withColumns({**dict.fromkeys(CUSTOMER_ATTRIBUTES, F.lit(PLACEHOLDER)), PARTITION: placement})
     dimension.append(stack([stored.limit(0), members]).hint("rebalance", PARTITION))
 
 

@@ -16,7 +16,7 @@ from staranise.ingest import headers, inference, loading
 from staranise.learning import forecast, heat_process, recipe_yield, recommendations, segments
 from staranise.mastering import clusters, countries
 from staranise.plans import layer_jobs, table_jobs
-from staranise.quality import audits, key_reports, profile, quarantine, reconciliation, suite
+from staranise.quality import audits, differences, key_reports, profile, quarantine, reconciliation, suite
 from staranise.reports import customers, flavours, inventory, recipes, revenue, sales, sketches, supply_chain
 from staranise.streaming import dimensions as dimension_feeds
 from staranise.streaming import recipes as recipe_feeds
@@ -76,6 +76,8 @@ FAMILIES: dict[str, tuple[Job, ...]] = {
         audits.ingredient_date_format_audit,
         audits.sales_batch_reconciliation,
         audits.sales_calendar_gaps,
+        audits.sales_arrival_completeness,
+        differences.newest_batch_impact,
         reconciliation.layer_control_totals,
         reconciliation.source_batch_drift,
         profile.source_column_profile,
@@ -107,6 +109,7 @@ FAMILIES: dict[str, tuple[Job, ...]] = {
         customers.customer_revenue_pareto,
         customers.customer_quarter_growth,
         customers.customer_cohort_retention,
+        customers.customer_churn,
         customers.customer_reorder_gaps,
         sales.sales_star_wide,
         sales.sales_country_period_rollup,
@@ -131,6 +134,7 @@ FAMILIES: dict[str, tuple[Job, ...]] = {
         recipes.yield_by_heat_process,
         recipes.best_recipe_per_flavour,
         supply_chain.ingredient_demand_from_sales,
+        supply_chain.ingredient_stock_cover,
         supply_chain.provider_revenue_exposure,
     ),
     "Mastering": (

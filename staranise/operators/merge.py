@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staranise.functions.keys import hash_bucket
 from staranise.functions.logic import all_of, any_of, first_label
+from staranise.operators.frames import stack
 from staranise.operators.history import SOURCE_BATCH, HistorySpec, full_history, history_changes, one_row_per_batch
 from staranise.operators.latest import latest_rows, precedence
 from staranise.storage.scratch import materialize
@@ -19,13 +20,20 @@ from staranise.storage.table import Table
 PARTITION = "storage_partition"
 ACTION = "merge_action"
 
-BUCKETS_SETTING = "spark.staranise.merge.buckets"
-DEFAULT_BUCKETS = 8
+ROWS_PER_BUCKET_SETTING = "spark.staranise.merge.rowsPerBucket"
+DEFAULT_ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 10_000
 
 
-def key_bucket(table: Table, key: str) -> Column:
-    """Places new keys by their hash. The session can raise the number of buckets at any time."""
-    return hash_bucket(int(table.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))), key)
+def key_bucket(table: Table, incoming: DataFrame, key: str) -> Column:
+    """Places new keys by their hash, in as many buckets as the stored and the incoming rows need.
+
+    A few changed keys thus rewrite about the same amount whatever the size of the table. The number may grow
+    from merge to merge, since stored keys do not move.
+    """
+    rows = stack([incoming.select(key), table.read().select(key)]) if table.exists() else incoming
+    rows_per_bucket = int(table.spark.conf.get(ROWS_PER_BUCKET_SETTING, str(DEFAULT_ROWS_PER_BUCKET)))
+    return hash_bucket(min(rows.count() // rows_per_bucket + 1, MAX_BUCKETS), key)
 
 
 def read_merged(table: Table) -> DataFrame:
@@ -57,7 +65,7 @@ def upsert_latest(
         The keys whose row was written, with ``merge_action`` ``inserted``, ``updated`` or, where only
         columns outside ``compared`` changed, null.
     """
-    placement = key_bucket(table, key) if placement is None else placement
+    placement = key_bucket(table, incoming, key) if placement is None else placement
     newest = latest_rows(incoming, [key], order)
     if not table.exists():
         store_partitions(table, newest.withColumn(PARTITION, placement))
@@ -84,34 +92,34 @@ def merge_history(table: Table, snapshots: DataFrame, spec: HistorySpec) -> Data
     Returns:
         Key and source batch of the written versions, with ``merge_action`` ``inserted`` or ``closed``.
     """
-    version = [spec.key, SOURCE_BATCH]
+    version, placement = [spec.key, SOURCE_BATCH], key_bucket(table, snapshots, spec.key)
     if not table.exists():
-        history = full_history(snapshots, spec)
-        store_partitions(table, history.withColumn(PARTITION, key_bucket(table, spec.key)))
+        store_partitions(table, full_history(snapshots, spec).withColumn(PARTITION, placement))
         return table.read().select(*version, F.lit("inserted").alias(ACTION))
 
     snapshots = materialize(one_row_per_batch(snapshots, spec), "incoming", table.spark)
     changes = history_changes(stored_rows_of(table, snapshots, spec.key), snapshots, spec)
-    return apply_changes(table, place_by_key(table, changes, spec.key), version).select(*version, ACTION)
+    return apply_changes(table, place_by_key(table, changes, spec.key, placement), version).select(*version, ACTION)
 
 
 def stored_rows_of(table: Table, rows: DataFrame, key: str) -> DataFrame:
     """The stored rows that have any of the rows' keys.
 
-    The key column alone tells which partitions hold them, and only those are read in full. If Spark knows the
-    rows to be few, the table is not shuffled.
+    The key column alone tells which partitions hold them, and only those are read in full. Where keys rise over
+    time, their range lets the scan skip the older files. If Spark knows the rows to be few, nothing is shuffled.
     """
-    stored, keys = table.read(), rows.select(key)
+    keys = rows.select(key)
+    stored = table.read().where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
     partitions = partitions_of(stored.join(keys, key, "left_semi"))
     return stored.where(F.col(PARTITION).isin(partitions)).join(keys, key, "left_semi")
 
 
-def place_by_key(table: Table, rows: DataFrame, key: str) -> DataFrame:
-    """Add the partition column: where the key is stored already, else its hash bucket."""
+def place_by_key(table: Table, rows: DataFrame, key: str, placement: Column) -> DataFrame:
+    """Add the partition column: where the key is stored already, else ``placement``."""
     if not table.exists():
-        return rows.withColumn(PARTITION, key_bucket(table, key))
+        return rows.withColumn(PARTITION, placement)
     placed = rows.join(table.read().select(key, PARTITION).distinct(), key, "left")
-    return placed.select(*rows.columns, F.coalesce(PARTITION, key_bucket(table, key)).alias(PARTITION))
+    return placed.select(*rows.columns, F.coalesce(PARTITION, placement).alias(PARTITION))
 
 
 def apply_changes(table: Table, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

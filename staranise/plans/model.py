@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +53,19 @@ DERIVATIONS = {
 
 LAYER_OF = {**dict.fromkeys(SOURCES, RAW), **{name: plan.layer for name, plan in DERIVATIONS.items()}}
 
+PRIMARY_KEYS = {
+    "dim_customers": "customer_id",
+    "dim_providers": "provider_id",
+    "dim_raw_materials": "raw_material_id",
+    "dim_ingredients": "ingredient_id",
+    "dim_flavours": "flavour_scd_key",
+    "dim_recipes": "recipe_key",
+    "dim_date": "date_key",
+    "fct_sales_transactions": "transaction_id",
+    "fct_provider_inventory": "ingredient_id",
+    "fct_recipe_composition": "recipe_key",
+}
+
 # Gives any of the warehouse's tables by name.
 Tables = Callable[[str], DataFrame]
 
@@ -77,14 +91,12 @@ def stored_tables(warehouse: Warehouse) -> Tables:
     return lambda name: model_table(warehouse, name).read()
 
 
-def derived_tables(exports: ExportFolder) -> Tables:
-    """The tables as views over the exports. Nothing is stored, and only the columns in use are computed."""
-    views: dict[str, DataFrame] = {}
+def derived_tables(spark: SparkSession, raw_tables: Tables) -> Tables:
+    """All tables as views over the raw ones. Nothing is stored, and only the columns in use are computed."""
 
+    @cache
     def view(name: str) -> DataFrame:
-        if name not in views:
-            views[name] = exports.read(SOURCES[name]) if name in SOURCES else derive(exports.spark, name, view)
-        return views[name]
+        return raw_tables(name) if name in SOURCES else derive(spark, name, view)
 
     return view
 
@@ -93,4 +105,5 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The tables behind a folder: stored ones if it is a warehouse, else views over its exports."""
     if is_warehouse(spark, data_dir):
         return stored_tables(Warehouse(spark, data_dir))
-    return derived_tables(ExportFolder(spark, data_dir))
+    exports = ExportFolder(spark, data_dir)
+    return derived_tables(spark, lambda name: exports.read(SOURCES[name]))

@@ -7,6 +7,7 @@ from staranise.functions.dates import mixed_date_readings
 from staranise.functions.logic import first_label
 from staranise.functions.numbers import sum_or_zero, to_cents, to_dollars
 from staranise.plans.model import open_tables
+from staranise.plans.rules import IN_CALENDAR
 
 
 def ingredient_date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,27 @@ def sales_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.join(tables("dim_date"), F.col("transaction_date") == F.col("date_key"), "left_anti")
 
 
+def sales_arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each month's sales built up batch by batch, which tells how long to wait before closing a month.
+
+    ``completeness`` is the share of the month's rows, as far as they are known today, that had come by a batch.
+    """
+    sales = open_tables(spark, data_dir)("stg_sales_transactions").where(IN_CALENDAR.kept())
+    arrivals = sales.groupBy(F.trunc("transaction_date", "month").alias("sales_month"), "batch_number").agg(
+        F.count("*").alias("sales_rows"), sum_or_zero(to_cents("amount_dollars")).alias("cents")
+    )
+    month = Window.partitionBy("sales_month")
+    so_far = month.orderBy("batch_number")
+    return arrivals.select(
+        "sales_month",
+        "batch_number",
+        "sales_rows",
+        to_dollars("cents").alias("revenue"),
+        to_dollars(F.sum("cents").over(so_far)).alias("revenue_so_far"),
+        (F.sum("sales_rows").over(so_far) / F.sum("sales_rows").over(month)).alias("completeness"),
+    )
+
+
 def sales_batch_reconciliation(spark: SparkSession, data_dir: str, late_after_days: int = 45) -> DataFrame:
     """Tell for each sales batch how many rows are new, restated, doubled or late, and what they are worth."""
     return reconcile_batches(open_tables(spark, data_dir)("stg_sales_transactions"), late_after_days)

@@ -15,7 +15,7 @@ from staranise.operators.frames import stack
 from staranise.parallel import run_together
 from staranise.plans import rules
 from staranise.plans.build import write_tables
-from staranise.plans.model import MARTS, open_tables, stored_tables, tables_in
+from staranise.plans.model import MARTS, PRIMARY_KEYS, open_tables, stored_tables, tables_in
 from staranise.quality.checks import (
     Check,
     Expect,
@@ -37,21 +37,8 @@ Expectations = Mapping[str, Expect] | None
 
 _SALES, _INVENTORY, _COMPOSITION = "fct_sales_transactions", "fct_provider_inventory", "fct_recipe_composition"
 
-_PRIMARY_KEYS = {
-    "dim_customers": "customer_id",
-    "dim_providers": "provider_id",
-    "dim_raw_materials": "raw_material_id",
-    "dim_ingredients": "ingredient_id",
-    "dim_flavours": "flavour_scd_key",
-    "dim_date": "date_key",
-    "dim_recipes": "recipe_key",
-    _SALES: "transaction_id",
-    _INVENTORY: "ingredient_id",
-    _COMPOSITION: "recipe_key",
-}
-
 RULES: dict[str, dict[str, Rule]] = {
-    "primary_keys": {f"{table}_pk": UniqueKey(table, column) for table, column in _PRIMARY_KEYS.items()},
+    "primary_keys": {f"{table}_pk": UniqueKey(table, column) for table, column in PRIMARY_KEYS.items()},
     "foreign_keys": {
         "sales_customer": ForeignKey(_SALES, "customer_id", "dim_customers", "customer_id"),
         "sales_flavour": ForeignKey(_SALES, "flavour_id", "dim_flavours", "flavour_id", "is_current"),

@@ -13,6 +13,7 @@ from staranise.functions.numbers import divide_if_positive, to_cents, to_dollars
 from staranise.operators.calendar import fill_periods
 from staranise.operators.running import running_totals
 from staranise.plans.model import open_tables
+from staranise.plans.rules import CALENDAR_END
 from staranise.reports.measures import purchases, revenue_cents, sales_in_calendar
 
 # A customer is in the first class whose percentage of all revenue the better customers leave unfilled.
@@ -100,6 +101,27 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each quarter the customers that are new, retained, won back or lost, and their revenue.
+
+    A customer is lost in the quarter after one in which it bought, and is shown with that earlier revenue.
+    """
+    in_time = Window.partitionBy("customer_id").orderBy("quarter")
+    quarter = F.col("quarter")
+    active = _customer_quarters(spark, data_dir).withColumns(
+        {"previous": F.lag(quarter).over(in_time), "next": F.lead(quarter).over(in_time)}
+    )
+    arrival = first_label({"new": F.isnull("previous"), "retained": F.col("previous") == quarter - 1}, "won_back")
+    leaves = ~F.equal_null("next", quarter + 1) & (quarter < quarter_index(F.lit(CALENDAR_END)))
+    movements = F.create_map(quarter, arrival, quarter + 1, F.when(leaves, "lost"))
+    return (
+        active.select("cents", F.explode(movements).alias("moved_in", "movement"))
+        .dropna(subset=["movement"])
+        .groupBy(quarter_label("moved_in").alias("year_quarter"), "movement")
+        .agg(F.count("*").alias("customers"), to_dollars(F.sum("cents")).alias("revenue"))
+    )
+
+
 def customer_reorder_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the days between a customer's orders of a flavour; several orders on one day count once."""
     pair = ("customer_id", "flavour_id")

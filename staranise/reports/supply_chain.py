@@ -1,26 +1,67 @@
 """Tracing sales back to the ingredients and providers that they depend on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staranise.functions.dates import quarter_index, quarter_label
+from staranise.functions.logic import is_true
 from staranise.functions.numbers import sum_or_zero, to_dollars
 from staranise.operators.frames import stack
 from staranise.operators.lookup import look_up
 from staranise.plans.model import open_tables
-from staranise.plans.supply import current_recipe_rows, supply_links
+from staranise.plans.supply import current_recipe_rows, distinct_ingredients, supply_links
 from staranise.reports.measures import liters, purchases, revenue_cents
 from staranise.storage.scratch import materialize
 
 
 def ingredient_demand_from_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quarterly ingredient demand by spreading each flavour's liters over its current recipes.
+    """Estimate quarterly ingredient demand by spreading each flavour's liters over its current recipes."""
+    tables = open_tables(spark, data_dir)
+    sales = purchases(tables("fct_sales_transactions"), "flavour_id")
+    demand = ingredient_demand(sales, tables("fct_recipe_composition"), quarter_index("transaction_date"))
+    return demand.select(
+        "ingredient_id", quarter_label("period").alias("year_quarter"), "demand_liters", "flavour_count"
+    )
 
-    Both sides are aggregated before they meet, so an ingredient of a flavour meets one row per quarter.
+
+def ingredient_stock_cover(
+    spark: SparkSession, data_dir: str, last_day: str = "2025-11-30", days: int = 90, grams_per_liter: float = 1000.0
+) -> DataFrame:
+    """Tell for how many days each ingredient's stock lasts at the demand of the days up to ``last_day``.
+
+    Only ingredients in demand are listed. One that is not ``in_catalogue``, or whose stock is missing or
+    negative, has no cover.
     """
     tables = open_tables(spark, data_dir)
+    end = date.fromisoformat(last_day)
+    sales = purchases(tables("fct_sales_transactions"), "flavour_id")
+    recent = sales.where(F.col("transaction_date").between(end - timedelta(days - 1), end))
+    demand = ingredient_demand(recent, tables("fct_recipe_composition"), F.lit(last_day))
+    stock = distinct_ingredients(tables, "provider_id", "weight_in_grams").withColumn("in_catalogue", F.lit(True))
+
+    stock_grams = F.greatest("weight_in_grams", F.lit(0.0))
+    daily_grams = F.col("demand_liters") * grams_per_liter / days
+    return demand.join(stock, "ingredient_id", "left").select(
+        "ingredient_id",
+        is_true("in_catalogue").alias("in_catalogue"),
+        "provider_id",
+        "flavour_count",
+        stock_grams.alias("stock_grams"),
+        daily_grams.alias("daily_demand_grams"),
+        F.try_divide(stock_grams, daily_grams).alias("days_of_cover"),
+    )
+
+
+def ingredient_demand(sales: DataFrame, recipes: DataFrame, period: Column) -> DataFrame:
+    """``demand_liters`` and ``flavour_count`` per ``ingredient_id`` and ``period``, an expression over the sales.
+
+    A flavour's liters are split evenly over its current recipe rows with a usable ingredient ratio. Both sides
+    are aggregated before they meet, so an ingredient of a flavour meets one row per period.
+    """
     usable = (
-        current_recipe_rows(tables("fct_recipe_composition"))
+        current_recipe_rows(recipes)
         .dropna(subset=["flavour_id", "ingredient_id"])
         .where("ingredient_ratio > 0 AND ingredient_ratio <= 1")
     )
@@ -29,26 +70,19 @@ def ingredient_demand_from_sales(spark: SparkSession, data_dir: str) -> DataFram
     )
     uses = materialize(uses, "ingredient_uses")
 
-    sold = (
-        purchases(tables("fct_sales_transactions"), "flavour_id")
-        .groupBy("flavour_id", quarter_index("transaction_date").alias("quarter"))
-        .agg(liters())
-    )
+    sold = sales.groupBy("flavour_id", period.alias("period")).agg(liters())
     recipe_rows = uses.groupBy("flavour_id").agg(F.sum("rows").alias("recipe_rows"))
     shares = sold.join(recipe_rows, "flavour_id").selectExpr(
-        "flavour_id", "quarter", "liters / recipe_rows AS liters_per_row"
+        "flavour_id", "period", "liters / recipe_rows AS liters_per_row"
     )
-    demand = (
+    return (
         look_up(uses, materialize(shares, "flavour_shares"), "flavour_id", "inner")
-        .groupBy("ingredient_id", "quarter")
+        .groupBy("ingredient_id", "period")
         .agg(
             F.sum(F.col("liters_per_row") * F.col("ratios")).alias("demand_liters"),
             F.count("*").alias("flavour_count"),
         )
     )
-    return demand.select(
-        "ingredient_id", quarter_label("quarter").alias("year_quarter"), "demand_liters", "flavour_count"
-    )
 
 
 def provider_revenue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from staranise.operators.history import full_history, one_row_per_batch
-from staranise.operators.merge import apply_changes, place_by_key, read_merged, upsert_latest
+from staranise.operators.merge import apply_changes, key_bucket, place_by_key, read_merged, upsert_latest
 from staranise.operators.snapshots import EXPORT_ORDER
 from staranise.plans.model import open_tables
 from staranise.plans.rules import FLAVOUR_HISTORY
@@ -44,7 +44,8 @@ def flavour_history_feed(warehouse: Warehouse, inbox: Inbox) -> DataStreamWriter
     def store(staged: DataFrame, micro_batch: int) -> None:
         append_once(snapshots, one_row_per_batch(staged, FLAVOUR_HISTORY), micro_batch)
         affected = snapshots.read().join(staged.select(key).distinct(), key, "left_semi")
-        apply_changes(history, place_by_key(history, full_history(affected, FLAVOUR_HISTORY), key), [key])
+        versions = full_history(affected, FLAVOUR_HISTORY)
+        apply_changes(history, place_by_key(history, versions, key, key_bucket(history, staged, key)), [key])
 
     staged = stage_flavours(inbox.read(warehouse.spark, FLAVOURS))
     return for_each_micro_batch(warehouse, FLAVOUR_VERSIONS, staged, store)

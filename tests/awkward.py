@@ -49,6 +49,7 @@ SALE_DATES = [
     date(2025, 5, 16),
     date(2025, 8, 31),
     date(2025, 9, 1),
+    date(2025, 9, 2),
     date(2025, 12, 31),
     date(2026, 1, 1),
 ]

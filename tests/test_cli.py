@@ -62,6 +62,13 @@ def test_a_job_runs_straight_on_csv_exports_and_stores_into_a_warehouse(warehous
     assert rows_of(warehouse.table("marts", "dim_providers").read()) == [(1, "Cedar Labs", "Östholm", "Avalon")]
 
 
+def test_a_warehouse_is_compared_with_newer_exports(spark, built, tmp_path):
+    exports = write_csv_exports(tmp_path / "exports", providers=["1,Cedar Labs,Newport,Avalon,5/5/24,3"])
+    assert main(["diff", built.root, exports, "--output", str(tmp_path / "result")]) == 0
+    differing = spark.read.parquet(str(tmp_path / "result")).where("added_keys + removed_keys + changed_keys > 0")
+    assert rows_of(differing) == [("dim_providers", 0, 0, 1, 0), ("fct_provider_inventory", 0, 0, 2, 0)]
+
+
 def test_a_feed_takes_the_csv_files_that_are_there_and_stops(built, at_built, tmp_path):
     inbox = write_csv_exports(tmp_path, **{name: None for name in RECORDS if name != "sales_transactions"})
     for _ in range(2):

@@ -6,14 +6,19 @@ import pytest
 
 from staranise.crosscheck import crosscheck_sql, definitions
 from staranise.jobs import JOBS
+from staranise.operators.merge import ROWS_PER_BUCKET_SETTING
 from tests.support import assert_matches_sql, plan_of, settings
 
-# The awkward rows are joined without broadcasts, the way that large tables are.
-SETTINGS = {"sample_dir": {}, "awkward_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1"}, "empty_dir": {}}
+# The awkward rows are treated like large tables: joined without broadcasts, and merged in several buckets.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_BUCKET_SETTING: "25"}
+SETTINGS = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 
 # Operators that compare all pairs of rows or take rows out of the JVM.
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
+# Of the jobs without SQL, only these have rows when the exports have none.
+ONE_ROW_PER_TABLE = ("newest_batch_impact",)
+
 
 def crosscheck(spark, data_dir, name):
     result = JOBS[name](spark, data_dir)
@@ -44,4 +49,4 @@ def outcomes(request, spark, data):
 def test_job(outcomes, data, name):
     result = outcomes[name].result()
     if name not in definitions():
-        assert result.isEmpty() == (data == "empty_dir")
+        assert result.isEmpty() == (data == "empty_dir" and name not in ONE_ROW_PER_TABLE)

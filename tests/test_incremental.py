@@ -9,7 +9,7 @@ from staranise.incremental.customers import inferred_customer_members, landed_cu
 from staranise.incremental.flavours import flavour_scd2_all_batches, flavour_scd2_merge
 from staranise.incremental.progress import pending_batches
 from staranise.incremental.sales import sales_fact_merge, sales_quarter_refresh
-from staranise.operators.merge import ACTION, BUCKETS_SETTING, PARTITION, read_merged, upsert_latest
+from staranise.operators.merge import ACTION, PARTITION, ROWS_PER_BUCKET_SETTING, read_merged, upsert_latest
 from staranise.plans.marts import SALES_PARTITION
 from staranise.plans.model import model_table, open_tables
 from staranise.sources.registry import CUSTOMERS
@@ -47,12 +47,17 @@ def test_an_upsert_does_not_depend_on_the_order_of_the_deliveries(spark, warehou
         assert rows_of(read_merged(table)) == [(1, 2, None), (2, 2, "b"), (3, 1, "c")]
 
 
-def test_more_buckets_move_and_double_no_stored_key(spark, warehouse):
+def test_a_growing_table_gets_more_buckets_of_which_one_change_rewrites_one(spark, warehouse):
     table = warehouse.table("merged", "growing")
-    upsert_latest(table, frame(spark, VERSIONS, [(key, 1, "old") for key in range(20)]), "id", ["batch"])
-    with settings(spark, {BUCKETS_SETTING: "31"}):
-        upsert_latest(table, frame(spark, VERSIONS, [(key, 2, "new") for key in range(30)]), "id", ["batch"])
-    assert rows_of(read_merged(table)) == [(key, 2, "new") for key in range(30)]
+    with settings(spark, {ROWS_PER_BUCKET_SETTING: "10"}):
+        upsert_latest(table, frame(spark, VERSIONS, [(key, 1, "old") for key in range(15)]), "id", ["batch"])
+        assert len(data_files(table.path)) == 2
+        upsert_latest(table, frame(spark, VERSIONS, [(key, 2, "new") for key in range(1, 50)]), "id", ["batch"])
+        before = data_files(table.path)
+        upsert_latest(table, frame(spark, VERSIONS, [(0, 2, "new")]), "id", ["batch"])
+
+    assert (len(before), len(before - data_files(table.path))) == (7, 1)
+    assert rows_of(read_merged(table)) == [(key, 2, "new") for key in range(50)]
 
 
 def test_a_merge_makes_up_for_skipped_batches_and_rewrites_only_what_they_touch(spark, warehouse, tmp_path):
