@@ -2,12 +2,13 @@
 
 Customers are sorted into taste communities, and each is offered what is most popular in its own. Every step
 is linear in the purchases: neither pairs of flavours nor pairs of customers and flavours are ever formed.
+
+A community is named by the id of the flavour that founded it. The null community stands for all customers.
 """
 
-import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staranise.operators.frames import repeat_rows, stack
@@ -18,9 +19,8 @@ from staranise.plans.model import open_tables
 from staranise.reports.measures import purchases
 from staranise.storage.scratch import materialize
 
-# The community that all customers belong to; its chart is the overall popularity.
-EVERYONE = 0
-MAX_COMMUNITIES = 10_000
+# A flavour founds a community if it has at least this many times the buyers of the average flavour.
+FOUNDER_POPULARITY = 2
 
 # Just above 1, so that ordering the commonest flavour says little about taste, but more than nothing.
 _COMMON_DISCOUNT = 1.25
@@ -52,8 +52,8 @@ def recommend(history: DataFrame, top: int) -> DataFrame:
     # The overall chart is added only where the community's is shorter than that.
     lengths = charts.where("place.position = 1").select("place.community", "length")
     wishes = look_up(members, lengths, "community").withColumn("depth", F.col("flavours") + top)
-    needs_more = (F.col("length") < F.col("depth")) & (F.col("community") != EVERYONE)
-    consulted = F.when(needs_more, F.array("community", F.lit(EVERYONE))).otherwise(F.array("community"))
+    needs_more = F.col("length") < F.col("depth")
+    consulted = F.when(needs_more, F.array("community", F.lit(None))).otherwise(F.array("community"))
     requests = wishes.select("customer_id", F.explode(consulted).alias("community"), "depth")
     places = repeat_rows(requests, "depth", "position").select(
         "customer_id", F.struct("community", "position").alias("place")
@@ -61,7 +61,7 @@ def recommend(history: DataFrame, top: int) -> DataFrame:
 
     offered = look_up(places, charts.drop("length"), "place", "inner")
     unbought = offered.join(baskets, ["customer_id", "flavour_id"], "left_anti")
-    is_own = F.col("place.community") != EVERYONE
+    is_own = F.isnotnull("place.community")
     candidates = unbought.groupBy("customer_id", "flavour_id").agg(
         F.min(F.when(is_own, F.col("place.position"))).alias("own_position"),
         F.min("place.position").alias("any_position"),
@@ -74,34 +74,27 @@ def recommend(history: DataFrame, top: int) -> DataFrame:
 def _communities(baskets: DataFrame, popularity: DataFrame) -> DataFrame:
     """Each customer's ``community``, and the number of ``flavours`` that it has bought.
 
-    The most widely bought flavours found a community each, more of them the more purchases there are to
-    learn from. A customer joins the one whose flavour it orders most, discounted by how common that
-    flavour is anyway. A customer who buys none of them stays with everyone.
+    The widely bought flavours found a community each, so there are more of them the wider the range is. A
+    customer joins the one whose flavour it orders most, discounted by how common that flavour is anyway. A
+    customer who buys none of them joins none.
     """
-    pairs, most_buyers = popularity.agg(F.sum("buyers"), F.max("buyers")).fillna(1).first()
-    by_buyers = [F.desc("buyers"), F.asc("flavour_id")]
-    founders = popularity.orderBy(*by_buyers).limit(min(math.isqrt(pairs) // 4 + 1, MAX_COMMUNITIES))
-    weighted = founders.select(
-        "flavour_id",
-        F.row_number().over(Window.orderBy(*by_buyers)).alias("community"),
-        F.log(_COMMON_DISCOUNT * most_buyers / F.col("buyers")).alias("weight"),
+    mean_buyers, most_buyers = popularity.agg(F.avg("buyers"), F.max("buyers")).fillna(1).first()
+    founders = popularity.where(F.col("buyers") >= FOUNDER_POPULARITY * mean_buyers).select(
+        "flavour_id", F.log(_COMMON_DISCOUNT * most_buyers / F.col("buyers")).alias("weight")
     )
-    affinity = F.struct(F.col("orders") * F.col("weight"), "community")
+    affinity = F.when(F.isnotnull("weight"), F.struct(F.col("orders") * F.col("weight"), "flavour_id"))
     return (
-        look_up(baskets, weighted, "flavour_id")
+        look_up(baskets, founders, "flavour_id")
         .groupBy("customer_id")
-        .agg(
-            F.coalesce(F.max(affinity)["community"], F.lit(EVERYONE)).alias("community"),
-            F.count("*").alias("flavours"),
-        )
+        .agg(F.max(affinity)["flavour_id"].alias("community"), F.count("*").alias("flavours"))
     )
 
 
 def _charts(baskets: DataFrame, popularity: DataFrame, members: DataFrame) -> DataFrame:
     """The flavours of each community by falling number of buyers in it, and the same for everyone."""
-    in_community = look_up(baskets, members.where(F.col("community") != EVERYONE), "customer_id", "inner")
+    in_community = look_up(baskets, members.dropna(subset=["community"]), "customer_id", "inner")
     local = in_community.groupBy("community", "flavour_id").agg(F.count("*").alias("members"))
-    entries = stack([local.join(popularity, "flavour_id"), popularity.withColumn("community", F.lit(EVERYONE))])
+    entries = stack([local.join(popularity, "flavour_id"), popularity])
     order = [F.desc("members"), F.desc("buyers"), F.asc("flavour_id")]
     return running_totals(entries, ["community"], order, {"places": F.lit(1)}).selectExpr(
         "struct(community, running_places AS position) AS place", "flavour_id", "total_places AS length"
