@@ -24,6 +24,7 @@ from staranise.quality.differences import compare_marts
 from staranise.quality.suite import baseline, check_warehouse, suite_checks
 from staranise.session import get_session
 from staranise.sources.exports import ExportFolder
+from staranise.sources.registry import SOURCES
 from staranise.storage.table import ForeignDataError, MissingTableError
 from staranise.storage.warehouse import Warehouse, is_warehouse
 from staranise.streaming.catalog import FEEDS
@@ -60,7 +61,7 @@ def _build(args: argparse.Namespace) -> int:
         raise UsageError("the raw layer needs --exports")
     spark = get_session()
     warehouse = Warehouse(spark, args.warehouse, args.prefix)
-    exports = ExportFolder(spark, args.exports, args.multiline) if args.exports else None
+    exports = ExportFolder(spark, args.exports, args.multiline, dict(args.dates)) if args.exports else None
     if args.resume:
         resume(warehouse, exports)
     else:
@@ -162,6 +163,14 @@ def _parser() -> argparse.ArgumentParser:
     builder = add("build", _build, located, checked)
     builder.add_argument("--exports", metavar="FOLDER", help="holds <source>.csv or <source>.parquet")
     builder.add_argument("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
+    builder.add_argument(
+        "--dates",
+        action="append",
+        default=[],
+        type=_date_pattern,
+        metavar="SOURCE=PATTERN",
+        help="how a source's CSV files write dates if not as declared, such as flavours=M/d/yy",
+    )
     extent = builder.add_mutually_exclusive_group()
     extent.add_argument("--layers", nargs="+", choices=LAYERS, help="write only these layers")
     extent.add_argument("--resume", action="store_true", help="continue from the first unfinished layer")
@@ -209,6 +218,13 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _date_pattern(assignment: str) -> tuple[str, str]:
+    source, _, pattern = assignment.partition("=")
+    if source not in SOURCES or not pattern:
+        raise argparse.ArgumentTypeError(f"expected a pattern for one of {', '.join(SOURCES)}")
+    return source, pattern
+
+
 def _expectations(path: str) -> dict[str, Expect]:
     """Read a JSON object that gives checks either the exact number to observe or the fields of an ``Expect``."""
     try:

@@ -120,20 +120,9 @@ def check_warehouse(warehouse: Warehouse, expectations: Expectations = None) ->
     Returns:
         Whether every check passed.
     """
-    spark, tables = warehouse.spark, cache(stored_tables(warehouse))
-
-    def run_group(group: str) -> DataFrame:
-        return materialize(run_checks(spark, suite_checks([group], expectations), tables), group)
-
-    recorded = results_table(warehouse)
-    recorded.replace(stack(run_together(spark, [partial(run_group, group) for group in RULES])))
-    checks = recorded.read().collect()
-    failures = [check for check in checks if not check.passed]
-    for check in sorted(failures):
-        zeros = "" if check.zero_rows is None else f" with {check.zero_rows} zeros"
-        logger.warning("%s failed: observed %d%s, expected %s", check.check_name, check.observed, zeros, check.expected)
-    logger.info("%d of %d checks passed", len(checks) - len(failures), len(checks))
-    return not failures
+    results = _run_suite(warehouse, expectations)
+    results_table(warehouse).replace(results)
+    return _report(results)
 
 
 def baseline(warehouse: Warehouse) -> dict[str, Expect]:
@@ -158,15 +147,16 @@ def results_table(warehouse: Warehouse) -> Table:
 def quality_suite(spark: SparkSession, data_dir: str, expectations: Expectations = None) -> DataFrame:
     """Run all 37 checks on the stored marts and give one verdict for the run.
 
-    If the folder holds exports rather than a warehouse, their marts are stored first.
+    A warehouse is only read. If the folder holds exports instead, their marts are stored in a new one first.
     """
     if is_warehouse(spark, data_dir):
         warehouse = Warehouse(spark, data_dir)
     else:
         warehouse = Warehouse.fresh(spark, "quality_suite")
         write_tables(warehouse, tables_in(MARTS), open_tables(spark, data_dir))
-    verdict = F.lit(check_warehouse(warehouse, expectations)).alias("suite_passed")
-    return results_table(warehouse).read().select("check_group", "check_name", "observed", "passed", verdict)
+    results = _run_suite(warehouse, expectations)
+    verdict = F.lit(_report(results)).alias("suite_passed")
+    return results.select("check_group", "check_name", "observed", "passed", verdict)
 
 
 def dq_primary_keys(spark: SparkSession, data_dir: str, expectations: Expectations = None) -> DataFrame:
@@ -213,5 +203,25 @@ def dq_row_counts(spark: SparkSession, data_dir: str, expectations: Expectations
     return results.select("check_name", "observed", F.col("expected").try_cast("bigint"), "passed")
 
 
+def _run_suite(warehouse: Warehouse, expectations: Expectations) -> DataFrame:
+    spark, tables = warehouse.spark, cache(stored_tables(warehouse))
+
+    def run(group: str) -> DataFrame:
+        return materialize(run_checks(spark, suite_checks([group], expectations), tables), group)
+
+    return stack(run_together(spark, [partial(run, group) for group in RULES]))
+
+
+def _report(results: DataFrame) -> bool:
+    """Log each failed check with what was observed and expected, and tell whether there was none."""
+    checks = results.collect()
+    failures = [check for check in checks if not check.passed]
+    for check in sorted(failures):
+        zeros = "" if check.zero_rows is None else f" with {check.zero_rows} zeros"
+        logger.warning("%s failed: observed %d%s, expected %s", check.check_name, check.observed, zeros, check.expected)
+    logger.info("%d of %d checks passed", len(checks) - len(failures), len(checks))
+    return not failures
+
+
 def _run_group(spark: SparkSession, data_dir: str, group: str, expectations: Expectations) -> DataFrame:
     return run_checks(spark, suite_checks([group], expectations), open_tables(spark, data_dir))

@@ -34,7 +34,9 @@ def reader_options(source: Source) -> dict[str, str | bool]:
     }
 
 
-def read_export(spark: SparkSession, path: str, source: Source, multiline: bool = False) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, source: Source, multiline: bool = False, date_pattern: str | None = None
+) -> DataFrame:
     """Read a source's CSV files under its declared types; empty fields are null.
 
     Columns are matched by name and extra ones are ignored, but all files must have the same header.
@@ -44,6 +46,7 @@ def read_export(spark: SparkSession, path: str, source: Source, multiline: bool
         path: A file, or a folder of files.
         source: The source that wrote them.
         multiline: Whether quoted fields may hold line breaks. Large files can then not be split.
+        date_pattern: A Spark datetime pattern, if the files do not use the source's declared one.
     """
     header = spark.read.options(**_DIALECT, multiLine=multiline).csv(path).columns
     missing = [name for name in source.columns if name not in header]
@@ -52,7 +55,7 @@ def read_export(spark: SparkSession, path: str, source: Source, multiline: bool
 
     schema = schema_of({name: source.csv_columns.get(name, "string") for name in header})
     reader = spark.read.schema(schema).options(**reader_options(source), multiLine=multiline)
-    return reader.csv(path).select(*source.columns)
+    return reader.csv(path, dateFormat=date_pattern).select(*source.columns)
 
 
 def write_export(rows: DataFrame, path: str, source: Source, rows_per_file: int = _ROWS_PER_FILE) -> None:

@@ -1,6 +1,7 @@
 """A folder with one full export per source."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +19,13 @@ class ExportFolder:
         spark: The session.
         path: The folder.
         multiline: Whether quoted CSV fields may hold line breaks. Each file is then read by a single task.
+        date_patterns: Spark datetime patterns by source name, for CSV files that differ from the declared ones.
     """
 
     spark: SparkSession
     path: str
     multiline: bool = False
+    date_patterns: Mapping[str, str] = field(default_factory=dict)
 
     def find(self, source: Source) -> DataFrame | None:
         """The source's rows under its declared types; None if it has no export here."""
@@ -31,7 +34,7 @@ class ExportFolder:
             return self.spark.read.schema(source.schema).parquet(typed)
         for text in (f"{self.path}/{source.name}.csv", f"{self.path}/{source.name}"):
             if files.exists(self.spark, text):
-                return read_export(self.spark, text, source, self.multiline)
+                return read_export(self.spark, text, source, self.multiline, self.date_patterns.get(source.name))
         return None
 
     def read(self, source: Source) -> DataFrame:

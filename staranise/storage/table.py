@@ -76,6 +76,7 @@ class Table:
         if not self.exists():
             self.replace(rows, partition_by)
             return
+        self._require_all_partitions()
         _writer(rows, partition_by, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         self._refresh()
 
@@ -98,6 +99,12 @@ class Table:
     def _comment(self) -> str:
         return f"Written by staranise to {self.path}"
 
+    def _require_all_partitions(self) -> None:
+        """Refuse to build on a table whose last writer was killed between removing a partition and replacing it."""
+        for staged in files.matching(self.spark, f"{self.path}/.spark-staging-*/*=*"):
+            if not files.exists(self.spark, f"{self.path}/{staged.rpartition('/')[2]}"):
+                raise MissingTableError(f"table {self.name} lacks a partition; move {staged} into {self.path}")
+
     def _is_registered(self) -> bool:
         catalog = self.spark.catalog
         if not catalog.tableExists(self.name):

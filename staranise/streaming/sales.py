@@ -80,7 +80,8 @@ def daily_totals_feed(warehouse: Warehouse, inbox: Inbox) -> DataStreamWriter:
     """Keep the sales totals of every day and country current, however late a sale arrives.
 
     The running totals are stream state, one small row per day and country. Those that a delivery changes
-    replace their stored rows, so storing them twice does no harm.
+    replace their stored rows, so storing them twice does no harm. The state keeps the number of shuffle
+    partitions with which the feed first ran, and a few are enough.
     """
     table = warehouse.table(NAMESPACE, DAILY_TOTALS)
 

@@ -1,4 +1,5 @@
 import json
+from datetime import date
 
 import pytest
 
@@ -29,6 +30,14 @@ def test_a_build_fails_its_checks_until_the_export_sizes_are_accepted(spark, tmp
     assert main(["check", *target, "--expectations", str(accepted)]) == 0
 
 
+def test_a_source_may_write_its_dates_in_another_format(warehouse, tmp_path):
+    exports = write_csv_exports(tmp_path / "exports", **{**dict.fromkeys(RECORDS), "flavours": ["1,Sloe,dry,5/6/24,1"]})
+    load = ["build", warehouse.root, "--prefix", warehouse.prefix, "--exports", exports, "--layers", "raw"]
+    assert main(load) == 1
+    assert main([*load, "--dates", "flavours=M/d/yy"]) == 0
+    assert rows_of(warehouse.table("raw", "flavours").read()) == [(1, "Sloe", "dry", date(2024, 5, 6), 1)]
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_failed_step_is_named_and_fails_the_command(tmp_path, caplog):
     assert main(["build", str(tmp_path), "--prefix", f"{unique_name('cli')}_", "--layers", "staging"]) == 1

@@ -1,10 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from staranise.plans.model import MARTS, open_tables, stored_tables
+from staranise.plans.model import open_tables, stored_tables
 from staranise.quality.checks import Check, Expect, RowCount, run_checks
 from staranise.quality.quarantine import sales_quarantine
-from staranise.quality.suite import baseline, quality_suite, suite_checks
+from staranise.quality.suite import baseline, check_warehouse, quality_suite, suite_checks
 from tests.clean_exports import EXPECTATIONS
 from tests.support import assert_same_rows, data_files
 
@@ -19,11 +19,11 @@ def failures(spark, built, group, damage):
 
 
 def test_clean_marts_pass_all_37_checks_and_are_not_touched(spark, built):
-    before = data_files(f"{built.root}/{MARTS}")
+    before = data_files(built.root)
     results = quality_suite(spark, built.root, EXPECTATIONS).collect()
     assert len(results) == 37
     assert all(row.passed and row.suite_passed for row in results)
-    assert data_files(f"{built.root}/{MARTS}") == before
+    assert data_files(built.root) == before
 
 
 def test_failures_are_reported_with_observed_and_expected_values(spark, built, caplog):
@@ -33,6 +33,10 @@ def test_failures_are_reported_with_observed_and_expected_values(spark, built, c
     assert {row.check_name for row in results if not row.passed} == set(EXPECTATIONS)
     assert "dim_customers_count failed: observed 2, expected 75" in caplog.messages
     assert "amounts_non_negative failed: observed 0 with 1 zeros, expected 0 with 22 zeros" in caplog.messages
+
+
+def test_the_baseline_accepts_the_figures_of_the_recorded_checks(built):
+    assert not check_warehouse(built)
     assert baseline(built) == EXPECTATIONS
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from staranise.storage import files
 from staranise.storage.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from staranise.storage.table import ForeignDataError, MissingTableError
 from staranise.storage.warehouse import Warehouse
@@ -40,6 +41,20 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, table):
     assert data_files(f"{table.path}/part=1") == untouched
 
 
+def test_a_partition_that_was_left_in_the_middle_of_its_swap_is_noticed(spark, table):
+    rows = frame(spark, SCHEMA, [(1, "a"), (2, "b")])
+    table.replace(rows, ["part"])
+    in_place, staged = f"{table.path}/part=1", f"{table.path}/.spark-staging-killed/part=1"
+    files.make_folder(spark, staged.removesuffix("/part=1"))
+    files.move(spark, in_place, staged)
+
+    with pytest.raises(MissingTableError, match="move .*part=1"):
+        table.replace_partitions(rows.where("part = 2"), ["part"])
+    files.move(spark, staged, in_place)
+    table.replace_partitions(rows.where("part = 2"), ["part"])
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 def test_a_failed_write_is_not_taken_for_a_table(spark, warehouse, table):
     table.replace(spark.range(3))
     with pytest.raises(PySparkException, match="made-up failure"):
