@@ -14,6 +14,7 @@ from staranise.functions.logic import all_of, any_of, first_label
 from staranise.operators.frames import stack
 from staranise.operators.history import SOURCE_BATCH, HistorySpec, full_history, history_changes, one_row_per_batch
 from staranise.operators.latest import latest_rows, precedence
+from staranise.operators.lookup import fits_broadcast
 from staranise.storage.scratch import materialize
 from staranise.storage.table import Table
 
@@ -105,13 +106,15 @@ def merge_history(table: Table, snapshots: DataFrame, spec: HistorySpec) -> Data
 def stored_rows_of(table: Table, rows: DataFrame, key: str) -> DataFrame:
     """The stored rows that have any of the rows' keys.
 
-    The key column alone tells which partitions hold them, and only those are read in full. Where keys rise over
-    time, their range lets the scan skip the older files. If Spark knows the rows to be few, nothing is shuffled.
+    In a large table the key column alone tells which partitions hold them, and only those are read in full.
+    Where keys rise over time, their range lets that scan skip the older files. If Spark knows the rows to be
+    few, nothing is shuffled.
     """
-    keys = rows.select(key)
-    stored = table.read().where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
-    partitions = partitions_of(stored.join(keys, key, "left_semi"))
-    return stored.where(F.col(PARTITION).isin(partitions)).join(keys, key, "left_semi")
+    stored, keys = table.read(), rows.select(key)
+    if not fits_broadcast(stored):
+        stored = stored.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+        stored = stored.where(F.col(PARTITION).isin(partitions_of(stored.join(keys, key, "left_semi"))))
+    return stored.join(keys, key, "left_semi")
 
 
 def place_by_key(table: Table, rows: DataFrame, key: str, placement: Column) -> DataFrame:
