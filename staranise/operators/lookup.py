@@ -8,8 +8,7 @@ Finding the hot keys takes one more pass over the facts' key column. Facts that
 rows per key have none, and are better off with a plain join.
 """
 
-import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +19,16 @@ from staranise.operators.frequent import frequent_values
 # A key is cut into pieces if it holds more than this part of the rows that a task should get.
 _PIECE_OF_TASK = 0.25
 
+_WORKING_COLUMNS = ("_dimension_key", "_salt", "_copy")
+
 
 def look_up(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", condition: Column | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "left",
+    condition: Column | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join on the column ``key``, which both sides have, and return the facts' columns first.
 
@@ -32,18 +38,37 @@ def look_up(
         key: The shared column; no other column name may be on both sides.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         condition: A further test that matching rows must pass.
+        spread_by: Columns that differ among the facts of one key. Name them for a result that is returned
+            lazily: nothing then runs while it is planned, and filters on it still reach the facts' scan.
+            Without them a hot key is split by input partition, which also separates identical rows.
     """
-    return _look_up(facts, facts, dimension, key, how, condition)
+    return _look_up(facts, facts, dimension, key, how, condition, spread_by)
 
 
-def look_up_all(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def look_up_all(facts: DataFrame, dimensions: Mapping[str, DataFrame], spread_by: Sequence[str] = ()) -> DataFrame:
     """Left-join several dimensions, given by key. Hot keys are sought in the facts before any join."""
     joined = facts
     for key, dimension in dimensions.items():
-        joined = _look_up(joined, facts, dimension, key, "left", None)
+        joined = _look_up(joined, facts, dimension, key, "left", None, spread_by)
     return joined
 
 
+def probe(index: DataFrame, probes: DataFrame, key: str, condition: Column) -> DataFrame:
+    """Inner-join a stored index with probes that a generator makes, splitting the index's hot keys.
+
+    The optimizer takes a generator's output to be as small as its input, and would broadcast it. Here only the
+    index, whose size is known, may be broadcast.
+    """
+    probes = probes.withColumnRenamed(key, "_dimension_key")
+    match = (F.col(key) == F.col("_dimension_key")) & condition
+    if fits_broadcast(index):
+        return F.broadcast(index).join(probes, match).drop(*_WORKING_COLUMNS)
+    if (hot_keys := _hot_keys(index, key, lazily=False)) is not None:
+        index, probes = _split(index, probes, key, hot_keys, ())
+        match &= F.col("_salt") == F.col("_copy")
+    return index.hint("merge").join(probes, match).drop(*_WORKING_COLUMNS)
+
+
 def membership(rows: DataFrame, key: str, flag: str) -> DataFrame:
     """A dimension that tells which keys occur in the rows: each key once, with ``flag`` set to true."""
     return rows.select(key).distinct().withColumn(flag, F.lit(True))
@@ -56,7 +81,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _look_up(
-    facts: DataFrame, unjoined: DataFrame, dimension: DataFrame, key: str, how: str, condition: Column | None
+    facts: DataFrame,
+    unjoined: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str,
+    condition: Column | None,
+    spread_by: Sequence[str],
 ) -> DataFrame:
     dimension = dimension.withColumnRenamed(key, "_dimension_key")
     match = F.col(key) == F.col("_dimension_key")
@@ -65,19 +96,13 @@ def _look_up(
 
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
-    elif (hot_keys := _hot_keys(unjoined, key)) is not None:
-        # The salt is the input partition: it also separates identical rows, and a task that is run again
-        # after an executor was lost gives every row the same salt as before.
-        salt = F.pmod(F.spark_partition_id(), "_pieces")
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-        as_fact_key = F.col("_dimension_key").try_cast(dict(facts.dtypes)[key])
-        facts = _with_pieces(facts, F.col(key), hot_keys).withColumn("_salt", salt).drop("_pieces")
-        dimension = _with_pieces(dimension, as_fact_key, hot_keys).withColumn("_copy", every_salt)
+    elif (hot_keys := _hot_keys(unjoined, key, lazily=bool(spread_by))) is not None:
+        facts, dimension = _split(facts, dimension, key, hot_keys, spread_by)
         match &= F.col("_salt") == F.col("_copy")
-    return facts.join(dimension, match, how).drop("_dimension_key", "_pieces", "_salt", "_copy")
+    return facts.join(dimension, match, how).drop(*_WORKING_COLUMNS)
 
 
-def _hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
+def _hot_keys(facts: DataFrame, key: str, lazily: bool) -> DataFrame | None:
     """The hashes of the keys that would overload a task, and their numbers of pieces; None if there are none.
 
     There can be only a few such keys, and a few pieces in all, per shuffle partition. That bounds what is
@@ -87,11 +112,30 @@ def _hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
         return None
     spark = facts.sparkSession
     piece = _PIECE_OF_TASK / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = [
-        {"_hot_key": value, "_pieces": math.ceil(rows / total / piece)}
-        for value, rows, total in frequent_values(facts, F.xxhash64(key), piece).collect()
-    ]
-    return constant_rows(spark, hot, "_hot_key bigint, _pieces int") if hot else None
+    hot_keys = frequent_values(facts, F.xxhash64(key), piece).select(
+        F.col("value").alias("_hot_key"),
+        F.ceil(F.col("approx_rows") / F.col("total_rows") / piece).cast("int").alias("_pieces"),
+    )
+    if lazily:
+        return hot_keys
+    found = [row.asDict() for row in hot_keys.collect()]
+    return constant_rows(spark, found, "_hot_key bigint, _pieces int") if found else None
+
+
+def _split(
+    facts: DataFrame, dimension: DataFrame, key: str, hot_keys: DataFrame, spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The facts with a ``_salt``, and the dimension with one ``_copy`` of a row for every salt of its key.
+
+    A task that is run again after an executor was lost gives every row the same salt as before.
+    """
+    salt = F.pmod(F.xxhash64(*spread_by) if spread_by else F.spark_partition_id(), "_pieces").cast("int")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    as_fact_key = F.col("_dimension_key").try_cast(dict(facts.dtypes)[key])
+    return (
+        _with_pieces(facts, F.col(key), hot_keys).withColumn("_salt", salt).drop("_pieces"),
+        _with_pieces(dimension, as_fact_key, hot_keys).withColumn("_copy", every_salt).drop("_pieces"),
+    )
 
 
 def _with_pieces(rows: DataFrame, key: Column, hot_keys: DataFrame) -> DataFrame:

@@ -85,12 +85,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file. It gets its name only when it is whole, so nobody reads half of it."""
+    """Create a small UTF-8 file."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It gets its name only when it is whole, so nobody reads half of it."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
