@@ -81,7 +81,8 @@ def test_odd_vectors_in_many_cells_equal_brute_force(spark):
     first = vectors[0]
     rows = [(n, vector, n % 5 // 4) for n, vector in enumerate(vectors)]
     rows += [(500 + n, first, 0) for n in range(100)] + [(600 + n, [2.0**n * x for x in first], 0) for n in range(50)]
-    for n, vector in enumerate([None, [], [0.0] * 8, [None] * 8, [math.nan, *first[1:]], [math.inf] * 8, first[:7]] * 2):
+    odd = [None, [], [0.0] * 8, [None] * 8, [math.nan, *first[1:]], [math.inf] * 8, first[:7]]
+    for n, vector in enumerate(odd * 2):
         rows.append((700 + n, vector, 0))
     rows += [(800, first, None), (801, first, None), (None, first, 0), (None, first, 7), rows[3], (3, first, 1)]
     frame = with_clashing_columns(table(spark, VECTORS, rows), "links", "KEPT")

@@ -41,7 +41,8 @@ def odd_rows() -> list[tuple]:
     common = ["Menu", " menu\t\r", "MENU", "É", "é", "", " ", " menu", *[prose(rng, 3) for _ in range(40)]]
     rows = [(n, "\n".join([*rng.choices(common, k=4), prose(rng, 8), "footer"])) for n in range(60)]
     long_text = "\n".join([*(prose(rng, 12) for _ in range(20_000)), "footer", "footer"])
-    return [*rows, (60, None), (61, ""), (62, "\n"), (63, "own\nown"), (63, "own\nown"), (None, "footer"), (64, long_text)]
+    rows += [(60, None), (61, ""), (62, "\n"), (63, "own\nown"), (63, "own\nown")]
+    return [*rows, (None, "footer"), (64, long_text)]
 
 
 @pytest.mark.usefixtures("without_broadcasts")

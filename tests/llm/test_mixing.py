@@ -58,9 +58,10 @@ def test_odd_sources_meet_their_reshared_targets_however_they_are_partitioned(sp
 
 
 def test_the_sample_has_a_fixed_size_and_follows_unequal_probabilities(spark):
-    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id < 20000, 'a', 'b') AS source", "1 + id % 2 * 2 AS grade")
+    columns = ["id AS doc_id", "if(id < 20000, 'a', 'b') AS source", "1 + id % 2 * 2 AS grade"]
+    docs = spark.range(30_000).selectExpr(*columns)
     mixed = mix_sources(docs, named_weights({"a": 1}), F.lit(1), share=0.9, preference=lambda _: F.col("grade"))
-    taken = {(source, grade): count for source, grade, count in rows_of(repeat_copies(mixed).groupBy("source", "grade").count())}
+    taken = Counter(rows_of(repeat_copies(mixed).select("source", "grade")))
     assert sum(taken.values()) == 27_000
     assert taken == pytest.approx({("a", 1): 11_750, ("a", 3): 15_250}, abs=120)
 

@@ -35,7 +35,8 @@ def test_the_anchors_bring_every_close_pair_together_once(spark, parity_bits, di
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(20))]
     values = {c ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 3))) for c in centres for _ in range(40)}
     signed = table(spark, "fingerprint bigint", [(value - (value >> 63 << 64),) for value in values])
-    found = [sorted(end % 2**64 for end in pair) for pair in close_pairs(signed, distance, HammingCode(parity_bits)).collect()]
+    pairs = close_pairs(signed, distance, HammingCode(parity_bits)).collect()
+    found = [sorted(end % 2**64 for end in pair) for pair in pairs]
     assert sorted(found) == [[a, b] for a, b in combinations(sorted(values), 2) if (a ^ b).bit_count() <= distance]
 
 

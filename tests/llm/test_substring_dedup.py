@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from staranise.llm.chunking import GEAR, Chunker, gear_hashes
-from staranise.llm.jobs import repeated_passages
+from staranise.llm.jobs import read_documents, repeated_passages
 from staranise.llm.substring_dedup import dedup_substrings
 from tests.llm.corpus import TEXTS, assert_clashing_columns_survive, prose, table, with_clashing_columns
 
@@ -98,7 +98,7 @@ def test_no_documents(spark):
 def test_of_the_samples_exact_copies_only_the_first_keeps_its_text(spark, sample_dir):
     result = {row.doc_id: row for row in repeated_passages(spark, sample_dir).collect()}
     seen, copies = set(), 0
-    for doc_id, text in sorted(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect()):
+    for doc_id, text in sorted(read_documents(spark, sample_dir).select("doc_id", "text").collect()):
         assert len(text.encode()) - result[doc_id].removed_bytes == len(result[doc_id].deduped_text.encode())
         if text in seen and len(text.split()) >= 50:
             assert not result[doc_id].deduped_text.strip()

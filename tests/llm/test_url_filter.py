@@ -20,7 +20,8 @@ def day(number: int) -> date:
 def replayed_verdict(entries: list[tuple], host: str, path: str, fetched_on: date) -> str:
     """Replay the lists up to the day, and try every entry that then holds."""
     holding = {}
-    for name, pattern, action, listed_on in sorted(entries, key=lambda e: (e[3], ["remove", "allow", "block"].index(e[2]))):
+    in_time = sorted(entries, key=lambda entry: (entry[3], ["remove", "allow", "block"].index(entry[2])))
+    for name, pattern, action, listed_on in in_time:
         if listed_on <= fetched_on:
             holding[name, pattern] = action
     matches = []
@@ -102,7 +103,8 @@ def test_random_histories_equal_a_replay(spark):
         for action in ["block", "allow", "remove", "remove"] * 40
     ]
     visits = [(rng.choice(hosts), rng.choice(paths), datetime(2024, 1, rng.randint(1, 22), 13)) for _ in range(900)]
-    captures = table(spark, CAPTURES, [(n, f"https://{host}{path}", time) for n, (host, path, time) in enumerate(visits)])
+    rows = [(n, f"https://{host}{path}", time) for n, (host, path, time) in enumerate(visits)]
+    captures = table(spark, CAPTURES, rows)
     expected = [replayed_verdict(entries, host, path, time.date()) for host, path, time in visits]
     assert len(set(expected)) == 3
     found = filter_captures(captures, table(spark, ENTRIES, entries)).select("n", "verdict")
