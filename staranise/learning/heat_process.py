@@ -1,45 +1,39 @@
 """Suggesting the heat process of a recipe."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staranise.learning.recipe_features import band, token, with_shares
+from staranise.operators.lookup import look_up
 from staranise.operators.snapshots import split_newest_batch
 from staranise.plans.model import open_tables
 from staranise.plans.rules import YIELD_IS_PERCENTAGE
 from staranise.storage.scratch import materialize
 
-# Rarer spellings than these are typing errors, and not worth suggesting.
-MAX_PROCESSES = 100
-MAX_CLUES = 20_000
+# Every process is taken to have been seen this often with every clue, on top of its real count.
+SMOOTHING = 0.5
 
 
 def suggest_processes(examples: DataFrame, recipes: DataFrame) -> DataFrame:
     """Add ``predicted_process`` to staged recipe rows; null if no example has a process.
 
-    A naive Bayes model, which is fitted by counting, weighs two kinds of clue: the processes that are usual
-    for the raw material at such a share of flavour, and those that give such a yield at such shares.
+    A naive Bayes model weighs two kinds of clue: the processes that are usual for the raw material at such a share
+    of flavour, and those that give such a yield at such shares. The model is a table of counts and is applied by
+    joins, so there may be any number of processes and clues. A recipe gets the likeliest of the processes that were
+    seen with any of its clues, or else the commonest of all.
     """
-    clues = _clues(examples.dropna(subset=["heat_process"])).select("heat_process", F.explode("clues").alias("clue"))
-    evidence = materialize(clues.groupBy("heat_process", "clue").agg(F.count("*").alias("rows")), "process_clues")
-    commonest = evidence.groupBy("heat_process").agg(F.sum("rows").alias("rows"))
-    names = [name for name, _ in commonest.orderBy(F.desc("rows"), "heat_process").take(MAX_PROCESSES)]
-    if not names:
+    labelled = _clues(examples.dropna(subset=["heat_process"]))
+    clues = labelled.selectExpr("heat_process AS process", "explode(clues) AS clue")
+    evidence = materialize(clues.groupBy("process", "clue").agg(F.count("*").alias("rows")), "process_clues")
+    processes = materialize(evidence.groupBy("process").agg(F.sum("rows").alias("total")), "processes")
+    commonest = processes.orderBy(F.desc("total"), "process").first()
+    if commonest is None:
         return recipes.withColumn("predicted_process", F.lit(None).cast("string"))
 
-    processes = F.lit(names)
-    label = F.array_position(processes, F.col("heat_process")) - 1.0
-    training = evidence.select(F.array("clue").alias("clues"), label.alias("label"), "rows").where("label >= 0")
-    stages = [
-        CountVectorizer(inputCol="clues", outputCol="features", vocabSize=MAX_CLUES),
-        NaiveBayes(smoothing=0.5, weightCol="rows"),
-    ]
-    model = Pipeline(stages=stages).fit(training)
-    predicted = F.get(processes, F.col("prediction").cast("int"))
-    return model.transform(_clues(recipes)).select(*recipes.columns, predicted.alias("predicted_process"))
+    cases = _clues(recipes)
+    likeliest = materialize(_likeliest(cases.select("clues").distinct(), evidence, processes), "likeliest_processes")
+    predicted = F.coalesce("process", F.lit(commonest.process)).alias("predicted_process")
+    return look_up(cases, likeliest, "clues").select(*recipes.columns, predicted)
 
 
 def heat_process_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +49,21 @@ def heat_process_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _likeliest(cases: DataFrame, evidence: DataFrame, processes: DataFrame) -> DataFrame:
+    """The best ``process`` for each array of ``clues``. A clue that no example had says nothing."""
+    single_clues = materialize(cases.select("clues", F.posexplode("clues").alias("place", "clue")), "cases")
+    candidates = (
+        look_up(single_clues, evidence, "clue", "inner")
+        .groupBy("clues", "process")
+        .agg(F.sum(F.log1p(F.col("rows") / SMOOTHING)).alias("support"), F.expr("bit_or(shiftleft(1, place)) AS seen"))
+        .withColumn("known_clues", F.bit_count(F.bit_or("seen").over(Window.partitionBy("clues"))))
+    )
+    unseen_chance = SMOOTHING / (F.col("total") + SMOOTHING * evidence.select("clue").distinct().count())
+    score = F.round(F.log("total") + F.col("known_clues") * F.log(unseen_chance) + F.col("support"), 9)
+    scored = look_up(materialize(candidates, "candidates"), processes, "process")
+    return scored.groupBy("clues").agg(F.min_by("process", F.struct(-score, "process")).alias("process"))
+
+
 def _clues(recipes: DataFrame) -> DataFrame:
     flavour, ingredient = band("flavour_share", 0.04), band("ingredient_share", 0.1)
     outcome = band(F.when(YIELD_IS_PERCENTAGE.kept(), F.col("yield_percentage")), 3)

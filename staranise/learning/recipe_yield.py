@@ -1,73 +1,89 @@
-"""Predicting the yield of a recipe before it is cooked."""
+"""Predicting the yield of a recipe before it is cooked.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+The yield is the sum of an intercept, a slope for each share, an effect of the process and an effect of the raw
+material. The model is a table of ``kind``, ``term`` and ``weight``, so any number of each gets an effect of its own.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staranise.learning.recipe_features import SHARES, band, process_name, token, with_shares
+from staranise.learning.recipe_features import SHARES, process_name, token, with_shares
+from staranise.operators.frames import constant_rows, stack
+from staranise.operators.lookup import look_up, look_up_all
 from staranise.operators.snapshots import split_newest_batch
 from staranise.plans.model import open_tables
 from staranise.plans.rules import YIELD_IS_PERCENTAGE
 from staranise.storage.scratch import materialize
+from staranise.storage.table import Table
 from staranise.storage.warehouse import Warehouse
 
-# The commonest processes and raw materials get an effect of their own, and all others the average one.
-MAX_EFFECTS = 1024
-# Recipes are similar if process and raw material are the same, and their shares agree to this much.
-SHARE_BAND = 0.1
+FACTORS = ("process", "material")
+INTERCEPT, SLOPE = "intercept", "slope"
+
+# The ridge penalty weighs as much as one row, so it only tames rare categories.
+PENALTY = 1.0
+
+
+def train_yield_model(recipes: DataFrame, sweeps: int = 4) -> DataFrame:
+    """Fit the model to the rows with a valid yield; it is empty if there are none.
+
+    One pass reduces the rows to sums per process and raw material. The slopes come from the differences within
+    those cells, where both effects cancel. The effects are then fitted to each other in turn, ``sweeps`` times.
+    """
+    spark, measures = recipes.sparkSession, (*SHARES, "yield_percentage")
+    scatter = {f"{x}_by_{y}": F.covar_pop(x, y) * F.count("*") for x in SHARES for y in measures}
+    cells = _features(recipes.where(YIELD_IS_PERCENTAGE.kept())).groupBy(*FACTORS).agg(
+        F.count("*").alias("rows"),
+        *[F.sum(name).alias(name) for name in measures],
+        *[value.alias(name) for name, value in scatter.items()],
+    )
+    cells = materialize(cells, "yield_cells")
+    totals = cells.agg(*[F.sum(name).alias(name) for name in ("rows", *measures, *scatter)]).first()
+    schema = "kind string, term string, weight double"
+    if not totals.rows:
+        return constant_rows(spark, [], schema)
+
+    moments = np.reshape([totals[name] for name in scatter], (len(SHARES), -1))
+    solution = np.linalg.solve(moments[:, :-1] + PENALTY * np.eye(len(SHARES)), moments[:, -1])
+    slopes = dict(zip(SHARES, solution.tolist()))
+    intercept = (totals.yield_percentage - sum(slopes[share] * totals[share] for share in SHARES)) / totals.rows
+    unexplained = F.col("yield_percentage") - intercept * F.col("rows") - _sloped(slopes)
+    effects = _backfit(cells.select(*FACTORS, "rows", unexplained.alias("unexplained")), sweeps)
+
+    terms = [{"kind": SLOPE, "term": share, "weight": slope} for share, slope in slopes.items()]
+    terms.append({"kind": INTERCEPT, "term": INTERCEPT, "weight": intercept})
+    return stack([constant_rows(spark, terms, schema), *effects])
 
 
-def train_yield_model(recipes: DataFrame) -> PipelineModel | None:
-    """Fit a ridge regression on the rows with a valid yield; None if there are none.
+def predict_yield(model: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Add ``predicted_yield``, from 0 to 100, to staged recipe rows; null if the model is empty.
 
-    The yield is the sum of an effect of the process, an effect of the raw material and a slope for each
-    share. One pass reduces the rows to the means of similar recipes, which stand in for them with their weight.
+    A process or raw material that the model has not seen has no effect.
     """
-    bands = [band(share, SHARE_BAND).alias(f"{share}_band") for share in SHARES]
-    similar = with_shares(recipes.where(YIELD_IS_PERCENTAGE.kept())).groupBy("heat_process", "raw_material_id", *bands)
-    means = [F.avg(name).alias(name) for name in (*SHARES, "yield_percentage")]
-    examples = materialize(_features(similar.agg(*means, F.count("*").alias("rows"))), "yield_examples")
-    row_count = examples.agg(F.sum("rows")).first()[0]
-    if not row_count:
-        return None
-    stages = [
-        CountVectorizer(inputCol="categories", outputCol="effects", vocabSize=MAX_EFFECTS, binary=True),
-        VectorAssembler(inputCols=["effects", *SHARES], outputCol="features"),
-        # The penalty weighs as much as a fraction of one row, so it only tames rare categories.
-        LinearRegression(
-            labelCol="yield_percentage",
-            weightCol="rows",
-            solver="normal",
-            standardization=False,
-            regParam=1 / row_count,
-        ),
-    ]
-    return Pipeline(stages=stages).fit(examples)
-
-
-def predict_yield(model: PipelineModel | None, recipes: DataFrame) -> DataFrame:
-    """Add ``predicted_yield``, from 0 to 100, to staged recipe rows; null without a model."""
-    if model is None:
+    weights = dict(model.where(F.col("kind").isin(INTERCEPT, SLOPE)).select("term", "weight").collect())
+    if not weights:
         return recipes.withColumn("predicted_yield", F.lit(None).cast("double"))
-    percentage = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(100.0))
-    predicted = model.transform(_features(with_shares(recipes)))
-    return predicted.select(*recipes.columns, percentage.alias("predicted_yield"))
+    effects = {
+        factor: model.where(F.col("kind") == factor).select("term", "weight").toDF(factor, f"{factor}_effect")
+        for factor in FACTORS
+    }
+    predicted = weights[INTERCEPT] + _sloped(weights) + sum(F.zeroifnull(f"{factor}_effect") for factor in FACTORS)
+    percentage = F.least(F.greatest(predicted, F.lit(0.0)), F.lit(100.0))
+    return look_up_all(_features(recipes), effects).select(*recipes.columns, percentage.alias("predicted_yield"))
 
 
-def yield_model_path(warehouse: Warehouse) -> str:
-    """Where the latest model is kept; ``PipelineModel.load`` reads it for later batches."""
-    return f"{warehouse.side_folder('models')}/recipe_yield"
+def yield_model_table(warehouse: Warehouse) -> Table:
+    """Where the latest model is kept for later batches."""
+    return warehouse.table("models", "recipe_yield")
 
 
 def recipe_yield_model(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
     """Learn yields from the earlier batches, save the model, and predict those of the newest batch."""
     earlier, newest = split_newest_batch(open_tables(spark, data_dir)("stg_recipes"))
-    model = train_yield_model(earlier)
-    if model is not None:
-        model.write().overwrite().save(yield_model_path(into or Warehouse.fresh(spark, "yield_model")))
-    return predict_yield(model, newest).select(
+    model = yield_model_table(into or Warehouse.fresh(spark, "yield_model"))
+    model.replace(train_yield_model(earlier))
+    return predict_yield(model.read(), newest).select(
         "recipe_id",
         "raw_material_id",
         "flavour_id",
@@ -78,10 +94,22 @@ def recipe_yield_model(spark: SparkSession, data_dir: str, into: Warehouse | Non
     )
 
 
+def _backfit(cells: DataFrame, sweeps: int) -> list[DataFrame]:
+    """Each factor's effects: the mean of what the other factor's latest effects leave ``unexplained``."""
+    effects: dict[str, DataFrame] = {}
+    for factor, other in [FACTORS, FACTORS[::-1]] * sweeps:
+        rows, left = cells, F.col("unexplained")
+        if other in effects:
+            rows, left = look_up(cells, effects[other], other), left - F.col("rows") * F.col("weight")
+        means = rows.groupBy(factor).agg((F.sum(left) / (F.sum("rows") + PENALTY)).alias("weight"))
+        effects[factor] = materialize(means, "yield_effects")
+    return [own.toDF("term", "weight").withColumn("kind", F.lit(factor)) for factor, own in effects.items()]
+
+
+def _sloped(slopes: dict[str, float]) -> Column:
+    return sum(slopes[share] * F.col(share) for share in SHARES)
+
+
 def _features(recipes: DataFrame) -> DataFrame:
-    categories = F.array(
-        token("process", process_name()),
-        token("material", "raw_material_id"),
-        token("has_shares", F.isnotnull(SHARES[0])),
-    )
-    return recipes.withColumn("categories", categories).fillna(0.0, list(SHARES))
+    factors = {"process": token("process", process_name()), "material": token("material", "raw_material_id")}
+    return with_shares(recipes).withColumns(factors).fillna(0.0, list(SHARES))

@@ -5,18 +5,17 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from staranise.learning.forecast import flavour_demand_forecast, forecast_demand
 from staranise.learning.heat_process import heat_process_imputation, suggest_processes
-from staranise.learning.recipe_yield import predict_yield, recipe_yield_model, yield_model_path
+from staranise.learning.recipe_yield import predict_yield, recipe_yield_model, yield_model_table
 from staranise.learning.recommendations import flavour_recommendations
 from staranise.learning.segments import MEASURES, assign_segments, customer_segments
 from staranise.operators.snapshots import split_newest_batch
 from staranise.plans.model import open_tables
 from staranise.reports.measures import purchases
-from tests.support import assert_same_rows, fetch, frame, rows_of
+from tests.support import assert_same_rows, fetch, frame, rows_of, write_exports
 
 EARLIER_RECIPES = "FROM stg_recipes WHERE batch_number < (SELECT max(batch_number) FROM recipes)"
 
@@ -59,11 +58,22 @@ def test_the_saved_yield_model_predicts_the_same_percentages_without_seeing_a_yi
     assert all(0 <= percentage <= 100 for _, percentage in predicted)
 
     _, newest = split_newest_batch(open_tables(spark, awkward_dir)("stg_recipes"))
-    again = predict_yield(PipelineModel.load(yield_model_path(warehouse)), newest.drop("yield_percentage"))
+    again = predict_yield(yield_model_table(warehouse).read(), newest.drop("yield_percentage"))
     assert rows_of(again.select("recipe_id", "predicted_yield")) == predicted
     assert len(predicted) == newest.count()
 
 
+def test_150_processes_and_2000_raw_materials_are_all_learnt(spark, tmp_path):
+    recipes = [
+        (f"R{n}", n, 0.5, 1, 0.3, 1, 0.2, f"process {n % 150}", 10.0 + n * 37 % 80, None, batch)
+        for n in range(2000)
+        for batch in [1] * 20 + [2]
+    ]
+    exports = write_exports(tmp_path, recipes=recipes)
+    assert heat_process_imputation(spark, exports).where("predicted_process = heat_process").count() == 2000
+    assert recipe_yield_model(spark, exports).where("abs(predicted_yield - yield_percentage) < 2.5").count() == 2000
+
+
 def test_suggested_processes_beat_the_commonest_one_by_a_fifth(spark, realistic_dir):
     [(commonest,)] = fetch(realistic_dir, f"SELECT mode(heat_process) {EARLIER_RECIPES}")
     known = heat_process_imputation(spark, realistic_dir).where("NOT is_imputed").collect()
