@@ -5,16 +5,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staranise.incremental.progress import pending_batches
+from staranise.incremental.histories import update_history
 from staranise.ingest.loading import take_delivery
 from staranise.ingest.records import ORIGIN
+from staranise.operators.buckets import PARTITION, Buckets
 from staranise.operators.frames import stack
-from staranise.operators.merge import PARTITION, key_bucket, merge_history, read_merged, upsert_latest, with_actions
+from staranise.operators.merge import read_merged, upsert_latest, with_actions
 from staranise.operators.snapshots import BATCH, EXPORT_ORDER
 from staranise.parallel import run_together
 from staranise.plans.model import open_tables
 from staranise.plans.rules import CUSTOMER_ATTRIBUTES, CUSTOMER_HISTORY
 from staranise.plans.staging import stage_customers
+from staranise.sources.lines import read_landing_lines
 from staranise.sources.registry import CUSTOMERS
 from staranise.storage.scratch import materialize
 from staranise.storage.table import Table
@@ -36,7 +38,7 @@ def add_placeholders(dimension: Table, sales: DataFrame) -> None:
     """
     stored = dimension.read()
     missing = sales.select("customer_id").dropna().distinct().join(stored, "customer_id", "left_anti")
-    placement = key_bucket(dimension, missing, "customer_id")
+    placement = Buckets(dimension, "customer_id").placement()
     members = missing.withColumns({**dict.fromkeys(CUSTOMER_ATTRIBUTES, F.lit(PLACEHOLDER)), PARTITION: placement})
     dimension.append(stack([stored.limit(0), members]).hint("rebalance", PARTITION))
 
@@ -56,7 +58,7 @@ def landed_customers_upsert(
         if not dimension.exists():
             upsert_customers(dimension, open_tables(spark, data_dir)("stg_customers"))
 
-    parse = partial(take_delivery, warehouse, delivery_dir or data_dir, CUSTOMERS)
+    parse = partial(take_delivery, warehouse, read_landing_lines(spark, delivery_dir or data_dir), CUSTOMERS)
     delivered, _ = run_together(spark, [parse, first_load])
     actions = upsert_customers(dimension, stage_customers(delivered.drop(*ORIGIN)))
     return with_actions(dimension, actions, untouched="unchanged")
@@ -83,9 +85,7 @@ def inferred_customer_members(spark: SparkSession, data_dir: str, into: Warehous
 def customer_history(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
     """Keep a type-2 history of the customers' names and places, which the dimension itself overwrites."""
     table = (into or Warehouse.fresh(spark, "customer_history")).table("incremental", "customer_history")
-    merge = partial(merge_history, table, spec=CUSTOMER_HISTORY)
-    with pending_batches(table, open_tables(spark, data_dir)("stg_customers"), first_load=merge) as snapshots:
-        merge(snapshots)
+    update_history(table, open_tables(spark, data_dir)("stg_customers"), CUSTOMER_HISTORY)
     return read_merged(table)
 
 

@@ -1,12 +1,10 @@
 """The type-2 flavour history over any number of snapshots."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from staranise.incremental.progress import pending_batches
+from staranise.incremental.histories import update_history
 from staranise.operators.history import full_history
-from staranise.operators.merge import merge_history, with_actions
+from staranise.operators.merge import with_actions
 from staranise.plans.model import open_tables
 from staranise.plans.rules import FLAVOUR_HISTORY
 from staranise.storage.warehouse import Warehouse
@@ -23,9 +21,8 @@ def flavour_scd2_merge(spark: SparkSession, data_dir: str, into: Warehouse | Non
     """Apply the newest snapshot to the stored history, and tell what happened to each version.
 
     The first run stores the history of the earlier snapshots beforehand. The outcome equals a rebuild, but a
-    merge needs only the stored history and the snapshots that came since.
+    merge needs only the stored history and the snapshots from the first new, late or grown batch on.
     """
     table = (into or Warehouse.fresh(spark, "flavour_merge")).table("incremental", "flavour_history")
-    merge = partial(merge_history, table, spec=FLAVOUR_HISTORY)
-    with pending_batches(table, open_tables(spark, data_dir)("stg_flavours"), first_load=merge) as snapshots:
-        return with_actions(table, merge(snapshots), untouched="kept")
+    actions = update_history(table, open_tables(spark, data_dir)("stg_flavours"), FLAVOUR_HISTORY)
+    return with_actions(table, actions, untouched="kept")

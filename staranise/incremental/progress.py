@@ -1,36 +1,81 @@
-"""Remembering which export batches a stored table has taken in."""
+"""Remembering which export batches a stored table has taken in, and how large each was."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import json
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staranise.operators.snapshots import BATCH, highest_batch
+from staranise.operators.snapshots import BATCH
 from staranise.storage import files
 from staranise.storage.table import Table
 
 
-@contextmanager
-def pending_batches(table: Table, rows: DataFrame, first_load: Callable[[DataFrame], object]) -> Iterator[DataFrame]:
-    """Yield the rows that the table has yet to take in, and record them as taken if the block succeeds.
+class IncompleteSourceError(ValueError):
+    """The source lacks rows that the table was made from, so an update would lose them."""
 
-    These are the batches since the last successful run, so a skipped or failed run is made up for. The highest
-    batch is always among them, as its export may have grown. The record is kept in the table's own folder and
-    therefore ends when the table is replaced.
 
-    Args:
-        table: The table that the block writes.
-        rows: The rows of all batches.
-        first_load: Stores the batches below the highest, if the table has no record yet.
+class Taken(NamedTuple):
+    """What is known of a batch that was taken in: its rows and, if a job notes them, the partitions they went to."""
+
+    rows: int
+    partitions: Sequence[int | None] = ()
+
+
+class Progress:
+    """A source's batches, set against those that a table has taken in.
+
+    The record lies among the table's own files and so ends when the table is replaced. A table without one is
+    never taken to be empty; all batches are then pending.
+
+    Attributes:
+        offered: The number of rows in each batch of the source.
+        taken: The record.
+        highest: The source's newest batch; None if it has no rows.
+
+    Raises:
+        IncompleteSourceError: If a batch of the source has fewer rows than it had before.
     """
-    record = f"{table.path}/_batches"
-    taken = [int(name) for name in files.list_names(table.spark, record)]
-    batch, highest = F.col(BATCH), highest_batch(rows)
-    if taken:
-        yield rows.where((batch > max(taken)) | (batch == highest))
-    else:
-        first_load(rows.where(batch < highest))
-        yield rows.where(batch == highest)
-    if highest is not None and highest not in taken:
-        files.create_text(table.spark, f"{record}/{highest}", "")
+
+    def __init__(self, table: Table, source: DataFrame) -> None:
+        self._table, self._source = table, source
+        self.offered: dict[int, int] = dict(source.dropna(subset=[BATCH]).groupBy(BATCH).count().collect())
+        self.highest = max(self.offered, default=None)
+        self.taken: dict[int, Taken] = {}
+        if table.exists() and (entries := files.list_names(table.spark, self._folder)):
+            latest = json.loads(files.read_text(table.spark, f"{self._folder}/{entries[-1]}"))
+            self.taken = {int(batch): Taken(*entry) for batch, entry in latest.items()}
+        self.require(batch for batch in self.taken if batch in self.offered)
+
+    @property
+    def earlier(self) -> list[int]:
+        """The source's batches below the highest."""
+        return sorted(self.offered)[:-1]
+
+    @property
+    def pending(self) -> list[int]:
+        """The batches that are new or have grown, however late they come, and always the highest."""
+        settled = {batch for batch, taken in self.taken.items() if taken.rows == self.offered.get(batch)}
+        return sorted(batch for batch in self.offered if batch not in settled or batch == self.highest)
+
+    def rows(self, batches: Collection[int]) -> DataFrame:
+        """The source's rows in these batches."""
+        return self._source.where(F.col(BATCH).isin(list(batches)))
+
+    def require(self, batches: Iterable[int]) -> None:
+        """Make sure that the source still has all rows of these taken batches."""
+        if short := sorted(batch for batch in batches if self.offered.get(batch, 0) < self.taken[batch].rows):
+            raise IncompleteSourceError(
+                f"updating {self._table.name} would lose stored rows: the source lacks all or part of batches {short}"
+            )
+
+    def record(self, batches: Iterable[int], partitions: Mapping[int, Sequence[int | None]] | None = None) -> None:
+        """Note that the table now holds these batches as they are offered."""
+        self.taken |= {batch: Taken(self.offered[batch], partitions[batch] if partitions else ()) for batch in batches}
+        number = len(files.list_names(self._table.spark, self._folder))
+        files.create_text(self._table.spark, f"{self._folder}/{number:08d}.json", json.dumps(self.taken))
+
+    @property
+    def _folder(self) -> str:
+        return f"{self._table.path}/_batches"

@@ -1,13 +1,16 @@
-"""Adding a batch of sales to stored tables."""
+"""Adding batches of sales to stored tables."""
 
+from collections import Counter, defaultdict
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staranise.functions.logic import any_of
+from staranise.functions.dates import quarter_index, quarter_label
+from staranise.functions.logic import is_true
 from staranise.functions.numbers import sum_or_zero, to_cents, to_dollars
-from staranise.incremental.progress import pending_batches
+from staranise.incremental.progress import IncompleteSourceError, Progress
 from staranise.operators.frames import stack
 from staranise.operators.merge import upsert_latest, with_actions
 from staranise.operators.snapshots import BATCH, EXPORT_ORDER
@@ -18,6 +21,9 @@ from staranise.storage.scratch import materialize
 from staranise.storage.table import Table
 from staranise.storage.warehouse import Warehouse
 
+# Quarters as ``quarter_index`` numbers them; None is that of the sales without a date.
+Quarters = Collection[int | None]
+
 
 def merge_sales(table: Table, staged: DataFrame) -> DataFrame:
     """Merge staged sales by transaction id, so that corrections replace and re-sent rows count once.
@@ -30,7 +36,7 @@ def merge_sales(table: Table, staged: DataFrame) -> DataFrame:
 
 
 def sales_fact_merge(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
-    """Merge the newest batch into the stored sales, and tell what happened to each row.
+    """Merge the newest batch, and any late or grown one, into the stored sales, and tell what happened to each row.
 
     The first run stores the earlier batches beforehand. Rows without a transaction id cannot be matched, and
     are kept in a quarantine by batch.
@@ -38,66 +44,96 @@ def sales_fact_merge(spark: SparkSession, data_dir: str, into: Warehouse | None
     warehouse = into or Warehouse.fresh(spark, "sales_merge")
     table = warehouse.table("incremental", "sales_transactions")
     quarantine = warehouse.table("quarantine", "sales_without_id")
+    progress = Progress(table, open_tables(spark, data_dir)("stg_sales_transactions"))
 
-    def merge(staged: DataFrame) -> DataFrame:
+    def merge(batches: list[int]) -> DataFrame:
+        staged = progress.rows(batches)
         without_id = staged.where("transaction_id IS NULL").hint("rebalance", BATCH)
         set_aside = partial(quarantine.replace_partitions, without_id, [BATCH])
-        return run_together(spark, [partial(merge_sales, table, staged), set_aside])[0]
-
-    with pending_batches(table, open_tables(spark, data_dir)("stg_sales_transactions"), first_load=merge) as staged:
-        return with_actions(table, merge(staged), untouched="kept")
-
-
-def refresh_quarters(fact: Table, staged: DataFrame, new_rows: DataFrame) -> None:
-    """Rewrite the quarters of the stored fact in which the new rows are dated, however late they come.
-
-    The quarters are rebuilt from ``staged``, which must hold the old rows and the new; repeating a refresh
-    therefore doubles nothing. They are selected as date ranges, which lets the scan skip files of other dates.
-
-    Raises:
-        ValueError: If a quarter would shrink, as it does when ``staged`` lacks the earlier batches.
-    """
-    day = F.col("transaction_date")
-    starts = [start for (start,) in new_rows.select(F.unix_date(F.trunc(day, "quarter"))).distinct().collect()]
-
-    def in_quarter(start: int | None) -> Column:
-        if start is None:
-            return day.isNull()
-        first_day = F.date_from_unix_date(F.lit(start))
-        return (day >= first_day) & (day < F.add_months(first_day, 3))
+        actions, _ = run_together(spark, [partial(merge_sales, table, staged), set_aside])
+        progress.record(batches)
+        return actions
 
-    rebuilt = sales_fact(staged.where(any_of(map(in_quarter, starts))))
-    new, old = (rows.groupBy(SALES_PARTITION).count() for rows in (rebuilt, fact.read()))
-    shrinks = new[SALES_PARTITION].eqNullSafe(old[SALES_PARTITION]) & (new["count"] < old["count"])
-    if not new.join(old, shrinks, "left_semi").isEmpty():
-        raise ValueError(f"refreshing {fact.name} from these sales would lose stored rows")
-    fact.replace_partitions(rebuilt.hint("rebalance", SALES_PARTITION), [SALES_PARTITION])
+    if not table.exists():
+        merge(progress.earlier)
+    return with_actions(table, merge(progress.pending), untouched="kept")
 
 
 def sales_quarter_refresh(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
-    """Add the newest batch to the stored sales fact, and report on each quarter.
+    """Add the newest batch, and any late or grown one, to the stored sales fact, and report on each quarter.
 
     The first run stores the fact of the earlier batches beforehand.
     """
     fact = model_table(into or Warehouse.fresh(spark, "quarter_refresh"), "fct_sales_transactions")
-    staged = open_tables(spark, data_dir)("stg_sales_transactions")
-
-    def first_load(earlier: DataFrame) -> None:
-        fact.replace(sales_fact(earlier).hint("rebalance", SALES_PARTITION), [SALES_PARTITION])
-
-    with pending_batches(fact, staged, first_load) as new_rows:
-        before = materialize(fact.read().groupBy(SALES_PARTITION).count(), "rows_before")
-        refresh_quarters(fact, staged, new_rows)
-
+    progress = Progress(fact, open_tables(spark, data_dir)("stg_sales_transactions"))
+    if not fact.exists():
+        earlier = progress.rows(progress.earlier)
+        fact.replace(sales_fact(earlier), [SALES_PARTITION])
+        progress.record(progress.earlier, {batch: list(sizes) for batch, sizes in _quarter_sizes(earlier).items()})
+
+    before = materialize(fact.read().groupBy(SALES_PARTITION).count(), "rows_before")
+    rewritten = refresh_quarters(fact, progress)
     after = fact.read().select(SALES_PARTITION, "amount_dollars", F.lit(True).alias("stored"))
-    added = sales_fact(new_rows).select(SALES_PARTITION, F.lit(True).alias("added"))
     return (
-        stack([before, after, added])
+        stack([before, after])
         .groupBy(SALES_PARTITION)
         .agg(
             sum_or_zero("count").alias("rows_before"),
             F.count("stored").alias("rows_after"),
             to_dollars(sum_or_zero(to_cents("amount_dollars"))).alias("revenue"),
-            (F.count("added") > 0).alias("rewritten"),
         )
+        .withColumn("rewritten", is_true(_in_quarters(rewritten)))
     )
+
+
+def refresh_quarters(fact: Table, progress: Progress) -> Quarters:
+    """Rewrite the quarters in which the pending batches have sales, and return them.
+
+    They are rebuilt from just those batches of the source that have sales in them, so repeating a refresh
+    doubles nothing.
+
+    Raises:
+        IncompleteSourceError: If the source lacks stored sales of these quarters. Nothing is written.
+    """
+    pending = progress.pending
+    sizes = _quarter_sizes(progress.rows(pending))
+    touched = set().union(*sizes.values()) if progress.taken else _outdated_quarters(fact, progress, sizes)
+
+    quarters = {batch: taken.partitions for batch, taken in progress.taken.items()}
+    quarters |= {batch: list(own) for batch, own in sizes.items()}
+    needed = [batch for batch, own in quarters.items() if touched.intersection(own)]
+    progress.require(batch for batch in needed if batch in progress.taken)
+    fact.replace_partitions(sales_fact(progress.rows(needed)).where(_in_quarters(touched)), [SALES_PARTITION])
+    progress.record(pending, quarters)
+    return touched
+
+
+def _outdated_quarters(fact: Table, progress: Progress, sizes: dict[int, Counter]) -> set[int | None]:
+    """What to rewrite of a fact that a build wrote, and of which no batches are on record.
+
+    These are the quarters of the newest batch and those whose size differs from the source's. This one time, their
+    stored rows are compared with the source's.
+    """
+    offered = sum(sizes.values(), Counter())
+    stored = dict(fact.read().groupBy(quarter_index("transaction_date")).count().collect())
+    outdated = {quarter for quarter, rows in offered.items() if rows != stored.get(quarter)}
+    outdated.update(sizes.get(progress.highest, ()))
+
+    sides = (fact.read(), sales_fact(progress.rows(progress.offered)))
+    old, new = (rows.where(_in_quarters(outdated)).select(F.xxhash64("*")) for rows in sides)
+    if stored.keys() - offered.keys() or not old.exceptAll(new).isEmpty():
+        raise IncompleteSourceError(f"refreshing {fact.name} from these sales would lose stored rows")
+    return outdated
+
+
+def _quarter_sizes(staged: DataFrame) -> dict[int, Counter]:
+    """For each batch, its number of sales in each quarter."""
+    sizes = defaultdict(Counter)
+    for batch, quarter, rows in staged.groupBy(BATCH, quarter_index("transaction_date")).count().collect():
+        sizes[batch][quarter] = rows
+    return sizes
+
+
+def _in_quarters(quarters: Quarters) -> Column:
+    dated = F.col(SALES_PARTITION).isin([quarter_label(F.lit(index)) for index in quarters if index is not None])
+    return dated | F.isnull(SALES_PARTITION) if None in quarters else dated

@@ -12,15 +12,7 @@ from staranise.sources.registry import SOURCES
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every delivered file's header with its source's declared columns before anything is loaded."""
-    delivered_files = (
-        read_landing_lines(spark, data_dir)
-        .groupBy("file_name")
-        .agg(
-            F.max(F.when(F.expr(IS_HEADER), F.col("line"))).alias("header"),
-            F.count_if(F.expr(IS_RECORD)).alias("record_count"),
-        )
-    )
-    return inspect_headers(delivered_files).select(
+    return inspect_headers(file_headers(read_landing_lines(spark, data_dir))).select(
         "file_name",
         "source",
         "missing_columns",
@@ -32,15 +24,24 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Each ``file_name`` with its ``header``, null if it has none, and its ``record_count``."""
+    return lines.groupBy("file_name").agg(
+        F.max(F.when(F.expr(IS_HEADER), F.col("line"))).alias("header"),
+        F.count_if(F.expr(IS_RECORD)).alias("record_count"),
+    )
+
+
 def inspect_headers(headers: DataFrame) -> DataFrame:
     """Set each file's ``header`` line, which may be null, against the declared columns of its source.
 
     Names are compared exactly. Files in folders that belong to no source are left out.
 
     Returns:
-        The input's columns, ``source`` and its ``declared`` names; the sorted lists ``missing_columns``,
-        ``extra_columns`` and ``repeated_columns``; ``reordered``; ``loadable``, true if nothing is missing or
-        repeated; ``field_count``; and ``positions``, the place from 1 of each declared column, 0 if it is missing.
+        The input's columns, the header's ``names``, ``source`` and its ``declared`` names; the sorted lists
+        ``missing_columns``, ``extra_columns`` and ``repeated_columns``; ``reordered``; ``loadable``, true if nothing
+        is missing or repeated; ``field_count``; and ``positions``, the place from 1 of each declared column, 0 if it
+        is missing.
     """
     declarations = constant_rows(
         headers.sparkSession,
@@ -65,4 +66,4 @@ def inspect_headers(headers: DataFrame) -> DataFrame:
         }
     )
     loadable = F.size("missing_columns") + F.size("repeated_columns") == 0
-    return compared.withColumn("loadable", loadable).drop("names")
+    return compared.withColumn("loadable", loadable)

@@ -1,6 +1,5 @@
 """Jobs that load a delivery and quarantine what cannot be loaded."""
 
-import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -8,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staranise.functions.numbers import sum_or_zero
+from staranise.ingest.deliveries import read_delivered, store_by_file
 from staranise.ingest.records import ORIGIN, accepted, parse_records, rejected
 from staranise.operators.frames import constant_rows, stack
 from staranise.parallel import run_together
 from staranise.plans.audit import count_cells
-from staranise.plans.journal import FINISHED, STARTED, Journal
-from staranise.plans.model import RAW, STAGING, model_table
+from staranise.plans.build import write_tables
+from staranise.plans.model import STAGING, model_table
 from staranise.plans.staging import stage_sales
 from staranise.sources.lines import read_landing_lines, source_folder
 from staranise.sources.registry import SALES, SOURCES, Source
@@ -21,11 +21,9 @@ from staranise.storage.scratch import materialize
 from staranise.storage.table import Table
 from staranise.storage.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 def rejections_table(warehouse: Warehouse, subject: str = "lines") -> Table:
-    """Where rejected records are kept for their sender."""
+    """Where rejected records are kept, delivery after delivery, for their sender."""
     return warehouse.table("quarantine", f"rejected_{subject}")
 
 
@@ -39,42 +37,40 @@ def raw_layer_load(spark: SparkSession, data_dir: str, into: Warehouse | None =
     lines = read_landing_lines(spark, data_dir)
     parse = partial(materialize, parse_records(lines, SOURCES.values()), "records", partition_by=["source"])
     parsed, file_counts = run_together(spark, [parse, partial(_count_files, lines)])
-    for name in SOURCES:
-        if name not in file_counts:
-            logger.warning("source %s has no files and is skipped", name)
-
-    raw_tables = {name: model_table(warehouse, name) for name in file_counts}
-    rejections, journal = rejections_table(warehouse), Journal(warehouse)
-    run = journal.next_run()
-    loads = [
-        partial(table.replace, accepted(parsed, SOURCES[name]).drop(*ORIGIN), run=run)
-        for name, table in raw_tables.items()
-    ]
-    journal.record(run, RAW, STARTED)
-    run_together(spark, [*loads, partial(rejections.replace, rejected(parsed))])
-    journal.record(run, RAW, FINISHED)
-    return _load_report(spark, file_counts, raw_tables, rejections)
+    contents = {name: accepted(parsed, SOURCES[name]).drop(*ORIGIN) for name in file_counts}
+    store_raw_layer(warehouse, contents, rejected(parsed), lines)
+    return _load_report(spark, file_counts, {name: model_table(warehouse, name) for name in contents}, rejected(parsed))
+
+
+def store_raw_layer(
+    warehouse: Warehouse, contents: Mapping[str, DataFrame], rejections: DataFrame, lines: DataFrame
+) -> None:
+    """Replace the raw tables of the sources that a delivery has, warn of the others, and keep its rejections."""
+    load = partial(write_tables, warehouse, SOURCES, contents.get)
+    run_together(warehouse.spark, [load, partial(store_by_file, rejections_table(warehouse), rejections, lines)])
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
     """Quarantine every delivered record that cannot be loaded, with its place and the reason."""
     rejections = rejections_table(into or Warehouse.fresh(spark, "rejected_lines"))
-    rejections.replace(rejected(parse_records(read_landing_lines(spark, data_dir), SOURCES.values())))
-    return rejections.read()
+    lines = read_landing_lines(spark, data_dir)
+    store_by_file(rejections, rejected(parse_records(lines, SOURCES.values())), lines)
+    return read_delivered(rejections)
 
 
 def landed_sales_staging(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
-    """Stage the delivered sales files, with every row traceable to its file and line."""
+    """Stage the delivered sales files beside the earlier ones, with every row traceable to its file and line."""
     warehouse = into or Warehouse.fresh(spark, "landed_sales")
     staged = warehouse.table(STAGING, "stg_landed_sales")
-    staged.replace(stage_sales(take_delivery(warehouse, data_dir, SALES)))
-    return staged.read()
+    lines = read_landing_lines(spark, data_dir)
+    store_by_file(staged, stage_sales(take_delivery(warehouse, lines, SALES)), lines)
+    return read_delivered(staged)
 
 
-def take_delivery(warehouse: Warehouse, data_dir: str, source: Source) -> DataFrame:
+def take_delivery(warehouse: Warehouse, lines: DataFrame, source: Source) -> DataFrame:
     """Quarantine the bad records that one source delivered, and return its good ones with file and line."""
-    parsed = materialize(parse_records(read_landing_lines(warehouse.spark, data_dir), [source]), "records")
-    rejections_table(warehouse, source.name).replace(rejected(parsed))
+    parsed = materialize(parse_records(lines, [source]), "records")
+    store_by_file(rejections_table(warehouse, source.name), rejected(parsed), lines)
     return accepted(parsed, source)
 
 
@@ -85,12 +81,12 @@ def _count_files(lines: DataFrame) -> dict[str, int]:
 
 
 def _load_report(
-    spark: SparkSession, file_counts: Mapping[str, int], raw_tables: Mapping[str, Table], rejections: Table
+    spark: SparkSession, file_counts: Mapping[str, int], raw_tables: Mapping[str, Table], rejections: DataFrame
 ) -> DataFrame:
     listing = [{"source": name, "file_count": file_counts.get(name, 0)} for name in SOURCES]
     figures = [
         constant_rows(spark, listing, "source string, file_count bigint, row_count bigint, null_cells bigint"),
-        rejections.read().select("source", "reason"),
+        rejections.select("source", "reason"),
     ]
     if raw_tables:
         loaded = count_cells({name: table.read() for name, table in raw_tables.items()})

@@ -9,12 +9,12 @@ from collections import Counter
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staranise.functions.csv_fields import parse_field, split_fields, unquote
 from staranise.functions.dates import DateFormat
-from staranise.functions.logic import first_label
+from staranise.functions.logic import any_of, first_label
 from staranise.ingest.headers import inspect_headers
 from staranise.operators.frames import constant_rows, evaluate_once
 from staranise.operators.lookup import look_up
@@ -31,15 +31,24 @@ class _Slot(NamedTuple):
     date_format: DateFormat | None
 
 
-def parse_records(lines: DataFrame, sources: Collection[Source]) -> DataFrame:
+def parse_records(
+    lines: DataFrame, sources: Collection[Source], any_columns: bool = False, need_keys: bool = False
+) -> DataFrame:
     """Type and judge every record of the sources; :func:`accepted` and :func:`rejected` split the result.
 
     Fields are found by header name, and empty fields are null.
+
+    Args:
+        lines: The delivery.
+        sources: The sources to parse.
+        any_columns: Whether a header may lack declared columns, as long as it repeats no name. The text of all
+            undeclared fields is then kept in the map ``by_name``.
+        need_keys: Whether a record that leaves a required column empty is rejected, as ``missing_value``.
     """
     slots = list(dict.fromkeys(slot for source in sources for slot in _slots_of(source)))
     records = lines.where(IS_RECORD).withColumn("source", source_folder())
     wanted = records.where(F.col("source").isin([source.name for source in sources]))
-    laid_out = look_up(wanted, _layouts(lines, sources, slots), "file_name")
+    laid_out = look_up(wanted, _layouts(lines, sources, slots, any_columns), "file_name")
 
     texts = (
         evaluate_once(laid_out, {"fields": split_fields("line")})
@@ -50,11 +59,18 @@ def parse_records(lines: DataFrame, sources: Collection[Source]) -> DataFrame:
 
     faults = [f"if({slot.name}_text IS NOT NULL AND {slot.name} IS NULL, {slot.name}_column, NULL)" for slot in slots]
     bad_column = F.expr(f"get(declared, least({', '.join(faults)}))")
+    gaps = [
+        (F.col("source") == source.name) & F.isnull(slot.name)
+        for source in sources
+        for slot, name in zip(_slots_of(source), source.columns)
+        if need_keys and name in source.required
+    ]
     reason = first_label(
         {
             "bad_header": F.isnull("field_count"),
             "field_count": F.size("fields") != F.col("field_count"),
             "bad_value": F.isnotnull(bad_column),
+            "missing_value": any_of(gaps),
         }
     )
     return typed.withColumn("reason", reason).select(
@@ -64,20 +80,21 @@ def parse_records(lines: DataFrame, sources: Collection[Source]) -> DataFrame:
         F.when(F.col("reason") == "bad_value", bad_column).alias("column_name"),
         F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
         *[slot.name for slot in slots],
+        *([F.when(F.isnull("reason"), _undeclared_fields()).alias("by_name")] if any_columns else []),
     )
 
 
-def accepted(parsed: DataFrame, source: Source) -> DataFrame:
+def accepted(parsed: DataFrame, source: Source, *more: Column) -> DataFrame:
     """A source's good records: file name, line number and the declared columns, not trimmed or deduplicated."""
-    columns = [f"{slot.name} AS `{name}`" for slot, name in zip(_slots_of(source), source.columns)]
-    return parsed.where(F.isnull("reason") & (F.col("source") == source.name)).selectExpr(*ORIGIN, *columns)
+    columns = [F.col(slot.name).alias(name) for slot, name in zip(_slots_of(source), source.columns)]
+    return parsed.where(F.isnull("reason") & (F.col("source") == source.name)).select(*ORIGIN, *columns, *more)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The bad records: file name, line number, ``source``, ``reason``, ``column_name`` and the original ``line``.
 
-    The reason is the first that applies of ``bad_header``, ``field_count`` and ``bad_value``. For the last,
-    ``column_name`` is the first declared column whose field is no value of its type.
+    The reason is the first that applies of ``bad_header``, ``field_count``, ``bad_value`` and ``missing_value``. For
+    ``bad_value``, ``column_name`` is the first declared column whose field is no value of its type.
     """
     return parsed.where("reason IS NOT NULL").select(*ORIGIN, "source", "reason", "column_name", "line")
 
@@ -93,7 +110,16 @@ def _slots_of(source: Source) -> list[_Slot]:
     return slots
 
 
-def _layouts(lines: DataFrame, sources: Collection[Source], slots: Collection[_Slot]) -> DataFrame:
+def _undeclared_fields() -> Column:
+    def text_of(name: Column) -> Column:
+        field = F.get("fields", F.array_position("names", name).cast("int") - 1)
+        return F.when(unquote(field) != "", unquote(field))
+
+    names = F.array_except("names", "declared")
+    return F.map_from_arrays(names, F.transform(names, text_of))
+
+
+def _layouts(lines: DataFrame, sources: Collection[Source], slots: Collection[_Slot], any_columns: bool) -> DataFrame:
     """Per file with a usable header: which declared column each slot holds, and in which field it stands."""
     assignments = constant_rows(
         lines.sparkSession,
@@ -103,10 +129,12 @@ def _layouts(lines: DataFrame, sources: Collection[Source], slots: Collection[_S
         ],
         ", ".join(["source string", *[f"{slot.name}_column int" for slot in slots]]),
     )
-    headers = inspect_headers(lines.where(IS_HEADER).selectExpr("file_name", "line AS header")).where("loadable")
+    is_usable = "array_distinct(names) = names" if any_columns else "loadable"
+    headers = inspect_headers(lines.where(IS_HEADER).selectExpr("file_name", "line AS header")).where(is_usable)
     layouts = look_up(headers, assignments, "source", "inner").selectExpr(
         "file_name",
         "field_count",
+        "names",
         "declared",
         *[f"{slot.name}_column" for slot in slots],
         *[f"get(positions, {slot.name}_column) - 1 AS {slot.name}_field" for slot in slots],

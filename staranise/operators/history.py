@@ -4,13 +4,14 @@ Snapshots are reduced to one row per key and batch before any window is applied,
 more rows than there are batches.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staranise.functions.keys import surrogate_key
-from staranise.functions.logic import any_of, is_true
+from staranise.functions.logic import any_of, first_label, is_true
 from staranise.operators.frames import stack
 from staranise.operators.latest import latest_rows
 from staranise.operators.lookup import look_up
@@ -102,38 +103,57 @@ def full_history(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
     return _versions(one_row_per_batch(snapshots, spec), spec).select(*spec.columns)
 
 
-def history_changes(history: DataFrame, snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
-    """What later snapshots do to a history: its new and newly closed versions, with a ``merge_action``.
+def revised_history(history: DataFrame, snapshots: DataFrame, spec: HistorySpec, since: int | None) -> DataFrame:
+    """All versions of the keys whose history changes when it is continued anew from batch ``since``.
 
-    Each current version stands in for the snapshots that led to it. Rows that are no later than the
-    current version of their key are ignored, so snapshots that were applied before change nothing.
+    The versions from earlier batches stand in for the snapshots that led to them. Those from later ones are
+    worked out again, so a late row may split, move or remove one, and snapshots seen before change nothing.
+
+    Args:
+        history: The stored versions of the snapshots' keys.
+        snapshots: All rows of that batch and the later ones.
+        spec: The shape of the history.
+        since: The first batch to apply.
+
+    Returns:
+        The history's columns and ``merge_action``: ``inserted``, ``closed``, ``corrected`` or, if untouched, null.
     """
-    current = history.where("is_current").withColumnsRenamed({SOURCE_BATCH: BATCH, "valid_from": EXPORT_DATE})
-    timeline = stack(
-        [
-            current.select(spec.key, BATCH, *spec.state).withColumn("_stored", F.lit(True)),
-            one_row_per_batch(snapshots, spec).withColumn("_stored", F.lit(False)),
-        ]
+    settled = history.where(F.col(SOURCE_BATCH) < since)
+    stand_ins = settled.withColumnsRenamed({SOURCE_BATCH: BATCH, "valid_from": EXPORT_DATE})
+    timeline = stack([stand_ins.select(spec.key, BATCH, *spec.state), one_row_per_batch(snapshots, spec)])
+
+    def side(versions: DataFrame, name: str) -> DataFrame:
+        return versions.select(spec.key, SOURCE_BATCH, F.struct(*spec.columns).alias(name))
+
+    both = stack([side(_versions(timeline, spec), "new"), side(history, "old")]).repartition(spec.key)
+    paired = both.groupBy(spec.key, SOURCE_BATCH).agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    differs = ~F.equal_null("new", "old")
+    action = first_label(
+        {"inserted": F.isnull("old"), "closed": F.expr("old.is_current AND NOT new.is_current"), "corrected": differs}
     )
-    stored = F.col("_stored")
-    stored_batch = F.max(F.when(stored, F.col(BATCH))).over(Window.partitionBy(spec.key))
-    marked = timeline.withColumn("_outdated", ~stored & is_true(F.col(BATCH) <= stored_batch))
-    changes = _versions(marked.where(~F.col("_outdated")), spec).where(~(stored & F.col("is_current")))
-    return changes.select(*spec.columns, F.when(stored, "closed").otherwise("inserted").alias("merge_action"))
+    marked = paired.withColumn("_changed", F.max(differs).over(Window.partitionBy(spec.key)))
+    return marked.where("_changed AND new IS NOT NULL").select("new.*", action.alias("merge_action"))
 
 
-def join_as_of(facts: DataFrame, history: DataFrame, spec: HistorySpec, day: str) -> DataFrame:
+def join_as_of(
+    facts: DataFrame, history: DataFrame, spec: HistorySpec, day: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Attach to each fact the version that was valid on its ``day``, or nulls if none was.
 
     Export dates can be missing or run backwards, which makes versions overlap; the one from the highest
     batch then counts. Ending each version where the earliest later one starts gives the same outcome with
     disjoint periods, so no fact is ever multiplied and none has to be deduplicated afterwards.
+
+    The facts of a hot key are split by the columns ``spread_by``. Facts with one row per key and day need none.
     """
     newest_first = Window.partitionBy(spec.key).orderBy(F.desc(SOURCE_BATCH))
     later_versions = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     periods = history.withColumn("_superseded", F.min("valid_from").over(later_versions))
     in_period = (F.col("valid_from") <= F.col(day)) & ~is_true(F.col("_superseded") <= F.col(day))
-    return look_up(facts, periods, spec.key, condition=in_period).drop("_superseded")
+    if spread_by:
+        return look_up(facts, periods, spec.key, condition=in_period, spread_by=spread_by).drop("_superseded")
+    periods = periods.withColumnRenamed(spec.key, "_key")
+    return facts.join(periods, (F.col(spec.key) == F.col("_key")) & in_period, "left").drop("_key", "_superseded")
 
 
 def _versions(batch_rows: DataFrame, spec: HistorySpec) -> DataFrame:

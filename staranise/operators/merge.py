@@ -1,7 +1,7 @@
 """Merging new rows into a stored Parquet table by rewriting only the partitions that change.
 
-A key stays in the partition in which it was first stored. Every partition is therefore consistent by
-itself, and a merge that was interrupted between two partitions is completed by running it again.
+All rows of a key are in one partition. Every partition is therefore consistent by itself, and a merge that was
+interrupted between two partitions is completed by running it again.
 """
 
 from collections.abc import Sequence
@@ -9,33 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staranise.functions.keys import hash_bucket
 from staranise.functions.logic import all_of, any_of, first_label
-from staranise.operators.frames import stack
-from staranise.operators.history import SOURCE_BATCH, HistorySpec, full_history, history_changes, one_row_per_batch
+from staranise.operators.buckets import PARTITION, Buckets, partitions_of
+from staranise.operators.history import SOURCE_BATCH, HistorySpec, full_history, one_row_per_batch, revised_history
 from staranise.operators.latest import latest_rows, precedence
-from staranise.operators.lookup import fits_broadcast
+from staranise.operators.lookup import fits_broadcast, look_up
 from staranise.storage.scratch import materialize
 from staranise.storage.table import Table
 
-PARTITION = "storage_partition"
 ACTION = "merge_action"
 
-ROWS_PER_BUCKET_SETTING = "spark.staranise.merge.rowsPerBucket"
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 10_000
-
-
-def key_bucket(table: Table, incoming: DataFrame, key: str) -> Column:
-    """Places new keys by their hash, in as many buckets as the stored and the incoming rows need.
-
-    A few changed keys thus rewrite about the same amount whatever the size of the table. The number may grow
-    from merge to merge, since stored keys do not move.
-    """
-    rows = stack([incoming.select(key), table.read().select(key)]) if table.exists() else incoming
-    rows_per_bucket = int(table.spark.conf.get(ROWS_PER_BUCKET_SETTING, str(DEFAULT_ROWS_PER_BUCKET)))
-    return hash_bucket(min(rows.count() // rows_per_bucket + 1, MAX_BUCKETS), key)
-
 
 def read_merged(table: Table) -> DataFrame:
     """The rows of a table that is kept by merging, without the partition column."""
@@ -59,70 +42,83 @@ def upsert_latest(
         incoming: Rows whose key is not null; a key may occur any number of times.
         key: The column that identifies a stored row.
         order: Which row is later, as for :func:`~staranise.operators.latest.latest_rows`.
-        placement: An integer that names the partition of a new key; by default :func:`key_bucket`.
+        placement: An integer that names the partition in which a new key stays. By default keys are kept in
+            :class:`~staranise.operators.buckets.Buckets`.
         compared: The columns whose change counts as an update; by default all.
 
     Returns:
         The keys whose row was written, with ``merge_action`` ``inserted``, ``updated`` or, where only
         columns outside ``compared`` changed, null.
     """
-    placement = key_bucket(table, incoming, key) if placement is None else placement
-    newest = latest_rows(incoming, [key], order)
+    newest, buckets = latest_rows(incoming, [key], order), Buckets(table, key)
     if not table.exists():
-        store_partitions(table, newest.withColumn(PARTITION, placement))
+        if placement is None:
+            buckets.create(newest, incoming.count())
+        else:
+            store_partitions(table, newest.withColumn(PARTITION, placement))
         return table.read().select(key, F.lit("inserted").alias(ACTION))
 
     newest = materialize(newest, "incoming", table.spark)
     rank = precedence(newest, [key], order)
-    stored = stored_rows_of(table, newest, key).select(key, PARTITION, rank.alias("_stored"))
     is_new = F.isnull("_stored")
     compared = compared or [name for name in newest.columns if name != key]
     differs = any_of(~F.equal_null(name, f"_stored.{name}") for name in compared)
-    winners = newest.join(stored, key, "left").where(is_new | (rank > F.col("_stored")))
-    changes = winners.select(
-        *newest.columns,
-        F.coalesce(PARTITION, placement).alias(PARTITION),
-        first_label({"inserted": is_new, "updated": differs}).alias(ACTION),
-    )
-    return apply_changes(table, changes, [key]).select(key, ACTION)
 
+    def merge_into(stored: DataFrame, new_partition: Column) -> DataFrame:
+        matched = newest.join(stored.select(key, PARTITION, rank.alias("_stored")), key, "left")
+        changes = matched.where(is_new | (rank > F.col("_stored"))).select(
+            *newest.columns,
+            F.coalesce(PARTITION, new_partition).alias(PARTITION),
+            first_label({"inserted": is_new, "updated": differs}).alias(ACTION),
+        )
+        return apply_changes(table, changes, [key]).select(key, ACTION)
 
-def merge_history(table: Table, snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Apply later snapshots to a stored type-2 history, which is created if absent.
+    if placement is not None:
+        return merge_into(_stored_rows_of(table, newest, key), placement)
+    touched = buckets.touched_by(newest)
+    actions = merge_into(table.read_partitions(touched).join(newest, key, "left_semi"), buckets.placement())
+    buckets.grow_if_full(touched)
+    return actions
 
-    Returns:
-        Key and source batch of the written versions, with ``merge_action`` ``inserted`` or ``closed``.
+
+def append_unseen(buckets: Buckets, incoming: DataFrame) -> None:
+    """Add, once each, the incoming rows that the table does not hold yet. It is created if absent.
+
+    The keys alone are compared first, within their buckets and their range. Only the stored rows of the keys that
+    turn up again are compared in full.
     """
-    version, placement = [spec.key, SOURCE_BATCH], key_bucket(table, snapshots, spec.key)
+    table, key = buckets.table, buckets.key
     if not table.exists():
-        store_partitions(table, full_history(snapshots, spec).withColumn(PARTITION, placement))
-        return table.read().select(*version, F.lit("inserted").alias(ACTION))
-
-    snapshots = materialize(one_row_per_batch(snapshots, spec), "incoming", table.spark)
-    changes = history_changes(stored_rows_of(table, snapshots, spec.key), snapshots, spec)
-    return apply_changes(table, place_by_key(table, changes, spec.key, placement), version).select(*version, ACTION)
+        buckets.create(incoming.distinct(), incoming.count())
+        return
+    keys = materialize(incoming.select(key).distinct(), "incoming_keys", table.spark)
+    lowest, highest, touched = keys.agg(F.min(key), F.max(key), F.collect_set(buckets.placement())).first()
+    stored = table.read_partitions(touched).where(F.col(key).between(lowest, highest))
+    known_keys = materialize(look_up(stored.select(key), keys, key, "left_semi").distinct(), "known_keys")
+    buckets.append(incoming.subtract(look_up(stored, known_keys, key, "left_semi").drop(PARTITION)), touched)
+    buckets.grow_if_full(touched)
 
 
-def stored_rows_of(table: Table, rows: DataFrame, key: str) -> DataFrame:
-    """The stored rows that have any of the rows' keys.
+def merge_history(table: Table, snapshots: DataFrame, spec: HistorySpec, since: int | None) -> DataFrame:
+    """Apply all snapshots from batch ``since`` on to a stored type-2 history, whether or not it has seen some.
 
-    In a large table the key column alone tells which partitions hold them, and only those are read in full.
-    Where keys rise over time, their range lets that scan skip the older files. If Spark knows the rows to be
-    few, nothing is shuffled.
+    Returns:
+        Key and source batch of the changed keys' versions, with the ``merge_action`` of
+        :func:`~staranise.operators.history.revised_history`.
     """
-    stored, keys = table.read(), rows.select(key)
-    if not fits_broadcast(stored):
-        stored = stored.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
-        stored = stored.where(F.col(PARTITION).isin(partitions_of(stored.join(keys, key, "left_semi"))))
-    return stored.join(keys, key, "left_semi")
+    buckets = Buckets(table, spec.key)
+    snapshots = materialize(one_row_per_batch(snapshots, spec), "incoming", table.spark)
+    touched = buckets.touched_by(snapshots)
+    stored = table.read_partitions(touched).join(snapshots, spec.key, "left_semi")
+    versions = revised_history(stored, snapshots, spec, since).withColumn(PARTITION, buckets.placement())
+    changes = apply_changes(table, versions, [spec.key])
+    buckets.grow_if_full(touched)
+    return changes.select(spec.key, SOURCE_BATCH, ACTION)
 
 
-def place_by_key(table: Table, rows: DataFrame, key: str, placement: Column) -> DataFrame:
-    """Add the partition column: where the key is stored already, else ``placement``."""
-    if not table.exists():
-        return rows.withColumn(PARTITION, placement)
-    placed = rows.join(table.read().select(key, PARTITION).distinct(), key, "left")
-    return placed.select(*rows.columns, F.coalesce(PARTITION, placement).alias(PARTITION))
+def create_history(table: Table, snapshots: DataFrame, spec: HistorySpec) -> None:
+    """Store the history of the snapshots in a form that later ones can be merged into."""
+    Buckets(table, spec.key).create(full_history(snapshots, spec), snapshots.count())
 
 
 def apply_changes(table: Table, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -137,15 +133,16 @@ def apply_changes(table: Table, changes: DataFrame, keys: Sequence[str]) -> Data
     if not table.exists():
         store_partitions(table, changes.drop(ACTION))
     elif rewritten := partitions_of(changes):
-        stored = table.read().where(F.col(PARTITION).isin(rewritten))
+        stored = table.read_partitions(rewritten)
         same_key = all_of(stored[key].eqNullSafe(changes[key]) for key in keys)
-        store_partitions(table, stored.join(changes, same_key, "left_anti").unionByName(changes.drop(ACTION)))
+        merged = stored.join(changes, same_key, "left_anti").unionByName(changes.drop(ACTION))
+        store_partitions(table, merged, rewritten)
     return changes
 
 
-def store_partitions(table: Table, rows: DataFrame) -> None:
+def store_partitions(table: Table, rows: DataFrame, partitions: Sequence[int] | None = None) -> None:
     """Replace the partitions that the rows name, writing files of even size."""
-    table.replace_partitions(rows.hint("rebalance", PARTITION), [PARTITION])
+    table.replace_partitions(rows.hint("rebalance", PARTITION), [PARTITION], partitions)
 
 
 def with_actions(table: Table, actions: DataFrame, untouched: str) -> DataFrame:
@@ -156,6 +153,15 @@ def with_actions(table: Table, actions: DataFrame, untouched: str) -> DataFrame:
     return stored.join(actions, keys, "left").select(*stored.columns, action)
 
 
-def partitions_of(rows: DataFrame) -> list[int]:
-    """The partitions that the rows name."""
-    return [row[PARTITION] for row in rows.select(PARTITION).distinct().collect()]
+def _stored_rows_of(table: Table, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows that have any of the rows' keys, where a key does not tell its partition.
+
+    In a large table the key column alone tells which partitions hold them, and only those are read in full.
+    Where keys rise over time, their range lets that scan skip the older files. If Spark knows the rows to be
+    few, nothing is shuffled.
+    """
+    stored, keys = table.read(), rows.select(key)
+    if not fits_broadcast(stored):
+        stored = stored.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+        stored = stored.where(F.col(PARTITION).isin(partitions_of(stored.join(keys, key, "left_semi"))))
+    return stored.join(keys, key, "left_semi")

@@ -1,24 +1,25 @@
 """Writing the warehouse layer by layer."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staranise.parallel import run_together
 from staranise.plans.journal import FINISHED, STARTED, Journal
 from staranise.plans.model import (
-    DERIVATIONS,
-    INTERMEDIATE,
     LAYER_OF,
     LAYERS,
+    PARTITIONS,
     RAW,
-    Tables,
     derive,
     model_table,
+    open_tables,
     stored_tables,
     tables_in,
+    with_inputs,
 )
 from staranise.sources.exports import ExportFolder
 from staranise.sources.registry import SOURCES
@@ -27,6 +28,9 @@ from staranise.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Gives the rows that a table is to hold; None for a source that has no files.
+Content = Callable[[str], DataFrame | None]
+
 
 class BuildError(RuntimeError):
     """A step of the build failed; ``step`` is the layer and table that could not be written."""
@@ -55,23 +59,11 @@ def build(
     """
     if RAW in layers and exports is None:
         raise MissingTableError("the raw layer cannot be built without a folder of exports")
-    journal = Journal(warehouse)
-    run = journal.next_run()
     planned = [name for name, layer in LAYER_OF.items() if layer in layers]
     wanted = planned if stop_after is None else planned[: planned.index(stop_after) + 1]
-
-    for layer in dict.fromkeys(LAYER_OF[name] for name in wanted):
-        names = [name for name in wanted if LAYER_OF[name] == layer]
-        logger.info("run %d: writing the %s layer", run, layer)
-        journal.record(run, layer, STARTED)
-        if layer == RAW:
-            _run_steps(warehouse, names, partial(_load_raw_table, warehouse, exports, run))
-        else:
-            write_tables(warehouse, names, stored_tables(warehouse), run)
-        if names == tables_in(layer):
-            journal.record(run, layer, FINISHED)
-            if layer == INTERMEDIATE:
-                log_flavour_changes(warehouse)
+    write_tables(warehouse, wanted, from_stored_layers(warehouse, exports))
+    if "int_flavours_scd2" in wanted:
+        log_flavour_changes(warehouse)
     return wanted == planned
 
 
@@ -80,39 +72,57 @@ def resume(warehouse: Warehouse, exports: ExportFolder | None = None) -> None:
     build(warehouse, exports, Journal(warehouse).unfinished_layers())
 
 
-def write_tables(warehouse: Warehouse, names: Sequence[str], inputs: Tables, run: int | None = None) -> None:
-    """Derive the named tables from the inputs and replace them, all at the same time."""
-    _run_steps(warehouse, names, partial(_write_derived_table, warehouse, inputs, run))
-
+def write_tables(warehouse: Warehouse, names: Collection[str], content: Content) -> None:
+    """Replace the named tables as one run of the journal: layer by layer, and those of a layer at the same time.
 
-def log_flavour_changes(warehouse: Warehouse) -> None:
-    """Report how many flavours changed: each has one current version, and a closed one if it changed."""
-    versions = model_table(warehouse, "int_flavours_scd2").read()
-    changed, total = versions.agg(F.count_if(~F.col("is_current")), F.count_if("is_current")).first()
-    logger.info("%d of %d flavours changed their description", changed, total)
+    All later layers count as stale afterwards. A layer of which only some tables are written stays as finished or
+    unfinished as it was.
 
+    Raises:
+        BuildError: For the first step that fails. Its table keeps its old rows, and its layer is unfinished.
+    """
+    journal = Journal(warehouse)
+    run = journal.next_run()
 
-def _run_steps(warehouse: Warehouse, names: Sequence[str], write: Callable[[str], None]) -> None:
     def step(name: str) -> None:
         try:
-            write(name)
+            if (rows := content(name)) is None:
+                logger.warning("source %s has no files and is skipped", name)
+            else:
+                model_table(warehouse, name).replace(rows, PARTITIONS.get(name, ()), run)
         except Exception as error:
             raise BuildError(f"{LAYER_OF[name]}.{name}", error) from error
 
-    run_together(warehouse.spark, [partial(step, name) for name in names])
+    for layer in LAYERS:
+        if own := [name for name in tables_in(layer) if name in names]:
+            logger.info("run %d: writing the %s layer", run, layer)
+            will_be_whole = own == tables_in(layer) or layer not in journal.unfinished_layers()
+            journal.record(run, layer, STARTED)
+            run_together(warehouse.spark, [partial(step, name) for name in own])
+            if will_be_whole:
+                journal.record(run, layer, FINISHED)
+
+
+def from_stored_layers(warehouse: Warehouse, exports: ExportFolder | None) -> Content:
+    """Raw tables as they were exported, and every other table as its stored inputs make it."""
+
+    def content(name: str) -> DataFrame | None:
+        if name in SOURCES:
+            return exports.find(SOURCES[name])
+        return derive(warehouse.spark, name, stored_tables(warehouse))
+
+    return content
 
 
-def _load_raw_table(warehouse: Warehouse, exports: ExportFolder, run: int, name: str) -> None:
-    rows = exports.find(SOURCES[name])
-    if rows is None:
-        logger.warning("source %s has no files and is skipped", name)
-    else:
-        model_table(warehouse, name).replace(rows, run=run)
+def store_if_absent(warehouse: Warehouse, data_dir: str, names: Collection[str]) -> None:
+    """Store those of the tables, and of all that they are made from, that the warehouse lacks."""
+    given, derived = open_tables(warehouse.spark, data_dir), from_stored_layers(warehouse, None)
+    absent = [name for name in with_inputs(names) if not model_table(warehouse, name).exists()]
+    write_tables(warehouse, absent, lambda name: given(name) if name in SOURCES else derived(name))
 
 
-def _write_derived_table(warehouse: Warehouse, inputs: Tables, run: int | None, name: str) -> None:
-    rows = derive(warehouse.spark, name, inputs)
-    partition_by = DERIVATIONS[name].partition_by
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    model_table(warehouse, name).replace(rows, partition_by, run)
+def log_flavour_changes(warehouse: Warehouse) -> None:
+    """Report how many flavours changed: each has one current version, and a closed one if it changed."""
+    versions = model_table(warehouse, "int_flavours_scd2").read()
+    changed, total = versions.agg(F.count_if(~F.col("is_current")), F.count_if("is_current")).first()
+    logger.info("%d of %d flavours changed their description", changed, total)

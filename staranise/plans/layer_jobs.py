@@ -12,15 +12,16 @@ from staranise.plans.model import (
     DERIVATIONS,
     INTERMEDIATE,
     LAYER_OF,
-    LAYERS,
     MARTS,
     STAGING,
+    derive,
     model_table,
     open_tables,
     stored_tables,
     tables_in,
+    with_inputs,
 )
-from staranise.quality.suite import check_warehouse
+from staranise.quality.suite import Expectations, check_warehouse
 from staranise.sources.exports import ExportFolder
 from staranise.storage.warehouse import Warehouse, is_warehouse
 
@@ -61,7 +62,11 @@ def marts_layer_build(spark: SparkSession, data_dir: str, into: Warehouse | None
 
 
 def warehouse_build(
-    spark: SparkSession, data_dir: str, into: Warehouse | None = None, multiline: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    into: Warehouse | None = None,
+    multiline: bool = False,
+    expectations: Expectations = None,
 ) -> DataFrame:
     """Take a folder of exports the whole way to checked marts, and count the rows of all 28 tables.
 
@@ -69,7 +74,7 @@ def warehouse_build(
     """
     warehouse = into or Warehouse.fresh(spark, "warehouse")
     build(warehouse, ExportFolder(spark, data_dir, multiline))
-    check_warehouse(warehouse)
+    check_warehouse(warehouse, expectations)
     return inventory(warehouse).drop("written_in_run")
 
 
@@ -99,17 +104,15 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 
 def _build_layer(warehouse: Warehouse, data_dir: str, layer: str) -> dict[str, DataFrame]:
     """Write a layer from stored tables. If the folder holds only exports, those that it needs are stored first."""
-    needed = set(tables_in(layer))
-    if not is_warehouse(warehouse.spark, data_dir):
-        for name in reversed(DERIVATIONS):
-            if name in needed:
-                needed.update(DERIVATIONS[name].inputs)
-
-    inputs = open_tables(warehouse.spark, data_dir)
-    for step in LAYERS[1:]:
-        if names := [name for name in tables_in(step) if name in needed]:
-            write_tables(warehouse, names, inputs)
-            inputs = stored_tables(warehouse)
+    spark = warehouse.spark
+    names = tables_in(layer) if is_warehouse(spark, data_dir) else with_inputs(tables_in(layer))
+    names = [name for name in names if name in DERIVATIONS]
+    given, stored = open_tables(spark, data_dir), stored_tables(warehouse)
+
+    def input_table(name: str) -> DataFrame:
+        return stored(name) if name in names else given(name)
+
+    write_tables(warehouse, names, lambda name: derive(spark, name, input_table))
     return _read(warehouse, tables_in(layer))
 
 

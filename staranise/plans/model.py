@@ -1,11 +1,12 @@
 """Which table is made from which, and access to all of them by name."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staranise.operators.snapshots import BATCH
 from staranise.plans import intermediate, marts, staging
 from staranise.sources.exports import ExportFolder
 from staranise.sources.registry import SOURCES
@@ -22,7 +23,6 @@ class Derivation:
     layer: str
     transform: Callable[..., DataFrame]
     inputs: tuple[str, ...]
-    partition_by: tuple[str, ...] = ()
 
 
 DERIVATIONS = {
@@ -44,15 +44,21 @@ DERIVATIONS = {
     "dim_flavours": Derivation(MARTS, marts.flavour_dimension, ("int_flavours_scd2",)),
     "dim_recipes": Derivation(MARTS, marts.recipe_dimension, ("int_recipes",)),
     "dim_date": Derivation(MARTS, marts.date_dimension, ()),
-    "fct_sales_transactions": Derivation(
-        MARTS, marts.sales_fact, ("stg_sales_transactions",), partition_by=(marts.SALES_PARTITION,)
-    ),
+    "fct_sales_transactions": Derivation(MARTS, marts.sales_fact, ("stg_sales_transactions",)),
     "fct_provider_inventory": Derivation(MARTS, marts.inventory_fact, ("stg_ingredients", "int_providers")),
     "fct_recipe_composition": Derivation(MARTS, marts.composition_fact, ("int_recipes",)),
 }
 
 LAYER_OF = {**dict.fromkeys(SOURCES, RAW), **{name: plan.layer for name, plan in DERIVATIONS.items()}}
 
+# Sales are written into their partitions without a shuffle. Batches follow time, so a task that reads one writes
+# most of its rows into a single quarter, and the size of the files follows that of the input splits.
+PARTITIONS = {
+    "sales_transactions": (BATCH,),
+    "stg_sales_transactions": (BATCH,),
+    "fct_sales_transactions": (marts.SALES_PARTITION,),
+}
+
 PRIMARY_KEYS = {
     "dim_customers": "customer_id",
     "dim_providers": "provider_id",
@@ -75,6 +81,15 @@ def tables_in(layer: str) -> list[str]:
     return [name for name, own_layer in LAYER_OF.items() if own_layer == layer]
 
 
+def with_inputs(names: Iterable[str]) -> list[str]:
+    """The tables and all that they are made from, each after its inputs."""
+    needed = set(names)
+    for name in reversed(DERIVATIONS):
+        if name in needed:
+            needed.update(DERIVATIONS[name].inputs)
+    return [name for name in LAYER_OF if name in needed]
+
+
 def model_table(warehouse: Warehouse, name: str) -> Table:
     """Where a table is stored: in the namespace of its layer."""
     return warehouse.table(LAYER_OF[name], name)
@@ -87,8 +102,13 @@ def derive(spark: SparkSession, name: str, tables: Tables) -> DataFrame:
 
 
 def stored_tables(warehouse: Warehouse) -> Tables:
-    """The tables as a build has stored them."""
-    return lambda name: model_table(warehouse, name).read()
+    """The tables as a build has stored them, without any undeclared columns that the raw ones keep."""
+
+    def read(name: str) -> DataFrame:
+        rows = model_table(warehouse, name).read()
+        return rows.select(*SOURCES[name].columns) if name in SOURCES else rows
+
+    return read
 
 
 def derived_tables(spark: SparkSession, raw_tables: Tables) -> Tables:

@@ -1,19 +1,22 @@
 """Jobs that replace one table of the warehouse and return its stored rows.
 
-Each takes the session, a data folder, and optionally the warehouse to write to.
+Each takes the session, a data folder, and optionally the warehouse to write to. The later layers of that
+warehouse count as stale afterwards, so a resumed build brings them up to date.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staranise.plans.build import write_tables
-from staranise.plans.model import model_table, open_tables
+from staranise.plans.model import derive, model_table, open_tables
 from staranise.storage.warehouse import Warehouse
 
 
 def refresh_table(spark: SparkSession, data_dir: str, name: str, into: Warehouse | None = None) -> DataFrame:
     """Replace the named table, without storing the tables that lie between it and the sources."""
     warehouse = into or Warehouse.fresh(spark, name)
-    write_tables(warehouse, [name], open_tables(spark, data_dir))
+    write_tables(warehouse, [name], partial(derive, spark, tables=open_tables(spark, data_dir)))
     return model_table(warehouse, name).read()
 
 

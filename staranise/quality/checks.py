@@ -143,7 +143,8 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Tables) ->
 
     Returns:
         Per check: ``check_group``, ``check_name``, ``checked_rows``, ``null_rows``, ``zero_rows`` (null
-        where zeros are not counted), ``observed``, ``expected`` as text, and ``passed``.
+        where zeros are not counted), ``observed``, ``expected`` as text, the nearest number that would have
+        passed as ``nearest_expected``, and ``passed``.
     """
     rules = dict(enumerate(check.rule for check in checks))
     measured = [*_measure_keys(rules, tables), *_measure_parents(rules, tables), *_measure_scans(rules, tables)]
@@ -159,7 +160,8 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Tables) ->
     return (
         totals.withColumn("settings", F.get(constant_array(settings, _SETTINGS_SCHEMA), "position"))
         .select("settings.*", *_MEASURES)
-        .selectExpr("check_group", "check_name", *_MEASURES, "expected", f"{_PASSED} AS passed")
+        .withColumn("nearest_expected", F.greatest("low", F.least("observed", "high")))
+        .selectExpr("check_group", "check_name", *_MEASURES, "expected", "nearest_expected", f"{_PASSED} AS passed")
     )
 
 

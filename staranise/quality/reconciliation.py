@@ -8,8 +8,10 @@ from staranise.functions.numbers import sum_or_zero
 from staranise.operators.frames import stack
 from staranise.operators.snapshots import BATCH
 from staranise.plans.audit import nulls_in_row
-from staranise.plans.model import LAYER_OF, RAW, open_tables
+from staranise.plans.build import store_if_absent
+from staranise.plans.model import LAYER_OF, RAW, open_tables, stored_tables
 from staranise.sources.registry import SOURCES
+from staranise.storage.warehouse import Warehouse, is_warehouse
 
 # The tables that must keep every row of a source, each with the column that is added up as a control.
 CONTROL_COLUMNS = {
@@ -38,9 +40,14 @@ def layer_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the row counts and control totals of sales, ingredients and recipes from raw to the marts.
 
     A table is ``reconciled`` if both equal those of its raw table. One that is not has lost or multiplied
-    rows, or was not rebuilt after the last load.
+    rows, or was not rebuilt after the last load. If the folder holds exports, their layers are stored first.
     """
-    tables = open_tables(spark, data_dir)
+    if is_warehouse(spark, data_dir):
+        warehouse = Warehouse(spark, data_dir)
+    else:
+        warehouse = Warehouse.fresh(spark, "control_totals")
+        store_if_absent(warehouse, data_dir, [name for controls in CONTROL_COLUMNS.values() for name in controls])
+    tables = stored_tables(warehouse)
     totals = stack(
         tables(name).agg(
             F.lit(source).alias("source"),

@@ -15,7 +15,7 @@ from staranise.operators.frames import stack
 from staranise.parallel import run_together
 from staranise.plans import rules
 from staranise.plans.build import write_tables
-from staranise.plans.model import MARTS, PRIMARY_KEYS, open_tables, stored_tables, tables_in
+from staranise.plans.model import MARTS, PRIMARY_KEYS, derive, open_tables, stored_tables, tables_in
 from staranise.quality.checks import (
     Check,
     Expect,
@@ -125,6 +125,11 @@ def check_warehouse(warehouse: Warehouse, expectations: Expectations = None) ->
     return _report(results)
 
 
+def latest_checks_passed(warehouse: Warehouse) -> bool:
+    """The verdict of the checks that were last recorded."""
+    return results_table(warehouse).read().where("NOT passed").isEmpty()
+
+
 def baseline(warehouse: Warehouse) -> dict[str, Expect]:
     """Expectations that accept the sizes and known defects which the latest checks found.
 
@@ -153,7 +158,7 @@ def quality_suite(spark: SparkSession, data_dir: str, expectations: Expectations
         warehouse = Warehouse(spark, data_dir)
     else:
         warehouse = Warehouse.fresh(spark, "quality_suite")
-        write_tables(warehouse, tables_in(MARTS), open_tables(spark, data_dir))
+        write_tables(warehouse, tables_in(MARTS), partial(derive, spark, tables=open_tables(spark, data_dir)))
     results = _run_suite(warehouse, expectations)
     verdict = F.lit(_report(results)).alias("suite_passed")
     return results.select("check_group", "check_name", "observed", "passed", verdict)
@@ -182,7 +187,7 @@ def dq_foreign_keys(spark: SparkSession, data_dir: str, expectations: Expectatio
 def dq_scd2_integrity(spark: SparkSession, data_dir: str, expectations: Expectations = None) -> DataFrame:
     """Check the flavour history: one current version each, proper ends, no gaps, and no flavour lost."""
     results = _run_group(spark, data_dir, "scd2_integrity", expectations)
-    return results.select("check_name", "observed", F.col("expected").try_cast("bigint"), "passed")
+    return results.selectExpr("check_name", "observed", "nearest_expected AS expected", "passed")
 
 
 def dq_recipe_rules(spark: SparkSession, data_dir: str, expectations: Expectations = None) -> DataFrame:
@@ -200,7 +205,7 @@ def dq_value_validity(spark: SparkSession, data_dir: str, expectations: Expectat
 def dq_row_counts(spark: SparkSession, data_dir: str, expectations: Expectations = None) -> DataFrame:
     """Compare the sizes of seven marts with the expected ones."""
     results = _run_group(spark, data_dir, "row_counts", expectations)
-    return results.select("check_name", "observed", F.col("expected").try_cast("bigint"), "passed")
+    return results.selectExpr("check_name", "observed", "nearest_expected AS expected", "passed")
 
 
 def _run_suite(warehouse: Warehouse, expectations: Expectations) -> DataFrame:
@@ -224,4 +229,7 @@ def _report(results: DataFrame) -> bool:
 
 
 def _run_group(spark: SparkSession, data_dir: str, group: str, expectations: Expectations) -> DataFrame:
-    return run_checks(spark, suite_checks([group], expectations), open_tables(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    # As a view, the inventory fact is the ingredient dimension plus provider columns, which no check reads.
+    stand_ins = {} if is_warehouse(spark, data_dir) else {_INVENTORY: "dim_ingredients"}
+    return run_checks(spark, suite_checks([group], expectations), lambda name: tables(stand_ins.get(name, name)))

@@ -4,10 +4,15 @@ These are expected to be well-formed, and a malformed record fails the load. Del
 have to be sorted out one by one go through :mod:`staranise.ingest` instead.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staranise.sources.registry import Source, schema_of
+from staranise.storage.table import quoted
+
+logger = logging.getLogger(__name__)
 
 _DIALECT = {
     "header": True,
@@ -16,9 +21,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose fields may hold line breaks is read by one task, so written files are kept this small.
-_ROWS_PER_FILE = 1_000_000
-
 
 def reader_options(source: Source) -> dict[str, str | bool]:
     """Options for Spark's CSV reader that refuse a wrong header or record.
@@ -39,7 +41,7 @@ def read_export(
 ) -> DataFrame:
     """Read a source's CSV files under its declared types; empty fields are null.
 
-    Columns are matched by name and extra ones are ignored, but all files must have the same header.
+    Columns are matched by name, and all files must have the same header. Undeclared columns come last, as text.
 
     Args:
         spark: The session.
@@ -52,16 +54,19 @@ def read_export(
     missing = [name for name in source.columns if name not in header]
     if missing:
         raise ValueError(f"the header of {path} lacks or repeats {', '.join(missing)}")
+    if undeclared := [name for name in header if name not in source.columns]:
+        logger.warning("%s has undeclared columns, which only the raw layer keeps: %s", path, ", ".join(undeclared))
 
     schema = schema_of({name: source.csv_columns.get(name, "string") for name in header})
     reader = spark.read.schema(schema).options(**reader_options(source), multiLine=multiline)
-    return reader.csv(path, dateFormat=date_pattern).select(*source.columns)
+    return reader.csv(path, dateFormat=date_pattern).select(*source.columns, *map(quoted, undeclared))
 
 
-def write_export(rows: DataFrame, path: str, source: Source, rows_per_file: int = _ROWS_PER_FILE) -> None:
+def write_export(rows: DataFrame, path: str, source: Source, rows_per_file: int = 0) -> None:
     """Write a source's rows to a new folder as the CSV files that its system would export.
 
-    Dates outside this century are written in ISO format, as a two-digit year could not hold them.
+    Dates outside this century are written in ISO format, as a two-digit year could not hold them. Each task
+    writes one file, unless ``rows_per_file`` limits their size.
     """
 
     def as_text(day: str) -> Column:

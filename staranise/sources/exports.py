@@ -28,7 +28,7 @@ class ExportFolder:
     date_patterns: Mapping[str, str] = field(default_factory=dict)
 
     def find(self, source: Source) -> DataFrame | None:
-        """The source's rows under its declared types; None if it has no export here."""
+        """The source's rows under its declared types, with any further CSV columns; None if it has no export here."""
         typed = f"{self.path}/{source.name}.parquet"
         if files.exists(self.spark, typed):
             return self.spark.read.schema(source.schema).parquet(typed)
@@ -38,8 +38,8 @@ class ExportFolder:
         return None
 
     def read(self, source: Source) -> DataFrame:
-        """The rows of a source that must be there."""
+        """The declared columns of a source that must be there."""
         rows = self.find(source)
         if rows is None:
             raise MissingTableError(f"raw table {source.name} has no export in {self.path}")
-        return rows
+        return rows.select(*source.columns)

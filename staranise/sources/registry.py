@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from staranise.functions.dates import DAY_FIRST, ISO, MONTH_FIRST_SHORT, DateFormat
+from staranise.storage.table import quoted
 
 
 @dataclass(frozen=True)
@@ -15,12 +16,19 @@ class Source:
         columns: Spark SQL type by column name, in the order of the export.
         date_format: How its CSV files write dates.
         fractional: Whole-number columns that its CSV files may write with a fraction.
+        key: The column without which a row cannot be used, if there is one.
     """
 
     name: str
     columns: Mapping[str, str]
     date_format: DateFormat = ISO
     fractional: tuple[str, ...] = ()
+    key: str | None = None
+
+    @property
+    def required(self) -> tuple[str, ...]:
+        """The columns that the warehouse relies on never being null."""
+        return ("batch_number", self.key) if self.key else ("batch_number",)
 
     @property
     def schema(self) -> str:
@@ -35,16 +43,19 @@ class Source:
 
 def schema_of(columns: Mapping[str, str]) -> str:
     """Columns and their types as a schema in Spark's DDL notation."""
-    return ", ".join(f"`{name.replace('`', '``')}` {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
 
 
 _EXPORT_STAMP = {"generation_date": "date", "batch_number": "int"}
 _FIRM = {"name": "string", "location_city": "string", "location_country": "string", **_EXPORT_STAMP}
 
-CUSTOMERS = Source("customers", {"customer_id": "bigint", **_FIRM}, DAY_FIRST)
-PROVIDERS = Source("providers", {"provider_id": "bigint", **_FIRM}, MONTH_FIRST_SHORT)
+CUSTOMERS = Source("customers", {"customer_id": "bigint", **_FIRM}, DAY_FIRST, key="customer_id")
+PROVIDERS = Source("providers", {"provider_id": "bigint", **_FIRM}, MONTH_FIRST_SHORT, key="provider_id")
 RAW_MATERIALS = Source(
-    "raw_materials", {"raw_material_id": "bigint", "name": "string", **_EXPORT_STAMP}, MONTH_FIRST_SHORT
+    "raw_materials",
+    {"raw_material_id": "bigint", "name": "string", **_EXPORT_STAMP},
+    MONTH_FIRST_SHORT,
+    key="raw_material_id",
 )
 INGREDIENTS = Source(
     "ingredients",
@@ -58,6 +69,7 @@ INGREDIENTS = Source(
         "generation_date": "string",
         "batch_number": "int",
     },
+    key="ingredient_id",
 )
 FLAVOURS = Source(
     "flavours", {"flavour_id": "bigint", "name": "string", "description": "string", **_EXPORT_STAMP}

@@ -1,14 +1,20 @@
 """A stored Parquet table."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staranise.storage import files
 
+_NOTE = "_table.json"
+_SIDES = ("blue", "green")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class MissingTableError(LookupError):
     """A table that is needed was never written, or its writing did not finish."""
@@ -20,84 +26,137 @@ class ForeignDataError(ValueError):
 
 @dataclass(frozen=True)
 class TableInfo:
-    """What is recorded about a table once it is completely written."""
+    """What is recorded about a table once it is completely written.
+
+    Attributes:
+        schema: The columns, in the order in which they were written.
+        partition_by: The partition columns.
+        run: The build run that wrote it, if any did.
+        buckets: The number of hash buckets, if its partitions are such.
+        version: How often it has been replaced.
+    """
 
     schema: StructType
-    partition_by: tuple[str, ...]
+    partition_by: Sequence[str]
     run: int | None
+    buckets: int | None
+    version: int
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder that is an external table in Spark's catalog.
+    """Parquet files that are an external table in Spark's catalog.
 
-    A small note is put into the folder after its data. It tells a finished table from a half-written one,
-    and lets another application read the table, even an empty one, without sharing a metastore.
+    The table's folder has two sides, which replacements use in turn. A small note is put on a side after its data,
+    and the side with the newer note is the table. So a write that fails leaves the table as it was, and another
+    application can read the table, even an empty one, without sharing a metastore.
     """
 
     spark: SparkSession
     name: str
-    path: str
+    folder: str
+
+    @property
+    def path(self) -> str:
+        """Where the table's files are at present."""
+        return self._side(self.info().version)
 
     def exists(self) -> bool:
         """Whether the table was completely written."""
-        return files.exists(self.spark, self._note)
+        return any(files.exists(self.spark, note) for note in self._notes)
 
     def info(self) -> TableInfo:
-        """The table's schema and layout, and the build run that wrote it."""
-        if not self.exists():
-            raise MissingTableError(f"table {self.name} is missing or incomplete at {self.path}")
-        note = json.loads(files.read_text(self.spark, self._note))
-        return TableInfo(StructType.fromJson(note["schema"]), tuple(note["partition_by"]), note["run"])
+        """The table's schema and layout."""
+        notes = [json.loads(files.read_text(self.spark, n)) for n in self._notes if files.exists(self.spark, n)]
+        if not notes:
+            raise MissingTableError(f"table {self.name} is missing or incomplete at {self.folder}")
+        note = max(notes, key=lambda note: note["version"])
+        return TableInfo(**{**note, "schema": StructType.fromJson(note["schema"])})
 
     def read(self) -> DataFrame:
-        """The rows as they are stored now, with the columns in the order in which they were written."""
+        """The rows as they are stored now."""
         info = self.info()
-        rows = self.spark.read.schema(info.schema).parquet(self.path)
-        return rows.select(*info.schema.names) if info.partition_by else rows
+        return _in_order(self.spark.read.schema(info.schema).parquet(self._side(info.version)), info)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), run: int | None = None) -> None:
+    def read_partitions(self, partitions: Iterable[int]) -> DataFrame:
+        """The rows with these values of the first partition column. No other partition is even listed."""
+        info = self.info()
+        folders = [self._partition_folder(info, value) for value in partitions]
+        folders = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not folders:
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in info.schema])
+        return _in_order(self.spark.read.schema(info.schema).option("basePath", self.path).parquet(*folders), info)
+
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), run: int | None = None, buckets: int | None = None
+    ) -> None:
         """Make the rows the whole content of the table, creating it and its namespace if absent.
 
-        The table is out of the catalog while it is written, so that no query sees a part of it.
+        The old rows can be read, also by name, until the new ones are complete, so these may be derived from them.
+        They then lie unused until the next replacement overwrites them.
         """
-        self._unregister()
-        _writer(rows, partition_by, "overwrite").option("partitionOverwriteMode", "static").save(self.path)
-        note = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "run": run}
-        files.create_text(self.spark, self._note, json.dumps(note))
-        self._register(rows.schema, partition_by)
-
-    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        is_registered = self._is_registered()
+        version = self.info().version + 1 if self.exists() else 0
+        info = TableInfo(rows.schema, list(partition_by), run, buckets, version)
+        _writer(rows, partition_by, "overwrite").save(self._side(version))
+        note = json.dumps({**vars(info), "schema": info.schema.jsonValue()})
+        files.create_text(self.spark, f"{self._side(version)}/{_NOTE}", note)
+        self._register(info, is_registered)
+
+    def blank_previous_rows(self) -> None:
+        """Overwrite the unused side with no rows, for when the replaced ones must not be kept."""
+        unused = self._side(self.info().version + 1)
+        if files.exists(self.spark, unused):
+            _writer(self.read().limit(0), (), "overwrite").save(unused)
+
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: Sequence[str], partitions: Iterable[int] | None = None
+    ) -> None:
         """Replace the partitions that the rows fall into, and leave the files of all others untouched.
 
         Spark swaps the partitions in after the last task has finished, so the rows may be derived from
-        this very table, and a lost executor leaves it as it was.
+        this very table, and a lost executor leaves it as it was. Naming the ``partitions`` spares listing all.
         """
         if not self.exists():
             self.replace(rows, partition_by)
             return
         self._require_all_partitions()
         _writer(rows, partition_by, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        self._refresh()
+        self._refresh(partitions)
+
+    def put_partition(self, value: int, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Make the rows, if any, all that the table has under a value of its first partition column.
+
+        The rows lack that column, and must not be read from that partition.
+        """
+        if not self.exists():
+            self.replace(rows.withColumn(partition_by[0], F.lit(value)), partition_by)
+            return
+        _writer(rows, partition_by[1:], "overwrite").save(self._partition_folder(self.info(), value))
+        self._refresh([value])
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to the existing table."""
+    def append(self, rows: DataFrame, partitions: Iterable[int] | None = None) -> None:
+        """Add rows to the existing table. Naming their ``partitions`` spares listing all."""
         _writer(rows, self.info().partition_by, "append").save(self.path)
-        self._refresh()
+        self._refresh(partitions)
 
     def register(self) -> None:
         """Make the stored files queryable under the table's name in this session's catalog."""
-        info = self.info()
-        self._unregister()
-        self._register(info.schema, info.partition_by)
+        self._register(self.info(), self._is_registered())
 
     @property
-    def _note(self) -> str:
-        return f"{self.path}/_table.json"
+    def _notes(self) -> list[str]:
+        return [f"{self.folder}/{side}/{_NOTE}" for side in _SIDES]
 
     @property
     def _comment(self) -> str:
-        return f"Written by staranise to {self.path}"
+        return f"Written by staranise to {self.folder}"
+
+    def _side(self, version: int) -> str:
+        return f"{self.folder}/{_SIDES[version % 2]}"
+
+    def _partition_folder(self, info: TableInfo, value: int) -> str:
+        return f"{self._side(info.version)}/{info.partition_by[0]}={value}"
 
     def _require_all_partitions(self) -> None:
         """Refuse to build on a table whose last writer was killed between removing a partition and replacing it."""
@@ -113,34 +172,53 @@ class Table:
             raise ForeignDataError(f"the catalog has another table named {self.name}; use a different prefix")
         return True
 
-    def _unregister(self) -> None:
-        """Take the name out of the catalog. The table is an external one, so its files stay."""
-        if self._is_registered():
+    def _register(self, info: TableInfo, is_registered: bool) -> None:
+        namespace, parent = self.name.rpartition(".")[0], self.folder.rpartition("/")[0]
+        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in info.schema)
+        layout = f"PARTITIONED BY ({', '.join(info.partition_by)})" if info.partition_by else ""
+        if is_registered:
+            # The table is an external one, so its files stay.
             self.spark.sql(f"DROP TABLE {self.name}")
-
-    def _register(self, schema: StructType, partition_by: Sequence[str]) -> None:
-        namespace, folder = self.name.rpartition(".")[0], self.path.rpartition("/")[0]
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_sql_text(folder)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_sql_text(parent)}")
         self.spark.sql(
             f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} "
-            f"LOCATION {_sql_text(self.path)} COMMENT {_sql_text(self._comment)}"
+            f"LOCATION {_sql_text(self._side(info.version))} COMMENT {_sql_text(self._comment)}"
         )
-        if partition_by:
+        if info.partition_by:
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _refresh(self) -> None:
+    def _refresh(self, partitions: Iterable[int] | None) -> None:
+        info = self.info()
         if not self._is_registered():
-            self.register()
-        elif self.info().partition_by:
+            self._register(info, is_registered=False)
+        elif info.partition_by and partitions is None:
             self.spark.catalog.recoverPartitions(self.name)
         else:
+            depth = len(info.partition_by)
+            patterns = [self._partition_folder(info, value) + "/*=*" * (depth - 1) for value in partitions or ()]
+            if folders := [folder for pattern in patterns for folder in files.matching(self.spark, pattern)]:
+                clauses = " ".join(_partition_clause(folder.split("/")[-depth:]) for folder in folders)
+                self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
             self.spark.catalog.refreshTable(self.name)
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark takes literally, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _in_order(rows: DataFrame, info: TableInfo) -> DataFrame:
+    return rows.select(*map(quoted, info.schema.names)) if info.partition_by else rows
+
+
 def _writer(rows: DataFrame, partition_by: Sequence[str], mode: str) -> DataFrameWriter:
-    return rows.write.format("parquet").mode(mode).partitionBy(*partition_by)
+    return rows.write.format("parquet").mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+
+
+def _partition_clause(folder_names: Sequence[str]) -> str:
+    values = dict(name.split("=") for name in folder_names)
+    literals = {name: "null" if text == _NULL_PARTITION else _sql_text(unquote(text)) for name, text in values.items()}
+    return "PARTITION (" + ", ".join(f"{name} = {literal}" for name, literal in literals.items()) + ")"
 
 
 def _sql_text(text: str) -> str:

@@ -5,15 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from staranise.operators.buckets import PARTITION, Buckets, partitions_of
 from staranise.operators.history import full_history, one_row_per_batch
-from staranise.operators.merge import apply_changes, key_bucket, place_by_key, read_merged, upsert_latest
+from staranise.operators.merge import apply_changes, create_history, read_merged, upsert_latest
 from staranise.operators.snapshots import EXPORT_ORDER
 from staranise.plans.model import open_tables
 from staranise.plans.rules import FLAVOUR_HISTORY
 from staranise.plans.staging import stage_flavours, stage_providers
 from staranise.sources.registry import FLAVOURS, PROVIDERS
 from staranise.storage.warehouse import Warehouse
-from staranise.streaming.feeds import NAMESPACE, Inbox, append_once, for_each_micro_batch
+from staranise.streaming.feeds import NAMESPACE, Inbox, for_each_micro_batch
 from staranise.streaming.replay import replay
 
 PROVIDER_DIMENSION = "dim_providers"
@@ -36,16 +37,25 @@ def flavour_history_feed(warehouse: Warehouse, inbox: Inbox) -> DataStreamWriter
     """Keep the type-2 flavour history, repairing it when an older snapshot arrives late.
 
     A late row can split, move or remove a version, which the versions alone cannot tell. So the snapshots
-    are kept as well, and the flavours of a delivery get all their versions anew from them.
+    are kept as well, and the flavours of a delivery get all their versions anew from them. Of both tables, only
+    the buckets of those flavours are read. A snapshot row that is stored twice after a failure counts once.
     """
-    snapshots, history = (warehouse.table(NAMESPACE, name) for name in (FLAVOUR_SNAPSHOTS, FLAVOUR_VERSIONS))
     key = FLAVOUR_HISTORY.key
+    snapshots = Buckets(warehouse.table(NAMESPACE, FLAVOUR_SNAPSHOTS), key)
+    history = Buckets(warehouse.table(NAMESPACE, FLAVOUR_VERSIONS), key)
 
-    def store(staged: DataFrame, micro_batch: int) -> None:
-        append_once(snapshots, one_row_per_batch(staged, FLAVOUR_HISTORY), micro_batch)
-        affected = snapshots.read().join(staged.select(key).distinct(), key, "left_semi")
-        versions = full_history(affected, FLAVOUR_HISTORY)
-        apply_changes(history, place_by_key(history, versions, key, key_bucket(history, staged, key)), [key])
+    def store(staged: DataFrame, _micro_batch: int) -> None:
+        arrived = one_row_per_batch(staged, FLAVOUR_HISTORY)
+        if not history.table.exists():
+            snapshots.create(arrived, staged.count())
+            create_history(history.table, snapshots.table.read(), FLAVOUR_HISTORY)
+            return
+        touched = snapshots.touched_by(staged)
+        snapshots.append(arrived, touched)
+        affected = snapshots.table.read_partitions(touched).join(staged.select(key).distinct(), key, "left_semi")
+        versions = full_history(affected, FLAVOUR_HISTORY).withColumn(PARTITION, history.placement())
+        history.grow_if_full(partitions_of(apply_changes(history.table, versions, [key])))
+        snapshots.grow_if_full(touched)
 
     staged = stage_flavours(inbox.read(warehouse.spark, FLAVOURS))
     return for_each_micro_batch(warehouse, FLAVOUR_VERSIONS, staged, store)

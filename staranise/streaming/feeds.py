@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -61,4 +60,4 @@ def for_each_micro_batch(
 
 def append_once(table: Table, rows: DataFrame, micro_batch: int, partition_by: Sequence[str] = ()) -> None:
     """Add a micro-batch's rows in partitions of their own, which a repeat overwrites instead of doubling."""
-    table.replace_partitions(rows.withColumn(MICRO_BATCH, F.lit(micro_batch)), [*partition_by, MICRO_BATCH])
+    table.put_partition(micro_batch, rows, [MICRO_BATCH, *partition_by])

@@ -2,19 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from staranise.functions.dates import quarter_index
-from staranise.operators.frames import stack
-from staranise.operators.lookup import fits_broadcast, look_up, membership
-from staranise.operators.merge import PARTITION, apply_changes, partitions_of, read_merged
+from staranise.operators.buckets import PARTITION, Buckets
+from staranise.operators.lookup import look_up, membership
+from staranise.operators.merge import append_unseen, apply_changes, read_merged
 from staranise.operators.snapshots import EXPORT_ORDER
 from staranise.parallel import run_together
-from staranise.plans.marts import sales_fact
+from staranise.plans.marts import SALES_PARTITION, sales_fact
 from staranise.plans.model import open_tables
-from staranise.plans.rules import IN_CALENDAR
 from staranise.plans.staging import stage_sales
 from staranise.reports.measures import country, liters, revenue, sales_rows
 from staranise.sources.registry import SALES
@@ -39,7 +37,7 @@ def sales_fact_feed(warehouse: Warehouse, inbox: Inbox, customers: DataFrame) ->
 
     def store(facts: DataFrame, micro_batch: int) -> None:
         flagged = look_up(facts, known, "customer_id").fillna(False, ["customer_known"])
-        append_once(table, flagged, micro_batch)
+        append_once(table, flagged, micro_batch, [SALES_PARTITION])
 
     facts = sales_fact(stage_sales(inbox.read(warehouse.spark, SALES)))
     return for_each_micro_batch(warehouse, SALES_FACT, facts, store)
@@ -49,26 +47,18 @@ def distinct_sales_feed(warehouse: Warehouse, inbox: Inbox) -> DataStreamWriter:
     """Store each sale once however often it is sent; a correction differs and is a row of its own.
 
     Copies may be years apart, so stream state could never forget a row. The table itself serves as the
-    memory instead: copies share their date, and only the quarters that a delivery touches are compared.
+    memory instead: copies share their id, and only the buckets of a delivery's ids are compared.
     Rows without a transaction id go to a quarantine.
     """
-    table, quarantine = (warehouse.table(NAMESPACE, name) for name in (DISTINCT_SALES, SALES_WITHOUT_ID))
-
-    def store_unseen(sales: DataFrame, micro_batch: int) -> None:
-        arrived = sales.withColumn(PARTITION, _quarter_or_other())
-        sightings = [arrived.withColumn(MICRO_BATCH, F.lit(micro_batch))]
-        if table.exists():
-            sightings.append(_possible_copies(table.read(), arrived))
-        first_seen = stack(sightings).groupBy(*arrived.columns).agg(F.min(MICRO_BATCH).alias(MICRO_BATCH))
-        unseen = first_seen.where(F.col(MICRO_BATCH) == micro_batch)
-        append_once(table, unseen.hint("rebalance", PARTITION), micro_batch, [PARTITION])
+    buckets = Buckets(warehouse.table(NAMESPACE, DISTINCT_SALES), "transaction_id")
+    quarantine = warehouse.table(NAMESPACE, SALES_WITHOUT_ID)
 
     def store(sales: DataFrame, micro_batch: int) -> None:
         has_id = F.isnotnull("transaction_id")
         run_together(
             sales.sparkSession,
             [
-                partial(store_unseen, sales.where(has_id).drop(*EXPORT_ORDER), micro_batch),
+                partial(append_unseen, buckets, sales.where(has_id).drop(*EXPORT_ORDER)),
                 partial(append_once, quarantine, sales.where(~has_id), micro_batch),
             ],
         )
@@ -105,7 +95,7 @@ def stream_sales_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all sales, across a restart, dropping re-sent rows and letting corrections through."""
     warehouse = Warehouse.fresh(spark, "distinct_sales")
     replay(open_tables(spark, data_dir)(SALES.name), partial(distinct_sales_feed, warehouse))
-    return warehouse.table(NAMESPACE, DISTINCT_SALES).read().drop(PARTITION, MICRO_BATCH)
+    return read_merged(warehouse.table(NAMESPACE, DISTINCT_SALES))
 
 
 def stream_daily_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,15 +103,3 @@ def stream_daily_country_revenue(spark: SparkSession, data_dir: str) -> DataFram
     warehouse = Warehouse.fresh(spark, "daily_totals")
     replay(open_tables(spark, data_dir)(SALES.name), partial(daily_totals_feed, warehouse))
     return read_merged(warehouse.table(NAMESPACE, DAILY_TOTALS))
-
-
-def _possible_copies(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored sales of the quarters that a delivery touches; for a small delivery, only those of its ids."""
-    same_quarter = stored.where(F.col(PARTITION).isin(partitions_of(arrived)))
-    ids = arrived.select("transaction_id")
-    return same_quarter.join(F.broadcast(ids), "transaction_id", "left_semi") if fits_broadcast(ids) else same_quarter
-
-
-def _quarter_or_other() -> Column:
-    """A sale's quarter. Missing and mistyped dates share partition 0 rather than getting tiny ones each."""
-    return F.when(IN_CALENDAR.kept(), quarter_index("transaction_date")).otherwise(0)

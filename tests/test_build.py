@@ -6,7 +6,8 @@ import pytest
 from staranise.plans.build import BuildError, build, resume
 from staranise.plans.journal import Journal
 from staranise.plans.layer_jobs import inventory, marts_layer_build, staging_layer_build
-from staranise.plans.model import INTERMEDIATE, LAYER_OF, MARTS, RAW, STAGING, model_table, stored_tables
+from staranise.plans.model import INTERMEDIATE, LAYER_OF, LAYERS, MARTS, RAW, STAGING, model_table, stored_tables
+from staranise.plans.table_jobs import int_customers
 from staranise.quality.reconciliation import layer_control_totals
 from staranise.reports.customers import top_customers_by_sales
 from staranise.reports.flavours import flavour_description_history
@@ -115,3 +116,33 @@ def test_a_new_load_makes_later_layers_stale_until_they_are_rebuilt(spark, wareh
     resume(warehouse)
     assert unreconciled() == []
     assert spark.table(model_table(warehouse, "fct_sales_transactions").name).count() == 1
+
+
+def test_jobs_and_failed_loads_leave_a_true_journal_and_the_old_rows(spark, warehouse, tmp_path):
+    exports = write_csv_exports(tmp_path / "first")
+    build(warehouse, ExportFolder(spark, exports))
+    int_customers(spark, exports, into=warehouse)
+    assert Journal(warehouse).unfinished_layers() == (MARTS,)
+    staging_layer_build(spark, exports, into=warehouse)
+    assert Journal(warehouse).unfinished_layers() == (INTERMEDIATE, MARTS)
+
+    old_rows = rows_of(stored_tables(warehouse)("raw_materials"))
+    with pytest.raises(BuildError):
+        build(warehouse, ExportFolder(spark, write_csv_exports(tmp_path / "bad", raw_materials=["one,Syrup,5/5/24,1"])))
+    assert rows_of(spark.table(model_table(warehouse, "raw_materials").name)) == old_rows != []
+    assert Journal(warehouse).unfinished_layers() == LAYERS
+
+
+def test_control_totals_of_exports_come_from_stored_layers(spark, tmp_path):
+    read = layer_control_totals(spark, write_csv_exports(tmp_path)).inputFiles()
+    assert all(any(f"/{layer}/" in path for path in read) for layer in LAYERS)
+    assert not any(path.endswith(".csv") for path in read)
+
+
+def test_only_the_raw_layer_keeps_undeclared_columns(spark, warehouse, tmp_path, caplog):
+    header = "raw_material_id,name,the note,generation_date,batch_number"
+    (tmp_path / "raw_materials.csv").write_text(f"{header}\n7,Oil,x,,1\n")
+    build(warehouse, ExportFolder(spark, str(tmp_path)), [RAW])
+    assert model_table(warehouse, "raw_materials").read().first()["the note"] == "x"
+    assert "the note" not in stored_tables(warehouse)("raw_materials").columns
+    assert "undeclared columns" in caplog.text

@@ -6,7 +6,7 @@ import pytest
 
 from staranise.crosscheck import crosscheck_sql, definitions
 from staranise.jobs import JOBS
-from staranise.operators.merge import ROWS_PER_BUCKET_SETTING
+from staranise.operators.buckets import ROWS_PER_BUCKET_SETTING
 from tests.support import assert_matches_sql, plan_of, settings
 
 # The awkward rows are treated like large tables: joined without broadcasts, and merged in several buckets.
@@ -17,7 +17,7 @@ SETTINGS = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 # Of the jobs without SQL, only these have rows when the exports have none.
-ONE_ROW_PER_TABLE = ("newest_batch_impact",)
+ONE_ROW_PER_TABLE = ("newest_batch_impact", "warehouse_delivery_update")
 
 
 def crosscheck(spark, data_dir, name):

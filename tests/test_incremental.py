@@ -5,15 +5,17 @@ from itertools import permutations
 
 import pytest
 
-from staranise.incremental.customers import inferred_customer_members, landed_customers_upsert
+from staranise.incremental.customers import customer_history, inferred_customer_members, landed_customers_upsert
 from staranise.incremental.flavours import flavour_scd2_all_batches, flavour_scd2_merge
-from staranise.incremental.progress import pending_batches
+from staranise.incremental.progress import IncompleteSourceError, Progress
 from staranise.incremental.sales import sales_fact_merge, sales_quarter_refresh
-from staranise.operators.merge import ACTION, PARTITION, ROWS_PER_BUCKET_SETTING, read_merged, upsert_latest
+from staranise.operators.buckets import PARTITION, ROWS_PER_BUCKET_SETTING
+from staranise.operators.merge import ACTION, read_merged, upsert_latest
 from staranise.plans.marts import SALES_PARTITION
 from staranise.plans.model import model_table, open_tables
+from staranise.plans.table_jobs import fct_sales_transactions
 from staranise.sources.registry import CUSTOMERS
-from tests.support import data_files, frame, rows_of, settings, write_delivery, write_exports
+from tests.support import assert_same_rows, data_files, fetch, frame, rows_of, settings, write_delivery, write_exports
 
 JAN, APR, JUL = (date(2024, month, 15) for month in (1, 4, 7))
 VERSIONS = "id int, batch int, name string"
@@ -56,7 +58,7 @@ def test_a_growing_table_gets_more_buckets_of_which_one_change_rewrites_one(spar
         before = data_files(table.path)
         upsert_latest(table, frame(spark, VERSIONS, [(0, 2, "new")]), "id", ["batch"])
 
-    assert (len(before), len(before - data_files(table.path))) == (7, 1)
+    assert (len(before), len(before - data_files(table.path))) == (6, 1)
     assert rows_of(read_merged(table)) == [(key, 2, "new") for key in range(50)]
 
 
@@ -111,19 +113,75 @@ def test_a_history_merge_needs_only_the_new_snapshots(spark, warehouse, tmp_path
     assert rows_of(merged.drop(ACTION)) == rows_of(rebuilt)
 
 
-def test_batches_stay_pending_if_their_merge_fails(spark, warehouse):
+def test_batches_are_pending_until_they_are_recorded_and_again_when_they_grow(spark, warehouse):
     table = warehouse.table("merged", "batches")
+    table.replace(spark.range(0))
 
-    def batches_up_to(last):
-        rows = spark.range(1, last + 1).selectExpr("int(id) AS batch_number")
-        return pending_batches(table, rows, first_load=table.replace)
+    def offering(*batches):
+        return Progress(table, frame(spark, "batch_number int", [(batch,) for batch in batches]))
 
-    with batches_up_to(2) as pending:
-        assert (rows_of(table.read()), rows_of(pending)) == ([(1,)], [(2,)])
-    with pytest.raises(ConnectionError), batches_up_to(3):
-        raise ConnectionError
-    with batches_up_to(4) as pending:
-        assert rows_of(pending) == [(3,), (4,)]
+    assert offering(1, 2, 4).pending == [1, 2, 4]
+    offering(1, 2, 4).record([1, 2, 4])
+    assert offering(1, 2, 4).pending == [4]
+    assert offering(1, 2, 2, 3, 4, 5).pending == [2, 3, 5]
+    offering(2, 2).record([2])
+    with pytest.raises(IncompleteSourceError, match=r"batches \[2\]"):
+        offering(1, 2, 4)
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "table", "rebuild"),
+    [
+        (sales_fact_merge, "sales_transactions", ("incremental", "sales_transactions"), "sales_fact_merge"),
+        (sales_quarter_refresh, "sales_transactions", ("marts", "fct_sales_transactions"), "fct_sales_transactions"),
+        (flavour_scd2_merge, "flavours", ("incremental", "flavour_history"), "flavour_scd2_all_batches"),
+        (customer_history, "customers", ("incremental", "customer_history"), "customer_history"),
+    ],
+)
+def test_late_and_grown_batches_leave_what_a_rebuild_gives(spark, warehouse, tmp_path, job, source, table, rebuild):
+    row_of = {
+        "sales_transactions": lambda key, day, value, batch: sale(key, day, float(value), batch),
+        "flavours": lambda key, day, value, batch: (key, f"name {batch}", str(value), day, batch),
+        "customers": lambda key, day, value, batch: (key, "Elm", str(value), "Avalon", day, batch),
+    }[source]
+    arrivals = {
+        "first": [(1, JAN, 1, 1), (1, APR, 2, 2), (1, APR, 3, 4), (2, JAN, 1, 2), (2, APR, 5, 4)],
+        "highest_grown": [(1, JUL, 2, 4)],
+        "late": [(2, date(2023, 5, 5), 5, 3), (3, None, 1, 3)],
+        "earlier_grown_and_new": [(2, JAN, 9, 1), (4, JUL, 1, 1), (5, JUL, 1, 5)],
+    }
+    rows = []
+    for step, arrived in arrivals.items():
+        rows += [row_of(*row) for row in arrived]
+        exports = write_exports(tmp_path / step, **{source: rows})
+        job(spark, exports, into=warehouse)
+        stored = read_merged(warehouse.table(*table))
+        assert_same_rows(stored.collect(), fetch(exports, f"SELECT {', '.join(stored.columns)} FROM {rebuild}"))
+
+
+def test_a_late_snapshot_without_the_later_ones_is_refused(spark, warehouse, tmp_path):
+    known = [(1, "Quince", "tart", JAN, 1), (1, "Quince", "tart", JUL, 3)]
+    flavour_scd2_merge(spark, write_exports(tmp_path / "known", flavours=known), into=warehouse)
+    late = write_exports(tmp_path / "late", flavours=[(1, "Quince", "dry", APR, 2)])
+    with pytest.raises(IncompleteSourceError):
+        flavour_scd2_merge(spark, late, into=warehouse)
+
+
+def test_a_refresh_of_a_built_fact_keeps_other_quarters_and_refuses_a_partial_export(spark, warehouse, tmp_path):
+    first, new = [sale(1, JAN, 10.0, 1), sale(2, APR, 20.0, 2)], [sale(3, JAN, 1.0, 3), sale(4, JAN, 2.0, 3)]
+    fct_sales_transactions(spark, write_exports(tmp_path / "first", sales_transactions=first), into=warehouse)
+    fact = model_table(warehouse, "fct_sales_transactions")
+    built_files, untouched = data_files(fact.path), data_files(f"{fact.path}/{SALES_PARTITION}=2024-Q2")
+
+    for partial_export in (new, [*new, sale(5, APR, 3.0, 3)], []):
+        exports = write_exports(tmp_path / "partial", sales_transactions=partial_export)
+        with pytest.raises(IncompleteSourceError):
+            sales_quarter_refresh(spark, exports, into=warehouse)
+    assert data_files(fact.path) == built_files
+
+    sales_quarter_refresh(spark, write_exports(tmp_path / "all", sales_transactions=first + new), into=warehouse)
+    assert fact.read().count() == 4
+    assert data_files(f"{fact.path}/{SALES_PARTITION}=2024-Q2") == untouched != set()
 
 
 def test_a_customer_that_arrives_replaces_its_placeholder(spark, warehouse, tmp_path):

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from staranise.ingest.deliveries import read_delivered
 from staranise.ingest.headers import csv_header_drift
 from staranise.ingest.loading import raw_layer_load, rejections_table
 from staranise.plans.model import model_table
@@ -23,10 +24,10 @@ def test_a_csv_round_trip_loses_nothing_but_the_difference_between_empty_and_nul
     assert_same_rows(read_back.to(rows.schema).collect(), expected)
 
 
-def test_export_columns_are_matched_by_name(spark, tmp_path):
+def test_export_columns_are_matched_by_name_and_undeclared_ones_come_last(spark, tmp_path):
     export = tmp_path / "export.csv"
     export.write_text("﻿batch_number,note,name,generation_date,raw_material_id\n2,x, Oil,5/6/24,7\n", "utf-8")
-    assert rows_of(read_export(spark, str(export), RAW_MATERIALS)) == [(7, " Oil", date(2024, 5, 6), 2)]
+    assert rows_of(read_export(spark, str(export), RAW_MATERIALS)) == [(7, " Oil", date(2024, 5, 6), 2, "x")]
 
 
 @pytest.mark.parametrize("header", ["raw_material_id,title", "raw_material_id,name,name"])
@@ -73,7 +74,7 @@ def test_delivered_files_are_loaded_or_rejected_record_by_record(spark, warehous
         (1, ' Oil, "light"', date(2024, 5, 6), 2),
         (4, None, None, None),
     ]
-    assert rows_of(rejections_table(warehouse).read().drop("source")) == [
+    assert rows_of(read_delivered(rejections_table(warehouse)).drop("source")) == [
         ("raw_materials/good.csv", 4, "field_count", None, "Wax,2,5/6/24,2"),
         ("raw_materials/good.csv", 5, "bad_value", "raw_material_id", "Gum,three,2/30/24,2,"),
         ("raw_materials/renamed.csv", 2, "bad_header", None, "5,Salt,5/6/24,2"),

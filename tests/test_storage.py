@@ -55,8 +55,24 @@ def test_a_partition_that_was_left_in_the_middle_of_its_swap_is_noticed(spark, t
     assert rows_of(table.read()) == rows_of(rows)
 
 
-def test_a_failed_write_is_not_taken_for_a_table(spark, warehouse, table):
-    table.replace(spark.range(3))
+def test_a_failed_replacement_leaves_the_old_rows_readable_by_name(spark, table):
+    failing_late = spark.range(0, 8, 1, 4).where("id < 7 OR raise_error('made-up failure') IS NULL")
+    for size in (3, 4):
+        table.replace(spark.range(size))
+        with pytest.raises(PySparkException, match="made-up failure"):
+            table.replace(failing_late)
+        assert table.read().count() == spark.table(table.name).count() == size
+
+
+def test_a_put_partition_is_registered_without_listing_the_others(spark, table, monkeypatch):
+    table.put_partition(0, frame(spark, "kind string, value int", [("old", 0)]), ["part", "kind"])
+    monkeypatch.setattr(type(spark.catalog), "recoverPartitions", None)
+    for _ in range(2):
+        table.put_partition(1, frame(spark, "kind string, value int", [(None, 1), ("a/b='c'", 2)]), ["part", "kind"])
+    assert rows_of(spark.table(table.name).select("value", "kind")) == [(0, "old"), (1, None), (2, "a/b='c'")]
+
+
+def test_a_failed_first_write_is_not_taken_for_a_table(spark, warehouse, table):
     with pytest.raises(PySparkException, match="made-up failure"):
         table.replace(spark.range(3).where(F.raise_error("made-up failure").isNull()))
     with pytest.raises(MissingTableError, match=table.name):

@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from staranise.crosscheck import crosscheck_sql
-from staranise.operators.merge import PARTITION
+from staranise.operators.buckets import PARTITION, ROWS_PER_BUCKET_SETTING, Buckets
 from staranise.plans.model import open_tables
+from staranise.sources.registry import SOURCES
 from staranise.storage.scratch import shared_folder
 from staranise.streaming import dimensions, feeds, recipes, sales
 from staranise.streaming.feeds import MICRO_BATCH, NAMESPACE, Inbox
 from staranise.streaming.replay import replay
-from tests.support import assert_matches_sql, assert_same_rows, data_files
+from tests.support import assert_matches_sql, assert_same_rows, data_files, frame, settings
 
 LONG_AGO = datetime(2001, 1, 1).timestamp()
 
@@ -95,6 +96,45 @@ def test_each_recipe_is_accepted_or_quarantined_once_despite_a_crash(spark, awkw
     assert_matches_sql(recipes.violation_counts(warehouse), crosscheck_sql("stream_recipe_quality"), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("source", "feed", "changed", "rows_of_key"),
+    [
+        ("providers", dimensions.provider_feed, "name", 1),
+        ("flavours", dimensions.flavour_history_feed, "description", 2),
+        ("sales_transactions", sales.distinct_sales_feed, "postal_code", 2),
+    ],
+)
+def test_a_delivery_of_one_key_touches_only_its_own_bucket(
+    spark, warehouse, tmp_path, source, feed, changed, rows_of_key
+):
+    columns = SOURCES[source].columns
+    key = next(iter(columns))
+
+    def deliver(keys, batch):
+        records = [{key: value, changed: f"text {batch}", "batch_number": batch} for value in keys]
+        rows = frame(spark, SOURCES[source].schema, [map(record.get, columns) for record in records])
+        rows.write.parquet(f"{tmp_path}/in/{batch}")
+        with settings(spark, {ROWS_PER_BUCKET_SETTING: "20"}):
+            feed(warehouse, Inbox(f"{tmp_path}/in")).trigger(availableNow=True).start().awaitTermination()
+        return rows
+
+    delivered = deliver(range(100), 1)
+    seventh = delivered.where(f"{key} = 7")
+    bucketed = [table for table in warehouse.complete_tables() if table.info().buckets]
+    own = {table: Buckets(table, key).touched_by(seventh) for table in bucketed}
+    others = set()
+    for table, (bucket,) in own.items():
+        others |= data_files(table.path) - data_files(f"{table.path}/{PARTITION}={bucket}")
+    # The other buckets' files are corrupted on purpose, so that reading any of them fails.
+    for path in others:
+        path.write_bytes(b"unreadable")
+
+    deliver([7], 2)
+
+    assert len(others) >= 5 and others < data_files(warehouse.root)
+    assert all(table.read_partitions(own[table]).where(f"{key} = 7").count() == rows_of_key for table in own)
+
+
 def test_a_replay_may_be_cut_and_ordered_in_any_way(spark, awkward_dir, warehouse):
     flavours = open_tables(spark, awkward_dir)("flavours")
     replay(flavours, partial(dimensions.flavour_history_feed, warehouse), runs=[[3], [0, 4], [2, 1]])
