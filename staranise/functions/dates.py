@@ -80,5 +80,11 @@ def quarter_label(index: ColumnOrName) -> Column:
     return _label(F.floor(index / 4), F.pmod(index, F.lit(4)) + 1)
 
 
+def cuts_quarter(day: ColumnOrName, index: ColumnOrName) -> Column:
+    """Whether a cut after that day falls inside the quarter of that :func:`quarter_index`. Never null."""
+    index = as_column(index)
+    return quarter_index(day).eqNullSafe(index) & quarter_index(F.date_add(day, 1)).eqNullSafe(index)
+
+
 def _label(year: Column, quarter: Column) -> Column:
     return F.concat(year.cast("string"), F.lit("-Q"), quarter.cast("string"))

@@ -7,7 +7,7 @@ from staranise.functions.dates import mixed_date_readings
 from staranise.functions.logic import first_label
 from staranise.functions.numbers import sum_or_zero, to_cents, to_dollars
 from staranise.plans.model import open_tables
-from staranise.plans.rules import IN_CALENDAR
+from staranise.reports.measures import day_span
 
 
 def ingredient_date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +53,15 @@ def sales_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.join(tables("dim_date"), F.col("transaction_date") == F.col("date_key"), "left_anti")
 
 
-def sales_arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_arrival_completeness(
+    spark: SparkSession, data_dir: str, first_day: str | None = None, last_day: str | None = None
+) -> DataFrame:
     """Show how each month's sales built up batch by batch, which tells how long to wait before closing a month.
 
     ``completeness`` is the share of the month's rows, as far as they are known today, that had come by a batch.
+    Unless the days are limited, all sales count, and those without a date form the null month.
     """
-    sales = open_tables(spark, data_dir)("stg_sales_transactions").where(IN_CALENDAR.kept())
+    sales = open_tables(spark, data_dir)("stg_sales_transactions").where(day_span(first_day, last_day).kept())
     arrivals = sales.groupBy(F.trunc("transaction_date", "month").alias("sales_month"), "batch_number").agg(
         F.count("*").alias("sales_rows"), sum_or_zero(to_cents("amount_dollars")).alias("cents")
     )

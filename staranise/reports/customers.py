@@ -7,14 +7,13 @@ rows than the calendar has periods, even for a customer with most of the sales.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staranise.functions.dates import quarter_index, quarter_label
+from staranise.functions.dates import cuts_quarter, quarter_index, quarter_label
 from staranise.functions.logic import first_label
 from staranise.functions.numbers import divide_if_positive, to_cents, to_dollars
 from staranise.operators.calendar import fill_periods
 from staranise.operators.running import running_totals
 from staranise.plans.model import open_tables
-from staranise.plans.rules import CALENDAR_END
-from staranise.reports.measures import purchases, revenue_cents, sales_in_calendar
+from staranise.reports.measures import day_span, last_known_day, purchases, revenue_cents, sales_in_calendar
 
 # A customer is in the first class whose percentage of all revenue the better customers leave unfilled.
 ABC_PERCENTAGES = {"A": 80, "B": 95}
@@ -101,24 +100,37 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_churn(
+    spark: SparkSession, data_dir: str, first_day: str | None = None, as_of: str | None = None
+) -> DataFrame:
     """Count for each quarter the customers that are new, retained, won back or lost, and their revenue.
 
-    A customer is lost in the quarter after one in which it bought, and is shown with that earlier revenue.
+    A customer is lost in the quarter after one in which it bought, and is shown with that earlier revenue. Sales
+    count from ``first_day`` up to ``as_of``, by default the last day of which they are known. No later quarter is
+    listed, and an unfinished one ``is_partial``: its lost customers may yet buy.
     """
+    tables = open_tables(spark, data_dir)
+    span = day_span(first_day, as_of or last_known_day(tables))
+    sales = tables("fct_sales_transactions").where(span.kept()).dropna(subset=["customer_id"])
+    last_day = F.lit(span.at_most)
+
     in_time = Window.partitionBy("customer_id").orderBy("quarter")
     quarter = F.col("quarter")
-    active = _customer_quarters(spark, data_dir).withColumns(
+    active = _by_quarter(sales).withColumns(
         {"previous": F.lag(quarter).over(in_time), "next": F.lead(quarter).over(in_time)}
     )
     arrival = first_label({"new": F.isnull("previous"), "retained": F.col("previous") == quarter - 1}, "won_back")
-    leaves = ~F.equal_null("next", quarter + 1) & (quarter < quarter_index(F.lit(CALENDAR_END)))
+    leaves = ~F.equal_null("next", quarter + 1) & (quarter < quarter_index(last_day))
     movements = F.create_map(quarter, arrival, quarter + 1, F.when(leaves, "lost"))
     return (
         active.select("cents", F.explode(movements).alias("moved_in", "movement"))
         .dropna(subset=["movement"])
         .groupBy(quarter_label("moved_in").alias("year_quarter"), "movement")
-        .agg(F.count("*").alias("customers"), to_dollars(F.sum("cents")).alias("revenue"))
+        .agg(
+            F.count("*").alias("customers"),
+            to_dollars(F.sum("cents")).alias("revenue"),
+            F.max(cuts_quarter(last_day, "moved_in")).alias("is_partial"),
+        )
     )
 
 
@@ -143,5 +155,8 @@ def customer_reorder_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _customer_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
-    sales = sales_in_calendar(open_tables(spark, data_dir)("fct_sales_transactions"), "customer_id")
+    return _by_quarter(sales_in_calendar(open_tables(spark, data_dir)("fct_sales_transactions"), "customer_id"))
+
+
+def _by_quarter(sales: DataFrame) -> DataFrame:
     return sales.groupBy("customer_id", quarter_index("transaction_date").alias("quarter")).agg(revenue_cents())

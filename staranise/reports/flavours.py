@@ -26,7 +26,8 @@ def sales_flavour_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each sale the flavour version, out of all snapshots, that was valid on the day of sale."""
     tables = open_tables(spark, data_dir)
     history = full_history(tables("stg_flavours"), FLAVOUR_HISTORY)
-    return join_as_of(tables("fct_sales_transactions"), history, FLAVOUR_HISTORY, "transaction_date").select(
+    sales, distinctive = tables("fct_sales_transactions"), ("transaction_id", "transaction_date", "amount_dollars")
+    return join_as_of(sales, history, FLAVOUR_HISTORY, "transaction_date", spread_by=distinctive).select(
         "transaction_id",
         "transaction_date",
         "flavour_id",

@@ -14,8 +14,11 @@ from staranise.storage.scratch import materialize
 
 def inventory_value_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the stock value by provider country, highest first; unknown providers form the null country."""
-    inventory = open_tables(spark, data_dir)("fct_provider_inventory")
-    totals = inventory.groupBy("provider_country").agg(F.sum(to_cents("total_ingredient_value")).alias("cents"))
+    tables = open_tables(spark, data_dir)
+    value = F.sum(to_cents("total_ingredient_value")).alias("cents")
+    stock = tables("dim_ingredients").groupBy("provider_id").agg(value)
+    located = stock.join(tables("dim_providers"), "provider_id", "left")
+    totals = located.groupBy("provider_country").agg(F.sum("cents").alias("cents"))
     # One row per country is left, so a single window can rank them.
     by_value = Window.orderBy(F.desc_nulls_last("cents"), F.asc_nulls_last("provider_country"))
     return totals.select(

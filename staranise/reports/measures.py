@@ -1,9 +1,13 @@
 """The sales measures that the reports share."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staranise.functions.numbers import sum_or_zero, to_cents, to_dollars
+from staranise.functions.ranges import Range
+from staranise.plans.model import Tables
 from staranise.plans.rules import IN_CALENDAR
 
 
@@ -32,6 +36,27 @@ def country() -> Column:
     return F.col("transaction_country").alias("country")
 
 
+def day_span(first_day: str | None, last_day: str | None) -> Range:
+    """The days of sale from one ISO date to another, both included. None leaves an end open."""
+    first, last = (day and date.fromisoformat(day) for day in (first_day, last_day))
+    return Range(("transaction_date",), at_least=first, at_most=last)
+
+
+def last_known_day(tables: Tables) -> str:
+    """The ISO date up to which sales are known: the latest on which one was made before it was exported.
+
+    The latest date of all would not do, as a mistyped year lies in the future.
+
+    Raises:
+        ValueError: If there are dated sales, but none such.
+    """
+    plausible = F.expr("max(if(transaction_date <= generation_date, transaction_date, NULL))")
+    last_day, dated_sales = tables("stg_sales_transactions").agg(plausible, F.count("transaction_date")).first()
+    if dated_sales and last_day is None:
+        raise ValueError("the export dates do not tell up to which day sales are known; name that day")
+    return (last_day or date.today()).isoformat()
+
+
 def sales_in_calendar(sales: DataFrame, *required: str) -> DataFrame:
     """The sales that are dated within the reporting calendar and have all the required columns."""
     return sales.where(IN_CALENDAR.kept()).dropna(subset=["transaction_date", *required])

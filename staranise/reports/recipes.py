@@ -20,7 +20,8 @@ def recipe_ingredient_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     ingredient_cost = GRAMS_PER_KILOGRAM * F.col("cost_per_gram") * F.col("ingredient_ratio")
     per_mix = divide_if_positive(ingredient_cost, "total_ratio")
     per_product = F.when(YIELD_IS_PERCENTAGE.kept(), divide_if_positive(per_mix * 100, "yield_percentage"))
-    return look_up(tables("fct_recipe_composition"), prices, "ingredient_id").select(
+    distinctive = ("recipe_id", "ingredient_ratio", "yield_percentage")
+    return look_up(tables("fct_recipe_composition"), prices, "ingredient_id", spread_by=distinctive).select(
         "recipe_id",
         "batch_number",
         "ingredient_id",

@@ -1,17 +1,18 @@
 """Why revenue figures differ: from last year's, from the corrected ones, and from those reported at the time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staranise.functions.dates import quarter_index, quarter_label, year_quarter
+from staranise.functions.dates import cuts_quarter, quarter_index, quarter_label, year_quarter
+from staranise.functions.logic import all_of, is_true
 from staranise.functions.numbers import sum_or_zero, to_cents, to_dollars
 from staranise.operators.frames import stack
 from staranise.operators.history import full_history, join_as_of
 from staranise.operators.latest import possibly_repeated
 from staranise.operators.snapshots import latest_snapshot_rows
 from staranise.plans.model import open_tables
-from staranise.plans.rules import CALENDAR_END, CALENDAR_START, CUSTOMER_HISTORY
-from staranise.reports.measures import country, liters, purchases, revenue_cents, sales_in_calendar
+from staranise.plans.rules import CUSTOMER_HISTORY
+from staranise.reports.measures import country, day_span, last_known_day, revenue_cents
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,49 +43,61 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def revenue_by_customer_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_customer_country(
+    spark: SparkSession, data_dir: str, first_day: str | None = None, last_day: str | None = None
+) -> DataFrame:
     """Total quarterly revenue by where the customers were on the day of sale, and by where they are now.
 
     The customer dimension knows only the present, so a customer who moves takes its past sales along. Sales of
     unknown customers, and for ``revenue_then`` sales before a customer's first snapshot, have a null country.
+    Unless the days are limited, all sales count, and those without a date form the null quarter.
     """
     tables = open_tables(spark, data_dir)
-    sales = sales_in_calendar(tables("fct_sales_transactions"))
-    quarter = F.col("transaction_year_quarter").alias("year_quarter")
+    sales = tables("fct_sales_transactions").where(day_span(first_day, last_day).kept())
+    daily = sales.groupBy("customer_id", "transaction_date").agg(revenue_cents())
 
     history = full_history(tables("stg_customers"), CUSTOMER_HISTORY)
-    as_it_was = join_as_of(sales, history, CUSTOMER_HISTORY, "transaction_date").select(
-        quarter, "customer_country", to_cents("amount_dollars").alias("cents_then")
-    )
-    quarterly = sales.groupBy("customer_id", quarter).agg(revenue_cents().alias("cents_now"))
-    as_it_is = quarterly.join(tables("dim_customers"), "customer_id", "left")
+    present = tables("dim_customers").selectExpr("customer_id", "customer_country AS country_now")
+    placed = join_as_of(daily, history, CUSTOMER_HISTORY, "transaction_date").join(present, "customer_id", "left")
+    views = F.expr("stack(2, customer_country, cents, 0L, country_now, 0L, cents) AS (customer_country, then, now)")
     return (
-        stack([as_it_was, as_it_is])
+        placed.select(year_quarter("transaction_date").alias("year_quarter"), views)
         .groupBy("year_quarter", "customer_country")
-        .agg(*[to_dollars(sum_or_zero(f"cents_{view}")).alias(f"revenue_{view}") for view in ("then", "now")])
+        .agg(*[to_dollars(F.sum(view)).alias(f"revenue_{view}") for view in ("then", "now")])
     )
 
 
-def revenue_price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_price_volume_bridge(
+    spark: SparkSession, data_dir: str, first_day: str | None = None, as_of: str | None = None
+) -> DataFrame:
     """Explain each country's quarterly revenue from that of a year before by volume, price and range.
 
     For a flavour sold in both quarters, the volume effect is the change in liters at the earlier price, and the
     price effect the rest. Other flavours count as gained or lost. The parts add up to the cent. Only sales with
     a positive quantity and amount have a price, and only they are covered.
-    """
-    sales = purchases(open_tables(spark, data_dir)("fct_sales_transactions"), "flavour_id").where("amount_dollars > 0")
-    sold = sales.groupBy(country(), "flavour_id", quarter_index("transaction_date").alias("sold_in"))
-    # What was sold in a quarter is the new side of that quarter, and the old side of the one a year later.
-    roles = sold.agg(liters(), revenue_cents()).withColumn("quarter", F.expr("explode(array(sold_in, sold_in + 4))"))
-    comparable = F.col("quarter").between(quarter_index(F.lit(CALENDAR_START)) + 4, quarter_index(F.lit(CALENDAR_END)))
 
-    is_new = F.col("quarter") == F.col("sold_in")
+    Sales count from ``first_day`` up to ``as_of``, by default the last day of which they are known. A quarter that
+    this cuts ``is_partial``, and is compared with the same days a year before. A quarter is listed only if
+    something was sold in both years, in any country.
+    """
+    tables = open_tables(spark, data_dir)
+    span = day_span(first_day, as_of or last_known_day(tables))
+    first, last = F.lit(span.at_least).cast("date"), F.lit(span.at_most)
+    priced = "flavour_id IS NOT NULL AND quantity_liters > 0 AND amount_dollars > 0"
+    sales = tables("fct_sales_transactions").where(span.kept()).where(priced)
+
+    # A sale is on the new side of its own day, and on the old side of the same day a year later.
+    roles = sales.withColumn("is_new", F.explode(F.lit([True, False])))
+    is_new = F.col("is_new")
+    day = F.when(is_new, F.col("transaction_date")).otherwise(F.add_months("transaction_date", 12))
+    comparable = roles.where((day <= last) & ~is_true(day < F.add_months(first, 12)))
+    measures = {"liters": F.col("quantity_liters"), "cents": to_cents("amount_dollars")}
     sides = [
-        F.sum(F.when(holds, F.col(measure))).alias(f"{side}_{measure}")
+        F.sum(F.when(holds, value)).alias(f"{side}_{measure}")
         for side, holds in (("old", ~is_new), ("new", is_new))
-        for measure in ("liters", "cents")
+        for measure, value in measures.items()
     ]
-    flavours = roles.where(comparable).groupBy("country", "quarter", "flavour_id").agg(*sides)
+    flavours = comparable.groupBy(country(), quarter_index(day).alias("quarter"), "flavour_id").agg(*sides)
 
     old, new = F.col("old_cents"), F.col("new_cents")
     at_old_price = F.floor(old / F.col("old_liters") * F.col("new_liters") + 0.5)
@@ -96,6 +109,14 @@ def revenue_price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame
         "lost_flavours_effect": F.when(new.isNull(), -old),
         "revenue": new,
     }
-    return flavours.groupBy("country", quarter_label("quarter").alias("year_quarter")).agg(
-        *[to_dollars(sum_or_zero(cents)).alias(name) for name, cents in steps.items()]
+    totals = [to_dollars(sum_or_zero(cents)).alias(name) for name, cents in steps.items()]
+    bridges = flavours.groupBy("country", "quarter").agg(*totals)
+
+    # One row per country is left of a quarter.
+    sold = [F.max(name).over(Window.partitionBy("quarter")) > 0 for name in ("year_ago_revenue", "revenue")]
+    is_partial = cuts_quarter(last, "quarter") | cuts_quarter(F.date_sub(F.add_months(first, 12), 1), "quarter")
+    return (
+        bridges.withColumn("in_both_years", all_of(sold))
+        .where("in_both_years")
+        .select("country", quarter_label("quarter").alias("year_quarter"), *steps, is_partial.alias("is_partial"))
     )

@@ -5,7 +5,7 @@ WITH usable AS (
 ), sold AS (
     SELECT flavour_id, sum(quantity_liters) AS liters
     FROM sales_transactions
-    WHERE quantity_liters > 0 AND DATE '2025-11-30' - transaction_date BETWEEN 0 AND 89
+    WHERE quantity_liters > 0 AND (SELECT as_of FROM last_known_day) - transaction_date BETWEEN 0 AND 89
     GROUP BY flavour_id
 ), demand AS (
     SELECT ingredient_id, count(DISTINCT flavour_id) AS flavour_count, sum(liters * share) * 1000 / 90 AS daily_grams
@@ -14,7 +14,7 @@ WITH usable AS (
     GROUP BY ingredient_id
 )
 SELECT demand.ingredient_id, stock.ingredient_id IS NOT NULL AS in_catalogue, provider_id, flavour_count,
-       if(weight_in_grams > 0, weight_in_grams, 0) AS stock_grams, daily_grams AS daily_demand_grams,
+       if(weight_in_grams < 0, 0, weight_in_grams) AS stock_grams, daily_grams AS daily_demand_grams,
        stock_grams / daily_grams AS days_of_cover
 FROM demand
 LEFT JOIN (SELECT DISTINCT * FROM ingredients) AS stock ON stock.ingredient_id = demand.ingredient_id

@@ -9,7 +9,6 @@ WITH placed AS (
             LIMIT 1) AS country_then
     FROM fct_sales_transactions AS sale
     LEFT JOIN dim_customers USING (customer_id)
-    WHERE transaction_year BETWEEN 2023 AND 2025
 ), bookings (year_quarter, customer_country, cents_then, cents_now) AS (
     SELECT year_quarter, country_then, cents, 0 FROM placed
     UNION ALL SELECT year_quarter, country_now, 0, cents FROM placed

@@ -1,8 +1,6 @@
 """Tracing sales back to the ingredients and providers that they depend on."""
 
-from datetime import date, timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staranise.functions.dates import quarter_index, quarter_label
@@ -12,7 +10,7 @@ from staranise.operators.frames import stack
 from staranise.operators.lookup import look_up
 from staranise.plans.model import open_tables
 from staranise.plans.supply import current_recipe_rows, distinct_ingredients, supply_links
-from staranise.reports.measures import liters, purchases, revenue_cents
+from staranise.reports.measures import last_known_day, liters, purchases, revenue_cents, sales_rows
 from staranise.storage.scratch import materialize
 
 
@@ -27,21 +25,21 @@ def ingredient_demand_from_sales(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def ingredient_stock_cover(
-    spark: SparkSession, data_dir: str, last_day: str = "2025-11-30", days: int = 90, grams_per_liter: float = 1000.0
+    spark: SparkSession, data_dir: str, last_day: str | None = None, days: int = 90, grams_per_liter: float = 1000.0
 ) -> DataFrame:
     """Tell for how many days each ingredient's stock lasts at the demand of the days up to ``last_day``.
 
-    Only ingredients in demand are listed. One that is not ``in_catalogue``, or whose stock is missing or
-    negative, has no cover.
+    That is by default the last day of which sales are known. Only ingredients in demand are listed. Stock and cover
+    are null for one that is not ``in_catalogue`` or has no weight, and 0 for a negative weight.
     """
     tables = open_tables(spark, data_dir)
-    end = date.fromisoformat(last_day)
-    sales = purchases(tables("fct_sales_transactions"), "flavour_id")
-    recent = sales.where(F.col("transaction_date").between(end - timedelta(days - 1), end))
-    demand = ingredient_demand(recent, tables("fct_recipe_composition"), F.lit(last_day))
+    end = F.to_date(F.lit(last_day or last_known_day(tables)))
+    sales = tables("fct_sales_transactions").where("quantity_liters > 0")
+    recent = sales.where(F.col("transaction_date").between(F.date_sub(end, days - 1), end))
+    demand = ingredient_demand(recent, tables("fct_recipe_composition"), end)
     stock = distinct_ingredients(tables, "provider_id", "weight_in_grams").withColumn("in_catalogue", F.lit(True))
 
-    stock_grams = F.greatest("weight_in_grams", F.lit(0.0))
+    stock_grams = F.when(F.col("weight_in_grams") < 0, 0.0).otherwise(F.col("weight_in_grams"))
     daily_grams = F.col("demand_liters") * grams_per_liter / days
     return demand.join(stock, "ingredient_id", "left").select(
         "ingredient_id",
@@ -105,3 +103,48 @@ def provider_revenue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
             to_dollars(sum_or_zero(F.when(F.col("has_sole_provider"), F.col("cents")))).alias("sole_revenue"),
         )
     )
+
+
+def provider_recall_trace(spark: SparkSession, data_dir: str, provider_id: int = 1) -> DataFrame:
+    """Trace a provider's recalled ingredients to the customers who bought the flavours that then contained them.
+
+    A sale without a date is affected if any recipe of its flavour ever had such an ingredient.
+    """
+    tables = open_tables(spark, data_dir)
+    recalled = tables("stg_ingredients").where(F.col("provider_id") == provider_id).select("ingredient_id").distinct()
+    spells = materialize(_spells_in_use(tables("stg_recipes"), materialize(recalled, "recalled")), "recall_spells")
+
+    day = F.col("transaction_date")
+    in_spell = (F.col("start") <= F.unix_date(day)) & (F.unix_date(day) < F.col("stop"))
+    sales = tables("fct_sales_transactions").where("quantity_liters > 0")
+    return (
+        look_up(sales, spells, "flavour_id", "left_semi", day.isNull() | in_spell)
+        .groupBy("customer_id", "flavour_id")
+        .agg(sales_rows(), liters(), F.min(day).alias("first_sale"), F.max(day).alias("last_sale"))
+    )
+
+
+def _spells_in_use(recipes: DataFrame, ingredients: DataFrame) -> DataFrame:
+    """For each flavour, the day numbers from ``start`` up to ``stop`` in which it had one of the ingredients.
+
+    A recipe row is in force from its export until the earliest export of a later batch of that recipe. A flavour's
+    overlapping periods are merged, so a sale meets a few spells however many recipes its flavour has.
+    """
+    day, forever = F.unix_date("generation_date"), F.lit(2**31 - 1)
+    with_flavour = recipes.dropna(subset=["flavour_id"])
+    uses = materialize(look_up(with_flavour, ingredients, "ingredient_id", "left_semi"), "uses")
+    same_recipes = look_up(recipes, uses.select("recipe_id").distinct(), "recipe_id", "left_semi")
+    exports = same_recipes.groupBy("recipe_id", "batch_number").agg(F.min(day).alias("exported"))
+    later = Window.partitionBy("recipe_id").orderBy(F.desc("batch_number")).rowsBetween(Window.unboundedPreceding, -1)
+
+    revision = F.struct("recipe_id", "batch_number").alias("revision")
+    ends = exports.select(revision, F.min("exported").over(later).alias("stop"))
+    periods = (
+        look_up(uses.select(revision, "flavour_id", F.coalesce(day, -forever).alias("start")), ends, "revision")
+        .groupBy("flavour_id", "start")
+        .agg(F.max(F.coalesce("stop", forever)).alias("stop"))
+    )
+    in_time = Window.partitionBy("flavour_id").orderBy("start")
+    after_gap = F.col("start") > F.max("stop").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = periods.withColumn("after_gap", after_gap).withColumn("spell", F.count_if("after_gap").over(in_time))
+    return numbered.groupBy("flavour_id", "spell").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))

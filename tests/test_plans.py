@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from staranise.incremental.progress import Progress
 from staranise.jobs import JOBS
 from staranise.plans.model import DERIVATIONS, open_tables
+from staranise.storage.table import Table
 from tests.support import plan_of, settings
 
 # The tables that group their rows by key. The inventory fact does so for its providers.
@@ -56,3 +58,53 @@ def test_key_checks_neither_join_nor_sort(spark, built, name):
 def test_a_quarter_of_the_stored_fact_is_read_without_the_others(spark, built):
     quarter = open_tables(spark, built.root)("fct_sales_transactions").where("transaction_year_quarter = '2024-Q1'")
     assert re.search(r"PartitionFilters: \[[^\]]*2024-Q1", plan_of(quarter))
+
+
+def test_the_sales_fact_is_written_without_a_shuffle(spark, built, warehouse, monkeypatch):
+    plans, replace = [], Table.replace
+
+    def recording(table, rows, *layout):
+        plans.append(plan_of(rows))
+        replace(table, rows, *layout)
+
+    monkeypatch.setattr(Table, "replace", recording)
+    JOBS["fct_sales_transactions"](spark, built.root, into=warehouse)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
+def test_a_merge_reads_only_its_batches_of_the_stored_sales(spark, built, warehouse):
+    progress = Progress(warehouse.table("merged", "sales"), open_tables(spark, built.root)("stg_sales_transactions"))
+    assert re.search(r"PartitionFilters: \[[^\]]*batch_number", plan_of(progress.rows([progress.highest])))
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(
+    ("name", "condition", "pushed"),
+    [
+        ("sales_flavour_as_of", "transaction_date = '2024-03-01'", "EqualTo(transaction_date,2024-03-01)"),
+        ("recipe_ingredient_cost", "batch_number = 2", "EqualTo(batch_number,2)"),
+    ],
+)
+def test_a_filter_reaches_the_scan_through_a_salted_join(spark, sample_dir, name, condition, pushed):
+    plan = plan_of(JOBS[name](spark, sample_dir).where(condition))
+    assert "_salt" in plan and pushed in plan
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(
+    ("name", "measure", "key"),
+    [
+        ("revenue_by_customer_country", "amount_dollar", "customer_id"),
+        ("inventory_value_by_country", "cost_per_gram", "provider_id"),
+    ],
+)
+def test_facts_are_scanned_once_and_summed_before_they_are_joined(spark, sample_dir, name, measure, key):
+    plan = plan_of(JOBS[name](spark, sample_dir))
+    assert sum(measure in columns for columns in columns_read(plan)) == 1
+    assert re.search(rf"HashAggregate\(keys=\[{key}.*partial_sum", plan[plan.rindex("Join") :])
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("name", ["dq_primary_keys", "dq_row_counts", "dq_value_validity"])
+def test_checks_on_exports_join_nothing_that_they_do_not_read(spark, sample_dir, name):
+    assert "Join" not in plan_of(JOBS[name](spark, sample_dir))
