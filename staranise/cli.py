@@ -14,14 +14,15 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from staranise.jobs import FAMILIES, JOBS, Job
+from staranise.incremental.progress import IncompleteSourceError
+from staranise.jobs import FAMILIES, JOBS, RECORDING_CHECKS, Job
 from staranise.plans.audit import count_rows
 from staranise.plans.build import BuildError, build, resume
 from staranise.plans.layer_jobs import inventory
 from staranise.plans.model import LAYER_OF, LAYERS, MARTS, RAW, open_tables
 from staranise.quality.checks import Expect
 from staranise.quality.differences import compare_marts
-from staranise.quality.suite import baseline, check_warehouse, suite_checks
+from staranise.quality.suite import baseline, check_warehouse, latest_checks_passed, quality_suite, suite_checks
 from staranise.session import get_session
 from staranise.sources.exports import ExportFolder
 from staranise.sources.registry import SOURCES
@@ -49,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.command(args)
     except UsageError as error:
         parser.error(str(error))
-    except (AnalysisException, BuildError, MissingTableError, ForeignDataError) as error:
+    except (AnalysisException, BuildError, MissingTableError, ForeignDataError, IncompleteSourceError) as error:
         logger.error("%s", error)
         return FAILURE
 
@@ -128,9 +129,16 @@ def _run(args: argparse.Namespace) -> int:
     spark = get_session()
     if args.into:
         options["into"] = Warehouse(spark, args.into, args.prefix)
+    elif job in RECORDING_CHECKS:
+        options["into"] = Warehouse.fresh(spark, args.job)
     if args.expectations:
         options["expectations"] = args.expectations
-    return _deliver(job(spark, args.data, **options), args)
+
+    result = job(spark, args.data, **options)
+    _deliver(result, args)
+    if job is quality_suite:
+        return SUCCESS if result.first().suite_passed else FAILURE
+    return FAILURE if job in RECORDING_CHECKS and not latest_checks_passed(options["into"]) else SUCCESS
 
 
 def _feed(args: argparse.Namespace) -> int:

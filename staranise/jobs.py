@@ -12,8 +12,9 @@ from staranise.incremental import changes
 from staranise.incremental import customers as customer_updates
 from staranise.incremental import flavours as flavour_updates
 from staranise.incremental import sales as sales_updates
-from staranise.ingest import headers, inference, loading
+from staranise.ingest import evolution, headers, inference, loading, update
 from staranise.learning import forecast, heat_process, recipe_yield, recommendations, segments
+from staranise.maintenance import compaction, erasure
 from staranise.mastering import clusters, countries
 from staranise.plans import layer_jobs, table_jobs
 from staranise.quality import audits, differences, key_reports, profile, quarantine, reconciliation, suite
@@ -61,6 +62,8 @@ FAMILIES: dict[str, tuple[Job, ...]] = {
         loading.csv_rejected_lines,
         loading.raw_layer_load,
         loading.landed_sales_staging,
+        evolution.raw_schema_evolution,
+        update.warehouse_delivery_update,
     ),
     "Checking quality": (
         suite.quality_suite,
@@ -96,6 +99,10 @@ FAMILIES: dict[str, tuple[Job, ...]] = {
         changes.recipe_revision_changes,
         changes.sales_correction_log,
     ),
+    "Maintaining stored tables": (
+        compaction.sales_fact_compaction,
+        erasure.customer_erasure,
+    ),
     "Replaying a source through its feed": (
         sales_feeds.stream_sales_fact_append,
         sales_feeds.stream_sales_dedup,
@@ -136,6 +143,7 @@ FAMILIES: dict[str, tuple[Job, ...]] = {
         supply_chain.ingredient_demand_from_sales,
         supply_chain.ingredient_stock_cover,
         supply_chain.provider_revenue_exposure,
+        supply_chain.provider_recall_trace,
     ),
     "Mastering": (
         clusters.customer_duplicate_clusters,
@@ -152,3 +160,6 @@ FAMILIES: dict[str, tuple[Job, ...]] = {
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for family in FAMILIES.values() for job in family}
+
+# The jobs that end by running the quality checks and recording them in the warehouse that they wrote to.
+RECORDING_CHECKS = (layer_jobs.warehouse_build, update.warehouse_delivery_update)

@@ -28,6 +28,12 @@ def test_a_build_fails_its_checks_until_the_export_sizes_are_accepted(spark, tmp
     accepted = tmp_path / "expectations.json"
     accepted.write_text(capsys.readouterr().out)
     assert main(["check", *target, "--expectations", str(accepted)]) == 0
+    assert main(["run", "quality_suite", target[0], "--expectations", str(accepted)]) == 0
+
+
+def test_running_a_job_that_checks_fails_with_its_checks(built, tmp_path):
+    assert main(["run", "quality_suite", built.root]) == 1
+    assert main(["run", "warehouse_build", write_csv_exports(tmp_path)]) == 1
 
 
 def test_a_source_may_write_its_dates_in_another_format(warehouse, tmp_path):
