@@ -1,7 +1,6 @@
 """Byte-level BPE: encoding texts as token ids by a file of merge ranks, and decoding the ids again."""
 
 import base64
-import heapq
 from collections.abc import Mapping
 from functools import cached_property, partial
 from pathlib import Path
@@ -14,14 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staranise.llm.blocks import block_udf, byte_slices, flat_bytes, utf8
+from staranise.llm.merging import PairMerger
 from staranise.llm.pretokenizer import piece_starts
 from staranise.llm.rows import packed, unpacked, with_fields
 from staranise.storage import files
 
-# Each worker remembers the tokens of so many pieces, up to this length: some 50 MB.
-_CACHED_PIECES = 400_000
-_CACHED_PIECE_BYTES = 48
-
 _TOKENS = "token_ids array<int>, token_offsets array<int>"
 
 
@@ -32,14 +28,12 @@ class Vocabulary:
         if not all(bytes([value]) in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self._ranks = dict(ranks)
-        self._merged: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """For each text, its token ids and the byte offset at which each token starts."""
         data, offsets = flat_bytes(texts)
         pieces = byte_slices(data, np.append(piece_starts(data, offsets), len(data))).dictionary_encode()
-        remembered = self._merged.get
-        merged = [remembered(piece) or self._remember(piece) for piece in np.asarray(pieces.dictionary).tolist()]
+        merged = self._merger.merge(np.asarray(pieces.dictionary).tolist())
         ids = flat_bytes(pa.array(merged, pa.large_binary()).take(pieces.indices))[0].view(np.int32)
 
         lengths = self._token_lengths.take(ids)
@@ -56,37 +50,9 @@ class Vocabulary:
         data, token_offsets = flat_bytes(tokens)
         return byte_slices(data, token_offsets[np.append(0, np.cumsum(ids.value_lengths().fill_null(0)))])
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Join the neighbouring parts whose union has the lowest rank, leftmost first, while any have one.
-
-        A heap keeps that at n log n steps, however long the piece is.
-        """
-        ranks, size = self._ranks, len(piece)
-        if piece in ranks:
-            return [ranks[piece]]
-        # The parts are a linked list by start offset. An absorbed part ends at 0, which outdates its offers.
-        ends, previous = [*range(1, size + 1), 0], list(range(-1, size))
-        pairs = ((ranks.get(piece[start : start + 2]), start, start + 1, start + 2) for start in range(size - 1))
-        offers = [offer for offer in pairs if offer[0] is not None]
-        heapq.heapify(offers)
-        while offers:
-            _, start, middle, end = heapq.heappop(offers)
-            if ends[start] != middle or ends[middle] != end:
-                continue
-            ends[start], ends[middle], previous[end] = end, 0, start
-            if start and (rank := ranks.get(piece[previous[start] : end])) is not None:
-                heapq.heappush(offers, (rank, previous[start], start, end))
-            if end < size and (rank := ranks.get(piece[start : ends[end]])) is not None:
-                heapq.heappush(offers, (rank, start, end, ends[end]))
-        return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
-
-    def _remember(self, piece: bytes) -> bytes:
-        ids = np.array(self.merge(piece), np.int32).tobytes()
-        if len(piece) <= _CACHED_PIECE_BYTES:
-            if len(self._merged) >= _CACHED_PIECES:
-                self._merged.clear()
-            self._merged[piece] = ids
-        return ids
+    @cached_property
+    def _merger(self) -> PairMerger:
+        return PairMerger(self._ranks)
 
     @cached_property
     def _tokens(self) -> pa.Array:
