@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staranise.llm.blocks import block_udf, utf8
 from staranise.llm.bloom import suspected_repeats
-from staranise.llm.rows import document_key, packed, unpacked, with_fields
+from staranise.llm.rows import digest_rows, document_key, packed, unpacked, with_fields
 from staranise.operators.lookup import look_up
 from staranise.storage.scratch import materialize
 
@@ -105,8 +105,7 @@ def _suspected_lines(docs: DataFrame, key: Column, text: Column, rule: LineRule,
         return [[list(rule.digests(content.split(b"\n"))) for content in texts.to_pylist()]]
 
     digests = block_udf(distinct_digests, "digests array<binary>")(text)["digests"]
-    lines = materialize(docs.select(key.alias("key"), F.explode_outer(digests).alias("digest")), "lines")
-    return materialize(suspected_repeats(lines.dropna(subset="digest"), "digest", max_filter_bytes), "suspected_lines")
+    return materialize(suspected_repeats(digest_rows(docs, key, digests), "digest", max_filter_bytes), "suspects")
 
 
 def _drop_broadcast_repeats(rule: LineRule, firsts: Broadcast, texts: pa.Array, keys: pa.Array) -> list[tuple]:

@@ -5,6 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staranise.storage.scratch import materialize
+from staranise.storage.table import quoted
+
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """The rows inside one struct column, ``row``, beside working columns that therefore cannot clash with them."""
@@ -23,8 +26,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     The fields come out of a generator, so a later filter on one does not compute the struct a second time.
     """
     fields = rows.select(struct).schema[0].dataType.names
-    carried = [F.col("`" + name.replace("`", "``") + "`") for name in _others(rows.columns, fields)]
-    return rows.select(*carried, F.inline(F.array(struct)))
+    return rows.select(*map(quoted, _others(rows.columns, fields)), F.inline(F.array(struct)))
 
 
 def document_key(id_column: str, text_column: str) -> Column:
@@ -36,6 +38,16 @@ def document_key(id_column: str, text_column: str) -> Column:
     )
 
 
+def digest_rows(docs: DataFrame, key: Column, digests: Column) -> DataFrame:
+    """A stored row of ``key`` and ``digest`` for each element of every document's array of digests.
+
+    The key is computed first. Beside the generator it would hash the whole text again for every element.
+    """
+    keyed = docs.select(key.alias("key"), digests.alias("digests"))
+    exploded = keyed.select("key", F.explode_outer("digests").alias("digest"))
+    return materialize(exploded, "digests").dropna(subset="digest")
+
+
 def is_finite_vector(vector: Column) -> Column:
     """Whether the array has components, none of them null, NaN or infinite. Never null."""
     finite = F.forall(vector, lambda component: F.abs(component) < float("inf"))
