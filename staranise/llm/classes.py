@@ -28,7 +28,9 @@ def with_class_minimum(nodes: DataFrame, links: DataFrame, node: str, value: str
     """
     ship_package(nodes.sparkSession)
     thinned = links.toDF("one", "other").hint("rebalance", "one").mapInArrow(_as_stars, "one bigint, other bigint")
-    components = materialize(connected_components(thinned, max_local_links=0).toDF(node, "_class"), "components")
+    # A repeated task may thin differently, so its links are written down before a shuffle can split them up.
+    components = connected_components(materialize(thinned, "stars"), max_local_links=0)
+    components = materialize(components.toDF(node, "_class"), "components")
     members = nodes.select(node, value).join(components, node)
     minima = members.groupBy("_class").agg(F.min(value).alias("_least"))
     linked = look_up(components, materialize(minima, "minima"), "_class").drop("_class")
