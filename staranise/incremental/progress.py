@@ -17,10 +17,10 @@ class IncompleteSourceError(ValueError):
 
 
 class Taken(NamedTuple):
-    """What is known of a batch that was taken in: its rows and, if a job notes them, the partitions they went to."""
+    """What is known of a batch that was taken in: its rows and, if a job notes that, their number by partition."""
 
     rows: int
-    partitions: Sequence[int | None] = ()
+    partitions: Sequence[tuple[int | None, int]] = ()
 
 
 class Progress:
@@ -70,9 +70,10 @@ class Progress:
                 f"updating {self._table.name} would lose stored rows: the source lacks all or part of batches {short}"
             )
 
-    def record(self, batches: Iterable[int], partitions: Mapping[int, Sequence[int | None]] | None = None) -> None:
+    def record(self, batches: Iterable[int], partitions: Mapping[int, Mapping[int | None, int]] | None = None) -> None:
         """Note that the table now holds these batches as they are offered."""
-        self.taken |= {batch: Taken(self.offered[batch], partitions[batch] if partitions else ()) for batch in batches}
+        for batch in batches:
+            self.taken[batch] = Taken(self.offered[batch], list(partitions[batch].items()) if partitions else ())
         number = len(files.list_names(self._table.spark, self._folder))
         files.create_text(self._table.spark, f"{self._folder}/{number:08d}.json", json.dumps(self.taken))
 

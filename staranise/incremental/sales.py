@@ -69,7 +69,7 @@ def sales_quarter_refresh(spark: SparkSession, data_dir: str, into: Warehouse |
     if not fact.exists():
         earlier = progress.rows(progress.earlier)
         fact.replace(sales_fact(earlier), [SALES_PARTITION])
-        progress.record(progress.earlier, {batch: list(sizes) for batch, sizes in _quarter_sizes(earlier).items()})
+        progress.record(progress.earlier, _quarter_sizes(earlier))
 
     before = materialize(fact.read().groupBy(SALES_PARTITION).count(), "rows_before")
     rewritten = refresh_quarters(fact, progress)
@@ -95,28 +95,30 @@ def refresh_quarters(fact: Table, progress: Progress) -> Quarters:
     Raises:
         IncompleteSourceError: If the source lacks stored sales of these quarters. Nothing is written.
     """
-    pending = progress.pending
-    sizes = _quarter_sizes(progress.rows(pending))
-    touched = set().union(*sizes.values()) if progress.taken else _outdated_quarters(fact, progress, sizes)
-
-    quarters = {batch: taken.partitions for batch, taken in progress.taken.items()}
-    quarters |= {batch: list(own) for batch, own in sizes.items()}
-    needed = [batch for batch, own in quarters.items() if touched.intersection(own)]
+    stored = Counter(dict(fact.read().groupBy(quarter_index("transaction_date")).count().collect()))
+    sizes = {batch: Counter(dict(taken.partitions)) for batch, taken in progress.taken.items()}
+    if sum(sizes.values(), Counter()) == stored:
+        changed = _quarter_sizes(progress.rows(progress.pending))
+        touched = set().union(*changed.values())
+    else:
+        changed = _quarter_sizes(progress.rows(progress.offered))
+        touched = _outdated_quarters(fact, progress, stored, changed)
+
+    needed = [batch for batch, own in (sizes | changed).items() if touched.intersection(own)]
     progress.require(batch for batch in needed if batch in progress.taken)
     fact.replace_partitions(sales_fact(progress.rows(needed)).where(_in_quarters(touched)), [SALES_PARTITION])
-    progress.record(pending, quarters)
+    progress.record(changed, changed)
     return touched
 
 
-def _outdated_quarters(fact: Table, progress: Progress, sizes: dict[int, Counter]) -> set[int | None]:
-    """What to rewrite of a fact that a build wrote, and of which no batches are on record.
+def _outdated_quarters(fact: Table, progress: Progress, stored: Counter, sizes: dict[int, Counter]) -> set[int | None]:
+    """What to rewrite of a fact that the record of batches does not account for, as when a build wrote it.
 
     These are the quarters of the newest batch and those whose size differs from the source's. This one time, their
     stored rows are compared with the source's.
     """
     offered = sum(sizes.values(), Counter())
-    stored = dict(fact.read().groupBy(quarter_index("transaction_date")).count().collect())
-    outdated = {quarter for quarter, rows in offered.items() if rows != stored.get(quarter)}
+    outdated = {quarter for quarter, rows in offered.items() if rows != stored[quarter]}
     outdated.update(sizes.get(progress.highest, ()))
 
     sides = (fact.read(), sales_fact(progress.rows(progress.offered)))
