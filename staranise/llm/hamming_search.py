@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staranise.llm.rows import is_finite_vector
-from staranise.operators.frames import constant_array
+from staranise.operators.frames import constant_array, stack
 from staranise.operators.lookup import look_up, probe
 from staranise.storage.scratch import materialize
 
@@ -85,24 +85,25 @@ def nearest_codes(
     distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
     hit = F.struct(distance.alias("distance"), "id", "code").alias("hit")
     searching = asking.select("query").distinct().withColumn("bound", F.lit(CODE_BITS))
-    finished, known = None, None
+    finished, known = [], []
     for radius in count():
         probes = _probes(searching.select("query", "bound"), segments, radius)
         found = probe(index, probes, "bucket", distance <= F.col("bound"))
         hits = found.withColumn("id", F.explode("lowest")).select("query", hit)
-        best = _lowest(hits.unionByName(known) if known else hits, "query", "hit", k)
+        best = _lowest(stack([hits, *known]), "query", "hit", k)
 
         bound = F.coalesce(F.get("lowest", k - 1)["distance"], F.lit(CODE_BITS))
         state = materialize(searching.select("query").join(best, "query", "left").withColumn("bound", bound), "search")
         is_covered = F.col("bound") < (radius + 1) * segments.count
-        finished = finished.union(state.where(is_covered)) if finished else state.where(is_covered)
+        finished.append(state.where(is_covered))
         searching = state.where(~is_covered)
-        known = searching.select("query", F.explode("lowest").alias("hit"))
+        known = [searching.select("query", F.explode("lowest").alias("hit"))]
         if searching.isEmpty():
             break
 
-    answers = look_up(asking, finished, "query").select("query_id", F.posexplode("lowest").alias("place", "hit"))
-    return answers.selectExpr("query_id", "place + 1 AS rank", "hit.id AS neighbour_id", "hit.distance")
+    answers = look_up(asking, stack(finished), "query")
+    ranked = answers.select("query_id", F.posexplode("lowest").alias("place", "hit"))
+    return ranked.selectExpr("query_id", "place + 1 AS rank", "hit.id AS neighbour_id", "hit.distance")
 
 
 def _probes(searching: DataFrame, segments: _Segments, radius: int) -> DataFrame:
