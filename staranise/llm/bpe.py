@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staranise.llm.blocks import block_udf, byte_slices, flat_bytes, utf8
 from staranise.llm.merging import PairMerger
-from staranise.llm.pretokenizer import piece_starts
+from staranise.llm.pretokenizer import split_pieces
 from staranise.llm.rows import packed, unpacked, with_fields
 from staranise.storage import files
 
@@ -32,10 +32,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """For each text, its token ids and the byte offset at which each token starts."""
         data, offsets = flat_bytes(texts)
-        pieces = byte_slices(data, np.append(piece_starts(data, offsets), len(data))).dictionary_encode()
-        merged = self._merger.merge(np.asarray(pieces.dictionary).tolist())
-        ids = flat_bytes(pa.array(merged, pa.large_binary()).take(pieces.indices))[0].view(np.int32)
-
+        ids = np.concatenate([np.empty(0, np.int32), *map(self._ids_of, split_pieces(data, offsets))])
         lengths = self._token_lengths.take(ids)
         starts = np.cumsum(lengths, dtype=np.int32) - lengths
         bounds = np.searchsorted(starts, offsets.astype(np.int32))
@@ -50,6 +47,12 @@ class Vocabulary:
         data, token_offsets = flat_bytes(tokens)
         return byte_slices(data, token_offsets[np.append(0, np.cumsum(ids.value_lengths().fill_null(0)))])
 
+    def _ids_of(self, pieces: pa.Array) -> np.ndarray:
+        """Only the distinct pieces reach Python; Arrow copies their ids to where they occur."""
+        encoded = pieces.dictionary_encode()
+        merged = self._merger.merge(np.asarray(encoded.dictionary).tolist())
+        return flat_bytes(pa.array(merged, pa.large_binary()).take(encoded.indices))[0].view(np.int32)
+
     @cached_property
     def _merger(self) -> PairMerger:
         return PairMerger(self._ranks)

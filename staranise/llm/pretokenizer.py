@@ -9,6 +9,7 @@ associative, so a prefix scan gives the state at every position of a whole block
 at a position then follows from its state and those on either side.
 """
 
+from collections.abc import Iterator
 from enum import IntEnum
 from functools import cache
 from itertools import product
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from staranise.llm.blocks import byte_slices
+from staranise.llm.blocks import BLOCK_BYTES, byte_slices
 
 # EDGE stands between two texts. The letters that contractions are made of have classes of their own.
 Kind = IntEnum("Kind", "EDGE SPACE WHITE NUMBER OTHER APOSTROPHE LETTER S_T_M_D R_V L E", start=0)
@@ -30,6 +31,23 @@ _WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x2
 _WHITE_SPACE += [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 
+def split_pieces(data: np.ndarray, offsets: np.ndarray, window: int = 2 * BLOCK_BYTES) -> Iterator[pa.Array]:
+    """The pieces of the texts, in order, from about ``window`` bytes at a time however long a text is."""
+    low, size = 0, window
+    while low < len(data):
+        high = min(low + size, len(data))
+        while high < len(data) and data[high] & 0xC0 == 0x80:
+            high += 1
+        starts = low + piece_starts(data[low:high], np.clip(offsets, low, high) - low)
+        # The last start before a cut may depend on what follows, so the next window begins with the one before it.
+        bounds = np.append(starts, high) if high == len(data) else starts[:-1]
+        if len(bounds) > 1:
+            yield byte_slices(data, bounds)
+            low, size = bounds[-1], window
+        else:
+            size *= 2
+
+
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The byte offset of every piece of the UTF-8 texts that lie in ``data`` between the offsets."""
     first_bytes = np.flatnonzero((data & 0xC0) != 0x80)

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from staranise.llm.blocks import flat_bytes
 from staranise.llm.bpe import Vocabulary, decode_documents, encode_documents
 from staranise.llm.jobs import read_documents, token_round_trip
-from staranise.llm.pretokenizer import piece_starts
+from staranise.llm.pretokenizer import piece_starts, split_pieces
 from staranise.llm.settings import RANK_FILE, corpus_tokenizer
 from tests.llm.corpus import TEXTS, assert_clashing_columns_survive, prose, table, with_clashing_columns
 from tests.support import plan_of
@@ -52,6 +52,20 @@ def test_every_short_sequence_of_classes_splits_like_the_pattern():
     assert piece_starts(data, offsets).tolist() == expected
 
 
+@settings(deadline=None)
+@given(texts=st.lists(st.text(" \n'relsé😀1", max_size=40), min_size=1, max_size=4), window=st.integers(1, 12))
+def test_cutting_texts_into_windows_changes_no_piece(texts, window):
+    pieces = [piece.as_py().decode() for part in split_pieces(*flat_bytes(binary(texts)), window) for piece in part]
+    assert pieces == [piece for text in texts for piece in regex.findall(PATTERN, text)]
+
+
+def test_a_cache_that_overflows_changes_no_token(ranks, library, monkeypatch):
+    monkeypatch.setattr("staranise.llm.merging._CACHED_PIECES", 10)
+    vocabulary, rng = Vocabulary(ranks), random.Random(2)
+    for text in (prose(rng, 200, "bb") for _ in range(3)):
+        assert vocabulary.encode(binary([text]))[0].to_pylist() == [library.encode_ordinary(text)]
+
+
 def test_every_code_point_has_the_class_that_tiktoken_gives_it():
     characters = [chr(value) for value in range(0x110000) if not 0xD800 <= value < 0xE000]
     single_bytes = {bytes([value]): value for value in range(256)}
