@@ -18,10 +18,11 @@ WITH former AS (
            [transaction_town, postal_code]
     FROM fct_sales_transactions
 ), judged AS (
-    SELECT table_name, coalesce(customer_id IN (SELECT customer_id FROM former), false) AS erased,
+    SELECT table_name, former.customer_id IS NOT NULL AS erased,
            place IS NOT NULL OR NOT erased AS stays,
            len(cells) - list_count(cells) + if(erased, 1 + list_count(place), 0) AS nulls
     FROM (SELECT * FROM customer_rows UNION ALL BY NAME SELECT * FROM sales_rows)
+    LEFT JOIN former USING (customer_id)
 ), listed AS (
     SELECT unnest(['customers', 'stg_customers', 'int_customers', 'dim_customers', 'sales_transactions',
                    'stg_sales_transactions', 'fct_sales_transactions']) AS table_name
