@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staranise.llm.blocks import block_udf, utf8
 from staranise.llm.chunking import Chunker
-from staranise.llm.rows import document_key, packed, unpacked, with_fields
+from staranise.llm.rows import digest_rows, document_key, packed, unpacked, with_fields
 from staranise.operators.lookup import look_up
 from staranise.storage.scratch import materialize
 
@@ -37,8 +37,7 @@ def dedup_substrings(
     """
     key = document_key(id_column, text_column)
     digests = block_udf(partial(_digests, chunker), "digests array<binary>")(utf8(text_column))["digests"]
-    chunks = materialize(docs.select(key.alias("key"), F.explode_outer(digests).alias("digest")), "chunks")
-    chunks = chunks.where(F.col("digest").isNotNull())
+    chunks = digest_rows(docs, key, digests)
 
     occurrences = chunks.groupBy("digest").agg(F.count("*").alias("times"), F.min("key.id").alias("first_id"))
     repeated = materialize(occurrences.where("times > 1").drop("times"), "repeated_chunks")
