@@ -18,6 +18,9 @@ LEAF_LEVEL = 16
 # Bounds are widened by more than the rounding error of a distance that comes from a dot product.
 SLACK = 1e-6
 
+# How many pairs of nodes are compared at a time, which bounds the working memory.
+PAIRS_AT_ONCE = 1 << 19
+
 
 class _Level(NamedTuple):
     """The nodes of one level: each is a run of points, the first of which is its centre."""
@@ -76,6 +79,9 @@ class CoverTree:
         open_pairs = [(0, root, root)]
         while open_pairs:
             level, ours, theirs = open_pairs.pop()
+            if len(ours) > 1 and len(ours) * len(theirs) > PAIRS_AT_ONCE:
+                open_pairs.extend((level, half, theirs) for half in np.array_split(ours, 2))
+                continue
             here, there = self._nodes(level, ours), other._nodes(level, theirs)
             cosines = self.points[here.starts] @ other.points[there.starts].T
             # Most pairs fail even against the widest node of the other side, which is cheaper to test.
@@ -116,12 +122,14 @@ def _cover(points: np.ndarray, radius: float) -> list[np.ndarray]:
     """Cover the points greedily: the first that is still uncovered takes all others within the radius."""
     uncovered = np.ones(len(points), bool)
     groups = []
-    for centre in range(len(points)):
-        if uncovered[centre]:
-            is_near = points[centre:] @ points[centre] >= 1 - radius**2 / 2
-            group = centre + np.flatnonzero(is_near & uncovered[centre:])
-            uncovered[group] = False
-            groups.append(group)
+    while len(left := np.flatnonzero(uncovered)):
+        # The more centres there were, the more will follow, so more candidates share one matrix product.
+        candidates = left[: min(len(groups), PAIRS_AT_ONCE // len(left)) + 1]
+        for centre, is_near in zip(candidates, points[candidates] @ points[left].T >= 1 - radius**2 / 2):
+            if uncovered[centre]:
+                near = left[is_near]
+                groups.append(near[uncovered[near]])
+                uncovered[near] = False
     return groups
 
 

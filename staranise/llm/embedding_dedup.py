@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from staranise.llm.blocks import ship_package
 from staranise.llm.cells import split_into_cells
 from staranise.llm.classes import component_roots, with_class_minimum
-from staranise.llm.cover_tree import CoverTree, build_tree, chord
+from staranise.llm.cover_tree import PAIRS_AT_ONCE, CoverTree, build_tree, chord
 from staranise.llm.rows import is_finite_vector, packed, unpacked
 from staranise.operators.frames import evaluate_once
 from staranise.operators.lookup import look_up
@@ -19,7 +19,7 @@ from staranise.storage.scratch import materialize
 def near_duplicate_vectors(
     rows: DataFrame,
     min_cosine: float = 0.98,
-    cell_size: int = 1024,
+    cell_size: int = 4096,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     within: str | None = None,
@@ -36,7 +36,7 @@ def near_duplicate_vectors(
     Args:
         rows: The vectors.
         min_cosine: The threshold, up to 1.
-        cell_size: The most vectors in a cell. A task's memory grows with its square.
+        cell_size: The most vectors in a cell. A task needs its square in bytes; smaller cells shuffle more.
         id_column: Names the classes.
         vector_column: Arrays of numbers.
         within: A column that must be equal and not null for two vectors to be compared.
@@ -112,19 +112,20 @@ def _link_trees(cells: tuple[pa.Scalar, ...], points: pa.Table, min_cosine: floa
     one, other = [CoverTree(_matrix(side), side["top_level"].to_numpy()) for side in sides]
     linked = one.links(other, min_cosine)
     if cells[0] == cells[1]:
-        points = sides[0]
-        ones, others = np.nonzero(np.triu(linked, 1))
+        points, linked, shift = sides[0], np.triu(linked, 1), 0
     else:
-        points = pa.concat_tables(sides)
-        ones, others = np.nonzero(linked)
-        others = others + sides[0].num_rows
+        points, shift = pa.concat_tables(sides), sides[0].num_rows
 
     ids, copies = points["point"].to_numpy(), points["copies"].to_numpy()
-    links = np.zeros(len(ids), np.int64)
-    np.add.at(links, ones, copies[others])
-    np.add.at(links, others, copies[ones])
-    roots = ids[component_roots(len(ids), ones, others)]
-    return pa.table({"point": ids, "links": links, "root": roots}).filter(links > 0)
+    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    step = PAIRS_AT_ONCE // linked.shape[1] + 1
+    for first in range(0, len(linked), step):
+        rows, columns = np.divmod(np.flatnonzero(linked[first : first + step]), linked.shape[1])
+        ones, others = rows + first, columns + shift
+        np.add.at(links, ones, copies[others])
+        np.add.at(links, others, copies[ones])
+        roots = component_roots(len(ids), roots[ones], roots[others])[roots]
+    return pa.table({"point": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
 
 def _matrix(points: pa.Table) -> np.ndarray:
