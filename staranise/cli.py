@@ -15,7 +15,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from staranise.incremental.progress import IncompleteSourceError
+from staranise.ingest.update import update_warehouse
 from staranise.jobs import FAMILIES, JOBS, RECORDING_CHECKS, Job
+from staranise.maintenance.compaction import sales_fact_compaction
+from staranise.maintenance.erasure import customer_erasure
 from staranise.plans.audit import count_rows
 from staranise.plans.build import BuildError, build, resume
 from staranise.plans.layer_jobs import inventory
@@ -25,6 +28,7 @@ from staranise.quality.differences import compare_marts
 from staranise.quality.suite import baseline, check_warehouse, latest_checks_passed, quality_suite, suite_checks
 from staranise.session import get_session
 from staranise.sources.exports import ExportFolder
+from staranise.sources.lines import read_landing_lines
 from staranise.sources.registry import SOURCES
 from staranise.storage.table import ForeignDataError, MissingTableError
 from staranise.storage.warehouse import Warehouse, is_warehouse
@@ -75,6 +79,27 @@ def _build(args: argparse.Namespace) -> int:
     return _verdict(warehouse, args) if MARTS in layers else SUCCESS
 
 
+def _update(args: argparse.Namespace) -> int:
+    """Carry delivered files through all layers without a rebuild, and check the marts."""
+    warehouse = _existing_warehouse(args)
+    lines = read_landing_lines(warehouse.spark, args.delivery)
+    _deliver(update_warehouse(warehouse, [lines], args.expectations), args)
+    return SUCCESS if latest_checks_passed(warehouse) else FAILURE
+
+
+def _compact(args: argparse.Namespace) -> int:
+    """Merge the small files of the sales fact."""
+    warehouse = _existing_warehouse(args)
+    return _deliver(sales_fact_compaction(warehouse.spark, warehouse.root, warehouse), args)
+
+
+def _erase(args: argparse.Namespace) -> int:
+    """Erase customers for good from every stored table, keeping their sales as anonymous rows."""
+    warehouse = _existing_warehouse(args)
+    ids = None if args.former else ",".join(map(str, args.ids))
+    return _deliver(customer_erasure(warehouse.spark, warehouse.root, warehouse, ids), args)
+
+
 def _check(args: argparse.Namespace) -> int:
     """Run the 37 quality checks on the stored marts."""
     return _verdict(_existing_warehouse(args), args)
@@ -183,6 +208,12 @@ def _parser() -> argparse.ArgumentParser:
     extent.add_argument("--layers", nargs="+", choices=LAYERS, help="write only these layers")
     extent.add_argument("--resume", action="store_true", help="continue from the first unfinished layer")
 
+    add("update", _update, located, checked, shown).add_argument("delivery", help="holds <source>/<file>.csv")
+    add("compact", _compact, located, shown)
+    whom = add("erase", _erase, located, shown).add_mutually_exclusive_group(required=True)
+    whom.add_argument("--ids", nargs="+", type=int, metavar="ID", help="these customers")
+    whom.add_argument("--former", action="store_true", help="all customers whom the newest snapshot lacks")
+
     add("check", _check, located, checked)
     add("baseline", _baseline, located)
     add("tables", _tables, located)

@@ -59,7 +59,7 @@ def customer_erasure(
     """Erase customers from every stored layer, keeping their sales as anonymous rows, and audit the seven tables.
 
     ``customer_ids`` are separated by commas. By default they are the former customers, whom the newest snapshot
-    lacks. A warehouse without the customer and sales tables first gets those of the data folder.
+    lacks. Only ``into`` is changed. If it lacks the customer and sales tables, it first gets those of the data folder.
     """
     warehouse = into or Warehouse.fresh(spark, "erasure")
     store_if_absent(warehouse, data_dir, REPORTED_TABLES)

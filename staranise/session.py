@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Listing a few dozen partitions takes less time than starting a job to do so.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # A build or an iterative job has more plan shapes than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,9 +5,12 @@ import pytest
 
 from staranise.cli import main
 from staranise.jobs import JOBS
+from staranise.plans.build import build
+from staranise.sources.exports import ExportFolder
+from staranise.sources.registry import SALES
 from staranise.storage.scratch import unique_name
 from tests.clean_exports import RECORDS, write_csv_exports
-from tests.support import rows_of
+from tests.support import data_files, rows_of, write_delivery
 
 
 @pytest.fixture
@@ -31,6 +34,20 @@ def test_a_build_fails_its_checks_until_the_export_sizes_are_accepted(spark, tmp
     assert main(["run", "quality_suite", target[0], "--expectations", str(accepted)]) == 0
 
 
+def test_a_built_warehouse_is_updated_compacted_and_erased_in_place(spark, warehouse, tmp_path):
+    build(warehouse, ExportFolder(spark, write_csv_exports(tmp_path / "exports")))
+    target = [warehouse.root, "--prefix", warehouse.prefix]
+    lines = [",".join(SALES.columns), "9,1,1,2,2024-03-01,Avalon,Norvik,1,9.99,2024-04-02,9"]
+    fact = warehouse.table("marts", "fct_sales_transactions")
+
+    assert main(["update", *target, write_delivery(tmp_path / "in", {"sales_transactions/a.csv": lines})]) == 1
+    scattered = len(data_files(fact.path))
+    assert main(["compact", *target]) == 0
+    assert len(data_files(fact.path)) < scattered
+    assert main(["erase", *target, "--ids", "1"]) == 0
+    assert rows_of(fact.read().where("transaction_id = 9")["customer_id", "amount_dollars"]) == [(None, 9.99)]
+
+
 def test_running_a_job_that_checks_fails_with_its_checks(built, tmp_path):
     assert main(["run", "quality_suite", built.root]) == 1
     assert main(["run", "warehouse_build", write_csv_exports(tmp_path)]) == 1
