@@ -9,9 +9,9 @@ import pyarrow as pa
 
 from staranise.llm.blocks import flat_bytes
 
-# Pieces up to this length are merged side by side, and remembered. So many take some 80 MB in each worker.
+# Pieces up to this length are merged side by side, and remembered. So many take some 35 MB in each worker.
 _SHORT_PIECE_BYTES = 40
-_CACHED_PIECES = 600_000
+_CACHED_PIECES = 250_000
 
 # Ends every row of parts, and is the rank of two parts that do not join.
 _NONE = np.iinfo(np.int32).max
