@@ -29,10 +29,13 @@ def store_by_file(table: Table, rows: DataFrame, lines: DataFrame) -> None:
         if thinned := [number for number, again, total in holdings if 0 < again < total]:
             others = look_up(table.read_partitions(thinned), delivered, "file_name", "left_anti")
             table.replace_partitions(others, [DELIVERY], thinned)
-        for number, again, total in holdings:
-            if again == total:
-                table.put_partition(number, rows.limit(0), [DELIVERY])
-    table.put_partition(max((number for number, _, _ in holdings), default=0) + 1, rows, [DELIVERY])
+
+    # A delivery that comes again keeps its number, so that a repeat changes no stored row.
+    superseded = sorted(number for number, again, total in holdings if again == total)
+    own_number = superseded.pop() if superseded else max((number for number, _, _ in holdings), default=0) + 1
+    for number in superseded:
+        table.put_partition(number, rows.limit(0), [DELIVERY])
+    table.put_partition(own_number, rows, [DELIVERY])
 
 
 def read_delivered(table: Table) -> DataFrame:
