@@ -77,9 +77,9 @@ def mix_sources(
     """Decide how many copies of each document make the sources meet their targets.
 
     A source whose target is 2.4 times its size gives two certain copies of every document. The other 0.4 is a
-    sample: each document has an inclusion probability in proportion to its preference, and is ranked by random
-    odds over its inclusion odds. The sample's size is fixed in the unit of ``size``, so the lowest ranks are taken
-    until it is full, and a source misses its target by half a document at most.
+    sample: each document has an inclusion probability in proportion to its preference, up to 1, and is ranked by
+    random odds over its inclusion odds. The sample's size is fixed in the unit of ``size``, so the lowest ranks are
+    taken until it is full, and a source misses its target by half a document at most.
 
     The draws are hashes, so reruns agree however the rows are partitioned. Rows with the same id, source and size,
     null ids included, share a draw and are taken together. Null is a source like any other. A null size is 0, and
@@ -115,7 +115,9 @@ def mix_sources(
     )
     units = materialize(docs.select(F.inline_outer(described)), "mix_units")
 
-    plan = _plan(units, weighting, share, max_copies)
+    grades = materialize(units.groupBy("stratum", "preference").agg(F.sum("size").alias("size")), "mix_grades")
+    plan = _plan(grades, weighting, share, max_copies)
+    plan = materialize(plan.join(_inclusion_rates(grades, plan), "stratum", "left"), "mix_rates")
     plan = materialize(plan.join(_last_ranks(units, plan), "stratum", "left"), "mix_cutoffs")
 
     rows = packed(docs, described=described).select("row", F.inline_outer("described"))
@@ -136,20 +138,28 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return mixed.withColumn("copy", F.explode(numbers))
 
 
-def _plan(units: DataFrame, weighting: Weighting, share: float, max_copies: int) -> DataFrame:
+def _plan(grades: DataFrame, weighting: Weighting, share: float, max_copies: int) -> DataFrame:
     """For each source its target, the ``certain`` copies of every document, and the ``quota`` left to the sample."""
-    sources = units.groupBy("stratum").agg(
-        F.sum("size").alias("source_size"),
-        # A decimal sum does not depend on the order of the rows.
-        F.sum((F.col("size") * F.col("preference")).cast("decimal(38, 12)")).cast("double").alias("preferred_size"),
-    )
+    sources = grades.groupBy("stratum").agg(F.sum("size").alias("source_size"))
     sources = materialize(sources.withColumn("source", F.col("stratum.source")), "mix_sources")
     targets = source_targets(materialize(weighting(sources), "mix_weights"), share, max_copies)
     certain = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     quota = F.col("target") - certain * F.col("source_size")
-    return targets.select(
-        "stratum", "source_size", "preferred_size", "target", certain.alias("certain"), quota.alias("quota")
-    )
+    return targets.select("stratum", "source_size", "target", certain.alias("certain"), quota.alias("quota"))
+
+
+def _inclusion_rates(grades: DataFrame, plan: DataFrame) -> DataFrame:
+    """For each source, the probability per unit of preference at which the expected sample is its quota.
+
+    The most preferred documents reach a probability of 1 first, and what they cannot use goes to the others. Were
+    all above some preference certain, the rest would get some rate, and the true ``rate`` is the highest of these.
+    """
+    # A decimal sum does not depend on the order of the rows.
+    measures = {"size": F.col("size"), "mass": (F.col("size") * F.col("preference")).cast("decimal(38, 12)")}
+    rising = running_totals(grades.where("preference > 0"), ["stratum"], [F.col("preference")], measures)
+    left_over = F.col("quota") - (F.col("total_size") - F.col("running_size"))
+    rate = F.try_divide(left_over, F.col("running_mass").cast("double"))
+    return look_up(rising, plan, "stratum").groupBy("stratum").agg(F.max(rate).alias("rate"))
 
 
 def _last_ranks(units: DataFrame, plan: DataFrame) -> DataFrame:
@@ -167,8 +177,7 @@ def _uniform(hashed: Column) -> Column:
 
 
 def _inclusion() -> Column:
-    chance = F.try_divide(F.col("quota") * F.col("preference"), F.col("preferred_size"))
-    return F.least(F.coalesce(chance, F.lit(0.0)), F.lit(1.0))
+    return F.least(F.zeroifnull(F.col("rate") * F.col("preference")), F.lit(1.0))
 
 
 def _is_eligible() -> Column:

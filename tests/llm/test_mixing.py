@@ -37,6 +37,8 @@ def assert_meets_targets(rows: list) -> None:
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1e-6
         assert all(row.taken == row.copies * row.size and 0 <= row.copies <= 3 for row in own)
         assert max(row.copies for row in own) - min(row.copies for row in own) <= 1
+        expected_sample = sum(row.inclusion * row.size for row in own)
+        assert expected_sample == pytest.approx(own[0].target % (sizes[source] or 1), abs=1e-3)
 
 
 @pytest.mark.usefixtures("without_broadcasts")
@@ -66,6 +68,15 @@ def test_the_sample_has_a_fixed_size_and_follows_unequal_probabilities(spark):
     assert taken == pytest.approx({("a", 1): 11_750, ("a", 3): 15_250}, abs=120)
 
 
+def test_what_certain_documents_cannot_use_raises_the_chances_of_the_others(spark):
+    grade = "element_at(array(1, 2, 20, 400), int(id % 4) + 1) AS grade"
+    docs = spark.range(8000).selectExpr("id AS doc_id", "'a' AS source", grade)
+    mixed = mix_sources(docs, named_weights({"a": 1}), F.lit(1), share=0.8, preference=lambda _: F.col("grade"))
+    _, chances, taken = zip(*rows_of(mixed.groupBy("grade").agg(F.avg("inclusion"), F.sum("copies"))))
+    assert chances == pytest.approx((0.4, 0.8, 1, 1))
+    assert sum(taken) == 6400 and taken[2:] == (2000, 2000) and taken[:2] == pytest.approx((800, 1600), abs=45)
+
+
 def test_words_are_separated_by_ascii_white_space_only(spark):
     texts = table(spark, TEXTS, enumerate([None, "", " \t\v", "a b c\x1cd", " a\r\nb\fc ", "a " * 500_000]))
     assert [count for _, count in rows_of(texts.select("doc_id", word_count("text")))] == [0, 0, 0, 2, 3, 500_000]
