@@ -47,6 +47,17 @@ def block_udf(compute: Callable[..., Sequence], schema: str) -> Callable[..., Co
     return F.arrow_udf(by_blocks, result_type)
 
 
+def gathered_columns(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[list[pa.Array]]:
+    """The columns of consecutive batches, joined until they have so many rows or the batches end."""
+    batches = iter(batches)
+    for first in batches:
+        held, size = [first.columns], first.num_rows
+        while size < rows and (batch := next(batches, None)) is not None:
+            held.append(batch.columns)
+            size += batch.num_rows
+        yield [pa.concat_arrays(parts) for parts in zip(*held)]
+
+
 def utf8(text: Column | str) -> Column:
     """A text's bytes. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary")

@@ -2,7 +2,8 @@
 
 One filter has the bits that were set at least once, the other those that were set at least twice. Two such pairs
 merge as ``twice = twice_a | twice_b | (once_a & once_b)``, in any order, so every task fills its own. The filters
-are cut into shards that are merged side by side, and only the finished twice-seen filter is broadcast.
+are cut into shards that are merged side by side, and only the finished twice-seen filter is broadcast. Few of its
+bits are set, so it can be folded, one half over the other, several times before it suspects many more digests.
 """
 
 import math
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from staranise.llm.blocks import block_udf, flat_bytes, ship_package
+from staranise.llm.blocks import block_udf, flat_bytes, gathered_columns, ship_package
 
 SHARD_BYTES = 1 << 18
 _SHARD_BITS = 8 * SHARD_BYTES
@@ -24,13 +25,28 @@ _SHARD_BITS = 8 * SHARD_BYTES
 _BITS_PER_DIGEST = 12
 _PROBES = 3
 
+# Folded to an eighth of its size, a shard suspects 4 in a hundred such digests; folded to this size, 28.
+_LEAST_FOLDED_BYTES = SHARD_BYTES // 32
+
+# How many digests go into one partial filter, so that even thousands of shards get many bits per shuffled row.
+_DIGESTS_AT_ONCE = 1 << 18
+
 
 @dataclass(frozen=True)
 class _Layout:
-    """Digests are dealt over ``shards`` shards, of which the first ``built`` exist."""
+    """Digests are dealt over ``shards`` shards. The first ``built`` exist, and are broadcast in ``folded_bytes``."""
 
     shards: int
     built: int
+    folded_bytes: int
+
+    @classmethod
+    def fitting(cls, digests: int, max_bytes: int) -> "_Layout":
+        """Shards for so many digests, folded as little as ``max_bytes`` allows."""
+        shards, folded_bytes = math.ceil(digests * _BITS_PER_DIGEST / _SHARD_BITS), SHARD_BYTES
+        while shards * folded_bytes > max_bytes and folded_bytes > _LEAST_FOLDED_BYTES:
+            folded_bytes //= 2
+        return cls(shards, min(shards, max_bytes // folded_bytes), folded_bytes)
 
     def positions(self, digests: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Which digests fall into a shard that exists, and for each of those a row of bit positions."""
@@ -46,29 +62,31 @@ def suspected_repeats(rows: DataFrame, digest: str, max_filter_bytes: int) -> Da
     Args:
         rows: Stored rows; they are read three times.
         digest: A binary column of evenly spread values, all of the same length: 16 bytes or a multiple.
-        max_filter_bytes: The most that is broadcast. The filter needs 1.5 bytes a row. If that is more, it covers
-            a part of the digests rather than overflow, and all others count as suspected.
+        max_filter_bytes: The most that is broadcast. The filter takes 1.5 bytes a row, and is folded to as little
+            as a 32nd of that. If even that is more, it covers a part of the digests and all others are suspected.
     """
-    shards = math.ceil(rows.count() * _BITS_PER_DIGEST / _SHARD_BITS)
-    layout = _Layout(shards, min(shards, max_filter_bytes // SHARD_BYTES))
+    layout = _Layout.fitting(rows.count(), max_filter_bytes)
     if not layout.built:
         return rows
 
+    def merge(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"shard": pa.array(shard, pa.int32()), "twice": [_merge_filters(layout, batches)]})
+
     ship_package(rows.sparkSession)
     partials = rows.select(digest).mapInArrow(partial(_partial_filters, layout), "shard int, once binary, twice binary")
-    merged = partials.groupBy("shard").applyInArrow(_merge_filters, "shard int, twice binary")
-    twice_seen = np.zeros((layout.built, SHARD_BYTES), np.uint8)
+    merged = partials.groupBy("shard").applyInArrow(merge, "shard int, twice binary")
+    twice_seen = np.zeros((layout.built, layout.folded_bytes), np.uint8)
     for shard, bits in merged.collect():
         twice_seen[shard] = np.frombuffer(bits, np.uint8)
 
-    shared = rows.sparkSession.sparkContext.broadcast(twice_seen.ravel())
+    shared = rows.sparkSession.sparkContext.broadcast(twice_seen)
     return rows.where(block_udf(partial(_test, layout, shared), "suspected boolean")(digest)["suspected"])
 
 
 def _partial_filters(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Both filters of each batch, shard by shard. They are nearly empty, so they travel as lists of set bits."""
-    for batch in batches:
-        positions, times = np.unique(layout.positions(batch.column(0))[1], return_counts=True)
+    """Both filters of a task's digests, shard by shard. They are nearly empty, so they travel as lists of set bits."""
+    for (digests,) in gathered_columns(batches, _DIGESTS_AT_ONCE):
+        positions, times = np.unique(layout.positions(digests)[1], return_counts=True)
         shards, starts = np.unique(positions // _SHARD_BITS, return_index=True)
         once = np.split((positions % _SHARD_BITS).astype(np.uint32), starts)[1:]
         twice = [bits[again] for bits, again in zip(once, np.split(times > 1, starts)[1:])]
@@ -81,7 +99,8 @@ def _partial_filters(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iter
         )
 
 
-def _merge_filters(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_filters(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> bytes:
+    """One shard of the twice-seen filter, folded, from all its partial filters."""
     once_seen, twice_seen = np.zeros((2, _SHARD_BITS), bool)
     for batch in batches:
         for once, twice in zip(batch["once"].to_pylist(), batch["twice"].to_pylist()):
@@ -89,12 +108,13 @@ def _merge_filters(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
             twice_seen[bits[once_seen[bits]]] = True
             twice_seen[np.frombuffer(twice, np.uint32)] = True
             once_seen[bits] = True
-    packed_bits = np.packbits(twice_seen, bitorder="little").tobytes()
-    yield pa.record_batch({"shard": pa.array(key, pa.int32()), "twice": [packed_bits]})
+    layers = np.packbits(twice_seen, bitorder="little").reshape(-1, layout.folded_bytes)
+    return np.bitwise_or.reduce(layers).tobytes()
 
 
 def _test(layout: _Layout, twice_seen: Broadcast, digests: pa.Array) -> list[np.ndarray]:
     covered, positions = layout.positions(digests)
+    probed_bytes = twice_seen.value[positions // _SHARD_BITS, (positions >> 3) % layout.folded_bytes]
     suspected = ~covered
-    suspected[covered] = ((twice_seen.value[positions >> 3] >> (positions & 7)) & 1).all(axis=1)
+    suspected[covered] = ((probed_bytes >> (positions & 7)) & 1).all(axis=1)
     return [suspected]

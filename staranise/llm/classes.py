@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staranise.llm.blocks import ship_package
+from staranise.llm.blocks import gathered_columns, ship_package
 from staranise.operators.components import connected_components
 from staranise.operators.lookup import look_up
 from staranise.storage.scratch import materialize
@@ -52,17 +52,6 @@ def component_roots(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarr
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that connect the same nodes, with one link per node in place of all those of a dense group."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(np.stack([column.to_numpy() for column in batch.columns]))
-        size += batch.num_rows
-        if size >= _LINKS_AT_ONCE:
-            yield _stars(np.hstack(held))
-            held, size = [], 0
-    if held:
-        yield _stars(np.hstack(held))
-
-
-def _stars(ends: np.ndarray) -> pa.RecordBatch:
-    nodes, places = np.unique(ends, return_inverse=True)
-    return pa.record_batch({"one": nodes, "other": nodes[component_roots(len(nodes), *places.reshape(2, -1))]})
+    for ends in gathered_columns(batches, _LINKS_AT_ONCE):
+        nodes, places = np.unique(pa.concat_arrays(ends).to_numpy(), return_inverse=True)
+        yield pa.record_batch({"one": nodes, "other": nodes[component_roots(len(nodes), *places.reshape(2, -1))]})

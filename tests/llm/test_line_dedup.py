@@ -62,11 +62,15 @@ def test_equals_brute_force_within_and_beyond_the_broadcast_limits(spark, rule,
     assert_clashing_columns_survive(found[0].asDict())
 
 
-@pytest.mark.parametrize(("shards", "fewest", "most"), [(9, 0, 0.02), (1, 0.6, 0.7)])
-def test_the_filters_pass_every_repeat_and_few_others_where_they_cover(spark, shards, fewest, most):
+@pytest.mark.parametrize(
+    ("filter_bytes", "fewest", "most"),
+    [(9 * SHARD_BYTES, 0, 0.02), (SHARD_BYTES, 0, 0.02), (SHARD_BYTES // 8, 0, 0.15), (SHARD_BYTES // 32, 0.6, 0.75)],
+    ids=["whole", "folded", "folded to the utmost", "a third covered"],
+)
+def test_the_filters_pass_every_repeat_and_few_others_where_they_cover(spark, filter_bytes, fewest, most):
     numbers = spark.range(0, 400_000, 1, 4).union(spark.range(1000))
     rows = numbers.withColumn("digest", F.unhex(F.md5(F.col("id").cast("string"))))
-    suspects = suspected_repeats(rows, "digest", shards * SHARD_BYTES)
+    suspects = suspected_repeats(rows, "digest", filter_bytes)
     repeats, others = suspects.select(F.count_if(F.col("id") < 1000), F.count_if(F.col("id") >= 1000)).first()
     assert repeats == 2000 and fewest < others / 400_000 < most
     assert "Exchange" not in plan_of(suspects)
