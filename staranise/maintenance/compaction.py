@@ -34,8 +34,10 @@ def compact(table: Table, target_bytes: int) -> tuple[DataFrame, DataFrame]:
     swapped in only when all tasks have finished.
 
     Raises:
-        RuntimeError: If a partition's number of rows has changed, as it would under a second writer.
+        MissingTableError: If an earlier run was killed while it swapped a partition. Nothing is written.
+        RuntimeError: If a partition's number of rows has changed.
     """
+    table.require_all_partitions()
     columns = table.info().partition_by
     before = materialize(file_layout(table), "layout")
     crowded = before.where(F.col("files") > F.ceil(F.col("bytes") / target_bytes)).collect()

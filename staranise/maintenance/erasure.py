@@ -31,16 +31,21 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame) -> dict[str, int]:
 
     Sales, known by their ``transaction_id``, stay as anonymous rows, so totals do not change; only the partitions
     that hold such sales are rewritten. All other rows of the customers are deleted. Lines that were quarantined
-    because they could not be parsed name no customer, and are not searched.
+    because they could not be parsed have no such column. They are not searched, and may still name a customer.
 
     Returns:
         The number of rows that were deleted or made anonymous, by the table's name in the catalog.
 
     Raises:
-        RuntimeError: If a table still has one of the ids afterwards.
+        RuntimeError: If a table still has one of the ids afterwards; or, before anything is changed, if an
+            interrupted write has left files in which the customers would live on.
     """
     erased = materialize(membership(ids, KEY, "_erased"), "erased_ids")
     tables = [table for table in warehouse.complete_tables() if KEY in table.info().schema.names]
+    for table in tables:
+        if left := table.unpublished_files():
+            raise RuntimeError(f"a write to {table.name} was interrupted; finish it or remove its files, as {left[0]}")
+
     # The raw snapshots go last. The ids may come from them, and a run that fails half way has to find them again.
     last = [table for table in tables if table == model_table(warehouse, "customers")]
     counts = {}

@@ -120,7 +120,7 @@ class Table:
         if not self.exists():
             self.replace(rows, partition_by)
             return
-        self._require_all_partitions()
+        self.require_all_partitions()
         _writer(rows, partition_by, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         self._refresh(partitions)
 
@@ -144,6 +144,20 @@ class Table:
         """Make the stored files queryable under the table's name in this session's catalog."""
         self._register(self.info(), self._is_registered())
 
+    def require_all_partitions(self) -> None:
+        """Refuse to build on a table whose last writer was killed between removing a partition and replacing it."""
+        for staged in files.matching(self.spark, f"{self.path}/.spark-staging-*/*=*"):
+            if not files.exists(self.spark, f"{self.path}/{staged.rpartition('/')[2]}"):
+                raise MissingTableError(f"table {self.name} lacks a partition; move {staged} into {self.path}")
+
+    def unpublished_files(self) -> list[str]:
+        """The data files that interrupted writes left in hidden folders, where no reader sees them."""
+        info = self.info()
+        data_file = "*=*/" * len(info.partition_by) + "part-*"
+        hidden = ("[._]*", "{,.spark-staging-*/}_temporary/*/{,_temporary/}*")
+        patterns = [f"{self._side(info.version)}/{folder}/{data_file}" for folder in hidden]
+        return [path for pattern in patterns for path in files.matching(self.spark, pattern)]
+
     @property
     def _notes(self) -> list[str]:
         return [f"{self.folder}/{side}/{_NOTE}" for side in _SIDES]
@@ -158,12 +172,6 @@ class Table:
     def _partition_folder(self, info: TableInfo, value: int) -> str:
         return f"{self._side(info.version)}/{info.partition_by[0]}={value}"
 
-    def _require_all_partitions(self) -> None:
-        """Refuse to build on a table whose last writer was killed between removing a partition and replacing it."""
-        for staged in files.matching(self.spark, f"{self.path}/.spark-staging-*/*=*"):
-            if not files.exists(self.spark, f"{self.path}/{staged.rpartition('/')[2]}"):
-                raise MissingTableError(f"table {self.name} lacks a partition; move {staged} into {self.path}")
-
     def _is_registered(self) -> bool:
         catalog = self.spark.catalog
         if not catalog.tableExists(self.name):

@@ -1,11 +1,14 @@
 from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
 
 from staranise.incremental.customers import customer_history
 from staranise.maintenance.compaction import compact, file_layout, sales_fact_compaction
-from staranise.maintenance.erasure import customer_erasure
+from staranise.maintenance.erasure import customer_erasure, erase_customers
 from staranise.plans.model import model_table
+from staranise.storage import files
+from staranise.storage.table import MissingTableError
 from tests.support import assert_same_rows, data_files, fetch, rows_of, write_exports
 
 
@@ -31,6 +34,28 @@ def test_a_large_partition_gets_as_many_files_as_its_size_needs(spark, warehouse
     assert untouched < data_files(table.path)
 
 
+def test_a_compaction_that_was_killed_during_its_swap_is_not_taken_for_done(spark, warehouse):
+    table = warehouse.table("things", "torn")
+    table.replace(spark.range(0, 2, 1, 1).selectExpr("id", "id AS part"), ["part"])
+    files.make_folder(spark, f"{table.path}/.spark-staging-killed")
+    files.move(spark, f"{table.path}/part=1", f"{table.path}/.spark-staging-killed/part=1")
+    with pytest.raises(MissingTableError, match="part=1"):
+        compact(table, 1 << 20)
+
+
+@pytest.mark.parametrize(
+    "hidden", ["_delivery-0", ".spark-staging-a", "_temporary/0/task", ".spark-staging-a/_temporary/0/_temporary/try"]
+)
+def test_erasure_refuses_while_an_interrupted_write_hides_rows(spark, warehouse, hidden):
+    rows = spark.range(2).selectExpr("id AS customer_id", "1 AS batch_number")
+    table = warehouse.table("things", "visits")
+    table.replace(rows, ["batch_number"])
+    rows.write.parquet(f"{table.path}/{hidden}", partitionBy="batch_number")
+    with pytest.raises(RuntimeError, match=f"interrupted.*{hidden}"):
+        erase_customers(warehouse, rows)
+    assert table.read().count() == 2
+
+
 def test_no_file_of_the_warehouse_holds_an_erased_customer(spark, warehouse, tmp_path):
     day = date(2024, 1, 5)
     customers = [(key, name, "Norvik", "Avalon", day, batch) for key, name, batch in [(1, "Elm", 1), (2, "Ash", 2)]]
