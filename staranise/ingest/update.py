@@ -1,5 +1,6 @@
 """Carrying delivered files through all layers of a built warehouse, without a rebuild."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from functools import partial
 
@@ -35,6 +36,8 @@ from staranise.storage.scratch import materialize
 from staranise.storage.table import Table
 from staranise.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 REJECTED = "rejected_records"
 
 # The tables in which a new source row can change old rows, with the key that confines the change and its source.
@@ -91,7 +94,8 @@ def take_in(warehouse: Warehouse, lines: DataFrame) -> None:
     """Add the records of the files, known by name, that were not taken in before, and update the later layers.
 
     The files are listed in ``ingest.delivered_files`` before any table is touched. If a run fails, the next one
-    completes the raw layer without doubling a row, and then rebuilds the layers that were left unfinished.
+    completes the raw layer without doubling a row, and then rebuilds the layers that were left unfinished. The list
+    outlasts a rebuild, whose exports are taken to include all earlier deliveries.
 
     Raises:
         IncompleteSourceError: If the lines lack files of a delivery that was interrupted.
@@ -108,6 +112,8 @@ def take_in(warehouse: Warehouse, lines: DataFrame) -> None:
         raise IncompleteSourceError(f"delivery {number} of {ledger.name} was interrupted; offer its files again")
     pending = [] if interrupted.isEmpty() else [number]
     new_files = materialize(offered.subtract(ledger.read().select("file_name")), "new_files")
+    if known := offered.count() - new_files.count() - interrupted.count():
+        logger.warning("%d of the offered files were taken in before and are skipped", known)
     if not new_files.isEmpty():
         pending.append(number + len(pending))
         ledger.put_partition(pending[-1], new_files, [DELIVERY])

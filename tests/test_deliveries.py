@@ -89,7 +89,7 @@ def test_an_update_equals_a_rebuild_and_reports_the_rows_that_came_and_went(spar
 
 
 def test_an_interrupted_update_is_completed_once_and_later_ones_reach_the_inventory(
-    spark, warehouse, tmp_path, monkeypatch
+    spark, warehouse, tmp_path, monkeypatch, caplog
 ):
     build(warehouse, ExportFolder(spark, write_csv_exports(tmp_path / "exports")))
     sales = delivery(tmp_path / "sales", {"sales_transactions/a.csv": [sale_line(50), sale_line(51, batch="")]})
@@ -107,6 +107,7 @@ def test_an_interrupted_update_is_completed_once_and_later_ones_reach_the_invent
         update.take_in(warehouse, read_landing_lines(spark, providers))
     for folder in (sales, providers, sales):
         update.take_in(warehouse, read_landing_lines(spark, folder))
+    assert caplog.text.count("taken in before") == 1
 
     tables = stored_tables(warehouse)
     assert rows_of(tables("fct_sales_transactions").where("transaction_id >= 50")[["quantity_liters"]]) == [(2,)]
