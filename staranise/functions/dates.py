@@ -80,6 +80,12 @@ def quarter_label(index: ColumnOrName) -> Column:
     return _label(F.floor(index / 4), F.pmod(index, F.lit(4)) + 1)
 
 
+def labelled_quarter(label: ColumnOrName) -> Column:
+    """The :func:`quarter_index` of a label such as ``2024-Q1``; the reverse of :func:`quarter_label`."""
+    year, quarter = (F.substring_index(label, "-Q", end).cast("int") for end in (1, -1))
+    return year * 4 + quarter - 1
+
+
 def cuts_quarter(day: ColumnOrName, index: ColumnOrName) -> Column:
     """Whether a cut after that day falls inside the quarter of that :func:`quarter_index`. Never null."""
     index = as_column(index)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staranise.functions.dates import quarter_index, quarter_label
+from staranise.functions.dates import labelled_quarter, quarter_index, quarter_label
 from staranise.functions.logic import is_true
 from staranise.functions.numbers import sum_or_zero, to_cents, to_dollars
 from staranise.incremental.progress import IncompleteSourceError, Progress
@@ -95,7 +95,7 @@ def refresh_quarters(fact: Table, progress: Progress) -> Quarters:
     Raises:
         IncompleteSourceError: If the source lacks stored sales of these quarters. Nothing is written.
     """
-    stored = Counter(dict(fact.read().groupBy(quarter_index("transaction_date")).count().collect()))
+    stored = _stored_sizes(fact)
     sizes = {batch: Counter(dict(taken.partitions)) for batch, taken in progress.taken.items()}
     if sum(sizes.values(), Counter()) == stored:
         changed = _quarter_sizes(progress.rows(progress.pending))
@@ -128,6 +128,12 @@ def _outdated_quarters(fact: Table, progress: Progress, stored: Counter, sizes:
     return outdated
 
 
+def _stored_sizes(fact: Table) -> Counter:
+    """The number of stored sales in each quarter. It comes from the files' footers; no column is read."""
+    by_label = fact.read().groupBy(SALES_PARTITION).count()
+    return Counter(dict(by_label.select(labelled_quarter(SALES_PARTITION), "count").collect()))
+
+
 def _quarter_sizes(staged: DataFrame) -> dict[int, Counter]:
     """For each batch, its number of sales in each quarter."""
     sizes = defaultdict(Counter)
