@@ -19,7 +19,9 @@ from staranise.storage import files
 from staranise.storage.scratch import shared_folder, unique_name
 
 # Large enough to hide the cost of a NumPy call, small enough for the working arrays to stay in the CPU's caches.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def block_udf(compute: Callable[..., Sequence], schema: str) -> Callable[..., Column]:
@@ -32,7 +34,9 @@ def block_udf(compute: Callable[..., Sequence], schema: str) -> Callable[..., Co
         compute: Takes one Arrow array per argument and returns one array or list per field of the schema.
         schema: The struct's fields, as DDL.
     """
-    ship_package(SparkSession.active())
+    spark = SparkSession.active()
+    ship_package(spark)
+    _use_small_batches(spark)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
@@ -99,6 +103,15 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand over about two blocks at a time, unless the session names a size of its own.
+
+    By default it hands over up to 64 MB, of which the JVM and the worker each keep several copies outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * BLOCK_BYTES)
+
+
 def _block_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
     cuts = []
     if pa.types.is_binary(values.type) or pa.types.is_large_binary(values.type):
