@@ -20,7 +20,7 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("bigint")
 
 
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weighting:
