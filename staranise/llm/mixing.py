@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staranise.functions.logic import is_true
 from staranise.llm.rows import packed, unpacked
 from staranise.operators.frames import evaluate_once
 from staranise.operators.lookup import look_up
@@ -82,11 +83,12 @@ def mix_sources(
     taken until it is full, and a source misses its target by half a document at most.
 
     The draws are hashes, so reruns agree however the rows are partitioned. Rows with the same id, source and size,
-    null ids included, share a draw and are taken together. Null is a source like any other. A null size is 0, and
-    a document without size or preference is never drawn.
+    null ids included, share a draw; if the sample fills up among them, it takes just as many as fit. Null is a source
+    like any other. A null size is 0, and a document without size or preference is never drawn.
 
     Args:
         docs: The documents. They are read twice, and shuffled only if there are too many sources to broadcast.
+            Those that share the last draw of a sample are read once more and sorted.
         weighting: Gives the sources their weights.
         size: What is shared out, such as ``word_count("text")``; with ``lit(1)``, documents.
         share: The size of the mix, relative to that of all documents.
@@ -121,8 +123,7 @@ def mix_sources(
     plan = materialize(plan.join(_last_ranks(units, plan), "stratum", "left"), "mix_cutoffs")
 
     rows = packed(docs, described=described).select("row", F.inline_outer("described"))
-    is_drawn = _is_eligible() & F.coalesce(_rank() <= F.col("last_rank"), F.lit(False))
-    rows = evaluate_once(look_up(rows, plan, "stratum"), {"copies": F.col("certain") + is_drawn.cast("int")})
+    rows = evaluate_once(_draw(rows, plan), {"copies": F.col("certain") + F.col("drawn").cast("int")})
     return unpacked(
         rows,
         **{name: F.col(name) for name in ("size", "source_size", "target")},
@@ -163,12 +164,34 @@ def _inclusion_rates(grades: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _last_ranks(units: DataFrame, plan: DataFrame) -> DataFrame:
-    """For each source, the rank up to which its documents come nearest to the quota."""
+    """For each source, the ``last_rank`` up to which its documents come nearest to the quota.
+
+    If only some of the rows with that rank fit, ``places`` is their number.
+    """
     eligible = look_up(units, plan, "stratum").where(_is_eligible())
-    ranked = eligible.groupBy("stratum", "quota", _rank().alias("rank")).agg(F.sum("size").alias("size"))
+    by_rank = eligible.groupBy("stratum", "quota", _rank().alias("rank"))
+    ranked = by_rank.agg(F.sum("size").alias("size"), F.count("*").alias("tied"))
     filled = running_totals(ranked, ["stratum"], [F.col("rank")], {"size": F.col("size")})
-    taken = filled.where(F.col("running_size") - F.col("size") / 2 <= F.col("quota"))
-    return taken.groupBy("stratum").agg(F.max("rank").alias("last_rank"))
+    room = F.col("quota") - (F.col("running_size") - F.col("size"))
+    places = F.floor(room / F.col("size") * F.col("tied") + 0.5)
+    taken = filled.where(places > 0).withColumn("places", F.when(places < F.col("tied"), places))
+    return taken.groupBy("stratum").agg(F.max("rank").alias("last_rank"), F.max("places").alias("places"))
+
+
+def _draw(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows with their sources' plans, and whether each is ``drawn``."""
+    planned = look_up(rows, plan, "stratum")
+    decided = planned.withColumn("drawn", is_true(_is_eligible() & (_rank() <= F.col("last_rank"))))
+    if plan.dropna(subset="places").isEmpty():
+        return decided
+
+    is_tied = is_true(F.col("places").isNotNull() & (_rank() == F.col("last_rank")))
+    # The content decides among the tied rows. The number only tells equal ones apart, so that they can be sliced.
+    tie_breaks = {"content": F.xxhash64(F.to_json("row")), "number": F.monotonically_increasing_id()}
+    tied = materialize(planned.where(is_tied).withColumns(tie_breaks), "mix_ties")
+    queued = running_totals(tied, ["stratum"], [F.col(name) for name in tie_breaks], {"rows": F.lit(1)})
+    placed = queued.withColumn("drawn", F.col("running_rows") <= F.col("places"))
+    return decided.where(~is_tied).unionByName(placed.select(decided.columns))
 
 
 def _uniform(hashed: Column) -> Column:

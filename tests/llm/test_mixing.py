@@ -59,6 +59,21 @@ def test_odd_sources_meet_their_reshared_targets_however_they_are_partitioned(sp
     assert_clashing_columns_survive(found[0].asDict(), "size")
 
 
+@pytest.mark.usefixtures("without_broadcasts", "many_tasks")
+def test_rows_that_share_a_draw_are_split_where_the_sample_is_full(spark):
+    rows = [(7, "repeated", 10, "same")] * 900 + [(None, "unnamed", 10, f"text {n}") for n in range(600)]
+    rows += [(n, "plain", 10, "own") for n in range(100, 1600)]
+
+    def mixed(partitions: int) -> list:
+        docs = with_clashing_columns(table(spark, f"{SIZED}, text string", rows, partitions), "drawn", "number")
+        return mix_sources(docs, cyclic_weights([1, 2, 3]), F.col("words")).collect()
+
+    found = mixed(2)
+    assert len(found) == len(rows) and Counter(found) == Counter(mixed(7))
+    assert_meets_targets(found)
+    assert_clashing_columns_survive(found[0].asDict(), "size")
+
+
 def test_the_sample_has_a_fixed_size_and_follows_unequal_probabilities(spark):
     columns = ["id AS doc_id", "if(id < 20000, 'a', 'b') AS source", "1 + id % 2 * 2 AS grade"]
     docs = spark.range(30_000).selectExpr(*columns)
