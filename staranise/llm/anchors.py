@@ -5,6 +5,7 @@ Hamming code, whose covering radius is 1: every bit string has exactly one *home
 within ``d`` bits of another is therefore within ``1 + d`` bits of that one's home, and meets it there.
 """
 
+import math
 import operator
 from dataclasses import dataclass
 from functools import reduce
@@ -19,6 +20,9 @@ from staranise.storage.scratch import materialize
 
 COVERING_RADIUS = 1
 
+# An estimate of how many comparisons of two fingerprints cost as much as shuffling one replica.
+_REPLICA_COST = 50
+
 
 @dataclass(frozen=True)
 class HammingCode:
@@ -35,11 +39,22 @@ class HammingCode:
         if not 2 <= self.parity_bits <= 6:
             raise ValueError("parity_bits must be between 2 and 6")
 
+    @classmethod
+    def fitting(cls, fingerprints: int, max_distance: int) -> "HammingCode":
+        """The cheaper code for so many fingerprints: the longer one makes more replicas, which meet fewer others."""
+        return min((cls(5), cls(6)), key=lambda code: code.cost(fingerprints, max_distance))
+
     @property
     def length(self) -> int:
         """The bits of an anchor."""
         return (1 << self.parity_bits) - 1
 
+    def cost(self, fingerprints: int, max_distance: int) -> float:
+        """The expected work for one of so many evenly spread fingerprints, in comparisons."""
+        within_reach = sum(math.comb(self.length, bits) for bits in range(COVERING_RADIUS + max_distance + 1))
+        replicas, anchors = within_reach / 2**self.parity_bits, 2 ** (self.length - self.parity_bits)
+        return replicas / 2 * (_REPLICA_COST + fingerprints / anchors)
+
     def fold(self, fingerprint: Column) -> Column:
         """The fingerprint wrapped around to the code's length by exclusive or.
 
@@ -64,18 +79,19 @@ class HammingCode:
         return constant_array(by_syndrome, "steps: array<bigint>")[syndrome]["steps"]
 
 
-def close_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode = HammingCode()) -> DataFrame:
+def close_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode | None = None) -> DataFrame:
     """Every pair of fingerprints that differ in ``max_distance`` bits or fewer, once.
 
     Args:
         fingerprints: Distinct 64-bit integers in the column ``fingerprint``. As they are distinct, each has a
             bounded number of partners: 2,080 at distance 2.
         max_distance: The threshold. Each bit more multiplies the anchors within reach by about seven.
-        code: The anchors.
+        code: The anchors; by default those that fit the number of fingerprints. All codes find the same pairs.
 
     Returns:
         ``resident`` and ``visitor``, the two fingerprints.
     """
+    code = code or HammingCode.fitting(fingerprints.count(), max_distance)
     folded = fingerprints.select("fingerprint", code.fold(F.col("fingerprint")).alias("string"))
     placed = folded.withColumn("syndrome", code.syndrome(F.col("string")))
     home = F.col("string").bitwiseXOR(code.steps_to_anchors(F.col("syndrome"), COVERING_RADIUS)[0])

@@ -39,7 +39,7 @@ def near_duplicate_classes(
     docs: DataFrame,
     shingle_words: int = 3,
     max_distance: int = 2,
-    code: HammingCode = HammingCode(),
+    code: HammingCode | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:

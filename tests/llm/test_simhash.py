@@ -50,6 +50,14 @@ def test_the_steps_lead_to_exactly_the_anchors_within_the_radius(spark):
         assert sum((anchor ^ string).bit_count() <= 1 for anchor in anchors) == 1
 
 
+def test_the_work_per_fingerprint_levels_off_as_the_corpus_grows():
+    sizes = [0, 10**6, 10**9, 3 * 10**10, 10**12]
+    codes = [HammingCode.fitting(size, 2) for size in sizes]
+    costs = [code.cost(size, 2) for code, size in zip(codes, sizes)]
+    assert [code.length for code in codes] == [31, 31, 31, 63, 63]
+    assert max(costs) < 5 * min(costs)
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_a_chain_that_spans_many_tasks_is_one_class(spark):
     nodes = spark.range(301).selectExpr("id AS node", "1000 - id AS value")
