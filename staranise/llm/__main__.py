@@ -1,7 +1,8 @@
 """Apply one corpus operator to a data folder."""
 
 import argparse
-from collections.abc import Sequence
+import inspect
+from collections.abc import Callable, Sequence
 
 from staranise.llm import jobs
 from staranise.session import get_session
@@ -14,6 +15,7 @@ JOBS = (
     jobs.near_duplicate_documents,
     jobs.near_duplicate_embeddings,
     jobs.nearest_embeddings,
+    jobs.capture_verdicts,
     jobs.personal_data,
     jobs.token_round_trip,
 )
@@ -25,17 +27,26 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        command.add_argument("data", help="the folder that holds documents.parquet or embeddings.parquet")
+        command.add_argument("data", help="the folder that holds the job's tables, such as documents.parquet")
         command.add_argument("--output", metavar="FOLDER", help="write all result rows to this new folder as Parquet")
+        for name, default in _options(job).items():
+            kind = str if default is None else type(default)
+            command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help="default: %(default)s")
         command.set_defaults(job=job)
     args = parser.parse_args(argv)
 
-    result = args.job(get_session(), args.data)
+    result = args.job(get_session(), args.data, **{name: getattr(args, name) for name in _options(args.job)})
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show()
 
 
+def _options(job: Callable) -> dict[str, object]:
+    """The job's parameters beyond the session and the folder, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
 if __name__ == "__main__":
     main()

@@ -18,6 +18,7 @@ from staranise.llm.mixing import cyclic_weights, mix_sources, word_count
 from staranise.llm.pii import find_personal_data
 from staranise.llm.simhash import near_duplicate_classes
 from staranise.llm.substring_dedup import dedup_substrings, span_bytes
+from staranise.llm.url_filter import filter_captures
 from staranise.storage.scratch import materialize
 
 
@@ -86,6 +87,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_ev
     return nearest_codes(codes.where(F.col("vec_id") % query_every == 0), codes, k, id_column="vec_id")
 
 
+def capture_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of ``captures`` with its verdict under the ``url_lists`` as they stood when it was fetched."""
+    captures, entries = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("captures", "url_lists"))
+    return filter_captures(captures, entries)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest of the base kinds, and all spans with their scores."""
 

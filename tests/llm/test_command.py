@@ -1,3 +1,5 @@
+from datetime import date
+
 from staranise.llm.__main__ import main
 from tests.llm.corpus import TEXTS, table
 from tests.support import rows_of
@@ -8,3 +10,21 @@ def test_a_job_runs_by_name_and_writes_its_result(spark, tmp_path):
     table(spark, TEXTS, [(1, "write to a@b.example")]).write.parquet(f"{tmp_path}/documents.parquet")
     main(["personal_data", str(tmp_path), "--output", f"{tmp_path}/result"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")["doc_id", "spans"]) == [(1, "email:9:20")]
+
+
+def test_the_parameters_of_a_job_are_options(spark, tmp_path):
+    vectors = table(spark, "vec_id bigint, embedding array<float>", [(1, [1, 1]), (2, [1, 1]), (3, [-1, 1])])
+    vectors.write.parquet(f"{tmp_path}/embeddings.parquet")
+    main(["nearest_embeddings", str(tmp_path), "--k", "1", "--query-every", "2", "--output", f"{tmp_path}/result"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [(2, 1, 1, 0)]
+
+
+def test_captures_are_judged_by_the_lists_beside_them(spark, tmp_path):
+    # The site and the list are made up for the test.
+    captures = [(month, "https://a.example/", date(2024, month, 1)) for month in (1, 3)]
+    table(spark, "n int, url string, fetched_at date", captures).write.parquet(f"{tmp_path}/captures.parquet")
+    entry = ("spam", "a.example", "block", date(2024, 2, 1))
+    entries = table(spark, "list_name string, pattern string, action string, listed_on date", [entry])
+    entries.write.parquet(f"{tmp_path}/url_lists.parquet")
+    main(["capture_verdicts", str(tmp_path), "--output", f"{tmp_path}/result"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result")["n", "verdict"]) == [(1, "unlisted"), (3, "block")]
