@@ -3,15 +3,19 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
 Every stage's result is written as Parquet and read back by the next, so a lost executor costs part of one stage.
+With ``--work FOLDER`` the results outlast the application, and the same command continues after the last of them.
 ``staranise.llm.stages`` says what each stage does with null, empty and repeated documents.
 """
 
 import argparse
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staranise.llm import stages
 from staranise.llm.jobs import read_documents
+from staranise.llm.resuming import run_resumably
 from staranise.llm.settings import corpus_tokenizer
 from staranise.session import get_session
 from staranise.storage.scratch import materialize
@@ -51,9 +55,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents`` and return the tokens of the mix."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents`` and return the tokens of the mix.
+
+    The stages' results are removed when the application ends, unless ``work_dir`` is to keep them for a later run.
+    """
     docs = read_documents(spark, sf_dir)
+    if work_dir:
+        return run_resumably(docs, [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES], work_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
@@ -63,5 +72,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn a corpus into training tokens.")
     parser.add_argument("data", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the tokens")
+    parser.add_argument("--work", metavar="FOLDER", help="keep every stage's result here, and reuse the finished ones")
     arguments = parser.parse_args()
-    run(get_session(), arguments.data).write.parquet(arguments.output)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("staranise").setLevel(logging.INFO)
+    run(get_session(), arguments.data, arguments.work).write.parquet(arguments.output)
