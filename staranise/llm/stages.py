@@ -56,7 +56,10 @@ def mix_to_weights(docs: DataFrame) -> DataFrame:
 
 
 def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each row's tokens in place of its text, and whether they decode to it. A null text has no tokens."""
+    """Each row's tokens in place of its text, and whether they decode to it. A null text has no tokens.
+
+    This last step keeps only ``doc_id``, ``lang`` and ``source`` of a document's columns.
+    """
     docs = docs.select("doc_id", "lang", "source", "text")
     return with_fields(docs, tokenizer.decode(tokenizer.encode("text"))).select(
         "doc_id",
