@@ -14,6 +14,9 @@ from staranise.storage.table import quoted
 
 logger = logging.getLogger(__name__)
 
+# A file whose fields may hold line breaks is read by a single task, so its size must not follow that of the table.
+ROWS_PER_FILE = 100_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -62,11 +65,11 @@ def read_export(
     return reader.csv(path, dateFormat=date_pattern).select(*source.columns, *map(quoted, undeclared))
 
 
-def write_export(rows: DataFrame, path: str, source: Source, rows_per_file: int = 0) -> None:
+def write_export(rows: DataFrame, path: str, source: Source, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a source's rows to a new folder as the CSV files that its system would export.
 
-    Dates outside this century are written in ISO format, as a two-digit year could not hold them. Each task
-    writes one file, unless ``rows_per_file`` limits their size.
+    Dates outside this century are written in ISO format, as a two-digit year could not hold them. A task
+    starts another file after ``rows_per_file`` rows; with 0 it never does.
     """
 
     def as_text(day: str) -> Column:

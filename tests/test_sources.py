@@ -8,11 +8,11 @@ from staranise.ingest.deliveries import read_delivered
 from staranise.ingest.headers import csv_header_drift
 from staranise.ingest.loading import raw_layer_load, rejections_table
 from staranise.plans.model import model_table
-from staranise.sources.csv_exports import read_export, write_export
+from staranise.sources.csv_exports import ROWS_PER_FILE, read_export, write_export
 from staranise.sources.exports import ExportFolder
 from staranise.sources.lines import number_lines
 from staranise.sources.registry import RAW_MATERIALS, SOURCES
-from tests.support import assert_same_rows, rows_of, settings, write_delivery
+from tests.support import assert_same_rows, largest_partition_share, rows_of, settings, write_delivery
 
 
 @pytest.mark.parametrize("source", SOURCES.values(), ids=SOURCES)
@@ -83,3 +83,15 @@ def test_delivered_files_are_loaded_or_rejected_record_by_record(spark, warehous
         ("raw_materials/good.csv", [], ["note"], [], True, True, 4),
         ("raw_materials/renamed.csv", ["raw_material_id"], ["id"], [], False, False, 1),
     ]
+
+
+def test_a_large_export_with_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    size, path = 3 * ROWS_PER_FILE, str(tmp_path / "export")
+    rows = spark.range(0, size, 1, 1).selectExpr(
+        "id AS raw_material_id", "'two\\nlines' AS name", "date(NULL) AS generation_date", "1 AS batch_number"
+    )
+    write_export(rows, path, RAW_MATERIALS)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        read_back = read_export(spark, path, RAW_MATERIALS, multiline=True)
+        assert largest_partition_share(read_back) == pytest.approx(1 / 3)
+        assert rows_of(read_back.groupBy("name").count()) == [("two\nlines", size)]
