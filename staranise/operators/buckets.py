@@ -1,5 +1,6 @@
 """Tables that are partitioned by the hash of a key, so that a few keys cost a few buckets however large the table."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,9 @@ PARTITION = "storage_partition"
 ROWS_PER_BUCKET_SETTING = "spark.staranise.merge.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
+# Growth that would leave more files than this in a bucket takes a shuffle, which merges them.
+_MAX_FILES_PER_BUCKET = 32
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -45,7 +49,16 @@ class Buckets:
         if self.table.read_partitions(touched).count() > full * len(touched):
             rows = self.table.read()
             if (size := rows.count()) > full * self.table.info().buckets:
-                self.create(rows, size)
+                self._grow(rows, size)
+
+    def _grow(self, rows: DataFrame, size: int) -> None:
+        """With a multiple of the present number, each bucket splits into a few of its own, and needs no shuffle."""
+        present = self.table.info().buckets
+        if len(rows.inputFiles()) > _MAX_FILES_PER_BUCKET * present:
+            self.create(rows, size)
+            return
+        count = present * math.ceil(size / self._rows_per_bucket / present)
+        self.table.replace(rows.withColumn(PARTITION, hash_bucket(count, self.key)), [PARTITION], buckets=count)
 
     @property
     def _rows_per_bucket(self) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staranise.functions.logic import all_of, any_of, first_label
 from staranise.operators.buckets import PARTITION, Buckets, partitions_of
+from staranise.operators.frames import stack
 from staranise.operators.history import SOURCE_BATCH, HistorySpec, full_history, one_row_per_batch, revised_history
 from staranise.operators.latest import latest_rows, precedence
 from staranise.operators.lookup import fits_broadcast, look_up
@@ -19,6 +20,11 @@ from staranise.storage.table import Table
 
 ACTION = "merge_action"
 
+_IS_STORED = "_is_stored"
+
+# How many whole rows a task compares in memory.
+_ROWS_PER_TASK = 500_000
+
 
 def read_merged(table: Table) -> DataFrame:
     """The rows of a table that is kept by merging, without the partition column."""
@@ -85,17 +91,24 @@ def append_unseen(buckets: Buckets, incoming: DataFrame) -> None:
     """Add, once each, the incoming rows that the table does not hold yet. It is created if absent.
 
     The keys alone are compared first, within their buckets and their range. Only the stored rows of the keys that
-    turn up again are compared in full.
+    turn up again are compared in full. The incoming rows are shuffled once, unless a key has too many for one task.
     """
-    table, key = buckets.table, buckets.key
+    table, key, size = buckets.table, buckets.key, incoming.count()
     if not table.exists():
-        buckets.create(incoming.distinct(), incoming.count())
-        return
-    keys = materialize(incoming.select(key).distinct(), "incoming_keys", table.spark)
-    lowest, highest, touched = keys.agg(F.min(key), F.max(key), F.collect_set(buckets.placement())).first()
-    stored = table.read_partitions(touched).where(F.col(key).between(lowest, highest))
-    known_keys = materialize(look_up(stored.select(key), keys, key, "left_semi").distinct(), "known_keys")
-    buckets.append(incoming.subtract(look_up(stored, known_keys, key, "left_semi").drop(PARTITION)), touched)
+        buckets.create(incoming.limit(0), size)
+    lowest, highest, touched = incoming.agg(F.min(key), F.max(key), F.collect_set(buckets.placement())).first()
+    stored = table.read_partitions(touched).where(F.col(key).between(lowest, highest)).drop(PARTITION)
+
+    arrived = F.count_if(~F.col(_IS_STORED))
+    keys = _with_origin(incoming, stored).groupBy(key).agg(
+        (F.max(_IS_STORED) & (arrived > 0)).alias("_is_known"), (arrived > _ROWS_PER_TASK).alias("_is_hot")
+    )
+    keys = materialize(keys.where("_is_known OR _is_hot"), "repeated_keys", table.spark)
+    seen = materialize(look_up(stored, keys.where("_is_known").select(key), key, "left_semi"), "seen_rows")
+    if keys.where("_is_hot").isEmpty():
+        table.append(_unseen_by_bucket(buckets, incoming, seen, size), touched)
+    else:
+        buckets.append(incoming.subtract(seen), touched)
     buckets.grow_if_full(touched)
 
 
@@ -153,6 +166,21 @@ def with_actions(table: Table, actions: DataFrame, untouched: str) -> DataFrame:
     return stored.join(actions, keys, "left").select(*stored.columns, action)
 
 
+def _with_origin(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    return stack([incoming.withColumn(_IS_STORED, F.lit(False)), stored.withColumn(_IS_STORED, F.lit(True))])
+
+
+def _unseen_by_bucket(buckets: Buckets, incoming: DataFrame, seen: DataFrame, size: int) -> DataFrame:
+    """The distinct ones of ``size`` incoming rows that were not seen, with their bucket.
+
+    Ranges of bucket and key bring copies together and leave a task few buckets, so the write needs no other shuffle.
+    """
+    placed = _with_origin(incoming, seen).withColumn(PARTITION, buckets.placement())
+    in_ranges = placed.repartitionByRange(size // _ROWS_PER_TASK + 1, PARTITION, buckets.key)
+    distinct = in_ranges.groupBy(*incoming.columns, PARTITION).agg(F.max(_IS_STORED).alias(_IS_STORED))
+    return distinct.where(~F.col(_IS_STORED)).drop(_IS_STORED)
+
+
 def _stored_rows_of(table: Table, rows: DataFrame, key: str) -> DataFrame:
     """The stored rows that have any of the rows' keys, where a key does not tell its partition.
 

@@ -8,14 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from staranise.crosscheck import crosscheck_sql
+from staranise.operators import merge
 from staranise.operators.buckets import PARTITION, ROWS_PER_BUCKET_SETTING, Buckets
 from staranise.plans.model import open_tables
 from staranise.sources.registry import SOURCES
 from staranise.storage.scratch import shared_folder
+from staranise.storage.table import Table
 from staranise.streaming import dimensions, feeds, recipes, sales
 from staranise.streaming.feeds import MICRO_BATCH, NAMESPACE, Inbox
 from staranise.streaming.replay import replay
-from tests.support import assert_matches_sql, assert_same_rows, data_files, frame, settings
+from tests.support import assert_matches_sql, assert_same_rows, data_files, frame, plan_of, rows_of, settings
 
 LONG_AGO = datetime(2001, 1, 1).timestamp()
 
@@ -145,3 +147,34 @@ def test_a_replay_may_be_cut_and_ordered_in_any_way(spark, awkward_dir, warehous
 def test_sales_that_were_loaded_from_csv_can_be_replayed(spark, built):
     replayed = sales.stream_sales_fact_append(spark, built.root).drop("customer_known")
     assert_same_rows(replayed.collect(), open_tables(spark, built.root)("fct_sales_transactions").collect())
+
+
+def test_a_delivery_is_shuffled_once_and_its_table_grows_without_a_shuffle(spark, warehouse, monkeypatch):
+    buckets, shuffles = Buckets(warehouse.table(NAMESPACE, "things"), "id"), []
+
+    def recording(write):
+        def record(table, rows, *layout, **options):
+            shuffles.append((write.__name__, plan_of(rows).count("Exchange")))
+            write(table, rows, *layout, **options)
+
+        return record
+
+    monkeypatch.setattr(merge, "_ROWS_PER_TASK", 20)
+    with settings(spark, {ROWS_PER_BUCKET_SETTING: "10"}):
+        merge.append_unseen(buckets, spark.range(15).selectExpr("id", "id / 2 AS amount"))
+        for write in (Table.append, Table.replace):
+            monkeypatch.setattr(Table, write.__name__, recording(write))
+        for _ in range(2):
+            merge.append_unseen(buckets, spark.range(100).selectExpr("id % 50 AS id", "id % 50 / 2 AS amount"))
+
+    assert shuffles == [("append", 1), ("replace", 0), ("append", 1)]
+    assert rows_of(merge.read_merged(buckets.table)) == [(key, key / 2) for key in range(50)]
+
+
+def test_a_key_with_too_many_rows_for_one_task_keeps_each_of_its_versions_once(spark, warehouse, monkeypatch):
+    buckets = Buckets(warehouse.table(NAMESPACE, "things"), "id")
+    monkeypatch.setattr(merge, "_ROWS_PER_TASK", 20)
+    monkeypatch.setattr(merge, "_unseen_by_bucket", None)
+    for versions in (2, 3):
+        merge.append_unseen(buckets, spark.range(90).selectExpr(f"nullif(id % {versions}, 0) AS amount", "7 AS id"))
+    assert rows_of(merge.read_merged(buckets.table)) == [(None, 7), (1, 7), (2, 7)]
