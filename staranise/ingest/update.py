@@ -32,6 +32,7 @@ from staranise.quality.suite import Expectations, check_warehouse
 from staranise.sources.lines import read_landing_lines
 from staranise.sources.registry import SOURCES
 from staranise.storage import files
+from staranise.storage.parquet import parquet_writer
 from staranise.storage.scratch import materialize
 from staranise.storage.table import Table
 from staranise.storage.warehouse import Warehouse
@@ -151,7 +152,7 @@ def _append_once(table: Table, rows: DataFrame, number: int) -> None:
     path = table.path
     hidden = f"{path}/_delivery-{number}"
     if not files.exists(spark, f"{hidden}/_written"):
-        rows.write.parquet(hidden, mode="overwrite", partitionBy=list(info.partition_by) or None)
+        parquet_writer(rows, info.partition_by).save(hidden, mode="overwrite")
         files.create_text(spark, f"{hidden}/_written", "")
     for source in files.matching(spark, hidden + "/*=*" * len(info.partition_by) + "/part-*"):
         target = path + source.removeprefix(hidden)

@@ -10,6 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from staranise.storage import files
+from staranise.storage.parquet import parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -68,7 +69,7 @@ def materialize(
     """
     spark = reader or rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    parquet_writer(rows, partition_by).save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

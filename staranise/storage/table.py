@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staranise.storage import files
+from staranise.storage.parquet import parquet_writer
 
 _NOTE = "_table.json"
 _SIDES = ("blue", "green")
@@ -220,7 +221,7 @@ def _in_order(rows: DataFrame, info: TableInfo) -> DataFrame:
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], mode: str) -> DataFrameWriter:
-    return rows.write.format("parquet").mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    return parquet_writer(rows, partition_by).mode(mode).option("partitionOverwriteMode", "static")
 
 
 def _partition_clause(folder_names: Sequence[str]) -> str:

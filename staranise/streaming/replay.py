@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from staranise.functions.keys import hash_bucket
 from staranise.storage import files
+from staranise.storage.parquet import parquet_writer
 from staranise.storage.scratch import scratch_path
 from staranise.streaming.feeds import Inbox
 
@@ -30,7 +31,7 @@ def replay(
     spark = rows.sparkSession
     outbox, inbox = scratch_path(spark, "outbox"), scratch_path(spark, "inbox")
     delivery = hash_bucket(sum(map(len, runs)), *rows.columns)
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox)
+    parquet_writer(rows.withColumn("delivery", delivery), ["delivery"]).save(outbox)
     files.make_folder(spark, inbox)
 
     for deliveries in runs:

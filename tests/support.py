@@ -78,6 +78,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().simpleString()
 
 
+def write_plan_of(spark: SparkSession, table_name: str) -> str:
+    """The physical plan by which the session writes rows into a table's partitions."""
+    return spark.sql(f"EXPLAIN INSERT INTO {table_name} SELECT * FROM {table_name}").first()[0]
+
+
 def rows_of(rows: DataFrame) -> list[tuple]:
     """The frame's rows as tuples, in a fixed order."""
     return in_order(rows.collect())

@@ -8,8 +8,9 @@ from staranise.maintenance.compaction import compact, file_layout, sales_fact_co
 from staranise.maintenance.erasure import customer_erasure, erase_customers
 from staranise.plans.model import model_table
 from staranise.storage import files
+from staranise.storage.parquet import OPEN_FILES_SETTING
 from staranise.storage.table import MissingTableError
-from tests.support import assert_same_rows, data_files, fetch, rows_of, write_exports
+from tests.support import assert_same_rows, data_files, fetch, rows_of, write_exports, write_plan_of
 
 
 def test_compaction_keeps_every_row_and_the_files_of_quarters_that_need_none(spark, warehouse, sample_dir):
@@ -71,3 +72,13 @@ def test_no_file_of_the_warehouse_holds_an_erased_customer(spark, warehouse, tmp
     assert (stored("customer_id"), stored("transaction_town")) == ({None, 2}, {None, "Town 2"})
     assert {row.erased_rows for row in customer_erasure(spark, exports, warehouse, customer_ids="1,3").collect()} == {0}
     assert model_table(warehouse, "fct_sales_transactions").read().count() == 2
+
+
+def test_compaction_does_not_sort_the_rows_of_a_file_in_memory(spark, warehouse):
+    table = warehouse.table("things", "scattered")
+    table.replace(spark.range(0, 90, 1, 3).selectExpr("id", "id % 2 AS part"), ["part"])
+    spark.conf.unset(OPEN_FILES_SETTING)
+    assert "Sort" in write_plan_of(spark, table.name)
+    _, after = compact(table, 1 << 20)
+    assert "Sort" not in write_plan_of(spark, table.name)
+    assert rows_of(after["part", "files", "rows"]) == [(0, 1, 45), (1, 1, 45)]

@@ -5,10 +5,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from staranise.storage import files
+from staranise.storage.parquet import OPEN_FILES_SETTING
 from staranise.storage.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from staranise.storage.table import ForeignDataError, MissingTableError
 from staranise.storage.warehouse import Warehouse
-from tests.support import data_files, frame, rows_of
+from tests.support import data_files, frame, rows_of, settings
 
 SCHEMA = "part int, value string"
 
@@ -105,3 +106,11 @@ def test_a_cluster_gets_no_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_session_keeps_its_own_limit_of_open_files_and_loses_no_row_beyond_it(spark, table):
+    rows = spark.range(0, 50, 1, 1).selectExpr("id", "id % 5 AS part")
+    with settings(spark, {OPEN_FILES_SETTING: "2"}):
+        table.replace(rows, ["part"])
+        assert spark.conf.get(OPEN_FILES_SETTING) == "2"
+    assert rows_of(table.read()) == rows_of(rows)
