@@ -16,6 +16,9 @@ _NOTE = "_table.json"
 _SIDES = ("blue", "green")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Snappy cannot shrink hexadecimal keys, which Zstandard halves even at its fastest level.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class MissingTableError(LookupError):
     """A table that is needed was never written, or its writing did not finish."""
@@ -221,7 +224,7 @@ def _in_order(rows: DataFrame, info: TableInfo) -> DataFrame:
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], mode: str) -> DataFrameWriter:
-    return parquet_writer(rows, partition_by).mode(mode).option("partitionOverwriteMode", "static")
+    return parquet_writer(rows, partition_by).mode(mode).options(**_COMPRESSION, partitionOverwriteMode="static")
 
 
 def _partition_clause(folder_names: Sequence[str]) -> str:

@@ -114,3 +114,8 @@ def test_a_session_keeps_its_own_limit_of_open_files_and_loses_no_row_beyond_it(
         table.replace(rows, ["part"])
         assert spark.conf.get(OPEN_FILES_SETTING) == "2"
     assert rows_of(table.read()) == rows_of(rows)
+
+
+def test_hexadecimal_keys_are_stored_in_little_more_than_half_their_length(spark, table):
+    table.replace(spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS key"))
+    assert sum(path.stat().st_size for path in data_files(table.path)) < 0.6 * 32 * 20_000
