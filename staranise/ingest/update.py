@@ -144,10 +144,10 @@ def _add_to_raw(warehouse: Warehouse, lines: DataFrame, number: int) -> dict[str
 
 def _append_once(table: Table, rows: DataFrame, number: int) -> None:
     """Write the files out of sight and then move them in, so that a second attempt only moves those that are left."""
-    spark, info, stored = table.spark, table.info(), table.read()
-    if wider := {name: F.col(name).cast(kind) for name, kind in set(rows.dtypes) - set(stored.dtypes)}:
+    spark, info = table.spark, table.info()
+    if wider := dict(set(rows.dtypes) - {(field.name, field.dataType.simpleString()) for field in info.schema}):
         # A typed export has whole numbers where delivered files may have fractions. The column is widened once.
-        table.replace(stored.withColumns(wider), info.partition_by, info.run)
+        table.widen(wider)
 
     path = table.path
     hidden = f"{path}/_delivery-{number}"
@@ -164,28 +164,35 @@ def _append_once(table: Table, rows: DataFrame, number: int) -> None:
 def _propagate(warehouse: Warehouse, additions: Mapping[str, DataFrame], journal: Journal, run: int) -> None:
     spark, stored = warehouse.spark, stored_tables(warehouse)
     added = derived_tables(spark, lambda name: additions[name] if name in additions else stored(name).limit(0))
+    reached = [name for name in LAYER_OF if additions.keys() & with_inputs([name])]
+
+    def find_keys(key: str, source: str) -> DataFrame:
+        keys = added(source).select(key)
+        if source == "ingredients":
+            providers = added("providers").select("provider_id").distinct()
+            keys = keys.union(look_up(stored("stg_ingredients"), providers, "provider_id", "left_semi").select(key))
+        return materialize(keys.distinct(), "changed_keys")
+
+    # Each set of keys serves several joins. Stored, it has a known size, so a small one spares the tables a shuffle.
+    keyed = list({KEYED_TABLES[name] for name in reached if name in KEYED_TABLES})
+    changed_keys = dict(zip(keyed, run_together(spark, [partial(find_keys, *pair) for pair in keyed])))
 
     def update(name: str) -> None:
         table = model_table(warehouse, name)
         if name not in KEYED_TABLES:
             table.append(added(name))
             return
-        key, source = KEYED_TABLES[name]
-        keys = added(source).select(key)
-        if name == "fct_provider_inventory":
-            providers = added("providers").select("provider_id").distinct()
-            keys = keys.union(look_up(stored("stg_ingredients"), providers, "provider_id", "left_semi").select(key))
+        key, keys = KEYED_TABLES[name][0], changed_keys[KEYED_TABLES[name]]
 
         def affected(input_name: str) -> DataFrame:
             rows = stored(input_name)
-            return look_up(rows, keys.distinct(), key, "left_semi") if key in rows.columns else rows
+            return look_up(rows, keys, key, "left_semi") if key in rows.columns else rows
 
-        others = look_up(table.read(), keys.distinct(), key, "left_anti")
+        others = look_up(table.read(), keys, key, "left_anti")
         table.replace(others.unionByName(derive(spark, name, affected)), run=run)
 
     for layer in LAYERS[1:]:
-        reached = [name for name in tables_in(layer) if additions.keys() & with_inputs([name])]
-        run_together(spark, [partial(update, name) for name in reached])
+        run_together(spark, [partial(update, name) for name in tables_in(layer) if name in reached])
         journal.record(run, layer, FINISHED)
 
 

@@ -1,7 +1,7 @@
 """A stored Parquet table."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -13,6 +13,7 @@ from staranise.storage import files
 from staranise.storage.parquet import parquet_writer
 
 _NOTE = "_table.json"
+_WIDENED = "_widened.json"
 _SIDES = ("blue", "green")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -75,6 +76,8 @@ class Table:
         if not notes:
             raise MissingTableError(f"table {self.name} is missing or incomplete at {self.folder}")
         note = max(notes, key=lambda note: note["version"])
+        if files.exists(self.spark, widened := f"{self._side(note['version'])}/{_WIDENED}"):
+            note["schema"] = json.loads(files.read_text(self.spark, widened))
         return TableInfo(**{**note, "schema": StructType.fromJson(note["schema"])})
 
     def read(self) -> DataFrame:
@@ -107,6 +110,23 @@ class Table:
         files.create_text(self.spark, f"{self._side(version)}/{_NOTE}", note)
         self._register(info, is_registered)
 
+    def widen(self, types: Mapping[str, str]) -> None:
+        """Give columns wider types.
+
+        Spark reads stored 32-bit integers as doubles, so the first such change only takes a note of the new schema.
+        Any other rewrites the table.
+        """
+        info, stored = self.info(), self.read()
+        widened = stored.withColumns({name: F.col(quoted(name)).cast(kind) for name, kind in types.items()})
+        in_files = {name: kind for name, kind in stored.dtypes if name not in info.partition_by}
+        is_readable = all((in_files.get(name), kind) == ("int", "double") for name, kind in types.items())
+        note = f"{self._side(info.version)}/{_WIDENED}"
+        if is_readable and not files.exists(self.spark, note):
+            files.create_text(self.spark, note, widened.schema.json())
+            self.register()
+        else:
+            self.replace(widened, info.partition_by, info.run, info.buckets)
+
     def blank_previous_rows(self) -> None:
         """Overwrite the unused side with no rows, for when the replaced ones must not be kept."""
         unused = self._side(self.info().version + 1)

@@ -14,7 +14,7 @@ from staranise.sources.exports import ExportFolder
 from staranise.sources.lines import read_landing_lines
 from staranise.sources.registry import SOURCES
 from tests.clean_exports import write_csv_exports
-from tests.support import rows_of, write_delivery
+from tests.support import data_files, rows_of, write_delivery, write_exports
 
 
 def delivery(folder, records):
@@ -114,3 +114,18 @@ def test_an_interrupted_update_is_completed_once_and_later_ones_reach_the_invent
     assert rows_of(tables("fct_provider_inventory")[["provider_city"]]) == [("Newport",)] * 2
     rejections = warehouse.table("quarantine", update.REJECTED).read()
     assert rows_of(rejections["line_number", "reason"]) == [(3, "missing_value")]
+
+
+def test_fractional_quantities_are_added_without_rewriting_the_stored_sales(spark, warehouse, tmp_path):
+    sale = (1, 1, 1, 3, None, "Avalon", "Norvik", "1", 5.0, None, 9)
+    build(warehouse, ExportFolder(spark, write_exports(tmp_path / "exports", sales_transactions=[sale])))
+    raw = model_table(warehouse, "sales_transactions")
+    built_files = data_files(raw.path)
+
+    sales = delivery(tmp_path / "sales", {"sales_transactions/a.csv": [sale_line(2)]})
+    update.take_in(warehouse, read_landing_lines(spark, sales))
+
+    assert built_files < data_files(raw.path)
+    for rows in (raw.read(), spark.table(raw.name)):
+        assert rows_of(rows["transaction_id", "quantity_liters"]) == [(1, 3.0), (2, 2.5)]
+        assert rows_of(rows.where("quantity_liters > 2.7")[["transaction_id"]]) == [(1,)]

@@ -119,3 +119,13 @@ def test_a_session_keeps_its_own_limit_of_open_files_and_loses_no_row_beyond_it(
 def test_hexadecimal_keys_are_stored_in_little_more_than_half_their_length(spark, table):
     table.replace(spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS key"))
     assert sum(path.stat().st_size for path in data_files(table.path)) < 0.6 * 32 * 20_000
+
+
+def test_a_widened_schema_ends_with_the_rows_that_it_describes(spark, table):
+    rows = frame(spark, "a int, b int", [(1, None), (2, 3)])
+    table.replace(rows)
+    for name in rows.columns:
+        table.widen({name: "double"})
+        assert dict(table.read().dtypes)[name] == "double" and rows_of(table.read()) == rows_of(rows)
+    table.replace(rows)
+    assert table.read().dtypes == rows.dtypes
