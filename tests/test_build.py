@@ -13,8 +13,9 @@ from staranise.reports.customers import top_customers_by_sales
 from staranise.reports.flavours import flavour_description_history
 from staranise.reports.inventory import inventory_value_by_country
 from staranise.sources.exports import ExportFolder
+from staranise.storage.parquet import OPEN_FILES_SETTING
 from tests.clean_exports import RECORDS, write_csv_exports
-from tests.support import data_files, rows_of
+from tests.support import data_files, rows_of, write_plan_of
 
 
 def test_all_28_tables_can_be_queried_by_name(spark, built):
@@ -146,3 +147,12 @@ def test_only_the_raw_layer_keeps_undeclared_columns(spark, warehouse, tmp_path,
     assert model_table(warehouse, "raw_materials").read().first()["the note"] == "x"
     assert "the note" not in stored_tables(warehouse)("raw_materials").columns
     assert "undeclared columns" in caplog.text
+
+
+def test_the_marts_are_written_without_sorting_the_sales_in_memory(spark, built, warehouse):
+    spark.conf.unset(OPEN_FILES_SETTING)
+    marts_layer_build(spark, built.root, into=warehouse)
+    fact = model_table(warehouse, "fct_sales_transactions")
+    plan = write_plan_of(spark, fact.name)
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert rows_of(fact.read()) == rows_of(stored_tables(built)("fct_sales_transactions"))
