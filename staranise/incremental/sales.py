@@ -13,6 +13,7 @@ from staranise.functions.numbers import sum_or_zero, to_cents, to_dollars
 from staranise.incremental.progress import IncompleteSourceError, Progress
 from staranise.operators.frames import stack
 from staranise.operators.merge import upsert_latest, with_actions
+from staranise.operators.partitions import few_partitions_per_task
 from staranise.operators.snapshots import BATCH, EXPORT_ORDER
 from staranise.parallel import run_together
 from staranise.plans.marts import SALES_PARTITION, sales_fact
@@ -68,7 +69,7 @@ def sales_quarter_refresh(spark: SparkSession, data_dir: str, into: Warehouse |
     progress = Progress(fact, open_tables(spark, data_dir)("stg_sales_transactions"))
     if not fact.exists():
         earlier = progress.rows(progress.earlier)
-        fact.replace(sales_fact(earlier), [SALES_PARTITION])
+        fact.replace(few_partitions_per_task(sales_fact(earlier), SALES_PARTITION), [SALES_PARTITION])
         progress.record(progress.earlier, _quarter_sizes(earlier))
 
     before = materialize(fact.read().groupBy(SALES_PARTITION).count(), "rows_before")
@@ -106,7 +107,8 @@ def refresh_quarters(fact: Table, progress: Progress) -> Quarters:
 
     needed = [batch for batch, own in (sizes | changed).items() if touched.intersection(own)]
     progress.require(batch for batch in needed if batch in progress.taken)
-    fact.replace_partitions(sales_fact(progress.rows(needed)).where(_in_quarters(touched)), [SALES_PARTITION])
+    rebuilt = sales_fact(progress.rows(needed)).where(_in_quarters(touched))
+    fact.replace_partitions(few_partitions_per_task(rebuilt, SALES_PARTITION), [SALES_PARTITION])
     progress.record(changed, changed)
     return touched
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from staranise.functions.dates import year_quarter
 from staranise.functions.logic import any_of
 from staranise.operators.frames import stack
+from staranise.operators.partitions import few_partitions_per_task
 from staranise.operators.snapshots import BATCH
 from staranise.plans.marts import SALES_PARTITION, sales_fact
 from staranise.plans.model import model_table, open_tables
@@ -86,6 +87,6 @@ def sales_fact_compaction(
 
 def _store_batch_by_batch(fact: Table, staged: DataFrame) -> None:
     """Every batch is a scan of its own within one write, so no task, and hence no file, has rows of two."""
-    by_batch = materialize(staged, "batches", partition_by=[BATCH])
+    by_batch = materialize(few_partitions_per_task(staged, BATCH), "batches", partition_by=[BATCH])
     scans = [by_batch.where(F.col(BATCH) == batch) for (batch,) in by_batch.select(BATCH).distinct().collect()]
     fact.replace(sales_fact(stack(scans or [by_batch])), [SALES_PARTITION])

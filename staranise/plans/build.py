@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staranise.operators.partitions import few_partitions_per_task
 from staranise.parallel import run_together
 from staranise.plans.journal import FINISHED, STARTED, Journal
 from staranise.plans.model import (
@@ -88,8 +89,10 @@ def write_tables(warehouse: Warehouse, names: Collection[str], content: Content)
         try:
             if (rows := content(name)) is None:
                 logger.warning("source %s has no files and is skipped", name)
+            elif partition_by := PARTITIONS.get(name):
+                model_table(warehouse, name).replace(few_partitions_per_task(rows, *partition_by), partition_by, run)
             else:
-                model_table(warehouse, name).replace(rows, PARTITIONS.get(name, ()), run)
+                model_table(warehouse, name).replace(rows, (), run)
         except Exception as error:
             raise BuildError(f"{LAYER_OF[name]}.{name}", error) from error
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -10,6 +10,11 @@ OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _OPEN_FILES = 32
 
 
+def open_files_limit(spark: SparkSession) -> int:
+    """The number of open files at which a task of :func:`parquet_writer` starts to sort."""
+    return int(spark.conf.get(OPEN_FILES_SETTING, str(_OPEN_FILES)))
+
+
 def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that passes each row straight into the file of its partition.
 

@@ -1,4 +1,5 @@
 import logging
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -6,7 +7,17 @@ import pytest
 from staranise.plans.build import BuildError, build, resume
 from staranise.plans.journal import Journal
 from staranise.plans.layer_jobs import inventory, marts_layer_build, staging_layer_build
-from staranise.plans.model import INTERMEDIATE, LAYER_OF, LAYERS, MARTS, RAW, STAGING, model_table, stored_tables
+from staranise.plans.model import (
+    INTERMEDIATE,
+    LAYER_OF,
+    LAYERS,
+    MARTS,
+    RAW,
+    STAGING,
+    model_table,
+    open_tables,
+    stored_tables,
+)
 from staranise.plans.table_jobs import int_customers
 from staranise.quality.reconciliation import layer_control_totals
 from staranise.reports.customers import top_customers_by_sales
@@ -15,7 +26,7 @@ from staranise.reports.inventory import inventory_value_by_country
 from staranise.sources.exports import ExportFolder
 from staranise.storage.parquet import OPEN_FILES_SETTING
 from tests.clean_exports import RECORDS, write_csv_exports
-from tests.support import data_files, rows_of, write_plan_of
+from tests.support import data_files, rows_of, write_exports, write_plan_of
 
 
 def test_all_28_tables_can_be_queried_by_name(spark, built):
@@ -156,3 +167,16 @@ def test_the_marts_are_written_without_sorting_the_sales_in_memory(spark, built,
     plan = write_plan_of(spark, fact.name)
     assert "WriteFiles" in plan and "Sort" not in plan
     assert rows_of(fact.read()) == rows_of(stored_tables(built)("fct_sales_transactions"))
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_sales_in_no_order_are_written_without_reaching_the_limit_of_open_files(spark, warehouse, tmp_path):
+    days = [None, *[date(year, month, 1) for year in range(2015, 2025) for month in (1, 4, 7, 10)]]
+    sales = [(n, 1, 1, 5, days[n % 41], "X", "Y", "1", 2.5, date(2025, 1, 1), n % 35) for n in range(200)]
+    exports = write_exports(tmp_path / "exports", sales_transactions=[*sales, *[(*sale[:-1], 1) for sale in sales]])
+    marts_layer_build(spark, exports, into=warehouse)
+    for name in ("stg_sales_transactions", "fct_sales_transactions"):
+        table = model_table(warehouse, name)
+        files_per_task = Counter(path.name.split("-")[1] for path in data_files(table.path))
+        assert max(files_per_task.values()) < int(spark.conf.get(OPEN_FILES_SETTING))
+        assert rows_of(table.read()) == rows_of(open_tables(spark, exports)(name))
